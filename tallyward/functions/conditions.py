@@ -1,0 +1,41 @@
+"""Small helpers for writing rules as ordered lists."""
+
+from __future__ import annotations
+
+import operator
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def first_match(rules: Iterable[tuple[Column, object]], otherwise: object = None) -> Column:
+    """The value of the first ``(condition, value)`` rule that holds."""
+    first, *rest = rules
+    return reduce(lambda chain, rule: chain.when(*rule), rest, F.when(*first)).otherwise(otherwise)
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.or_, conditions)
+
+
+def all_of(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.and_, conditions)
+
+
+def total_of(values: Iterable[Column]) -> Column:
+    return reduce(operator.add, values)
+
+
+def product_of(values: Iterable[Column]) -> Column:
+    return reduce(operator.mul, values)
+
+
+def holds(condition: Column) -> Column:
+    """True where ``condition`` is, and false where it is false or unknown."""
+    return F.coalesce(condition, F.lit(False))
+
+
+def or_zero(value: Column | str) -> Column:
+    return F.coalesce(value, F.lit(0))
