@@ -1,13 +1,10 @@
-"""The audit rules, as expressions over a row that has a bill and its payments side by side.
+"""The audit rules, as SQL expressions over a row that has a bill and its payments side by side.
 
-Such a row has ``closing_amt``, ``cashbook_amt``, ``transfer_amt`` and ``counter_amt``.
+Such a row has ``closing_amt``, ``cashbook_amt``, ``transfer_amt`` and ``counter_amt``, none null.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from tallyward.conventions import (
     CHANNEL_CLAIMS,
     CHANNEL_METHODS,
@@ -16,7 +13,7 @@ from tallyward.conventions import (
     MONEY_BALANCE,
     UNSTATED_METHODS,
 )
-from tallyward.functions.conditions import any_of, first_match, holds, total_of
+from tallyward.functions.sql_text import case, strings
 
 AMOUNTS = tuple(f"{ledger}_amt" for ledger in LEDGERS)
 MEASURES = (*AMOUNTS, "paid_total", "difference")
@@ -34,69 +31,60 @@ FALSE_CLAIM_LABELS = {
 }
 
 
-def has_amount(ledger: str) -> Column:
-    """Whether the ledger shows money on this row. Zero, refunds and nulls don't count."""
-    return holds(F.col(f"{ledger}_amt") > 0)
+def has_amount(ledger: str) -> str:
+    """Whether the ledger shows money on this row. Zero and refunds don't count."""
+    return f"({ledger}_amt > 0)"
 
 
-def channel_count() -> Column:
+def channel_count() -> str:
     """How many of the three channels received money."""
-    return total_of(has_amount(channel).cast("int") for channel in CHANNELS)
+    return " + ".join(f"int({has_amount(channel)})" for channel in CHANNELS)
 
 
-def paid_total() -> Column:
+def paid_total() -> str:
     """The three channels' amounts added up, refunds included."""
-    return total_of(F.col(f"{channel}_amt") for channel in CHANNELS).cast(MONEY_BALANCE)
+    return f"CAST({' + '.join(f'{channel}_amt' for channel in CHANNELS)} AS {MONEY_BALANCE})"
 
 
-def difference() -> Column:
+def difference() -> str:
     """What was billed minus what was paid."""
-    return (F.col("closing_amt") - paid_total()).cast(MONEY_BALANCE)
+    return f"CAST(closing_amt - {paid_total()} AS {MONEY_BALANCE})"
 
 
-def infer_pay_method() -> Column:
+def infer_pay_method() -> str:
     """The stated ``pay_method``, or else the one implied by the channel that received money."""
-    method = F.col("pay_method")
-    implied = [(has_amount(channel), name) for channel, name in CHANNEL_METHODS.items()]
-    return first_match([(~method.isin(*UNSTATED_METHODS), method), *implied], otherwise="")
+    stated = (f"pay_method NOT IN ({strings(*UNSTATED_METHODS)})", "pay_method")
+    implied = [(has_amount(channel), strings(name)) for channel, name in CHANNEL_METHODS.items()]
+    return case([stated, *implied], otherwise="''")
 
 
-def claims_channel(method: Column, channel: str) -> Column:
+def claims_channel(channel: str, method: str = "pay_method") -> str:
     """Whether an upper-cased payment method mentions the channel, even inside a word."""
-    return any_of(method.contains(fragment) for fragment in CHANNEL_CLAIMS[channel])
-
+    mentions = (f"contains({method}, {strings(text)})" for text in CHANNEL_CLAIMS[channel])
+    return f"({' OR '.join(mentions)})"
 
-def _by_difference(settled: Column | str, paid_more: str, paid_less: str) -> Column:
-    gap = F.col("difference")
-    return first_match([(gap < 0, paid_more), (gap > 0, paid_less)], otherwise=settled)
 
-
-def audit_label() -> Column:
+def audit_label() -> str:
     """One of the 16 audit outcomes. There is no tolerance: one cent is a difference.
 
     Also reads ``pay_method``, ``channel_count``, ``difference``, ``closed_elsewhere`` and
     ``paid_elsewhere``.
     """
-    unbilled = first_match(
-        [
-            (F.col("closed_elsewhere"), "closed_other_date"),
-            *((has_amount(channel), label) for channel, label in UNRECORDED_LABELS.items()),
-        ],
-        otherwise="unrecorded_no_amount",
+    unrecorded = case(
+        ((has_amount(channel), strings(label)) for channel, label in UNRECORDED_LABELS.items()),
+        otherwise="'unrecorded_no_amount'",
     )
-    unpaid = F.when(F.col("paid_elsewhere"), "paid_other_date").otherwise("missing_payment")
-    paid_exactly = first_match(
-        [
-            (claims_channel(F.col("pay_method"), channel) & ~has_amount(channel), label)
+    paid_exactly = case(
+        (
+            (f"{claims_channel(channel)} AND NOT {has_amount(channel)}", strings(label))
             for channel, label in FALSE_CLAIM_LABELS.items()
-        ],
-        otherwise="cleared",
-    )
-    return first_match(
-        [
-            (~has_amount("closing"), unbilled),
-            (F.col("channel_count") == 0, unpaid),
-            (F.col("channel_count") == 1, _by_difference(paid_exactly, "overpaid", "underpaid")),
-        ],
-        otherwise=_by_difference("split_matched", "double_input", "split_underpaid"),
+        ),
+        otherwise="'cleared'",
     )
+    return f"""CASE
+        WHEN NOT {has_amount("closing")} THEN if(closed_elsewhere, 'closed_other_date', {unrecorded})
+        WHEN channel_count = 0 THEN if(paid_elsewhere, 'paid_other_date', 'missing_payment')
+        WHEN difference < 0 THEN if(channel_count > 1, 'double_input', 'overpaid')
+        WHEN difference > 0 THEN if(channel_count > 1, 'split_underpaid', 'underpaid')
+        ELSE if(channel_count > 1, 'split_matched', {paid_exactly})
+    END"""

@@ -8,7 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyward.conventions import MONEY
-from tallyward.functions.conditions import first_match, or_zero
 from tallyward.functions.text import trim_text
 
 _ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
@@ -24,11 +23,9 @@ def parse_date(cell: Column | str) -> Column:
     The result depends on neither the session's time zone nor its parser policy.
     """
     text = trim_text(cell)
-    iso = first_match(
-        [
-            (text.rlike(_ISO_DATE), F.substring(text, 1, 10)),
-            (text.rlike(_MONTH_FIRST_DATE), F.regexp_replace(text, _MONTH_FIRST_DATE, "$3-$1-$2")),
-        ]
+    reordered = F.regexp_replace(text, _MONTH_FIRST_DATE, "$3-$1-$2")
+    iso = F.when(text.rlike(_ISO_DATE), F.substring(text, 1, 10)).when(
+        text.rlike(_MONTH_FIRST_DATE), reordered
     )
     return iso.try_cast("date")
 
@@ -49,13 +46,11 @@ def to_amount(cell: Column | str) -> Column:
     # A double cannot tell 10^15 from the amounts just under it, but their leading nine can.
     just_under = (size == _AMOUNT_CEILING) & text.rlike(r"\A[+-]?[0.]*9")
     # Settling tiny values first keeps exponents such as 1e-999999999 away from decimal arithmetic.
-    digits = first_match(
-        [
-            (text.rlike(_PLAIN_DIGITS), text),
-            (~text.rlike(_NUMBER), None),
-            (size < 0.001, "0"),
-            ((size < _AMOUNT_CEILING) | just_under, text),
-        ]
+    digits = (
+        F.when(text.rlike(_PLAIN_DIGITS), text)
+        .when(~text.rlike(_NUMBER), None)
+        .when(size < 0.001, "0")
+        .when((size < _AMOUNT_CEILING) | just_under, text)
     )
     return digits.try_cast(MONEY)
 
@@ -74,9 +69,9 @@ def to_whole_amount(amount: Column, strict: bool = False) -> Column:
     return F.when(is_fractional(amount), F.raise_error(complaint)).otherwise(whole)
 
 
-def cells_at(cells: Column | str, positions: Sequence[int]) -> Column:
-    """The cells at the given positions, null past the end of the row."""
-    return F.array(*(F.get(cells, position) for position in positions))
+def cells_at(positions: Sequence[int]) -> Column:
+    """A row's ``cells`` at the given positions, null past the end of the row."""
+    return F.expr(f"array({', '.join(f'get(cells, {position})' for position in positions)})")
 
 
 def row_total(cells: Column | str) -> Column:
@@ -84,5 +79,5 @@ def row_total(cells: Column | str) -> Column:
     return F.aggregate(
         F.array_compact(cells),
         F.lit(0).cast(MONEY),
-        lambda total, cell: (total + or_zero(to_amount(cell))).cast(MONEY),
+        lambda total, cell: F.coalesce((total + to_amount(cell)).cast(MONEY), total),
     )

@@ -18,11 +18,14 @@ from pyspark.sql.types import IntegerType
 
 DEFAULT_THRESHOLD_PCT = 80
 
+# SQL for the ratio of key_a and key_b, given M as ``matched``. Equal keys, even empty, have 1.
+RATIO = "if(key_a = key_b, 1D, 2 * matched / (length(key_a) + length(key_b)))"
+
 # Executors receive this module's functions with the task, and need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _count_matched(a: str, b: str) -> int:
+def count_matched(a: str, b: str) -> int:
     """M of the ratio. Of equally long substrings the earliest in ``a``, then in ``b``, is taken."""
     matched = 0
     pending = [(a, b)]
@@ -44,7 +47,7 @@ def _count_matched(a: str, b: str) -> int:
 @F.arrow_udf(IntegerType())
 def _matched_characters(keys_a: pa.Array, keys_b: pa.Array) -> pa.Array:
     pairs = zip(keys_a.to_pylist(), keys_b.to_pylist())
-    counts = [None if a is None or b is None else _count_matched(a, b) for a, b in pairs]
+    counts = [None if a is None or b is None else count_matched(a, b) for a, b in pairs]
     return pa.array(counts, pa.int32())
 
 
@@ -54,39 +57,27 @@ def matched_characters(key_a: Column, key_b: Column) -> Column:
     return _matched_characters.asNondeterministic()(key_a, key_b)
 
 
-def ratio(matched: Column, key_a: Column, key_b: Column) -> Column:
-    """The ratio for a given M. Equal keys, even empty ones, have ratio 1."""
-    return F.when(key_a == key_b, 1.0).otherwise(2 * matched / (F.length(key_a) + F.length(key_b)))
-
-
-def exceeds(matched: Column, both_lengths: Column, threshold_pct: Column | int) -> Column:
-    """Whether M puts the ratio strictly above the threshold."""
-    return matched * 200 > both_lengths * threshold_pct
-
-
-def letter_mask(key: Column | str) -> Column:
-    """One bit for each letter that occurs in the key, and one more if it occurs again."""
+def ratio_exceeds(threshold_pct: int) -> str:
+    """SQL for whether ``matched`` puts the ratio of two keys strictly above the threshold."""
+    return f"(200 * matched > {threshold_pct} * (length(key_a) + length(key_b)))"
 
-    def add(mask: Column, letter: Column) -> Column:
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(letter).bitwiseAND(31))
-        return mask.bitwiseOR(bit).bitwiseOR(F.shiftleft(mask.bitwiseAND(bit), 32))
 
-    return F.aggregate(F.split(key, ""), F.lit(0).cast("long"), add)
+def letter_mask(key: str) -> str:
+    """SQL for a number with a bit for each letter in the key, and one more if it occurs again."""
+    bit = "shiftleft(1L, ascii(letter) & 31)"
+    add = f"(mask, letter) -> mask | {bit} | shiftleft(mask & {bit}, 32)"
+    return f"aggregate(split({key}, ''), 0L, {add})"
 
 
-def may_exceed(threshold_pct: int) -> Column:
-    """False only for pairs whose ratio cannot exceed the threshold.
+def ratio_may_exceed(threshold_pct: int) -> str:
+    """SQL that is false only for pairs whose ratio cannot exceed the threshold.
 
     Reads ``key``, ``length`` and ``mask`` of both sides, suffixed ``_a`` and ``_b``. Letters that
     one key has and the other lacks cannot be matched, and neither can edited characters.
     """
-    length_a, length_b = F.col("length_a"), F.col("length_b")
-    mask_a, mask_b = F.col("mask_a"), F.col("mask_b")
-    both_lengths = length_a + length_b
-    shared_letters = F.least(
-        length_a - F.bit_count(mask_a.bitwiseAND(F.bitwise_not(mask_b))),
-        length_b - F.bit_count(mask_b.bitwiseAND(F.bitwise_not(mask_a))),
+    most_matched = "least(length_a - bit_count(mask_a & ~mask_b), length_b - bit_count(mask_b & ~mask_a))"
+    most_edits = f"int(({100 - threshold_pct} * (length_a + length_b) - 1) div 100)"
+    return (
+        f"(200 * {most_matched} > {threshold_pct} * (length_a + length_b)"
+        f" AND levenshtein(key_a, key_b, {most_edits}) >= 0)"
     )
-    most_edits = ((both_lengths * (100 - threshold_pct) - 1) / 100).cast("int")
-    edits = F.call_function("levenshtein", F.col("key_a"), F.col("key_b"), most_edits)
-    return exceeds(shared_letters, both_lengths, threshold_pct) & (edits >= 0)

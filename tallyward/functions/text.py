@@ -17,6 +17,9 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# A word of a match key that is long enough to tell people apart.
+TOKEN = "[A-Z]{3,}"
+
 # Java regex flags under which \s is Unicode's white space, and case is ignored.
 _UNICODE = "(?U)"
 _ANY_CASE = "(?iU)"
@@ -51,7 +54,7 @@ def key_initial(key: Column | str) -> Column:
 
 def key_tokens(key: Column | str) -> Column:
     """The distinct words of three or more letters in a match key."""
-    return F.array_distinct(F.regexp_extract_all(key, F.lit("[A-Z]{3,}"), 0))
+    return F.array_distinct(F.regexp_extract_all(key, F.lit(TOKEN), 0))
 
 
 def strip_honorific(

@@ -2,64 +2,62 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.audit_rules import AMOUNTS
-from tallyward.functions.conditions import first_match, total_of
-
-# An empty context counts as this many rows that follow the facet's overall distribution.
+from tallyward.functions.sql_text import case, derive, over, strings
+
+_LARGER = "double(greatest(abs(closing_amt), abs(paid_total)))"
+_SMALLER = "double(least(abs(closing_amt), abs(paid_total)))"
+
+# Coarse descriptions of a row: the signs of its four amounts, their size in half decades, the
+# doublings (up to four) between bill and payment, and the weekday. Whatever the number of rows,
+# they have at most 81 x 34 x 9 x 8 combinations.
+_FACETS = {
+    "channels": " + ".join(f"signum({name}) * {3**digit}" for digit, name in enumerate(AMOUNTS)),
+    "amount": f"2 * log10({_LARGER} + 1)",
+    "difference": f"signum(difference) * least(1 + log2(try_divide({_LARGER}, {_SMALLER})), 4)",
+    "day": "nvl(weekday(txn_date), -1)",
+}
+
+# Every context is taken to have this many more rows, which follow the facet's overall frequencies.
 _SMOOTHING_ROWS = 5
-_LARGEST_GAP_BAND = 4
-
-
-def _facets() -> dict[str, Column]:
-    """Coarse descriptions of a row. They have at most 81 x 34 x 9 x 8 combinations."""
-    billed, paid = F.abs("closing_amt").cast("double"), F.abs("paid_total").cast("double")
-    doublings_apart = F.log2(F.try_divide(F.greatest(billed, paid), F.least(billed, paid)))
-    gap_band = F.least(F.floor(doublings_apart) + 1, F.lit(_LARGEST_GAP_BAND))
-    return {
-        "channels": total_of((F.signum(name) + 1) * 3**digit for digit, name in enumerate(AMOUNTS)),
-        "amount": F.floor(2 * F.log10(F.greatest(billed, paid) + 1)),
-        "difference": F.signum("difference") * gap_band,
-        "day": F.coalesce(F.weekday("txn_date"), F.lit(-1)),
-    }
 
 
 def anomaly_scores(rows: DataFrame) -> DataFrame:
     """Add ``anomaly_score``, in bits of surprise, and the facet that is its ``main_factor``.
 
-    The facets are which ledgers show money or refunds, the size of the amount, how far payment and
-    bill lie apart, and the weekday. Each is judged among the rows that agree on those before it, so
-    an amount that is ordinary for transfers can still stand out at the counter. ``rarer_share`` is
-    the share of all rows that score at least as high. ``rows`` is read twice.
+    Each facet is judged among the rows that agree on those before it, so an amount that is ordinary
+    for transfers can still stand out at the counter. ``rarer_share`` is the share of all rows that
+    score at least as high. ``rows`` is read twice.
     """
-    facets = {f"{name}_facet": value.cast("int") for name, value in _facets().items()}
-    names = list(facets)
-    described = rows.withColumns(facets)
+    facets = [f"{name}_facet" for name in _FACETS]
+    described = derive(rows, {f"{name}_facet": f"int({sql})" for name, sql in _FACETS.items()})
 
-    def rows_sharing(shared: list[str]) -> Column:
-        return F.sum("count").over(Window.partitionBy(*shared))
+    def rows_sharing(shared: list[str]) -> str:
+        return f"sum(count) {over(shared)}"
 
-    def surprise(depth: int) -> Column:
-        overall = rows_sharing([names[depth]]) / rows_sharing([])
-        agreeing = rows_sharing(names[: depth + 1]) + _SMOOTHING_ROWS * overall
-        return F.log2((rows_sharing(names[:depth]) + _SMOOTHING_ROWS) / agreeing)
+    def surprise(depth: int) -> str:
+        overall = f"{rows_sharing([facets[depth]])} / all_rows"
+        agreeing = f"{rows_sharing(facets[: depth + 1])} + {_SMOOTHING_ROWS} * {overall}"
+        return f"log2(({rows_sharing(facets[:depth])} + {_SMOOTHING_ROWS}) / ({agreeing}))"
 
-    bits = {name.removesuffix("_facet"): surprise(depth) for depth, name in enumerate(names)}
-    most_bits = F.greatest(*bits.values())
-    rarest_first = Window.orderBy(F.desc("anomaly_score"))
-    # The combinations are few whatever the number of rows, so one task and a broadcast suffice.
+    bits = {f"{name}_bits": surprise(depth) for depth, name in enumerate(_FACETS)}
+    # A facet with many common values always carries some surprise; only the excess tells.
+    excess = {name: f"{name}_bits - sum(count * {name}_bits) OVER () / all_rows" for name in _FACETS}
+    main_factor = case((f"{name} = greatest({', '.join(excess)})", strings(name)) for name in excess)
     combinations = (
-        described.groupBy(*names)
+        described.groupBy(*facets)
         .count()
-        .repartition(1)
-        .withColumns(
-            {
-                "anomaly_score": F.round(total_of(bits.values()), 6),
-                "main_factor": first_match((value == most_bits, name) for name, value in bits.items()),
-            }
+        .transform(derive, all_rows=rows_sharing([]))
+        .transform(derive, bits)
+        .transform(derive, excess, anomaly_score=f"round({' + '.join(bits)}, 6)")
+        .selectExpr(
+            *facets,
+            "anomaly_score",
+            f"{main_factor} AS main_factor",
+            f"sum(count) {over([], 'anomaly_score DESC')} / all_rows AS rarer_share",
         )
-        .withColumn("rarer_share", F.sum("count").over(rarest_first) / rows_sharing([]))
     )
-    return described.join(F.broadcast(combinations), names).drop(*names, "count")
+    return described.join(F.broadcast(combinations), facets).drop(*facets)

@@ -2,47 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tallyward.conventions import CHANNELS, LEDGERS, MONEY_TOTAL
-from tallyward.functions.conditions import or_zero, product_of, total_of
-from tallyward.operators.reconciliation import entry_counts, is_bill, visit_key
+from tallyward.functions.sql_text import aliased, derive, over
+from tallyward.operators.reconciliation import ENTRY_COUNTS, IS_BILL, IS_PAYMENT, visit_key
 
 
-def _money_total(included: Column) -> Column:
-    return or_zero(F.sum(F.when(included, F.col("amount")))).cast(MONEY_TOTAL)
+def _money(sql: str) -> str:
+    return f"CAST({sql} AS {MONEY_TOTAL})"
 
 
-def _ledger_totals() -> list[Column]:
-    return [_money_total(F.col("ledger") == name).alias(f"{name}_total") for name in LEDGERS]
+def _total(included: str) -> str:
+    return _money(f"nvl(sum(amount) FILTER (WHERE {included}), 0)")
+
+
+_LEDGER_TOTALS = {f"{ledger}_total": _total(f"ledger = '{ledger}'") for ledger in LEDGERS}
 
 
 def visit_balances(entries: DataFrame, scope: str = "clinic_id") -> DataFrame:
     """Net the bills and the aligned payments of each visit."""
-    return (
-        entries.groupBy(*visit_key(scope))
-        .agg(
-            F.count_if(is_bill()).alias("bills"),
-            F.count_if(~is_bill()).alias("payments"),
-            _money_total(is_bill()).alias("billed"),
-            _money_total(~is_bill()).alias("paid"),
-        )
-        .withColumn("balance", (F.col("billed") - F.col("paid")).cast(MONEY_TOTAL))
+    totals = aliased(
+        bills=f"count_if({IS_BILL})",
+        payments=f"count_if({IS_PAYMENT})",
+        billed=_total(IS_BILL),
+        paid=_total(IS_PAYMENT),
     )
+    return derive(entries.groupBy(*visit_key(scope)).agg(*totals), balance=_money("billed - paid"))
 
 
 def daily_control_totals(entries: DataFrame, scope: str = "clinic_id") -> DataFrame:
     """Each day's billed total against the money received, with the gap carried forward."""
-    gap = F.col("closing_total") - total_of(F.col(f"{name}_total") for name in CHANNELS)
-    dated_gap = F.when(F.col("txn_date").isNotNull(), F.col("gap"))
-    so_far = Window.partitionBy(scope).orderBy(F.asc_nulls_first("txn_date"))
-    return (
-        entries.groupBy(scope, "txn_date")
-        .agg(*_ledger_totals())
-        .withColumn("gap", gap.cast(MONEY_TOTAL))
-        .withColumn("running_gap", F.sum(dated_gap).over(so_far).cast(MONEY_TOTAL))
-    )
+    days = entries.groupBy(scope, "txn_date").agg(*aliased(_LEDGER_TOTALS))
+    gaps = derive(days, gap=_money(" - ".join(_LEDGER_TOTALS)))
+    so_far = f"sum(nvl2(txn_date, gap, NULL)) {over([scope], 'txn_date NULLS FIRST')}"
+    return derive(gaps, running_gap=_money(so_far))
 
 
 def join_fanout(entries: DataFrame, scope: str = "clinic_id") -> DataFrame:
@@ -50,25 +44,16 @@ def join_fanout(entries: DataFrame, scope: str = "clinic_id") -> DataFrame:
 
     It follows from each ledger's count and total, so the rows themselves are never produced.
     """
-    sizes = {name: F.greatest(f"{name}_entries", F.lit(1)) for name in LEDGERS}
+    sizes = {ledger: f"greatest({ledger}_entries, 1)" for ledger in LEDGERS}
 
-    def excess(name: str) -> Column:
-        showings = F.call_function("div", F.col("audit_rows"), sizes[name])
-        return F.col(f"{name}_total") * (showings - 1)
+    def excess(*ledgers: str) -> str:
+        terms = (f"{ledger}_total * (audit_rows div {sizes[ledger]} - 1)" for ledger in ledgers)
+        return _money(" + ".join(terms))
 
-    return (
-        entries.groupBy(*visit_key(scope))
-        .agg(*entry_counts(), *_ledger_totals())
-        .withColumn("audit_rows", product_of(sizes.values()))
-        .where(F.col("audit_rows") > 1)
-        .withColumns(
-            {
-                "billed_excess": excess("closing").cast(MONEY_TOTAL),
-                "paid_excess": total_of(map(excess, CHANNELS)).cast(MONEY_TOTAL),
-            }
-        )
-        .drop(*(f"{name}_total" for name in LEDGERS))
-    )
+    visits = entries.groupBy(*visit_key(scope)).agg(*aliased(ENTRY_COUNTS | _LEDGER_TOTALS))
+    multiplied = derive(visits, audit_rows=" * ".join(sizes.values())).where("audit_rows > 1")
+    overstated = derive(multiplied, billed_excess=excess("closing"), paid_excess=excess(*CHANNELS))
+    return overstated.drop(*_LEDGER_TOTALS)
 
 
 def late_payment_links(balances: DataFrame, scope: str = "clinic_id") -> DataFrame:
@@ -77,46 +62,43 @@ def late_payment_links(balances: DataFrame, scope: str = "clinic_id") -> DataFra
     Of two equally near days the later wins. A patient has one balance per day, so the windows are
     bounded by the calendar.
     """
-    day, billed, paid = F.col("txn_date"), F.col("billed"), F.col("paid")
-    loose = F.when((paid > 0) & (billed == 0), F.struct(day.alias("paid_date"), paid))
-
-    def nearest_loose(order: Column) -> Column:
-        return F.last(loose, True).over(Window.partitionBy(scope, "patient").orderBy(order))
-
-    earlier_is_nearer = F.col("later").isNull() | (
-        F.datediff(day, "earlier.paid_date") < F.datediff("later.paid_date", day)
-    )
+    loose = "if(paid > 0 AND billed = 0, struct(txn_date AS paid_date, paid), NULL)"
+    patient = [scope, "patient"]
+    earlier_is_nearer = "datediff(txn_date, earlier.paid_date) < datediff(later.paid_date, txn_date)"
     return (
-        balances.where(day.isNotNull() & ((paid == 0) | (billed == 0)))
-        .withColumns({"earlier": nearest_loose(day.asc()), "later": nearest_loose(day.desc())})
-        .where((billed > 0) & (paid == 0))
-        .withColumn("link", F.when(earlier_is_nearer, F.col("earlier")).otherwise(F.col("later")))
-        .select(*visit_key(scope), "billed", "link.*")
-        .withColumn("lag_days", F.datediff("paid_date", day))
+        balances.where("txn_date IS NOT NULL AND (paid = 0 OR billed = 0)")
+        .selectExpr(
+            "*",
+            f"last({loose}, true) {over(patient, 'txn_date')} AS earlier",
+            f"last({loose}, true) {over(patient, 'txn_date DESC')} AS later",
+        )
+        .where("billed > 0 AND paid = 0")
+        .selectExpr("*", f"if(later IS NULL OR {earlier_is_nearer}, earlier, later) AS link")
+        .selectExpr(
+            *visit_key(scope), "billed", "link.*", "datediff(link.paid_date, txn_date) AS lag_days"
+        )
     )
 
 
 def largest_shortfalls(balances: DataFrame, scope: str = "clinic_id", count: int = 10) -> DataFrame:
     """The largest unpaid balances of each scope and month."""
-    largest_first = Window.partitionBy(scope, "month_start").orderBy(
-        F.desc("balance"), "txn_date", "patient"
-    )
+    month = [scope, "month_start"]
+    rank = f"row_number() {over(month, 'balance DESC, txn_date, patient')} AS shortfall_rank"
     return (
-        balances.where(F.col("txn_date").isNotNull() & (F.col("balance") > 0))
-        .withColumn("month_start", F.trunc("txn_date", "month"))
-        .withColumn("shortfall_rank", F.row_number().over(largest_first))
-        .where(F.col("shortfall_rank") <= count)
-        .select(scope, "month_start", "shortfall_rank", "txn_date", "patient", "billed", "paid", "balance")
+        balances.where("txn_date IS NOT NULL AND balance > 0")
+        .selectExpr("*", "trunc(txn_date, 'month') AS month_start")
+        .selectExpr(*month, rank, "txn_date", "patient", "billed", "paid", "balance")
+        .where(f"shortfall_rank <= {count}")
     )
 
 
 def repeated_payments(payments: DataFrame, scope: str = "clinic_id") -> DataFrame:
     """Positive amounts that were paid more than once in one visit, in one channel or in several."""
-    used = (F.when(F.bool_or(F.col("ledger") == name), name) for name in sorted(CHANNELS))
+    used = ", ".join(f"if(bool_or(ledger = '{name}'), '{name}', NULL)" for name in sorted(CHANNELS))
     return (
-        payments.where(F.col("amount") > 0)
+        payments.where("amount > 0")
         .groupBy(*visit_key(scope), "amount")
-        .agg(F.count("*").alias("entries"), F.array_compact(F.array(*used)).alias("channels"))
-        .where(F.col("entries") > 1)
-        .withColumn("excess", (F.col("amount") * (F.col("entries") - 1)).cast(MONEY_TOTAL))
+        .agg(*aliased(entries="count(*)", channels=f"array_compact(array({used}))"))
+        .where("entries > 1")
+        .selectExpr("*", f"{_money('amount * (entries - 1)')} AS excess")
     )

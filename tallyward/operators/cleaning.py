@@ -1,15 +1,16 @@
 """From raw sheet grids to typed ledgers.
 
-``check_layouts`` judges each sheet once. The four cleaners then read only the sheets that passed,
-so one faulty sheet never fails a job or touches the others.
+The four cleaners read only the sheets whose layout is in order, so one faulty sheet never fails a
+job or touches the others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.conventions import (
@@ -27,7 +28,7 @@ from tallyward.functions.cells import (
     to_amount,
     to_whole_amount,
 )
-from tallyward.functions.conditions import all_of, first_match, holds
+from tallyward.functions.sql_text import aliased, case, derive, strings
 from tallyward.functions.text import remove_keywords, strip_honorific, strip_prefixes
 from tallyward.operators import grid as grids
 from tallyward.operators.relational import (
@@ -36,77 +37,82 @@ from tallyward.operators.relational import (
     exclude_values,
     keep_keyword_rows,
 )
-from tallyward.session import materialize
 
-OK = "ok"
+_LAYOUT_FACTS = {**grids.SHEET_FACTS, "has_cents": "cash_has_cents"}
 
 
-def ledger_of(sheet: Column) -> Column:
-    """The ledger that a sheet of exactly this name holds, or null."""
-    return first_match((sheet.isin(*layout.sheet_names), name) for name, layout in LAYOUTS.items())
+def _layout_status(ledger: str) -> str:
+    layout, faults = LAYOUTS[ledger], []
+    if layout.width is not None:
+        faults.append((f"nvl(width, 0) <> {layout.width}", "'wrong_width'"))
+    if layout.headers:
+        named = [f"array_contains(header, {strings(text)})" for text in layout.headers]
+        blank = [f"size(header) > {at} AND get(header, {at}) IS NULL" for at in layout.amounts]
+        faults.append((f"({' AND '.join(named + blank)}) IS NOT TRUE", "'missing_column'"))
+    if ledger == "cashbook":
+        faults.append(("has_cents", "'fractional_amount'"))
+    return case(faults, otherwise="'ok'")
 
 
-def ledger_sheets(grid: DataFrame, ledgers: Sequence[str] = LEDGERS) -> DataFrame:
-    """The rows of the given ledgers' sheets, recognised by sheet name and marked with ``ledger``."""
-    names = [name for ledger in ledgers for name in LAYOUTS[ledger].sheet_names]
-    return grid.where(F.col("sheet").isin(names)).withColumn("ledger", ledger_of(F.col("sheet")))
+def _with_cash_check(grid: DataFrame) -> DataFrame:
+    (position,) = LAYOUTS["cashbook"].amounts
+    cash = F.expr(f"if(ledger = 'cashbook', get(cells, {position}), NULL)")
+    return grid.withColumn("cash_has_cents", is_fractional(to_amount(cash)))
 
 
-def _layout_status() -> Column:
-    ledger, header = F.col("ledger"), F.col("header")
-    faults = []
-    for name, layout in LAYOUTS.items():
-        if layout.width is not None:
-            faults.append(((ledger == name) & (F.col("width") != layout.width), "wrong_width"))
-        if layout.headers:
-            named = [F.array_contains(header, text) for text in layout.headers]
-            blank = [(F.size(header) > at) & F.get(header, at).isNull() for at in layout.amounts]
-            faults.append(((ledger == name) & ~holds(all_of(named + blank)), "missing_column"))
-    return first_match([*faults, (F.col("has_cents"), "fractional_amount")], otherwise=OK)
+def judge_layouts(grid: DataFrame, key: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+    """One row per sheet of a grid marked with ``ledger``, with its ``width`` and ``status``.
 
-
-def judge_pages(grid: DataFrame, key: Sequence[str], **more_facts: Column) -> DataFrame:
-    """The page summaries of a grid marked with ``ledger``, each with its sheet's ``status``."""
-    (cash_position,) = LAYOUTS["cashbook"].amounts
-    cash = to_amount(F.get("cells", cash_position))
-    pages = grids.summarize_pages(
-        grid,
-        list(dict.fromkeys([*key, "ledger"])),
-        has_cents=(F.col("ledger") == "cashbook") & is_fractional(cash),
-        **grids.sheet_facts(),
-        **more_facts,
+    The status is the first of ``wrong_width``, ``missing_column`` and ``fractional_amount`` (cash
+    has no cents) that applies, and otherwise ``ok``. Of each ``carry`` column the maximum is kept.
+    """
+    facts = _LAYOUT_FACTS | {name: name for name in carry}
+    status = case((f"ledger = '{ledger}'", _layout_status(ledger)) for ledger in LEDGERS)
+    return (
+        _with_cash_check(grid)
+        .groupBy(*dict.fromkeys([*key, "ledger"]))
+        .agg(*aliased({name: f"max({fact})" for name, fact in facts.items()}))
+        .selectExpr("* EXCEPT (header, has_cents)", f"{status} AS status")
     )
-    return pages.withColumn("status", _layout_status()).drop("has_cents")
 
 
 @dataclass(frozen=True)
-class CheckedSheets:
-    """A grid of ledger sheets together with the verdict on each of them."""
+class LedgerSheets:
+    """A grid whose rows are marked with their ``ledger``, and the key that tells sheets apart."""
 
     grid: DataFrame
-    key: tuple[str, ...]
-    pages: DataFrame
+    key: tuple[str, ...] = grids.SHEET_KEY
+
+    @classmethod
+    def by_name(
+        cls, grid: DataFrame, ledgers: Sequence[str] = LEDGERS, key: Sequence[str] = grids.SHEET_KEY
+    ) -> LedgerSheets:
+        """The sheets of the given ledgers, recognised by their exact ``sheet`` name."""
+        named = {ledger: f"sheet IN ({strings(*LAYOUTS[ledger].sheet_names)})" for ledger in ledgers}
+        ledger = case((has_name, strings(ledger)) for ledger, has_name in named.items())
+        return cls(derive(grid.where(" OR ".join(named.values())), ledger=ledger), tuple(key))
+
+    @cached_property
+    def _one_page(self) -> bool:
+        return grids.fits_one_page(self.grid)
 
     @property
     def verdicts(self) -> DataFrame:
-        """One row per sheet, with its ``ledger``, ``width`` and ``status``."""
-        columns = dict.fromkeys([*self.key, "ledger", "width", "status"])
-        return self.pages.where(F.col("later_rows") == 0).select(*columns)
+        return judge_layouts(self.grid, self.key)
 
     @property
     def rejected(self) -> DataFrame:
-        return self.verdicts.where(F.col("status") != OK)
+        return self.verdicts.where("status <> 'ok'")
 
     def rows(self, ledger: str) -> DataFrame:
         """All paginated rows of the ledger's passing sheets, with its raw fields as columns."""
         layout = LAYOUTS[ledger]
-        of_ledger = F.col("ledger") == ledger
-        pages = self.pages.where(of_ledger & (F.col("status") == OK))
-        if "ledger" not in self.key:
-            pages = pages.drop("ledger")
-        rows = grids.paginate(self.grid.where(of_ledger), self.key, pages)
+        grid, facts = self.grid.where(f"ledger = '{ledger}'"), grids.SHEET_FACTS
+        if ledger == "cashbook":
+            grid, facts = _with_cash_check(grid), _LAYOUT_FACTS
+        rows = grids.paginate(grid, self.key, facts, self._one_page)
         fields = {"date_cell": layout.date, "amount_cell": layout.amounts[0], **layout.texts}
-        return grids.bind_columns(rows, fields)
+        return grids.bind_columns(rows.where(f"{_layout_status(ledger)} = 'ok'"), fields)
 
     def data_rows(self, ledger: str) -> DataFrame:
         """``rows`` without each sheet's titles, headers and footer."""
@@ -115,36 +121,29 @@ class CheckedSheets:
         return grids.trim_footer(rows, self.key, layout.footer_rows)
 
 
-def check_layouts(grid: DataFrame, key: Sequence[str] = grids.SHEET_KEY) -> CheckedSheets:
-    """Judge every sheet of a grid marked with ``ledger``.
-
-    The status is the first of ``wrong_width``, ``missing_column`` and ``fractional_amount`` (cash
-    has no cents) that applies, and otherwise ``ok``.
-    """
-    return CheckedSheets(grid, tuple(key), materialize(judge_pages(grid, key)))
+def _with_filled_dates(sheets: LedgerSheets, ledger: str) -> DataFrame:
+    dated = sheets.data_rows(ledger).withColumn("txn_date", parse_date("date_cell"))
+    return grids.forward_fill(dated, ["txn_date"], sheets.key)
 
 
-def _with_filled_dates(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    return grids.forward_fill(rows.withColumn("txn_date", parse_date("date_cell")), ["txn_date"], key)
+def _as_ledger(rows: DataFrame, sheets: LedgerSheets, *columns: str) -> DataFrame:
+    return rows.selectExpr(*sheets.key, "row_no", "txn_date", "patient", *columns)
 
 
-def clean_counter(sheets: CheckedSheets, extra: Sequence[str] = ()) -> DataFrame:
+def clean_counter(sheets: LedgerSheets, extra: Sequence[str] = ()) -> DataFrame:
     """The counter ledger. ``extra`` names raw columns, such as ``cells``, to pass through.
 
     Dates are filled before incomplete rows go, so a row with only a date still dates those below.
     """
-    rows = _with_filled_dates(sheets.data_rows("counter"), sheets.key)
-    return drop_incomplete_rows(rows, ["patient", "amount_cell"]).select(
-        *sheets.key, "row_no", "txn_date", "patient", to_amount("amount_cell").alias("amount"), *extra
-    )
+    rows = drop_incomplete_rows(_with_filled_dates(sheets, "counter"), ["patient", "amount_cell"])
+    return _as_ledger(rows.withColumn("amount", to_amount("amount_cell")), sheets, "amount", *extra)
 
 
-def clean_transfer(sheets: CheckedSheets, extra: Sequence[str] = ()) -> DataFrame:
+def clean_transfer(sheets: LedgerSheets, extra: Sequence[str] = ()) -> DataFrame:
     """The transfer ledger, with the departments' amounts added up. Blank rows stay, at zero."""
-    amount = to_whole_amount(row_total(cells_at("cells", LAYOUTS["transfer"].amounts)))
-    return _with_filled_dates(sheets.data_rows("transfer"), sheets.key).select(
-        *sheets.key, "row_no", "txn_date", "patient", amount.alias("amount"), *extra
-    )
+    amount = to_whole_amount(row_total(cells_at(LAYOUTS["transfer"].amounts)))
+    rows = _with_filled_dates(sheets, "transfer").withColumn("amount", amount)
+    return _as_ledger(rows, sheets, "amount", *extra)
 
 
 def fill_closing_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -152,31 +151,25 @@ def fill_closing_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
     ``amount_row_no`` is the row in which the amount was written.
     """
-    marked = rows.withColumns(
-        {
-            "txn_date": parse_date("date_cell"),
-            "amount_row_no": F.when(F.col("amount_cell").isNotNull(), F.col("row_no")),
-        }
-    )
+    written_here = F.expr("nvl2(amount_cell, row_no, NULL)")
+    marked = rows.withColumns({"txn_date": parse_date("date_cell"), "amount_row_no": written_here})
     columns = ["txn_date", *LAYOUTS["closing"].texts, "amount_cell", "amount_row_no"]
     return grids.forward_fill(marked, columns, key).withColumns(
         {"patient": strip_honorific("patient"), "amount": to_amount("amount_cell")}
     )
 
 
-def closing_fate() -> Column:
-    """Why a filled billing row is no patient's bill, or ``kept`` if it is one."""
-    return first_match(
-        [
-            (F.col("account").isin(*RECEIVABLE_ACCOUNTS), "receivable"),
-            (F.col("patient").isin(*PLACEHOLDER_PATIENTS), "placeholder"),
-            (F.col("pay_method").contains(PHARMACY_SALE), "pharmacy"),
-        ],
-        otherwise="kept",
-    )
+def closing_fate() -> str:
+    """SQL for why a filled billing row is no patient's bill, or ``kept`` if it is one."""
+    return f"""CASE
+        WHEN account IN ({strings(*RECEIVABLE_ACCOUNTS)}) THEN 'receivable'
+        WHEN patient IN ({strings(*PLACEHOLDER_PATIENTS)}) THEN 'placeholder'
+        WHEN contains(pay_method, {strings(PHARMACY_SALE)}) THEN 'pharmacy'
+        ELSE 'kept'
+    END"""
 
 
-def clean_closing(sheets: CheckedSheets, extra: Sequence[str] = ()) -> DataFrame:
+def clean_closing(sheets: LedgerSheets, extra: Sequence[str] = ()) -> DataFrame:
     """The closing ledger. Filling comes first, so an excluded row still hands its values down."""
     bills = (
         fill_closing_rows(sheets.data_rows("closing"), sheets.key)
@@ -184,27 +177,25 @@ def clean_closing(sheets: CheckedSheets, extra: Sequence[str] = ()) -> DataFrame
         .transform(exclude_values, "patient", PLACEHOLDER_PATIENTS)
         .transform(exclude_containing, "pay_method", PHARMACY_SALE)
     )
-    return bills.select(
-        *sheets.key, "row_no", "txn_date", "patient", "pay_method", "account", "amount", *extra
-    )
+    return _as_ledger(bills, sheets, "pay_method", "account", "amount", *extra)
 
 
-def clean_cashbook(sheets: CheckedSheets, extra: Sequence[str] = ()) -> DataFrame:
+def clean_cashbook(sheets: LedgerSheets, extra: Sequence[str] = ()) -> DataFrame:
     """The patients' receipts among a cash book's lines. Nothing is filled from above."""
     receipts = (
         sheets.data_rows("cashbook")
         .transform(keep_keyword_rows, "description")
         .withColumn("remainder", remove_keywords("description"))
         .transform(exclude_values, "remainder", [""])
+        .withColumns(
+            {
+                "txn_date": parse_date("date_cell"),
+                "patient": strip_prefixes("remainder"),
+                "amount": to_amount("amount_cell"),
+            }
+        )
     )
-    return receipts.select(
-        *sheets.key,
-        "row_no",
-        parse_date("date_cell").alias("txn_date"),
-        strip_prefixes("remainder").alias("patient"),
-        to_amount("amount_cell").alias("amount"),
-        *extra,
-    )
+    return _as_ledger(receipts, sheets, "amount", *extra)
 
 
 CLEANERS = {
@@ -215,6 +206,6 @@ CLEANERS = {
 }
 
 
-def clean_ledgers(sheets: CheckedSheets, entry_id: Column) -> dict[str, DataFrame]:
-    """All four ledgers, ready to reconcile. ``entry_id`` must order each ledger's rows."""
-    return {name: clean(sheets).withColumn("entry_id", entry_id) for name, clean in CLEANERS.items()}
+def clean_ledgers(sheets: LedgerSheets, entry_id: str) -> dict[str, DataFrame]:
+    """All four ledgers, ready to reconcile. ``entry_id`` is SQL that orders a ledger's rows."""
+    return {name: derive(clean(sheets), entry_id=entry_id) for name, clean in CLEANERS.items()}

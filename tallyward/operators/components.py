@@ -8,9 +8,9 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyward.operators.joins import Lookup, lookup_join
+from tallyward.functions.sql_text import aliased
+from tallyward.operators.joins import lookup_join, split_by_size
 from tallyward.session import materialize
 
 TASK_EDGES = 100_000
@@ -44,16 +44,23 @@ def _label_in_tasks(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 def _merge_targets(edges: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
     """Each node's ``target``: whichever of itself and its neighbours has the lowest hash."""
-    ends = edges.select(*scope, F.explode(F.array("node", "neighbour")).alias("end"), "node", "neighbour")
-    drawn = (
-        F.struct(F.xxhash64(F.lit(seed), name).alias("draw"), F.col(name).alias("name"))
-        for name in ("node", "neighbour")
+    drawn = ", ".join(
+        f"struct(xxhash64({seed}, {end}) AS draw, {end} AS name)" for end in ("node", "neighbour")
     )
-    return ends.groupBy(*scope, F.col("end").alias("node")).agg(
-        F.min(F.least(*drawn))["name"].alias("target")
+    return (
+        edges.selectExpr(*scope, f"least({drawn}) AS lowest", "explode(array(node, neighbour)) AS end")
+        .withColumnRenamed("end", "node")
+        .groupBy(*scope, "node")
+        .agg(*aliased(target="min(lowest).name"))
     )
 
 
+def _move_and_flip(edges: DataFrame, targets: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Move one end of every edge to its target, and turn the edge around for the other."""
+    moved = lookup_join(edges, targets, [*scope, "node"], spread_by=["neighbour"])
+    return moved.selectExpr(*scope, "neighbour AS node", "target AS neighbour")
+
+
 def connected_components(edges: DataFrame, scope: Sequence[str], seed: int = 0) -> DataFrame:
     """Map each ``node`` with an edge to another one to its ``component``, named after some member.
 
@@ -62,23 +69,17 @@ def connected_components(edges: DataFrame, scope: Sequence[str], seed: int = 0)
     randomised contraction (Boegeholz, Brand and Todor, 2020), which takes a logarithmic number of
     passes however long the chains are.
     """
-    one, other = F.least("node", "neighbour"), F.greatest("node", "neighbour")
-    edges = edges.where(one != other).select(*scope, one.alias("node"), other.alias("neighbour"))
-    edges = materialize(edges.distinct())
-    large = Lookup(edges.groupBy(*scope).count().where(F.col("count") > TASK_EDGES), scope)
-    if large.is_empty:
-        return _label_in_tasks(edges, scope)
-
-    ends = ["node", "neighbour"]
-    contracted = large.join(edges, ends, "left_semi")
-    targets = materialize(_merge_targets(contracted, scope, seed))
-    for _ in ends:
-        moved = lookup_join(contracted, targets, [*scope, "node"], spread_by=["neighbour"])
-        flipped = moved.select(*scope, F.col("neighbour").alias("node"), F.col("target").alias("neighbour"))
-        contracted = flipped.distinct()
-
-    merged = connected_components(contracted, scope, seed + 1).withColumnRenamed("node", "target")
-    unfolded = lookup_join(targets, merged, [*scope, "target"], spread_by=["node"]).select(
-        *scope, "node", F.coalesce("component", "target").alias("component")
+    undirected = edges.where("node <> neighbour").selectExpr(
+        *scope, "least(node, neighbour) AS node", "greatest(node, neighbour) AS neighbour"
     )
-    return unfolded.union(_label_in_tasks(large.join(edges, ends, "left_anti"), scope))
+    small, large = split_by_size(materialize(undirected.distinct()), scope, TASK_EDGES)
+    if large is None:
+        return _label_in_tasks(small, scope)
+
+    targets = materialize(_merge_targets(large, scope, seed))
+    half_moved = materialize(_move_and_flip(large, targets, scope).distinct())
+    merged = connected_components(_move_and_flip(half_moved, targets, scope), scope, seed + 1)
+    unfolded = lookup_join(
+        targets, merged.withColumnRenamed("node", "target"), [*scope, "target"], spread_by=["node"]
+    ).selectExpr(*scope, "node", "nvl(component, target) AS component")
+    return unfolded.union(_label_in_tasks(small, scope))

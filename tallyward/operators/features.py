@@ -12,12 +12,11 @@ from decimal import Decimal
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tallyward.conventions import MONEY, UNKNOWN, UNKNOWN_METHODS
 from tallyward.functions.audit_rules import AMOUNTS, MEASURES
-from tallyward.functions.conditions import holds, or_zero
+from tallyward.functions.sql_text import aliased, derive, names
 from tallyward.operators.joins import Lookup
 from tallyward.operators.ordering import assign_codes, factorize
 from tallyward.operators.quartiles import iqr_bounds, is_outside
@@ -33,6 +32,9 @@ SCALED = tuple(f"{name}_scaled" for name in MEASURES)
 FEATURES = (*SCALED, "channel_count", *CALENDAR, "is_outlier", *CODES)
 PREPARED_COLUMNS = (*AUDIT_COLUMNS, "target", *CALENDAR, "is_outlier", *CODES, *SCALED)
 
+# An aggregate over finalized rows: how many rows were collapsed into others.
+REPEATS_REMOVED = "nvl(sum(copies - 1), 0)"
+
 _SATURDAY = 5
 
 
@@ -58,8 +60,8 @@ class FittedParams:
 
 def with_measures(audit: DataFrame) -> DataFrame:
     """Count missing or unreadable amounts as zero, and derive the totals from them."""
-    amounts = {name: or_zero(F.col(name).try_cast(MONEY)) for name in AMOUNTS}
-    return with_payment_totals(audit.withColumns(amounts))
+    amounts = {name: f"nvl(try_cast({name} AS {MONEY}), 0)" for name in AMOUNTS}
+    return with_payment_totals(derive(audit, amounts))
 
 
 def fill_texts(audit: DataFrame) -> DataFrame:
@@ -79,20 +81,14 @@ def finalize_audit(audit: DataFrame, scope: str = "clinic_id") -> DataFrame:
     return project(distinct, keep=["row_id", scope, *AUDIT_COLUMNS, "copies"], strict=False)
 
 
-def repeats_removed() -> Column:
-    """An aggregate over finalized rows: how many rows were collapsed into others."""
-    return or_zero(F.sum(F.col("copies") - 1))
-
-
 def calendar_features(df: DataFrame, column: str = "txn_date") -> DataFrame:
     """Add day of month, weekday (Monday is 0) and a weekend flag, which is 0 without a date."""
-    weekday = F.weekday(column)
-    return df.withColumns(
-        {
-            "day_of_month": F.dayofmonth(column),
-            "weekday": weekday,
-            "is_weekend": holds(weekday >= _SATURDAY).cast("int"),
-        }
+    day = names(column)
+    return derive(
+        df,
+        day_of_month=f"dayofmonth({day})",
+        weekday=f"weekday({day})",
+        is_weekend=f"int((weekday({day}) >= {_SATURDAY}) IS TRUE)",
     )
 
 
@@ -100,23 +96,21 @@ def fit_scaler(df: DataFrame, columns: Sequence[str] = MEASURES) -> dict[str, Sc
     """Mean and population deviation of each column that ``df`` has. A constant has scale 1."""
     present = [name for name in columns if name in df.columns]
     summaries = []
-    for name in present:
-        value = F.col(name).cast("double")
-        constant = F.min(value) == F.max(value)
-        mean = F.when(constant, F.min(value)).otherwise(F.avg(value))
-        scale = F.when(constant, 1.0).otherwise(F.stddev_pop(value))
-        summaries.append(F.struct(F.count(value), mean, scale).alias(name))
-    return {name: Scaling(*fitted) for name, fitted in zip(present, df.agg(*summaries).first())}
+    for value in (f"double({names(name)})" for name in present):
+        constant = f"min({value}) = max({value})"
+        mean = f"if({constant}, min({value}), avg({value}))"
+        summaries.append(f"struct(count({value}), {mean}, if({constant}, 1D, stddev_pop({value})))")
+    fitted = df.selectExpr(*summaries).first()
+    return {name: Scaling(*scaling) for name, scaling in zip(present, fitted)}
 
 
 def standardize(df: DataFrame, scaler: Mapping[str, Scaling]) -> DataFrame:
-    """Add ``<column>_scaled`` for each fitted column."""
-    return df.withColumns(
-        {
-            f"{name}_scaled": (F.col(name).cast("double") - F.lit(mean)) / F.lit(scale)
-            for name, (_, mean, scale) in scaler.items()
-        }
-    )
+    """Add ``<column>_scaled`` for each fitted column; null if it was fitted on no rows."""
+    scaled = {
+        f"{name}_scaled": f"({names(name)} - {mean!r}D) / {scale!r}D" if count else "double(NULL)"
+        for name, (count, mean, scale) in scaler.items()
+    }
+    return derive(df, scaled)
 
 
 def fit_fences(df: DataFrame, column: str = "paid_total") -> Fences:
@@ -125,15 +119,15 @@ def fit_fences(df: DataFrame, column: str = "paid_total") -> Fences:
 
 def with_outlier_flag(df: DataFrame, fences: Fences, column: str = "paid_total") -> DataFrame:
     """Add ``is_outlier``, which is null if the fences were fitted on no rows."""
-    lower, upper = map(F.lit, fences)
-    flag = F.when(lower.isNotNull(), is_outside(F.col(column), lower, upper))
-    return df.withColumn("is_outlier", flag)
+    if fences.lower_fence is None:
+        return derive(df, is_outlier="int(NULL)")
+    return derive(df, is_outlier=is_outside(column, *(f"{fence}BD" for fence in fences)))
 
 
 def fit_codes(df: DataFrame, columns: Sequence[str] = CATEGORIES) -> dict[str, DataFrame]:
     """Per column that ``df`` has, each ``value`` with its ``code``: its rank in code point order."""
     present = [name for name in columns if name in df.columns]
-    distinct = (df.select(F.col(name).alias("value")).distinct() for name in present)
+    distinct = (df.selectExpr(f"{names(name)} AS value").distinct() for name in present)
     steps = (partial(assign_codes, values, "value", "code") for values in distinct)
     return dict(zip(present, side_by_side(df.sparkSession, *steps)))
 
@@ -148,9 +142,9 @@ def encode_categories(df: DataFrame, codes: Mapping[str, DataFrame]) -> DataFram
 
 def unseen_categories(encoded: DataFrame) -> DataFrame:
     """The values that got no code, with their column and their number of rows."""
-    unseen = (F.when(F.col(f"{name}_code").isNull(), F.col(name)).alias(name) for name in CATEGORIES)
-    values = encoded.select(*unseen).unpivot([], list(CATEGORIES), "column_name", "value").dropna()
-    return values.groupBy("column_name", "value").agg(F.count("*").alias("row_count"))
+    unseen = encoded.selectExpr(*(f"nvl2({name}_code, NULL, {name}) AS {name}" for name in CATEGORIES))
+    values = unseen.unpivot([], list(CATEGORIES), "column_name", "value").dropna()
+    return values.groupBy("column_name", "value").agg(*aliased(row_count="count(*)"))
 
 
 def fit_params(rows: DataFrame) -> FittedParams:
@@ -199,7 +193,7 @@ def prepare_features(audit: DataFrame, scope: str = "clinic_id") -> PreparedAudi
         audit.sparkSession,
         partial(fit_params, rows),
         partial(factorize, rows),
-        rows.agg(repeats_removed()).first,
+        rows.selectExpr(REPEATS_REMOVED).first,
     )
     prepared = apply_params(with_target(rows, labels), params)
     kept = project(prepared, keep=["row_id", scope, *PREPARED_COLUMNS], strict=False)

@@ -1,85 +1,98 @@
 """Operators on sheet grids: tables with a sheet key, ``row_no`` from 1 and an array of ``cells``.
 
-Row order is data, so nothing here depends on how the rows are stored. Order-dependent steps work on
-*pages* of ``PAGE_ROWS`` row numbers, and pass a one-row summary from page to page. However long a
-sheet is, no task holds more than a page of it.
+Row order is data, so nothing here depends on how the rows are stored. Order-dependent steps work
+on *pages* of ``PAGE_ROWS`` row numbers, and pass a one-row summary from page to page. However long
+a sheet is, no window holds more than a page of it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tallyward.functions.conditions import or_zero
+from tallyward.functions.sql_text import (
+    ALL_ROWS,
+    EARLIER_ROWS,
+    ROWS_SO_FAR,
+    aliased,
+    derive,
+    over,
+    strings,
+)
 
 SHEET_KEY = ("clinic_id", "source_file", "sheet")
-PAGE_ROWS = 50_000
+PAGE_ROWS = 20_000
 
+# Expressions whose maximum over a sheet is its width and its header.
+SHEET_FACTS = {"width": "array_size(cells)", "header": "if(row_no = 1, cells, NULL)"}
 
-def _page() -> Column:
-    return F.floor(F.col("row_no") / PAGE_ROWS)
 
+def _down_the_page(key: Sequence[str], frame: str = "") -> str:
+    return over([*key, "page"], "row_no", frame)
 
-def sheet_facts() -> dict[str, Column]:
-    """Expressions whose maximum over a sheet is its ``width`` and its ``header``, row 1."""
-    return {"width": F.array_size("cells"), "header": F.when(F.col("row_no") == 1, F.col("cells"))}
 
+def fits_one_page(grid: DataFrame) -> bool:
+    """Whether every sheet ends on its first page. Parquet answers this from its statistics."""
+    return grid.where(f"row_no < 0 OR row_no >= {PAGE_ROWS}").isEmpty()
 
-def summarize_pages(grid: DataFrame, key: Sequence[str], **facts: Column) -> DataFrame:
-    """One row per page, with what its rows need to know about the rest of their sheet.
 
-    That is the sheet's ``page_count``, the number of ``later_rows`` on the pages after this one,
-    and the maximum over the whole sheet of each of ``facts``.
+def paginate(
+    grid: DataFrame,
+    key: Sequence[str] = SHEET_KEY,
+    facts: Mapping[str, str] = SHEET_FACTS,
+    one_page: bool = False,
+) -> DataFrame:
+    """Give each row its ``page``, and what it needs to know about the rest of its sheet.
+
+    That is the sheet's ``page_count``, the number of ``later_rows`` on the pages after its own, and
+    the maximum over the whole sheet of each of ``facts``. If ``fits_one_page`` holds, passing that
+    as ``one_page`` saves summarizing the pages, here and in ``forward_fill``.
     """
-    pages = grid.groupBy(*key, _page().alias("page")).agg(
-        F.count("row_no").alias("page_rows"),
-        *(F.max(fact).alias(name) for name, fact in facts.items()),
-    )
-    from_last_page = Window.partitionBy(*key).orderBy(F.desc("page"))
-    sheet = from_last_page.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    later = from_last_page.rowsBetween(Window.unboundedPreceding, -1)
-    return pages.select(
-        *key,
-        "page",
-        F.count("*").over(sheet).alias("page_count"),
-        or_zero(F.sum("page_rows").over(later)).alias("later_rows"),
-        *(F.max(name).over(sheet).alias(name) for name in facts),
+    rows = grid.selectExpr("*", f"floor(row_no / {PAGE_ROWS}) AS page")
+    if one_page:
+        sheet = _down_the_page(key, ALL_ROWS)
+        maxima = (f"max({fact}) {sheet} AS {name}" for name, fact in facts.items())
+        return rows.selectExpr("*", *maxima).selectExpr("*", "1 AS page_count", "0 AS later_rows")
+
+    sheet = over(key, "page DESC", ALL_ROWS)
+    pages = (
+        rows.groupBy(*key, "page")
+        .agg(*aliased({name: f"max({fact})" for name, fact in facts.items()}, rows="count(*)"))
+        .selectExpr(
+            *key,
+            "page",
+            *(f"max({name}) {sheet} AS {name}" for name in facts),
+            f"count(*) {sheet} AS page_count",
+            f"nvl(sum(rows) {over(key, 'page DESC', EARLIER_ROWS)}, 0) AS later_rows",
+        )
     )
-
-
-def paginate(grid: DataFrame, key: Sequence[str], pages: DataFrame | None = None) -> DataFrame:
-    """Give each row the summary of its page. Rows whose page is not in ``pages`` are left out."""
-    if pages is None:
-        pages = summarize_pages(grid, key, **(sheet_facts() if "cells" in grid.columns else {}))
-    return grid.withColumn("page", _page()).join(pages, [*key, "page"])
+    return rows.join(pages, [*key, "page"])
 
 
 def skip_leading_rows(grid: DataFrame, count: int) -> DataFrame:
     """Drop each sheet's title and header rows."""
-    return grid.where(F.col("row_no") > count)
+    return grid.where(f"row_no > {count}")
 
 
-def in_footer(key: Sequence[str], count: int) -> Column:
-    """Whether a paginated row is among the last ``count`` of its sheet, whatever the gaps."""
-    page = Window.partitionBy(*key, "page").orderBy("row_no")
-    whole_page = page.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return F.col("later_rows") + F.count("*").over(whole_page) - F.row_number().over(page) < count
+def in_footer(key: Sequence[str], count: int) -> str:
+    """SQL for whether a paginated row is among its sheet's last ``count``, whatever the gaps."""
+    page_rows = f"count(*) {_down_the_page(key, ALL_ROWS)}"
+    return f"later_rows + {page_rows} - row_number() {_down_the_page(key)} < {count}"
 
 
 def trim_footer(rows: DataFrame, key: Sequence[str], count: int) -> DataFrame:
     """Drop the last ``count`` of each sheet's paginated rows, whatever they hold."""
     if count == 0:
         return rows
-    return rows.withColumn("_footer", in_footer(key, count)).where("NOT _footer").drop("_footer")
+    return derive(rows, _footer=in_footer(key, count)).where("NOT _footer").drop("_footer")
 
 
-def position_of(field: int | str) -> Column:
-    """A fixed position from 0, or that of the leftmost such header in a paginated row's sheet."""
+def position_of(field: int | str) -> str:
+    """SQL for a fixed position from 0, or that of the leftmost such header of a paginated row."""
     if isinstance(field, int):
-        return F.lit(field)
-    return (F.array_position("header", field) - 1).cast("int")
+        return str(field)
+    return f"int(array_position(header, {strings(field)}) - 1)"
 
 
 def bind_columns(
@@ -90,11 +103,11 @@ def bind_columns(
     Headers are resolved to positions per sheet, so their order may vary and they need not be valid
     column names. With ``width``, a sheet of any other width fails the job.
     """
-    cells = F.col("cells")
+    cells = "cells"
     if width is not None:
-        complaint = F.concat(F.lit(f"Expected a sheet of {width} columns but found "), "width")
-        cells = F.when(F.col("width") == width, cells).otherwise(F.raise_error(complaint))
-    return rows.withColumns({name: F.get(cells, position_of(at)) for name, at in fields.items()})
+        complaint = f"'Expected a sheet of {width} columns but found ' || width"
+        cells = f"if(width = {width}, cells, raise_error({complaint}))"
+    return derive(rows, {name: f"get({cells}, {position_of(at)})" for name, at in fields.items()})
 
 
 def promote_header(grid: DataFrame, key: Sequence[str] = SHEET_KEY, row_no: int = 1) -> DataFrame:
@@ -102,14 +115,13 @@ def promote_header(grid: DataFrame, key: Sequence[str] = SHEET_KEY, row_no: int
 
     A blank becomes ``Unnamed: <position>``, and repeats of a text get ``.1``, ``.2`` and so on.
     """
-    cells = grid.where(F.col("row_no") == row_no).select(
-        *key, F.posexplode("cells").alias("position", "text")
-    )
-    repeats = F.row_number().over(Window.partitionBy(*key, "text").orderBy("position")) - 1
-    name = F.when(F.col("text").isNull(), F.concat(F.lit("Unnamed: "), "position")).otherwise(
-        F.concat_ws(".", "text", F.when(F.col("repeats") > 0, F.col("repeats")))
+    repeats = "position - size(array_remove(slice(cells, 1, position), text))"
+    name = f"nvl2(text, concat_ws('.', text, nullif({repeats}, 0)), 'Unnamed: ' || position)"
+    return (
+        grid.where(f"row_no = {row_no}")
+        .selectExpr(*key, "cells", "posexplode(cells) AS (position, text)")
+        .selectExpr(*key, "position", f"{name} AS column_name")
     )
-    return cells.withColumn("repeats", repeats).select(*key, "position", name.alias("column_name"))
 
 
 def forward_fill(rows: DataFrame, columns: Sequence[str], key: Sequence[str]) -> DataFrame:
@@ -118,26 +130,15 @@ def forward_fill(rows: DataFrame, columns: Sequence[str], key: Sequence[str]) ->
     Takes paginated rows. Only sheets of several pages are read a second time, for the values that
     each page hands down.
     """
-    page_ends = (
-        rows.where(F.col("page_count") > 1)
+    last_values = {name: f"max_by({name}, nvl2({name}, row_no, NULL))" for name in columns}
+    earlier_pages = over(key, "page", EARLIER_ROWS)
+    carried = ", ".join(f"last({name}, true) {earlier_pages} AS {name}" for name in columns)
+    handed_down = (
+        rows.where("page_count > 1")
         .groupBy(*key, "page")
-        .agg(
-            *(
-                F.max_by(name, F.when(F.col(name).isNotNull(), F.col("row_no"))).alias(name)
-                for name in columns
-            )
-        )
-    )
-    earlier = Window.partitionBy(*key).orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
-    handed_down = page_ends.select(
-        *key,
-        "page",
-        *(F.last(name, True).over(earlier).alias(f"_above_{name}") for name in columns),
-    )
-    above = (
-        Window.partitionBy(*key, "page")
-        .orderBy("row_no")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        .agg(*aliased(last_values))
+        .selectExpr(*key, "page", f"struct({carried}) AS _carried")
     )
-    filled = {name: F.coalesce(F.last(name, True).over(above), f"_above_{name}") for name in columns}
-    return rows.join(handed_down, [*key, "page"], "left").withColumns(filled).select(*rows.columns)
+    above = _down_the_page(key, ROWS_SO_FAR)
+    filled = {name: f"nvl(last({name}, true) {above}, _carried.{name})" for name in columns}
+    return derive(rows.join(handed_down, [*key, "page"], "left"), filled).drop("_carried")

@@ -1,7 +1,7 @@
 """Joins that stay balanced when a single key holds a large share of the rows.
 
 A heavy key is dealt out over several *lanes*, each of which can go to another task. The rows that
-must meet it are copied to all of its lanes. Every other key has one lane and costs nothing extra.
+must meet it are copied to all of its lanes. Every other key has one lane and is not copied.
 """
 
 from __future__ import annotations
@@ -9,10 +9,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.functions.conditions import all_of
+from tallyward.functions.sql_text import names
 from tallyward.session import shuffle_partitions
 
 SMALL_TABLE_ROWS = 20_000
@@ -21,8 +21,8 @@ SMALL_TABLE_BYTES = 16 << 20
 # The list of heavy keys is broadcast, so it has a fixed length. A key that is not among the
 # heaviest N holds less than 1/N of the rows and is joined whole, in one lane.
 HEAVY_KEYS = 10_000
-LOOKUP_LANE_ROWS = 50_000
-PAIR_LANE_ROWS = 2_000
+LOOKUP_LANE_ROWS = 20_000
+PAIR_LANE_ROWS = 1_000
 
 
 def fetch_if_small(df: DataFrame) -> pa.Table | None:
@@ -32,40 +32,47 @@ def fetch_if_small(df: DataFrame) -> pa.Table | None:
     return table if is_small else None
 
 
+def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by the keys over all tasks, for work that is heavier than its input suggests.
+
+    Left to itself, Spark merges partitions by their size in bytes.
+    """
+    return df.repartition(shuffle_partitions(df.sparkSession), *keys)
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Join on equally named columns, with null equal to null. The keys of ``left`` are kept."""
     renamed = {key: f"_right_{key}" for key in keys}
-    same_key = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
-    return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+    same_key = " AND ".join(f"{names(key)} <=> {names(other)}" for key, other in renamed.items())
+    joined = left.join(right.withColumnsRenamed(renamed), F.expr(same_key), how)
+    return joined.drop(*renamed.values())
 
 
 def _heavy_keys(df: DataFrame, keys: Sequence[str], lane_rows: int) -> DataFrame:
-    """The number of lanes of each heavy key, by hash. A collision merely spreads a light key too."""
+    """The number of lanes of each heavy key, by hash. A collision merely spreads a light key."""
     most_lanes = 4 * shuffle_partitions(df.sparkSession)
-    lanes = F.least(F.ceil(F.col("count") / lane_rows), F.lit(most_lanes)).cast("int")
     return F.broadcast(
-        df.groupBy(F.xxhash64(*keys).alias("_heavy_key"))
+        df.groupBy(F.expr(f"xxhash64({names(*keys)}) AS _heavy_key"))
         .count()
-        .where(F.col("count") > lane_rows)
+        .where(f"count > {lane_rows}")
         .orderBy(F.desc("count"), "_heavy_key")
         .limit(HEAVY_KEYS)
-        .select("_heavy_key", lanes.alias("_lanes"))
+        .selectExpr("_heavy_key", f"int(least(ceil(count / {lane_rows}), {most_lanes})) AS _lanes")
     )
 
 
 def _with_lanes(
     df: DataFrame, heavy: DataFrame, keys: Sequence[str], name: str, spread_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Put each row in one lane of its key, by ``spread_by``; without that, copy it to every lane."""
-    lanes = F.coalesce("_lanes", F.lit(1))
+    """Put each row in one lane of its key, by ``spread_by``; without that, in every lane."""
     if spread_by:
-        lane = F.pmod(F.hash(*spread_by), lanes)
+        lane = f"int(pmod(xxhash64({names(*spread_by)}), nvl(_lanes, 1)))"
     else:
-        lane = F.explode(F.sequence(F.lit(0), lanes - 1))
-    marked = df.join(heavy, F.xxhash64(*keys) == F.col("_heavy_key"), "left")
-    return marked.select(*df.columns, lane.alias(name))
+        lane = "explode(sequence(0, nvl(_lanes, 1) - 1))"
+    marked = df.join(heavy, F.expr(f"xxhash64({names(*keys)}) = _heavy_key"), "left")
+    return marked.selectExpr("* EXCEPT (_heavy_key, _lanes)", f"{lane} AS {name}")
 
 
 def lookup_join(
@@ -77,7 +84,8 @@ def lookup_join(
 ) -> DataFrame:
     """Join a table of any size with one row per key onto ``rows``, null keys included.
 
-    ``spread_by`` names columns that differ among the rows of one key, such as an id.
+    ``spread_by`` names columns that differ among the rows of one key, such as an id. The keys of
+    ``rows`` are read a second time, to find the heavy ones.
     """
     heavy = _heavy_keys(rows, keys, LOOKUP_LANE_ROWS)
     return join_null_safe(
@@ -99,17 +107,27 @@ class Lookup:
         self.keys = list(keys)
         self.is_small = fetched is not None
         self.is_empty = self.is_small and fetched.num_rows == 0
-        spark = table.sparkSession
-        self.table = spark.createDataFrame(fetched, table.schema) if self.is_small else table
+        self._source, self._fetched = table, fetched
 
     def join(self, rows: DataFrame, spread_by: Sequence[str], how: str = "left") -> DataFrame:
-        if self.is_small:
-            return join_null_safe(rows, F.broadcast(self.table), self.keys, how)
-        return lookup_join(rows, self.table, self.keys, spread_by, how)
+        if not self.is_small:
+            return lookup_join(rows, self._source, self.keys, spread_by, how)
+        table = rows.sparkSession.createDataFrame(self._fetched, self._source.schema)
+        return join_null_safe(rows, F.broadcast(table), self.keys, how)
+
+
+def split_by_size(
+    df: DataFrame, keys: Sequence[str], most_rows: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups with at most ``most_rows`` rows, and the others if there are any."""
+    large = Lookup(df.groupBy(*keys).count().where(f"count > {most_rows}"), keys)
+    if large.is_empty:
+        return df, None
+    return large.join(df, df.columns, "left_anti"), large.join(df, df.columns, "left_semi")
 
 
 def pair_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], condition: Column | None = None
+    left: DataFrame, right: DataFrame, keys: Sequence[str], condition: str = "true"
 ) -> DataFrame:
     """Many-to-many inner join. A heavy key is cut into a grid of left lanes by right lanes.
 
@@ -121,11 +139,6 @@ def pair_join(
     right = _with_lanes(right, heavy_right, keys, "_right_lane", right.columns)
     left = _with_lanes(left, heavy_right, keys, "_right_lane")
     right = _with_lanes(right, heavy_left, keys, "_left_lane")
-
-    # The work is in the pairs, so the number of tasks must not follow the size of the input.
     tile = [*keys, "_left_lane", "_right_lane"]
-    tasks = shuffle_partitions(left.sparkSession)
-    pairs = left.repartition(tasks, *tile).join(right.repartition(tasks, *tile).hint("merge"), tile)
-    if condition is not None:
-        pairs = pairs.where(condition)
-    return pairs.drop("_left_lane", "_right_lane")
+    pairs = spread(left, tile).join(spread(right, tile).hint("merge"), tile)
+    return pairs.where(condition).drop("_left_lane", "_right_lane")

@@ -5,19 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyward.functions import similarity
-from tallyward.functions.conditions import holds, or_zero
+from tallyward.functions.similarity import ratio_exceeds
+from tallyward.functions.sql_text import aliased, derive
 from tallyward.functions.text import match_key
 from tallyward.operators.components import connected_components
 from tallyward.operators.joins import join_null_safe, lookup_join
-from tallyward.operators.matching import (
-    high_ratio_pairs,
-    matching_bill_groups,
-    name_links,
-    with_match_rule,
-)
+from tallyward.operators.matching import high_ratio_pairs, matching_bill_groups, name_links
+from tallyward.operators.name_join import with_match_rule
 from tallyward.operators.reconciliation import align_payments, bills_of, payments_of
 from tallyward.session import materialize
 
@@ -26,32 +21,36 @@ NEAR_DAYS = 7
 
 
 def ambiguous_alignments(entries: DataFrame, scope: str = "clinic_id") -> DataFrame:
-    """The payments whose name fits several billed names of their day, with the one that is chosen."""
+    """The payments whose name fits several billed names of their day, with the chosen one."""
     day, payments = [scope, "txn_date"], payments_of(entries)
+    totals = aliased(
+        chosen_name="min(bill).closing_name",
+        candidates="sum(names)",
+        has_exact="bool_or(key_a <=> key_b)",
+    )
     ambiguous = (
         matching_bill_groups(payments, bills_of(entries), day)
         .groupBy(*day, "key_a")
-        .agg(
-            F.min("bill")["closing_name"].alias("chosen_name"),
-            F.sum("names").alias("candidates"),
-            F.bool_or(F.col("key_a").eqNullSafe(F.col("key_b"))).alias("has_exact"),
-        )
-        .where(F.col("candidates") > 1)
+        .agg(*totals)
+        .where("candidates > 1")
+        .withColumn("chosen_key", match_key("chosen_name"))
     )
     keyed = payments.withColumn("key_a", match_key("patient"))
-    return lookup_join(keyed, ambiguous, [*day, "key_a"], ["entry_id"], "inner").select(
-        F.col("ledger").alias("channel"),
+    return lookup_join(keyed, ambiguous, [*day, "key_a"], ["entry_id"], "inner").selectExpr(
+        "ledger AS channel",
         "entry_id",
         *day,
-        F.col("patient").alias("payment_name"),
+        "patient AS payment_name",
         "chosen_name",
         "candidates",
-        (F.col("has_exact") & (match_key("chosen_name") != F.col("key_a"))).alias("exact_passed_over"),
+        "has_exact AND chosen_key <> key_a AS exact_passed_over",
     )
 
 
 def threshold_sweep(
-    entries: DataFrame, scope: str = "clinic_id", thresholds_pct: Sequence[int] = SWEEP_THRESHOLDS_PCT
+    entries: DataFrame,
+    scope: str = "clinic_id",
+    thresholds_pct: Sequence[int] = SWEEP_THRESHOLDS_PCT,
 ) -> DataFrame:
     """Per threshold, the matching name pairs and the payments with no, one or several matches.
 
@@ -59,34 +58,27 @@ def threshold_sweep(
     """
     day, payments = [scope, "txn_date"], payments_of(entries)
     payer = [*day, "key_a"]
-    matched, both_lengths = F.col("matched"), F.length("key_a") + F.length("key_b")
-    names_at = {
-        pct: F.when(matched.isNull() | similarity.exceeds(matched, both_lengths, pct), F.col("names"))
+    names_matched = {
+        f"at_{pct}": f"sum(names) FILTER (WHERE matched IS NULL OR {ratio_exceeds(pct)})"
         for pct in thresholds_pct
     }
-    candidates = (
-        matching_bill_groups(payments, bills_of(entries), day, min(thresholds_pct))
-        .groupBy(*payer)
-        .agg(*(F.sum(names).alias(f"at_{pct}") for pct, names in names_at.items()))
+    groups = matching_bill_groups(payments, bills_of(entries), day, min(thresholds_pct))
+    payers = (
+        payments.withColumn("key_a", match_key("patient"))
+        .groupBy(*payer, "patient")
+        .agg(*aliased(entries="count(*)"))
     )
-    payers = payments.groupBy(*day, match_key("patient").alias("key_a")).agg(
-        F.count("*").alias("entries"), F.count_distinct("patient").alias("spellings")
+    outcomes = ", ".join(
+        f"""struct(
+            {pct} AS threshold_pct,
+            nvl(sum(at_{pct}), 0) AS name_pairs,
+            nvl(sum(entries) FILTER (WHERE at_{pct} IS NULL), 0) AS unmatched,
+            nvl(sum(entries) FILTER (WHERE at_{pct} = 1), 0) AS single,
+            nvl(sum(entries) FILTER (WHERE at_{pct} > 1), 0) AS ambiguous)"""
+        for pct in thresholds_pct
     )
-
-    def totals(pct: int):
-        count = or_zero(f"at_{pct}")
-        outcomes = {"unmatched": count == 0, "single": count == 1, "ambiguous": count > 1}
-        return F.struct(
-            F.lit(pct).alias("threshold_pct"),
-            or_zero(F.sum(count * F.col("spellings"))).alias("name_pairs"),
-            *(
-                or_zero(F.sum(F.when(applies, F.col("entries")))).alias(outcome)
-                for outcome, applies in outcomes.items()
-            ),
-        )
-
-    counted = join_null_safe(payers, candidates, payer)
-    return counted.agg(F.array(*map(totals, thresholds_pct)).alias("sweep")).select(F.inline("sweep"))
+    counted = join_null_safe(payers, groups.groupBy(*payer).agg(*aliased(names_matched)), payer)
+    return counted.selectExpr(f"array({outcomes}) AS sweep").selectExpr("inline(sweep)")
 
 
 def near_date_candidates(
@@ -97,37 +89,33 @@ def near_date_candidates(
     Best is the nearest date, then the earlier date, then the lowest ``entry_id``.
     """
     unmatched = materialize(
-        align_payments(entries.where(F.col("txn_date").isNotNull()), scope)
-        .where(F.col("closing_id").isNull())
+        align_payments(entries.where("txn_date IS NOT NULL"), scope)
+        .where("closing_id IS NULL")
         .select("ledger", "entry_id", scope, "txn_date", match_key("patient").alias("key_a"))
     )
-    payer = [scope, "txn_date", "key_a"]
-    lags = [lag for lag in range(-within_days, within_days + 1) if lag]
+    payer, bill_day = [scope, "txn_date", "key_a"], [scope, "bill_date"]
+    lags = f"array_remove(sequence({-within_days}, {within_days}), 0)"
     probes = (
         unmatched.select(*payer)
         .distinct()
-        .withColumn("lag_days", F.explode(F.lit(lags)))
-        .withColumn("bill_date", F.date_sub("txn_date", "lag_days"))
+        .selectExpr("*", f"explode({lags}) AS lag_days")
+        .selectExpr("*", "date_sub(txn_date, lag_days) AS bill_date")
     )
-    bill_day = [scope, "bill_date"]
+    bills = bills_of(entries).withColumnRenamed("txn_date", "bill_date")
     per_day = (
-        matching_bill_groups(
-            probes.select(*bill_day, F.col("key_a").alias("patient")),
-            bills_of(entries).withColumnRenamed("txn_date", "bill_date"),
-            bill_day,
-        )
+        matching_bill_groups(probes.selectExpr(*bill_day, "key_a AS patient"), bills, bill_day)
         .groupBy(*bill_day, "key_a")
-        .agg(F.sum("entries").alias("entries"), F.min("bill").alias("bill"))
+        .agg(*aliased(entries="sum(entries)", bill="min(bill)"))
     )
-    preference = F.struct(F.abs("lag_days").alias("distance"), "bill_date", "lag_days", "bill")
+    preferred = "min(struct(abs(lag_days), bill_date, lag_days, bill))"
     best = (
         probes.join(per_day, [*bill_day, "key_a"])
         .groupBy(*payer)
-        .agg(F.sum("entries").alias("candidates"), F.min(preference).alias("best"))
+        .agg(*aliased(candidates="sum(entries)", best=preferred))
         .withColumn("key_b", match_key("best.bill.closing_name"))
     )
-    return lookup_join(unmatched, with_match_rule(best), payer, ["entry_id"], "inner").select(
-        F.col("ledger").alias("channel"),
+    return lookup_join(unmatched, with_match_rule(best), payer, ["entry_id"], "inner").selectExpr(
+        "ledger AS channel",
         "entry_id",
         "candidates",
         "best.bill.closing_id",
@@ -139,23 +127,19 @@ def near_date_candidates(
 def name_clusters(entries: DataFrame, scope: str = "clinic_id") -> DataFrame:
     """Group a scope's spellings that are linked by a chain of matches, on whatever days."""
     links = name_links(payments_of(entries), bills_of(entries), [scope, "txn_date"])
-    edges = links.withColumnsRenamed({"payment_name": "node", "closing_name": "neighbour"})
+    edges = links.selectExpr(scope, "payment_name AS node", "closing_name AS neighbour")
     components = connected_components(edges, [scope]).withColumnRenamed("node", "patient")
-    names = materialize(
-        entries.select(scope, "patient")
-        .distinct()
-        .join(components, [scope, "patient"], "left")
-        .withColumn("component", F.coalesce("component", "patient"))
-    )
+    linked = entries.select(scope, "patient").distinct().join(components, [scope, "patient"], "left")
+    names = materialize(derive(linked, component="nvl(component, patient)"))
     clusters = names.groupBy(scope, "component").agg(
-        F.min("patient").alias("cluster_name"), F.count("*").alias("cluster_size")
+        *aliased(cluster_name="min(patient)", cluster_size="count(*)")
     )
     return lookup_join(names, clusters, [scope, "component"], ["patient"]).drop("component")
 
 
 def name_variants(bills: DataFrame, scope: str = "clinic_id") -> DataFrame:
-    """Pairs of different match keys anywhere in a scope's bills whose ratio is above the threshold."""
-    keys = bills.select(scope, match_key("patient").alias("key")).where(F.col("key") != "")
-    keys = materialize(keys.distinct())
+    """Pairs of different keys anywhere in a scope's bills whose ratio is above the threshold."""
+    keys = bills.select(scope, match_key("patient").alias("key"))
+    keys = materialize(keys.distinct()).where("key <> ''")
     keys_a, keys_b = (keys.withColumnRenamed("key", name) for name in ("key_a", "key_b"))
-    return high_ratio_pairs(keys_a, keys_b, [scope], F.col("key_a") < F.col("key_b"))
+    return high_ratio_pairs(keys_a, keys_b, [scope], "key_a < key_b")

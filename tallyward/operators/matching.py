@@ -1,87 +1,42 @@
-"""The name similarity join, and the answers that can be had from it without listing every pair.
+"""Matching the names on payments with those on bills of the same block, such as a clinic's day.
 
-A payer's key ``a`` matches a billed key ``b`` of the same block (a clinic's day) by the first of:
-
-* ``equal``: the keys are the same;
-* ``ratio``: their similarity ratio is above the threshold;
-* ``token``: they start with the same letter and share a word of three or more letters.
-
-Block sizes are counted first. In a *quiet* block, of at most ``QUIET_BLOCK_ROWS`` rows, one join
-screens a payer against a bounded number of bills. In a *crowded* block, names only meet through
-equi-joins. Those with a common initial and word, or the same wordless key, form a *pool* in which
-everyone matches everyone, so a pool is aggregated instead of paired up. The remaining ratio matches
-are found through signatures. Both ways are exact, and give the same result.
+The rules are stated in ``name_join``. All functions take entries with an ``entry_id`` and a
+normalized ``patient``. Only ``similar_name_pairs`` lists every matching pair; the others answer
+their question about a crowded day without doing so.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from tallyward.functions import similarity
-from tallyward.functions.conditions import all_of, first_match
-from tallyward.functions.similarity import DEFAULT_THRESHOLD_PCT
-from tallyward.functions.text import key_tokens, match_key
-from tallyward.operators.joins import Lookup, lookup_join, pair_join
-from tallyward.operators.signatures import with_signatures
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
+
+from tallyward.functions.similarity import DEFAULT_THRESHOLD_PCT, RATIO, ratio_exceeds
+from tallyward.functions.sql_text import aliased, derive
+from tallyward.functions.text import match_key
+from tallyward.operators.joins import lookup_join
+from tallyward.operators.name_join import (
+    SHARED_POOLS,
+    Blocks,
+    CrowdedBlocks,
+    in_pools,
+    with_match_rule,
+    with_matched,
+)
 from tallyward.session import materialize
 
-QUIET_BLOCK_ROWS = 2_000
-
-
-@dataclass(frozen=True)
-class _Sides:
-    """Payers with ``key_a`` and bills with ``key_b``. They share only the block's columns."""
-
-    payers: DataFrame
-    bills: DataFrame
-    block: Sequence[str]
-    threshold_pct: int = DEFAULT_THRESHOLD_PCT
-
-    def split(self) -> tuple[_Sides, _Sides | None]:
-        """The rows of quiet blocks, and those of crowded blocks if there are any."""
-        sizes = self.payers.select(*self.block).union(self.bills.select(*self.block))
-        crowded = Lookup(
-            sizes.groupBy(*self.block).count().where(F.col("count") > QUIET_BLOCK_ROWS), self.block
-        )
-        if crowded.is_empty:
-            return self, None
-
-        def part(how: str) -> _Sides:
-            payers, bills = (crowded.join(df, df.columns, how) for df in (self.payers, self.bills))
-            return replace(self, payers=payers, bills=bills)
+_NAMES = (["payment_name", "key_a"], ["closing_name", "key_b"])
+_KEYS = (["key_a"], ["key_b"])
+_BILL = "struct(closing_id, closing_name)"
 
-        return part("left_anti"), part("left_semi")
 
-    def condense(
-        self, payer_columns: Sequence[str], bill_columns: Sequence[str], **bill_totals: Column
-    ) -> _Sides:
-        """One row per block and distinct value of the columns. Undated rows match nothing and go."""
-        in_block = all_of(F.col(name).isNotNull() for name in self.block)
-        payers = self.payers.where(in_block).select(*self.block, *payer_columns).distinct()
-        bills = self.bills.where(in_block)
-        if bill_totals:
-            totals = (total.alias(name) for name, total in bill_totals.items())
-            bills = bills.groupBy(*self.block, *bill_columns).agg(*totals)
-        else:
-            bills = bills.select(*self.block, *bill_columns).distinct()
-        return replace(self, payers=payers, bills=bills)
-
-    def stored(self) -> _Sides:
-        return replace(self, payers=materialize(self.payers), bills=materialize(self.bills))
-
-
-def _sides(
+def _blocks(
     payments: DataFrame, bills: DataFrame, block: Sequence[str], threshold_pct: int
-) -> _Sides:
+) -> Blocks:
     payers = payments.withColumnRenamed("patient", "payment_name")
-    billed = bills.select(
-        *block, F.col("entry_id").alias("closing_id"), F.col("patient").alias("closing_name")
-    )
-    return _Sides(
+    billed = bills.selectExpr(*block, "entry_id AS closing_id", "patient AS closing_name")
+    return Blocks(
         payers.withColumn("key_a", match_key("payment_name")),
         billed.withColumn("key_b", match_key("closing_name")),
         list(block),
@@ -89,142 +44,22 @@ def _sides(
     )
 
 
-def _measured(df: DataFrame, side: str) -> DataFrame:
-    key = f"key_{side}"
-    return df.withColumns(
-        {
-            f"length_{side}": F.length(key),
-            f"mask_{side}": similarity.letter_mask(key),
-            f"initial_{side}": F.ascii(key),
-            f"tokens_{side}": key_tokens(key),
-        }
-    )
-
-
-def name_pools(key: Column | str) -> Column:
-    """The pools of a key. Two keys share one exactly if they meet the equal or the token rule."""
-    tokens = key_tokens(key)
-    by_token = F.transform(tokens, lambda token: F.concat(F.substring(key, 1, 1), token))
-    return F.when(F.size(tokens) > 0, by_token).otherwise(F.array(F.concat(F.lit("="), key)))
-
-
-def _pooled() -> Column:
-    return F.arrays_overlap(name_pools("key_a"), name_pools("key_b"))
-
-
-def _in_pools(df: DataFrame, side: str) -> DataFrame:
-    return df.withColumn("pool", F.explode(name_pools(f"key_{side}")))
-
-
-def _above(threshold_pct: int) -> Column:
-    both_lengths = F.length("key_a") + F.length("key_b")
-    return similarity.exceeds(F.col("matched"), both_lengths, threshold_pct)
-
-
-def _with_matched(pairs: DataFrame, needed: Column) -> DataFrame:
-    """Count the matched characters. Other pairs' keys are not sent to Python."""
-    keys = (F.when(needed, F.col(key)) for key in ("key_a", "key_b"))
-    return pairs.withColumn("matched", similarity.matched_characters(*keys))
-
-
-def _screen(quiet: _Sides, how: str = "inner") -> DataFrame:
-    """The pairs of quiet blocks that are ``pooled`` or whose ratio may be high enough."""
-    pooled = (F.col("initial_a") == F.col("initial_b")) & (
-        (F.col("key_a") == F.col("key_b")) | F.arrays_overlap("tokens_a", "tokens_b")
-    )
-    bill_block = {name: f"_bill_{name}" for name in quiet.block}
-    same_block = all_of(F.col(name) == F.col(other) for name, other in bill_block.items())
-    pairs = _measured(quiet.payers, "a").join(
-        _measured(quiet.bills, "b").withColumnsRenamed(bill_block),
-        same_block & (pooled | similarity.may_exceed(quiet.threshold_pct)),
-        how,
-    )
-    return pairs.select(*_pair_columns(quiet), pooled.alias("pooled"))
-
-
-def _pair_columns(sides: _Sides) -> list[str]:
-    return list(dict.fromkeys([*sides.payers.columns, *sides.bills.columns]))
-
-
-def _quiet_matches(quiet: _Sides) -> DataFrame:
-    """All matches of quiet blocks. ``matched`` is null for pairs that match at any threshold."""
-    pairs = _with_matched(_screen(quiet), ~F.col("pooled"))
-    return pairs.where(F.col("pooled") | _above(quiet.threshold_pct)).drop("pooled")
-
-
-def _signature_candidates(crowded: _Sides, wanted: Column) -> DataFrame:
-    """The ``wanted`` pairs of crowded blocks whose ratio may be high enough."""
-    payers, bills = (
-        with_signatures(
-            _measured(df, side).drop(f"initial_{side}", f"tokens_{side}"), side, crowded.threshold_pct
-        )
-        for df, side in ((crowded.payers, "a"), (crowded.bills, "b"))
-    )
-    condition = similarity.may_exceed(crowded.threshold_pct) & wanted
-    pairs = pair_join(payers, bills, [*crowded.block, "signature"], condition)
-    return pairs.select(*_pair_columns(crowded)).distinct()
-
-
-def _confirmed(candidates: DataFrame, threshold_pct: int) -> DataFrame:
-    return _with_matched(candidates, F.lit(True)).where(_above(threshold_pct))
-
-
-def _unpooled_matches(crowded: _Sides) -> DataFrame:
-    """The matches of crowded blocks that no pool accounts for."""
-    return _confirmed(_signature_candidates(crowded, ~_pooled()), crowded.threshold_pct)
-
-
-def _join_pool_totals(
-    members: DataFrame, side: str, others: DataFrame, block: Sequence[str], **totals: Column
-) -> DataFrame:
-    """One row per member and pool, with totals over the other side's rows in that pool."""
-    pool = [*block, "pool"]
-    per_pool = (
-        _in_pools(others, "b" if side == "a" else "a")
-        .groupBy(*pool)
-        .agg(*(total.alias(name) for name, total in totals.items()))
-    )
-    return lookup_join(_in_pools(members, side), per_pool, pool, members.columns, "inner")
-
-
-def with_match_rule(pairs: DataFrame, threshold_pct: int = DEFAULT_THRESHOLD_PCT) -> DataFrame:
-    """Add ``ratio`` and ``match_rule``, null if none holds, to pairs of ``key_a`` and ``key_b``."""
-    key_a, key_b = F.col("key_a"), F.col("key_b")
-    rule = first_match(
-        [(key_a == key_b, "equal"), (_above(threshold_pct), "ratio"), (_pooled(), "token")]
-    )
-    return _with_matched(pairs, key_a != key_b).withColumns(
-        {"match_rule": rule, "ratio": similarity.ratio(F.col("matched"), key_a, key_b)}
-    )
-
-
 def similar_name_pairs(
     payments: DataFrame,
     bills: DataFrame,
     block: Sequence[str],
     threshold_pct: int = DEFAULT_THRESHOLD_PCT,
 ) -> DataFrame:
-    """Every distinct matching ``payment_name`` and ``closing_name`` of a block, with rule and ratio.
-
-    Like all functions here, it takes entries with a normalized ``patient`` and an ``entry_id``.
-    """
-    names = (["payment_name", "key_a"], ["closing_name", "key_b"])
-    quiet, crowded = _sides(payments, bills, block, threshold_pct).split()
-    candidates = _screen(quiet.condense(*names)).drop("pooled")
+    """Each block's distinct matching ``payment_name`` and ``closing_name``, with rule and ratio."""
+    quiet, crowded = _blocks(payments, bills, block, threshold_pct).split()
+    candidates = quiet.condense(*_NAMES).screen().drop("pooled")
     if crowded:
-        crowded = crowded.condense(*names).stored()
-        shared_pools = F.array_intersect(name_pools("key_a"), name_pools("key_b"))
-        pooled = pair_join(
-            _in_pools(crowded.payers, "a"),
-            _in_pools(crowded.bills, "b"),
-            [*block, "pool"],
-            F.col("pool") == F.array_min(shared_pools),
-        )
-        unpooled = _signature_candidates(crowded, ~_pooled())
-        candidates = candidates.unionByName(pooled.drop("pool")).unionByName(unpooled)
+        names = crowded.condense(*_NAMES)
+        pooled = names.pooled_pairs(in_pools(names.payers, "a"))
+        candidates = candidates.unionByName(pooled).unionByName(names.unpooled_candidates())
     return (
         with_match_rule(candidates, threshold_pct)
-        .where(F.col("match_rule").isNotNull())
+        .where("match_rule IS NOT NULL")
         .select(*block, "payment_name", "closing_name", "match_rule", "ratio")
     )
 
@@ -233,19 +68,18 @@ def high_ratio_pairs(
     keys_a: DataFrame,
     keys_b: DataFrame,
     block: Sequence[str],
-    wanted: Column,
+    wanted: str,
     threshold_pct: int = DEFAULT_THRESHOLD_PCT,
 ) -> DataFrame:
     """The ``wanted`` pairs of a block's ``key_a`` and ``key_b`` with a ratio above the threshold.
 
-    Each input has one row per block and key.
+    Each input has one row per block and key, and is read several times.
     """
-    quiet, crowded = _Sides(keys_a, keys_b, list(block), threshold_pct).split()
-    candidates = _screen(quiet).where(wanted).drop("pooled")
+    quiet, crowded = Blocks(keys_a, keys_b, list(block), threshold_pct).split()
+    candidates = quiet.screen().where(wanted).drop("pooled")
     if crowded:
-        candidates = candidates.unionByName(_signature_candidates(crowded, wanted))
-    ratio = similarity.ratio(F.col("matched"), F.col("key_a"), F.col("key_b"))
-    return _confirmed(candidates, threshold_pct).withColumn("ratio", ratio).drop("matched")
+        candidates = candidates.unionByName(crowded.ratio_candidates(wanted))
+    return derive(quiet.confirm(candidates), ratio=RATIO).drop("matched")
 
 
 def align_names(
@@ -256,32 +90,50 @@ def align_names(
 ) -> DataFrame:
     """Give each payment the name of the first matching bill of its block.
 
-    The lowest ``entry_id`` wins, even over a later exact match. Adds that bill's ``closing_id``, and
-    keeps the name as paid in ``payment_name``. No two rows of ``payments`` may be equal.
+    The lowest ``entry_id`` wins, even over a later exact match. Adds that bill's ``closing_id``,
+    and keeps the name as paid in ``payment_name``. No two rows of ``payments`` may be equal.
     """
-    quiet, crowded = _sides(payments, bills, block, threshold_pct).split()
+    quiet, crowded = _blocks(payments, bills, block, threshold_pct).split()
     payment = [name for name in quiet.payers.columns if name != "key_a"]
-    bill = F.struct("closing_id", "closing_name")
-
-    screened = _with_matched(_screen(quiet, "left"), ~F.col("pooled"))
-    is_match = F.col("pooled") | _above(threshold_pct)
-    aligned = screened.groupBy(*payment).agg(F.min(F.when(is_match, bill)).alias("bill"))
+    first_match = f"min(if(pooled OR {ratio_exceeds(threshold_pct)}, {_BILL}, NULL))"
+    screened = with_matched(quiet.screen("left"), "NOT pooled")
+    aligned = screened.groupBy(*payment).agg(*aliased(bill=first_match))
     if crowded:
-        keys = crowded.condense(["key_a"], ["key_b"], bill=F.min(bill)).stored()
-        payer = [*block, "key_a"]
-        by_pool = _join_pool_totals(keys.payers, "a", keys.bills, block, bill=F.min("bill"))
-        offers = by_pool.select(*payer, "bill").union(_unpooled_matches(keys).select(*payer, "bill"))
-        first_bills = offers.groupBy(*payer).agg(F.min("bill").alias("bill"))
-        aligned = aligned.unionByName(
-            lookup_join(crowded.payers, first_bills, payer, ["entry_id"]).drop("key_a")
-        )
-    return aligned.select(
-        *payment,
-        F.coalesce("bill.closing_name", "payment_name").alias("patient"),
-        "bill.closing_id",
+        keys, payer = crowded.condense(*_KEYS, {"bill": f"min({_BILL})"}), [*block, "key_a"]
+        by_pool = keys.pool_totals("a", {"bill": "min(bill)"}).select(*payer, "bill")
+        offers = by_pool.union(keys.unpooled_matches().select(*payer, "bill"))
+        first_bills = offers.groupBy(*payer).agg(*aliased(bill="min(bill)"))
+        renamed = lookup_join(crowded.payers, first_bills, payer, spread_by=["entry_id"])
+        aligned = aligned.unionByName(renamed.drop("key_a"))
+    return aligned.selectExpr(
+        "* EXCEPT (bill)", "nvl(bill.closing_name, payment_name) AS patient", "bill.closing_id"
     )
 
 
+def _pooled_groups(keys: CrowdedBlocks) -> DataFrame:
+    payer = [*keys.block, "key_a"]
+    totals = {"names": "sum(names)", "entries": "sum(entries)", "bill": "min(bill)"}
+    pools = aliased(largest="max(struct(names, pool, entries, bill))", pools="collect_list(pool)")
+    per_payer = materialize(
+        keys.pool_totals("a", totals)
+        .groupBy(*payer)
+        .agg(*pools)
+        .join(derive(keys.bills, key_a="key_b"), payer, "left")
+    )
+    same_key = per_payer.where("key_b IS NOT NULL").drop("largest", "pools")
+    rest_of_largest = per_payer.selectExpr(
+        *payer,
+        "largest.bill",
+        "largest.names - nvl(names, 0) AS names",
+        "largest.entries - nvl(entries, 0) AS entries",
+    )
+    smaller_pools = per_payer.selectExpr(
+        *payer, "largest.pool AS largest", "explode(array_remove(pools, largest.pool)) AS pool"
+    )
+    listed = keys.pooled_pairs(smaller_pools, f"NOT array_contains({SHARED_POOLS}, largest)")
+    return same_key.unionByName(listed).unionByName(rest_of_largest, allowMissingColumns=True)
+
+
 def matching_bill_groups(
     payments: DataFrame,
     bills: DataFrame,
@@ -291,100 +143,53 @@ def matching_bill_groups(
     """The bills that each block's ``key_a`` matches, as disjoint groups that can be added up.
 
     A group has its count of distinct ``names`` and of ``entries``, and its first ``bill``. It is
-    either all bills of one ``key_b`` or, with that null, the rest of the payer's largest pool, which
-    is therefore never listed. ``matched`` is null if the group matches at any threshold.
+    either all bills of one ``key_b`` or, with that null, the rest of the payer's largest pool,
+    which is therefore never listed. ``matched`` is null if the group matches at any threshold.
     """
-    totals = {
-        "bill": F.min(F.struct("closing_id", "closing_name")),
-        "names": F.count_distinct("closing_name"),
-        "entries": F.count("*"),
-    }
-    quiet, crowded = _sides(payments, bills, block, threshold_pct).split()
-    groups = _quiet_matches(quiet.condense(["key_a"], ["key_b"], **totals))
+    quiet, crowded = _blocks(payments, bills, block, threshold_pct).split()
+    totals = {"bill": f"min({_BILL})", "names": "count(DISTINCT closing_name)", "entries": "count(*)"}
+    groups = quiet.condense(*_KEYS, totals).matches()
     if crowded:
-        keys = crowded.condense(["key_a"], ["key_b"], **totals).stored()
-        for more in (_pool_groups(keys), _unpooled_matches(keys)):
+        keys = crowded.condense(*_KEYS, totals)
+        for more in (_pooled_groups(keys), keys.unpooled_matches()):
             groups = groups.unionByName(more, allowMissingColumns=True)
     return groups
 
 
-def _pool_groups(keys: _Sides) -> DataFrame:
-    payer = [*keys.block, "key_a"]
-    pools = _join_pool_totals(
-        keys.payers,
-        "a",
-        keys.bills,
-        keys.block,
-        names=F.sum("names"),
-        entries=F.sum("entries"),
-        bill=F.min("bill"),
-    )
-    per_payer = pools.groupBy(*payer).agg(
-        F.max(F.struct("names", "pool", "entries", "bill")).alias("largest"),
-        F.collect_list("pool").alias("pools"),
-    )
-    same_key = keys.bills.withColumn("key_a", F.col("key_b"))
-    per_payer = materialize(per_payer.join(same_key, payer, "left"))
-
-    equal = per_payer.where(F.col("key_b").isNotNull()).drop("largest", "pools")
-    rest_of_largest = per_payer.select(
-        *payer,
-        "largest.bill",
-        *(
-            (F.col("largest")[count] - F.coalesce(count, F.lit(0))).alias(count)
-            for count in ("names", "entries")
-        ),
-    )
-    smaller_pools = per_payer.select(
-        *payer,
-        F.col("largest.pool").alias("largest_pool"),
-        F.explode(F.array_remove("pools", F.col("largest.pool"))).alias("pool"),
-    )
-    shared_pools = F.array_intersect(name_pools("key_a"), name_pools("key_b"))
-    listed = pair_join(
-        smaller_pools,
-        _in_pools(keys.bills, "b"),
-        [*keys.block, "pool"],
-        ~F.array_contains(shared_pools, F.col("largest_pool"))
-        & (F.col("pool") == F.array_min(shared_pools)),
-    ).drop("pool", "largest_pool")
-    return equal.unionByName(listed).unionByName(rest_of_largest, allowMissingColumns=True)
-
-
 def name_links(
     payments: DataFrame,
     bills: DataFrame,
     block: Sequence[str],
     threshold_pct: int = DEFAULT_THRESHOLD_PCT,
 ) -> DataFrame:
-    """Enough matching ``payment_name`` and ``closing_name`` pairs to connect what all pairs connect.
+    """Enough pairs of ``payment_name`` and ``closing_name`` to connect what all matches connect.
 
-    Where every payer of a group matches every bill of another, each name is only linked to the
+    Where every payer of one group matches every bill of another, each name is linked only to the
     smallest name on the other side.
     """
     link = [*block, "payment_name", "closing_name"]
-    names = (["payment_name", "key_a"], ["closing_name", "key_b"])
-    quiet, crowded = _sides(payments, bills, block, threshold_pct).split()
-    links = _quiet_matches(quiet.condense(*names)).select(*link)
+    quiet, crowded = _blocks(payments, bills, block, threshold_pct).split()
+    links = quiet.condense(*_NAMES).matches().select(*link)
     if not crowded:
         return links
 
-    crowded = crowded.condense(*names).stored()
-    payers, billed = crowded.payers, crowded.bills
-    smallest = replace(
-        crowded,
-        payers=payers.groupBy(*block, "key_a").agg(F.min("payment_name").alias("payment_name")),
-        bills=billed.groupBy(*block, "key_b").agg(F.min("closing_name").alias("closing_name")),
+    def smallest(df: DataFrame, side: str, name: str) -> DataFrame:
+        return df.groupBy(*block, f"key_{side}").agg(*aliased({name: f"min({name})"}))
+
+    names = crowded.condense(*_NAMES)
+    keys = replace(
+        names,
+        payers=smallest(names.payers, "a", "payment_name"),
+        bills=smallest(names.bills, "b", "closing_name"),
     )
-    key_pairs = materialize(_unpooled_matches(smallest))
+    key_pairs = materialize(keys.unpooled_matches())
     links = links.union(key_pairs.select(*link))
-    for members, side, others, partner in (
-        (payers, "a", billed, "closing_name"),
-        (billed, "b", payers, "payment_name"),
+    for members, side, partner in (
+        (names.payers, "a", "closing_name"),
+        (names.bills, "b", "payment_name"),
     ):
-        key = [*block, f"key_{side}"]
-        by_pool = _join_pool_totals(members, side, others, block, **{partner: F.min(partner)})
-        partners = key_pairs.groupBy(*key).agg(F.min(partner).alias(partner))
+        by_pool = names.pool_totals(side, {partner: f"min({partner})"})
+        partners, key = smallest(key_pairs, side, partner), [*block, f"key_{side}"]
         by_ratio = lookup_join(members, partners, key, members.columns, "inner")
         links = links.union(by_pool.select(*link)).union(by_ratio.select(*link))
     return links

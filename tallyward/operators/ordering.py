@@ -6,10 +6,11 @@ from collections.abc import Sequence
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from tallyward.functions.sql_text import aliased, names, over
 from tallyward.operators.joins import fetch_if_small, lookup_join
 from tallyward.session import materialize
 
@@ -21,7 +22,7 @@ def sort_and_number(
     df: DataFrame,
     order_by: Sequence[Column | str],
     name: str = "row_id",
-    keep: Sequence[str] | None = None,
+    keep: Sequence[str] = ("*",),
 ) -> DataFrame:
     """Number all rows from 0 without gaps, and ``keep`` some or all of their columns.
 
@@ -29,25 +30,28 @@ def sort_and_number(
     the earlier partitions, one number each, gives the global position. ``order_by`` must leave no
     ties.
     """
-    keep = df.columns if keep is None else keep
-    place = F.monotonically_increasing_id().alias(name)
-    placed = materialize(df.orderBy(*order_by).select(place, *keep))
-    partition = F.shiftright(name, _POSITION_BITS).cast("int")
-    sizes = dict(placed.groupBy(partition).count().collect())
+    place = f"monotonically_increasing_id() AS {name}"
+    placed = materialize(df.orderBy(*order_by).selectExpr(place, *keep))
+    partition = f"int(shiftright({name}, {_POSITION_BITS}))"
+    sizes = dict(placed.groupBy(F.expr(partition)).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
-    start = F.expr(f"array({', '.join(f'{value}L' for value in starts)})")[partition]
-    position = F.col(name).bitwiseAND((1 << _POSITION_BITS) - 1)
-    return placed.select((start + position).alias(name), *keep)
+    start = f"array({', '.join(f'{value}L' for value in starts)})[{partition}]"
+    position = f"({name} & {(1 << _POSITION_BITS) - 1})"
+    return placed.selectExpr(f"{start} + {position} AS {name}", f"* EXCEPT ({name})")
 
 
 def number_within(
-    df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], name: str = "row_id"
+    df: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[Column | str],
+    name: str = "row_id",
+    keep: Sequence[str] = ("*",),
 ) -> DataFrame:
-    """Number the rows of each group from 0. Unlike a window, a large group spans many tasks."""
-    numbered = sort_and_number(df, [*keys, *order_by], name)
-    starts = numbered.groupBy(*keys).agg(F.min(name).alias("_group_start"))
-    return lookup_join(numbered, starts, keys, spread_by=[name]).select(
-        (F.col(name) - F.col("_group_start")).alias(name), *df.columns
+    """Number the rows of each group from 0. Unlike in a window, a large group spans many tasks."""
+    numbered = sort_and_number(df, [*keys, *order_by], name, keep)
+    starts = numbered.groupBy(*keys).agg(*aliased(_start=f"min({name})"))
+    return lookup_join(numbered, starts, keys, spread_by=[name]).selectExpr(
+        f"{name} - _start AS {name}", f"* EXCEPT ({name}, _start)"
     )
 
 
@@ -56,7 +60,7 @@ def assign_codes(values: DataFrame, order_by: str, name: str) -> DataFrame:
     fetched = fetch_if_small(values)
     if fetched is None:
         numbered = sort_and_number(values, [order_by], name)
-        return numbered.select(*values.columns, F.col(name).cast("int"))
+        return numbered.selectExpr(f"* EXCEPT ({name})", f"int({name}) AS {name}")
     codes = pa.array(range(fetched.num_rows), pa.int32())
     schema = StructType([*values.schema, StructField(name, IntegerType())])
     coded = fetched.sort_by(order_by, null_placement="at_start").append_column(name, codes)
@@ -68,24 +72,28 @@ def factorize(
 ) -> DataFrame:
     """Number a column's values from 0 in order of first appearance, and count their rows."""
     first = f"first_{order_by}"
-    values = df.groupBy(column).agg(F.min(order_by).alias(first), F.count("*").alias("row_count"))
+    values = df.groupBy(column).agg(*aliased({first: f"min({order_by})"}, row_count="count(*)"))
     return assign_codes(values, first, name).select(column, name, first, "row_count")
 
 
-def _leading_rows(df: DataFrame, order: Column, count: int, per: Sequence[str]) -> DataFrame:
-    if not per:
-        return df.orderBy(order).limit(count)
-    # Spark applies a rank limit in every input task first, so a long group is never shuffled whole.
-    rank = F.row_number().over(Window.partitionBy(*per).orderBy(order))
-    return df.withColumn("_rank", rank).where(F.col("_rank") <= count).drop("_rank")
+def top_rows(df: DataFrame, per: Sequence[str], order: str, count: int = 1) -> DataFrame:
+    """Each group's leading rows in an order written as SQL.
+
+    Spark applies the limit in every input task first, so a long group is never shuffled whole.
+    """
+    ranked = df.selectExpr("*", f"row_number() {over(per, order)} AS _rank")
+    return ranked.where(f"_rank <= {count}").drop("_rank")
 
 
 def first_rows(df: DataFrame, order_by: str, count: int = 5, per: Sequence[str] = ()) -> DataFrame:
     """The first rows of the table, or of each ``per`` group."""
-    return _leading_rows(df, F.asc(order_by), count, per)
+    if per:
+        return top_rows(df, per, names(order_by), count)
+    return df.orderBy(order_by).limit(count)
 
 
 def last_rows(df: DataFrame, order_by: str, count: int = 5, per: Sequence[str] = ()) -> DataFrame:
     """The last rows of the table, or of each ``per`` group."""
-    rows = _leading_rows(df, F.desc(order_by), count, per)
-    return rows if per else rows.orderBy(order_by)
+    if per:
+        return top_rows(df, per, f"{names(order_by)} DESC", count)
+    return df.orderBy(F.desc(order_by)).limit(count).orderBy(order_by)

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tallyward.functions.cells import format_date, parse_date, to_amount
-from tallyward.functions.conditions import first_match, or_zero
+from tallyward.functions.sql_text import aliased, names, over, strings
 from tallyward.operators.grid import SHEET_KEY
 from tallyward.operators.ordering import first_rows, last_rows
 from tallyward.operators.relational import drop_blank_rows
@@ -16,24 +15,19 @@ from tallyward.operators.relational import drop_blank_rows
 
 def value_counts(df: DataFrame, column: str) -> DataFrame:
     """Each value with its ``row_count``, most frequent first."""
-    counts = df.groupBy(column).agg(F.count("*").alias("row_count"))
-    return counts.orderBy(F.desc("row_count"), column)
+    counts = df.groupBy(column).agg(*aliased(row_count="count(*)"))
+    return counts.orderBy(["row_count", column], ascending=[False, True])
 
 
 def profile_table(df: DataFrame) -> DataFrame:
     """One row per column, with its type and its ``filled`` and ``nulls`` counts, from one scan."""
-    columns = [
-        F.struct(
-            F.lit(position).alias("position"),
-            F.lit(name).alias("column_name"),
-            F.lit(data_type).alias("data_type"),
-            F.count("*").alias("row_count"),
-            F.count(df[position]).alias("filled"),
-        )
+    columns = ", ".join(
+        f"struct({position} AS position, {strings(name)} AS column_name,"
+        f" {strings(data_type)} AS data_type, count(*) AS row_count, count({names(name)}) AS filled)"
         for position, (name, data_type) in enumerate(df.dtypes)
-    ]
-    profile = df.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
-    return profile.withColumn("nulls", F.col("row_count") - F.col("filled"))
+    )
+    profile = df.selectExpr(f"array({columns}) AS columns").selectExpr("inline(columns)")
+    return profile.selectExpr("*", "row_count - filled AS nulls")
 
 
 def null_counts(df: DataFrame) -> DataFrame:
@@ -41,65 +35,55 @@ def null_counts(df: DataFrame) -> DataFrame:
     return profile_table(df).select("column_name", "row_count", "nulls")
 
 
+def _with_readings(cells: DataFrame) -> DataFrame:
+    return cells.withColumns({"cell_date": parse_date("cell"), "cell_amount": to_amount("cell")})
+
+
 def typed_cells(grid: DataFrame, key: Sequence[str] = SHEET_KEY) -> DataFrame:
     """One row per cell that reads as a date or as an amount."""
-    cells = grid.select(*key, "row_no", F.posexplode("cells").alias("position", "cell"))
-    # Going through a generator keeps Spark from parsing each cell again for the filter below.
-    readings = F.struct(parse_date("cell").alias("cell_date"), to_amount("cell").alias("cell_amount"))
-    typed = cells.where(F.col("cell").isNotNull()).select(
-        *key, "row_no", "position", F.inline(F.array(readings))
-    )
+    cell = [*key, "row_no", "position"]
+    cells = grid.selectExpr("*", "posexplode(cells) AS (position, cell)").where("cell IS NOT NULL")
+    # Passing the readings through a generator keeps Spark from parsing again for the filter.
+    typed = _with_readings(cells).selectExpr(*cell, "inline(array(struct(cell_date, cell_amount)))")
     return drop_blank_rows(typed, ["cell_date", "cell_amount"]).select(
-        *key, "row_no", "position", "cell_date", format_date("cell_date").alias("date_text"), "cell_amount"
+        *cell, "cell_date", format_date("cell_date").alias("date_text"), "cell_amount"
     )
 
 
 def profile_sheets(grid: DataFrame, key: Sequence[str] = SHEET_KEY) -> DataFrame:
     """One row per sheet and position, with its header, its filled cells and their ``kind``."""
-    is_data = F.col("row_no") > 1
-    cells = grid.select(*key, "row_no", F.posexplode_outer("cells").alias("position", "cell"))
-    columns = cells.groupBy(*key, "position").agg(
-        F.count_if(is_data).alias("rows_reaching"),
-        F.count(F.when(is_data, F.col("cell"))).alias("filled"),
-        F.count(F.when(is_data, parse_date("cell"))).alias("date_cells"),
-        F.count(F.when(is_data, to_amount("cell"))).alias("amount_cells"),
-    )
-    headers = grid.where(F.col("row_no") == 1).select(*key, F.col("cells").alias("headers"))
-
-    sheet = Window.partitionBy(*key)
-    # Every row shows up exactly once either at position 0 or, if it has no cells, without one.
-    row_count = F.sum(F.when(or_zero("position") == 0, F.col("rows_reaching"))).over(sheet)
-    filled = F.col("filled")
-    kind = first_match(
-        [
-            (filled == 0, "empty"),
-            (filled == F.col("date_cells"), "date"),
-            (filled == F.col("amount_cells"), "amount"),
-        ],
-        otherwise="text",
-    )
+    counts = {"filled": "cell", "date_cells": "cell_date", "amount_cells": "cell_amount"}
+    below_header = {
+        name: f"count({column}) FILTER (WHERE row_no > 1)"
+        for name, column in {"rows_reaching": "*", **counts}.items()
+    }
+    cells = _with_readings(grid.selectExpr("*", "posexplode_outer(cells) AS (position, cell)"))
+    columns = cells.groupBy(*key, "position").agg(*aliased(below_header))
+    headers = grid.where("row_no = 1").selectExpr(*key, "cells AS headers")
+    kind = """CASE filled
+        WHEN 0 THEN 'empty' WHEN date_cells THEN 'date' WHEN amount_cells THEN 'amount' ELSE 'text'
+    END"""
     return (
         columns.join(headers, list(key), "left")
-        .select(
+        .selectExpr(
             *key,
             "position",
-            (F.max("position").over(sheet) + 1).alias("width"),
-            F.get("headers", "position").alias("header"),
-            row_count.alias("row_count"),
-            "filled",
-            "date_cells",
-            "amount_cells",
-            kind.alias("kind"),
+            f"max(position) {over(key)} + 1 AS width",
+            "get(headers, position) AS header",
+            # Every row shows up once at position 0 or, if it has no cells, without a position.
+            f"sum(if(nvl(position, 0) = 0, rows_reaching, 0)) {over(key)} AS row_count",
+            *counts,
+            f"{kind} AS kind",
         )
-        .where(F.col("position").isNotNull())
+        .where("position IS NOT NULL")
     )
 
 
 def preview_sheets(grid: DataFrame, key: Sequence[str] = SHEET_KEY, count: int = 5) -> DataFrame:
     """The first (``head``) and last (``tail``) rows below each sheet's header."""
-    data = grid.where(F.col("row_no") > 1)
+    data = grid.where("row_no > 1")
     head, tail = (
-        take(data, "row_no", count, per=key).select(*key, F.lit(side).alias("side"), "row_no", "cells")
+        take(data, "row_no", count, key).selectExpr(*key, f"'{side}' AS side", "row_no", "cells")
         for side, take in (("head", first_rows), ("tail", last_rows))
     )
     return head.union(tail)

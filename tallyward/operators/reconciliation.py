@@ -1,7 +1,8 @@
 """Setting bills and payments side by side, and labelling the outcome.
 
-The four ledgers travel as one table of *entries*, marked with ``ledger``. ``scope`` names the column
-within which they are reconciled, such as the clinic. A *visit* is one patient on one day of a scope.
+The four ledgers travel as one table of *entries*, marked with ``ledger``. ``scope`` names the
+column within which they are reconciled, such as the clinic. A *visit* is one patient on one day of
+a scope.
 """
 
 from __future__ import annotations
@@ -10,20 +11,24 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.conventions import LEDGERS, MISSING_ACCOUNT, MONEY
 from tallyward.functions import audit_rules
-from tallyward.functions.audit_rules import AMOUNTS, MEASURES
-from tallyward.functions.conditions import all_of, or_zero, product_of
+from tallyward.functions.audit_rules import MEASURES
 from tallyward.functions.similarity import DEFAULT_THRESHOLD_PCT
+from tallyward.functions.sql_text import aliased, derive, over
 from tallyward.functions.text import normalize_text
-from tallyward.operators.joins import Lookup
+from tallyward.operators.joins import Lookup, spread
 from tallyward.operators.matching import align_names
 from tallyward.operators.ordering import factorize, sort_and_number
 from tallyward.operators.relational import ensure_column
-from tallyward.session import materialize, shuffle_partitions
+from tallyward.session import materialize
+
+IS_BILL = "(ledger = 'closing')"
+IS_PAYMENT = "(ledger <> 'closing')"
+ENTRY_COUNTS = {f"{ledger}_entries": f"count_if(ledger = '{ledger}')" for ledger in LEDGERS}
 
 ENTRY_IDS = tuple(f"{ledger}_id" for ledger in LEDGERS)
 JOINED_COLUMNS = ("txn_date", "patient", "pay_method", "account", *MEASURES, "channel_count")
@@ -33,10 +38,6 @@ AUDIT_COLUMNS = (*JOINED_COLUMNS, "audit_label")
 TILE_ROWS = 20_000
 
 
-def is_bill() -> Column:
-    return F.col("ledger") == "closing"
-
-
 def visit_key(scope: str) -> list[str]:
     return [scope, "txn_date", "patient"]
 
@@ -49,31 +50,32 @@ def ledger_entries(ledgers: Mapping[str, DataFrame], scope: str = "clinic_id") -
     """
 
     def entries(name: str, ledger: DataFrame) -> DataFrame:
-        texts = ["patient"]
+        texts = ["pay_method", "account"]
         if name == "closing":
             ledger = ensure_column(ledger, "account", MISSING_ACCOUNT)
-            texts += ["pay_method", "account"]
-        return ledger.select(
-            F.lit(name).alias("ledger"),
+            ledger = ledger.withColumns({text: normalize_text(text) for text in texts})
+        else:
+            texts = [f"string(NULL) AS {text}" for text in texts]
+        return ledger.selectExpr(
+            f"'{name}' AS ledger",
             "entry_id",
             scope,
-            F.col("txn_date").try_cast("date").alias("txn_date"),
-            F.col("amount").try_cast(MONEY).alias("amount"),
-            *(normalize_text(text).alias(text) for text in texts),
+            "try_cast(txn_date AS date) AS txn_date",
+            f"try_cast(amount AS {MONEY}) AS amount",
+            "string(patient) AS patient",
+            *texts,
         )
 
-    return reduce(
-        lambda stacked, more: stacked.unionByName(more, allowMissingColumns=True),
-        (entries(name, ledger) for name, ledger in ledgers.items()),
-    )
+    stacked = reduce(DataFrame.union, (entries(name, ledger) for name, ledger in ledgers.items()))
+    return stacked.withColumn("patient", normalize_text("patient"))
 
 
 def bills_of(entries: DataFrame) -> DataFrame:
-    return entries.where(is_bill())
+    return entries.where(IS_BILL)
 
 
 def payments_of(entries: DataFrame) -> DataFrame:
-    return entries.where(~is_bill()).drop("pay_method", "account")
+    return entries.where(IS_PAYMENT).drop("pay_method", "account")
 
 
 def align_payments(
@@ -92,61 +94,48 @@ def align_entries(
 
 
 def other_date_flags(entries: DataFrame, scope: str = "clinic_id") -> DataFrame:
-    """Per visit, whether its patient is ``closed_elsewhere`` or ``paid_elsewhere``: on another day.
+    """Per visit, whether its patient was ``closed_elsewhere`` or ``paid_elsewhere``: on another day.
 
     Entries of any amount count, and a missing date differs from every date, even a missing one.
     Entries are first reduced to visits, so the window sees at most one row per calendar day.
     """
-    visits = entries.groupBy(*visit_key(scope)).agg(
-        F.bool_or(is_bill()).alias("closed"), F.bool_or(~is_bill()).alias("paid")
+    events = {"closed": f"bool_or({IS_BILL})", "paid": f"bool_or({IS_PAYMENT})"}
+    elsewhere = (
+        f"count_if({event}) {over([scope, 'patient'])} > int({event} AND txn_date IS NOT NULL)"
+        f" AS {event}_elsewhere"
+        for event in events
     )
-
-    def elsewhere(event: str) -> Column:
-        days = F.count_if(event).over(Window.partitionBy(scope, "patient"))
-        this_day = (F.col(event) & F.col("txn_date").isNotNull()).cast("int")
-        return (days > this_day).alias(f"{event}_elsewhere")
-
-    return visits.select(*visit_key(scope), elsewhere("closed"), elsewhere("paid"))
-
-
-def entry_counts() -> list[Column]:
-    """Aggregates that count each ledger's entries, as ``<ledger>_entries``."""
-    return [F.count_if(F.col("ledger") == name).alias(f"{name}_entries") for name in LEDGERS]
+    visits = entries.groupBy(*visit_key(scope)).agg(*aliased(events))
+    return visits.selectExpr(*visit_key(scope), *elsewhere)
 
 
 def _large_visits(entries: DataFrame, scope: str) -> DataFrame:
-    """The visits that give over ``TILE_ROWS`` rows, with the number of lanes to cut each ledger in."""
-    sizes = {name: F.greatest(f"{name}_entries", F.lit(1.0)) for name in LEDGERS}
-    # Short ledgers fit a tile whole; the others share what room is left in equal parts.
-    ascending = F.sort_array(F.array(*sizes.values()))
-    room, lane_sizes = F.lit(TILE_ROWS), []
-    for whole in range(len(LEDGERS)):
-        lane_sizes.append(F.pow(room, 1 / (len(LEDGERS) - whole)))
-        room = room / ascending[whole]
-    lane_size = F.greatest(*lane_sizes)
+    """The visits that give over ``TILE_ROWS`` rows, with the number of lanes for each ledger."""
+    sizes = {ledger: f"greatest({ledger}_entries, 1D)" for ledger in LEDGERS}
+    # The shortest ledgers may fit a tile whole; the others share the room left in equal parts.
+    lane_size = f"""greatest(
+        pow({TILE_ROWS}, 1 / 4),
+        pow({TILE_ROWS} / sizes[0], 1 / 3),
+        pow({TILE_ROWS} / sizes[0] / sizes[1], 1 / 2),
+        {TILE_ROWS} / sizes[0] / sizes[1] / sizes[2])"""
+    lanes = (f"int(ceil({size} / lane_size)) AS {ledger}_lanes" for ledger, size in sizes.items())
     return (
         entries.groupBy(*visit_key(scope))
-        .agg(*entry_counts())
-        .where(product_of(sizes.values()) > TILE_ROWS)
-        .withColumn("lane_size", lane_size)
-        .select(
-            *visit_key(scope),
-            *(
-                F.ceil(size / F.col("lane_size")).cast("int").alias(f"{name}_lanes")
-                for name, size in sizes.items()
-            ),
-        )
+        .agg(*aliased(ENTRY_COUNTS))
+        .where(f"{' * '.join(sizes.values())} > {TILE_ROWS}")
+        .selectExpr("*", f"sort_array(array({', '.join(sizes.values())})) AS sizes")
+        .selectExpr("*", f"{lane_size} AS lane_size")
+        .selectExpr(*visit_key(scope), *lanes)
     )
 
 
 def _deal_into_tiles(rows: DataFrame, large: Lookup) -> DataFrame:
     """Send an entry to one lane of its own ledger, and to every lane of the other three."""
     rows = large.join(rows, spread_by=["entry_id"])
-    for name in LEDGERS:
-        lanes = F.coalesce(f"{name}_lanes", F.lit(1))
-        own_lane = F.array(F.pmod(F.hash("entry_id"), lanes))
-        chosen = F.when(F.col("ledger") == name, own_lane).otherwise(F.sequence(F.lit(0), lanes - 1))
-        rows = rows.withColumn(f"{name}_lane", F.explode(chosen))
+    for ledger in LEDGERS:
+        lanes = f"nvl({ledger}_lanes, 1)"
+        chosen = f"if(ledger = '{ledger}', array(pmod(hash(entry_id), {lanes})), sequence(0, {lanes} - 1))"
+        rows = rows.selectExpr("*", f"explode({chosen}) AS {ledger}_lane")
     return rows
 
 
@@ -170,59 +159,49 @@ def outer_join_ledgers(
         rows = rows.unionByName(per_visit, allowMissingColumns=True)
     if not large.is_empty:
         rows = _deal_into_tiles(rows, large)
-        tile += [f"{name}_{part}" for name in LEDGERS for part in ("lane", "lanes")]
-
-    def listed(name: str) -> Column:
-        fields = ["entry_id", "amount", *(("pay_method", "account") if name == "closing" else ())]
-        return F.collect_list(F.when(F.col("ledger") == name, F.struct(*fields))).alias(name)
-
-    # A small input can multiply into many rows, so the number of tasks is not left to its size.
-    tiles = (
-        rows.repartition(shuffle_partitions(entries.sparkSession), *tile)
-        .groupBy(*tile)
-        .agg(*map(listed, LEDGERS), *(F.max(name).alias(name) for name in carried))
-    )
+        tile += [f"{ledger}_{part}" for ledger in LEDGERS for part in ("lane", "lanes")]
+
+    fields = dict.fromkeys(LEDGERS, "entry_id, amount")
+    fields["closing"] += ", pay_method, account"
+    lists = {
+        ledger: f"collect_list(if(ledger = '{ledger}', struct({fields[ledger]}), NULL))"
+        for ledger in LEDGERS
+    }
+    gathered = aliased(lists | {name: f"max({name})" for name in carried})
+    tiles = spread(rows, tile).groupBy(*tile).agg(*gathered)
     if not large.is_empty:
         # A lane that happened to get no entry must not pass for a ledger that has none.
-        tiles = tiles.where(
-            all_of((F.size(name) > 0) | (or_zero(f"{name}_lanes") <= 1) for name in LEDGERS)
-        )
-    for name in LEDGERS:
-        tiles = tiles.withColumn(name, F.explode_outer(name))
-    side_by_side = tiles.select(
-        *(F.col(f"{name}.entry_id").alias(f"{name}_id") for name in LEDGERS),
-        *visit,
-        "closing.pay_method",
-        "closing.account",
-        *(or_zero(f"{name}.amount").alias(amount) for name, amount in zip(LEDGERS, AMOUNTS)),
-        *carried,
-    )
-    return (
-        with_payment_totals(side_by_side)
-        .withColumn("pay_method", audit_rules.infer_pay_method())
-        .select(*ENTRY_IDS, scope, *JOINED_COLUMNS, *carried)
+        for ledger in LEDGERS:
+            tiles = tiles.where(f"size({ledger}) > 0 OR nvl({ledger}_lanes, 1) = 1")
+    combinations = tiles.selectExpr(
+        *visit, *carried, *(f"explode_outer({ledger}) AS {ledger}_entry" for ledger in LEDGERS)
+    ).selectExpr(
+        "*",
+        "closing_entry.pay_method",
+        "closing_entry.account",
+        *(f"{ledger}_entry.entry_id AS {ledger}_id" for ledger in LEDGERS),
+        *(f"nvl({ledger}_entry.amount, 0) AS {ledger}_amt" for ledger in LEDGERS),
     )
+    joined = derive(with_payment_totals(combinations), pay_method=audit_rules.infer_pay_method())
+    return joined.selectExpr(*ENTRY_IDS, scope, *JOINED_COLUMNS, *carried)
 
 
 def with_payment_totals(rows: DataFrame) -> DataFrame:
-    """Add ``paid_total``, ``difference`` and ``channel_count`` to rows with four non-null amounts."""
-    return rows.withColumns(
-        {
-            "paid_total": audit_rules.paid_total(),
-            "difference": audit_rules.difference(),
-            "channel_count": audit_rules.channel_count(),
-        }
+    """Add ``paid_total``, ``difference`` and ``channel_count`` to rows with four amounts."""
+    return derive(
+        rows,
+        paid_total=audit_rules.paid_total(),
+        difference=audit_rules.difference(),
+        channel_count=audit_rules.channel_count(),
     )
 
 
 def label_entries(entries: DataFrame, scope: str = "clinic_id") -> DataFrame:
     """The joined rows of entries, under their present names, each with its ``audit_label``."""
     flags = other_date_flags(entries, scope).where("closed_elsewhere OR paid_elsewhere")
-    return (
-        outer_join_ledgers(entries, scope, per_visit=flags)
-        .fillna(False, ["closed_elsewhere", "paid_elsewhere"])
-        .withColumn("audit_label", audit_rules.audit_label())
-    )
+    rows = outer_join_ledgers(entries, scope, per_visit=flags)
+    flagged = rows.fillna(False, ["closed_elsewhere", "paid_elsewhere"])
+    return derive(flagged, audit_label=audit_rules.audit_label())
 
 
 def audit_entries(
@@ -233,14 +212,14 @@ def audit_entries(
     return label_entries(materialize(aligned), scope)
 
 
-def audit_order() -> list[Column]:
+def audit_order() -> list[Column | str]:
     """The order of audit rows within their scope."""
-    return [F.asc_nulls_last("txn_date"), F.asc("patient"), *map(F.asc, ENTRY_IDS)]
+    return [F.asc_nulls_last("txn_date"), "patient", *ENTRY_IDS]
 
 
-def with_target(rows: DataFrame, mapping: DataFrame) -> DataFrame:
+def with_target(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """Add each row's ``target`` from a label mapping; a label that it lacks gets null."""
-    return Lookup(mapping.select("audit_label", "target"), ["audit_label"]).join(rows, ["row_id"])
+    return Lookup(labels.select("audit_label", "target"), ["audit_label"]).join(rows, ["row_id"])
 
 
 @dataclass(frozen=True)

@@ -5,10 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyward.conventions import RECEIPT_KEYWORDS
-from tallyward.functions.conditions import holds
+from tallyward.functions.sql_text import aliased, derive, names, strings
 from tallyward.functions.text import has_keyword
 
 
@@ -27,13 +26,12 @@ def project(
     if strict and missing:
         raise KeyError(f"Columns {missing} are not among {present}")
     kept = [name for name in keep if name in present and name not in drop]
-    quoted = {name: "`" + name.replace("`", "``") + "`" for name in kept}
-    return df.select(*(F.col(quoted[name]).alias(rename.get(name, name)) for name in kept))
+    return df.selectExpr(*(f"{names(name)} AS {names(rename.get(name, name))}" for name in kept))
 
 
-def ensure_column(df: DataFrame, name: str, default: object) -> DataFrame:
-    """Add a constant column if ``df`` has none of that name."""
-    return df if name in df.columns else df.withColumn(name, F.lit(default))
+def ensure_column(df: DataFrame, name: str, default: str) -> DataFrame:
+    """Add a constant text column if ``df`` has none of that name."""
+    return df if name in df.columns else derive(df, {name: strings(default)})
 
 
 def drop_incomplete_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -46,14 +44,14 @@ def drop_blank_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.dropna(how="all", subset=list(columns))
 
 
-def exclude_values(df: DataFrame, column: str, values: Sequence[object]) -> DataFrame:
-    """Drop rows that hold exactly one of the values. Unlike ``NOT IN``, nulls stay."""
-    return df.where(~holds(F.col(column).isin(*values)))
+def exclude_values(df: DataFrame, column: str, texts: Sequence[str]) -> DataFrame:
+    """Drop rows that hold exactly one of the texts. Unlike with ``NOT IN``, nulls stay."""
+    return df.where(f"({names(column)} IN ({strings(*texts)})) IS NOT TRUE")
 
 
 def exclude_containing(df: DataFrame, column: str, text: str) -> DataFrame:
     """Drop rows that contain the text, in the same case. Nulls stay."""
-    return df.where(~holds(F.col(column).contains(text)))
+    return df.where(f"contains({names(column)}, {strings(text)}) IS NOT TRUE")
 
 
 def keep_keyword_rows(
@@ -65,24 +63,21 @@ def keep_keyword_rows(
 
 def fill_missing(
     df: DataFrame,
-    defaults: Mapping[str, object],
-    sentinels: Mapping[str, Sequence[object]] | None = None,
+    defaults: Mapping[str, str | int],
+    sentinels: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
-    """Replace nulls, and each column's ``sentinels``, by its default. Absent columns are skipped."""
-    filled = {}
-    for name in defaults.keys() & set(df.columns):
-        value = F.col(name)
-        if sentinels and name in sentinels:
-            value = F.when(~value.isin(*sentinels[name]), value)
-        filled[name] = F.coalesce(value, F.lit(defaults[name]))
-    return df.withColumns(filled)
+    """Replace nulls, and a column's ``sentinels``, by its default. Absent columns are skipped."""
+    present = {name: default for name, default in defaults.items() if name in df.columns}
+    blanked = {
+        name: f"if({names(name)} IN ({strings(*texts)}), NULL, {names(name)})"
+        for name, texts in (sentinels or {}).items()
+        if name in present
+    }
+    return derive(df, blanked).fillna(present) if present else df
 
 
 def drop_duplicate_rows(df: DataFrame, id_column: str = "row_id") -> DataFrame:
-    """Collapse rows equal in all but their id to the one with the lowest, counting the ``copies``."""
+    """Collapse rows equal in all but their id to that with the lowest, counting the ``copies``."""
     content = [name for name in df.columns if name != id_column]
-    return (
-        df.groupBy(*content)
-        .agg(F.min(id_column).alias(id_column), F.count("*").alias("copies"))
-        .select(*df.columns, "copies")
-    )
+    totals = aliased({id_column: f"min({id_column})"}, copies="count(*)")
+    return df.groupBy(*content).agg(*totals).select(*df.columns, "copies")

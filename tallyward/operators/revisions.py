@@ -5,58 +5,51 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tallyward.functions.sql_text import aliased, names
 from tallyward.operators.ordering import sort_and_number
 from tallyward.session import materialize
 
+# A row's filled cells with their positions, so that trailing blanks make no difference.
+_FILLED = "array_compact(transform(cells, (cell, at) -> at || ':' || cell))"
+
 
 def _successions(versions: DataFrame, file_key: Sequence[str]) -> DataFrame:
     """Each ``file_id`` with its ``previous_file_id``, however many versions one file has."""
     numbered = sort_and_number(versions, [*file_key, "uploaded_at", "file_id"], "place")
-    earlier = numbered.select(
-        *file_key, (F.col("place") + 1).alias("place"), F.col("file_id").alias("previous_file_id")
-    )
+    earlier = numbered.selectExpr(*file_key, "place + 1 AS place", "file_id AS previous_file_id")
     return numbered.join(earlier, [*file_key, "place"]).select("file_id", "previous_file_id")
 
 
 def revision_changes(decoded: DataFrame, file_key: Sequence[str]) -> DataFrame:
     """Per readable version after a file's first and per sheet, the rows kept, added and removed.
 
-    Rows are compared as multisets of their content, without row numbers or trailing blanks. Only a
-    SHA-256 digest of each row is shuffled.
+    Rows are compared as multisets of their content, without row numbers; blank rows don't count.
+    Only a SHA-256 digest of each row is shuffled.
     """
-    content = F.regexp_replace(F.to_json("cells"), r"(?:,null)*+\]\z", "")
-    digest = F.when(F.size(F.array_compact("cells")) > 0, F.unhex(F.sha2(content, 256)))
-    is_note = F.col("row_no").isNull()
     rows = materialize(
-        decoded.where(F.col("fault").isNull()).select(
+        decoded.where("fault IS NULL")
+        .selectExpr("*", f"{_FILLED} AS filled")
+        .selectExpr(
             "file_id",
             "sheet",
-            digest.alias("digest"),
-            F.when(is_note, F.struct(*file_key, "uploaded_at")).alias("upload"),
+            "if(size(filled) > 0, unhex(sha2(to_json(filled), 256)), NULL) AS digest",
+            f"nvl2(row_no, NULL, struct({names(*file_key)}, uploaded_at)) AS upload",
         )
     )
-    versions = rows.where(F.col("upload").isNotNull()).select("file_id", "upload.*").distinct()
-    roles = _successions(versions, file_key).select(
-        "*", F.explode(F.array("file_id", "previous_file_id")).alias("version")
+    versions = rows.where("upload IS NOT NULL").select("file_id", "upload.*").distinct()
+    roles = _successions(versions, file_key).selectExpr(
+        "*", "explode(array(file_id, previous_file_id)) AS version"
     )
-
-    is_new = F.col("version") == F.col("file_id")
-    now, before = F.col("now"), F.col("before")
-    kept = F.least(now, before)
-    return (
-        rows.withColumnRenamed("file_id", "version")
-        .join(roles, "version")
-        .groupBy("file_id", "sheet", "previous_file_id", "digest")
-        .agg(
-            F.count(F.when(is_new, F.col("digest"))).alias("now"),
-            F.count(F.when(~is_new, F.col("digest"))).alias("before"),
-        )
-        .groupBy("file_id", "sheet", "previous_file_id")
-        .agg(
-            F.sum(kept).alias("rows_kept"),
-            F.sum(now - kept).alias("rows_added"),
-            F.sum(before - kept).alias("rows_removed"),
-        )
+    sheet = ["file_id", "sheet", "previous_file_id"]
+    occurrences = aliased(
+        now="count(digest) FILTER (WHERE version = file_id)",
+        earlier="count(digest) FILTER (WHERE version = previous_file_id)",
+    )
+    changes = aliased(
+        rows_kept="sum(least(now, earlier))",
+        rows_added="sum(greatest(now - earlier, 0))",
+        rows_removed="sum(greatest(earlier - now, 0))",
     )
+    compared = rows.withColumnRenamed("file_id", "version").join(roles, "version")
+    return compared.groupBy(*sheet, "digest").agg(*occurrences).groupBy(*sheet).agg(*changes)

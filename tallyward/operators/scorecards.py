@@ -2,98 +2,70 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tallyward.conventions import CHANNEL_CLAIMS, CHANNELS, MONEY_TOTAL
-from tallyward.functions.audit_rules import channel_count, claims_channel, has_amount
-from tallyward.functions.conditions import any_of, first_match
-from tallyward.operators.quartiles import with_fences
+from tallyward.functions.audit_rules import claims_channel, has_amount
+from tallyward.functions.sql_text import ALL_ROWS, aliased, case, derive, over, strings
 
-# The rank error of percentile_approx is the inverse of this.
-_QUANTILE_ACCURACY = 1_000
+_OUTCOMES = {
+    "matched": "audit_label IN ('cleared', 'split_matched')",
+    "other_date": "audit_label IN ('closed_other_date', 'paid_other_date')",
+    "missing": "audit_label = 'missing_payment'",
+    "unrecorded": "startswith(audit_label, 'unrecorded_')",
+    "fraud_risk": "startswith(audit_label, 'claimed_')",
+}
 
 
 def label_distribution(rows: DataFrame, scope: str = "clinic_id") -> DataFrame:
-    """Rows, share, clinics and net difference per label. The windows see one row per label."""
-    by_frequency = Window.orderBy(F.desc("row_count"), "audit_label")
-    all_labels = by_frequency.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    labels = rows.groupBy("audit_label").agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct(scope).alias("clinics"),
-        F.sum("difference").cast(MONEY_TOTAL).alias("net_difference"),
+    """Rows, share, clinics and net difference per label. The window sees one row per label."""
+    totals = aliased(
+        row_count="count(*)",
+        clinics=f"count(DISTINCT {scope})",
+        net_difference=f"CAST(sum(difference) AS {MONEY_TOTAL})",
     )
-    return labels.select(
+    by_frequency = "row_count DESC, audit_label"
+    labels = rows.groupBy("audit_label").agg(*totals)
+    return labels.selectExpr(
         "audit_label",
         "row_count",
-        (F.col("row_count") / F.sum("row_count").over(all_labels)).alias("share"),
+        f"row_count / sum(row_count) {over([], by_frequency, ALL_ROWS)} AS share",
         "clinics",
         "net_difference",
-        F.row_number().over(by_frequency).alias("label_rank"),
+        f"row_number() {over([], by_frequency)} AS label_rank",
     )
 
 
 def compare_label_counts(aligned: DataFrame, unaligned: DataFrame) -> DataFrame:
     """The rows per label of two audits of the same entries, with and without name alignment."""
-    both = aligned.select("audit_label", F.lit(True).alias("aligned")).union(
-        unaligned.select("audit_label", F.lit(False))
-    )
-    return (
-        both.groupBy("audit_label")
-        .agg(
-            F.count_if("aligned").alias("aligned_rows"),
-            F.count_if(~F.col("aligned")).alias("unaligned_rows"),
-        )
-        .withColumn("row_change", F.col("aligned_rows") - F.col("unaligned_rows"))
+    both = aligned.selectExpr("audit_label", "true AS aligned").union(
+        unaligned.selectExpr("audit_label", "false")
     )
+    counts = aliased(aligned_rows="count_if(aligned)", unaligned_rows="count_if(NOT aligned)")
+    labels = both.groupBy("audit_label").agg(*counts)
+    return derive(labels, row_change="aligned_rows - unaligned_rows")
 
 
 def month_scorecard(rows: DataFrame) -> DataFrame:
     """Outcomes per clinic and month, per clinic and overall, told apart by ``scope``."""
-    label = F.col("audit_label")
-    outcomes = {
-        "matched": label.isin("cleared", "split_matched"),
-        "other_date": label.isin("closed_other_date", "paid_other_date"),
-        "missing": label == "missing_payment",
-        "unrecorded": label.startswith("unrecorded_"),
-        "fraud_risk": label.startswith("claimed_"),
-    }
-    outcomes["wrong_amount"] = ~any_of(outcomes.values())
-    scope = F.get(F.lit(["month", "clinic", "all"]), F.bit_count(F.grouping_id()))
+    outcomes = {**_OUTCOMES, "wrong_amount": f"NOT ({' OR '.join(_OUTCOMES.values())})"}
+    counts = {name: f"count_if({applies})" for name, applies in outcomes.items()}
+    scope = "CASE grouping_id() WHEN 0 THEN 'month' WHEN 1 THEN 'clinic' ELSE 'all' END"
     return (
-        rows.withColumn("month_start", F.trunc("txn_date", "month"))
+        derive(rows, month_start="trunc(txn_date, 'month')")
         .rollup("clinic_id", "month_start")
-        .agg(
-            scope.alias("scope"),
-            F.count("*").alias("row_count"),
-            *(F.count_if(applies).alias(name) for name, applies in outcomes.items()),
-        )
-        .select("scope", "clinic_id", "month_start", "row_count", *outcomes)
-        .withColumn("match_rate", F.col("matched") / F.col("row_count"))
+        .agg(*aliased(scope=scope, row_count="count(*)", **counts))
+        .selectExpr("scope", "* EXCEPT (scope)", "matched / row_count AS match_rate")
     )
 
 
 def claimed_channel_matrix(rows: DataFrame, scope: str = "clinic_id") -> DataFrame:
     """Billed rows by the channel that their method claims and the channels that received money."""
-    method = F.upper("pay_method")
-    claimed = first_match([(claims_channel(method, name), name) for name in CHANNEL_CLAIMS], "other")
-    channels = channel_count()
+    claims = ((claims_channel(name, "upper(pay_method)"), strings(name)) for name in CHANNEL_CLAIMS)
+    arrivals = {f"only_{name}": f"channel_count = 1 AND {has_amount(name)}" for name in CHANNELS}
+    arrivals |= {"several": "channel_count > 1", "unpaid": "channel_count = 0"}
     return (
-        rows.where(F.col("closing_amt") > 0)
-        .groupBy(scope, claimed.alias("claimed"))
-        .agg(
-            *(F.count_if((channels == 1) & has_amount(name)).alias(f"only_{name}") for name in CHANNELS),
-            F.count_if(channels > 1).alias("several"),
-            F.count_if(channels == 0).alias("unpaid"),
-        )
-    )
-
-
-def estimated_iqr_bounds(rows: DataFrame, column: str, scope: str = "clinic_id") -> DataFrame:
-    """Quartiles and fences per scope and, under a null scope, overall, from mergeable sketches."""
-    quartiles = F.percentile_approx(F.col(column).cast("double"), [0.25, 0.75], _QUANTILE_ACCURACY)
-    return with_fences(
-        rows.rollup(scope).agg(
-            F.count("*").alias("row_count"), quartiles[0].alias("q1"), quartiles[1].alias("q3")
-        )
+        derive(rows.where(has_amount("closing")), claimed=case(claims, otherwise="'other'"))
+        .groupBy(scope, "claimed")
+        .agg(*aliased({name: f"count_if({applies})" for name, applies in arrivals.items()}))
     )

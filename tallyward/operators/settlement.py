@@ -14,7 +14,7 @@ from __future__ import annotations
 import heapq
 import sys
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import groupby
 from operator import itemgetter
@@ -22,17 +22,19 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyward.conventions import MONEY_BALANCE
+from tallyward.functions.sql_text import aliased, derive, names
 from tallyward.functions.text import match_key
 from tallyward.operators import grid
 from tallyward.operators.components import connected_components
-from tallyward.operators.joins import Lookup, lookup_join, pair_join
-from tallyward.operators.matching import high_ratio_pairs, name_pools
+from tallyward.operators.joins import lookup_join, pair_join, split_by_size, spread
+from tallyward.operators.matching import high_ratio_pairs
+from tallyward.operators.name_join import pools_of
 from tallyward.operators.ordering import number_within
-from tallyward.operators.reconciliation import bills_of, is_bill, payments_of
-from tallyward.session import materialize, shuffle_partitions
+from tallyward.operators.reconciliation import IS_BILL, IS_PAYMENT, bills_of, payments_of
+from tallyward.session import materialize
 
 TASK_ROWS = 200_000
 
@@ -45,7 +47,7 @@ _PAIRS = pa.schema({"channel": pa.string(), "entry_id": pa.int64(), "closing_id"
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _best_fit_first(members: Iterator[tuple]) -> Iterator[tuple[str, int, int]]:
+def best_fit_first(members: Iterable[tuple]) -> Iterator[tuple[str, int, int]]:
     """Settle one group. A *slot* holds one side's entries of one pool and amount, the first on top."""
     waiting = defaultdict(list)
     for rule, pool, cents, ledger, entry_id in members:
@@ -85,7 +87,7 @@ def _settle_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
     pairs = []
     for _, group in groupby(rows, itemgetter(0)):
-        pairs += _best_fit_first(row[1:] for row in group)
+        pairs += best_fit_first(row[1:] for row in group)
         if len(pairs) >= 10_000:
             yield pa.record_batch(list(zip(*pairs)), _PAIRS)
             pairs = []
@@ -93,24 +95,14 @@ def _settle_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch(list(zip(*pairs)), _PAIRS)
 
 
-def _settle_in_tasks(members: DataFrame, group: Sequence[str]) -> DataFrame:
-    return (
-        members.select(F.to_json(F.struct(*group)).alias("group"), *_MEMBER)
-        .repartition(shuffle_partitions(members.sparkSession), "group")
-        .sortWithinPartitions("group")
-        .mapInArrow(_settle_sorted, "channel string, entry_id bigint, closing_id bigint")
-    )
-
-
 def _settle_small_groups(
     members: DataFrame, group: Sequence[str]
 ) -> tuple[DataFrame, DataFrame | None]:
     """The pairs of the groups that fit a task, and the members of the others if there are any."""
-    large = Lookup(members.groupBy(*group).count().where(F.col("count") > TASK_ROWS), group)
-    if large.is_empty:
-        return _settle_in_tasks(members, group), None
-    small = large.join(members, _ENTRY, "left_anti")
-    return _settle_in_tasks(small, group), large.join(members, _ENTRY, "left_semi")
+    small, large = split_by_size(members, group, TASK_ROWS)
+    grouped = small.selectExpr(f"to_json(struct({names(*group)})) AS group", *_MEMBER)
+    in_order = spread(grouped, ["group"]).sortWithinPartitions("group")
+    return in_order.mapInArrow(_settle_sorted, from_arrow_schema(_PAIRS)), large
 
 
 def _pool_members(entries: DataFrame, block: Sequence[str]) -> DataFrame:
@@ -118,99 +110,100 @@ def _pool_members(entries: DataFrame, block: Sequence[str]) -> DataFrame:
 
     A pair may also share a pool of a later rule than its own, but by then one of the two is taken.
     """
-    entries = entries.select(
-        *block, *_ENTRY, (F.col("amount") * 100).cast("long").alias("cents"), match_key("patient").alias("key")
+    entries = materialize(
+        entries.withColumn("key", match_key("patient")).selectExpr(
+            *block, *_ENTRY, "key", f"int({IS_BILL}) AS side", "bigint(amount * 100) AS cents"
+        )
     )
     keys_a, keys_b = (
-        entries.where(side).select(*block, F.col("key").alias(name)).distinct()
-        for side, name in ((~is_bill(), "key_a"), (is_bill(), "key_b"))
+        entries.where(f"side = {side}").selectExpr(*block, f"key AS {name}").distinct()
+        for side, name in enumerate(("key_a", "key_b"))
     )
-    pool_of_pair = F.concat_ws("|", "key_a", "key_b").alias("pool")
-    ratio_pools = high_ratio_pairs(keys_a, keys_b, block, F.col("key_a") != F.col("key_b")).select(
-        *block, pool_of_pair, F.posexplode(F.array("key_a", "key_b")).alias("side", "key")
+    ratio_pools = high_ratio_pairs(keys_a, keys_b, block, "key_a <> key_b").selectExpr(
+        *block, "key_a || '|' || key_b AS pool", "posexplode(array(key_a, key_b)) AS (side, key)"
     )
-    sided = entries.withColumn("side", is_bill().cast("int"))
     by_rule = {
-        _EQUAL: entries.withColumn("pool", F.col("key")),
-        _RATIO: pair_join(sided, materialize(ratio_pools), [*block, "side", "key"]),
-        _TOKEN: entries.withColumn("pool", F.explode(name_pools("key"))),
+        _EQUAL: derive(entries, pool="key"),
+        _RATIO: pair_join(entries, materialize(ratio_pools), [*block, "side", "key"]),
+        _TOKEN: derive(entries, pool=f"explode({pools_of('key')})"),
     }
-    return reduce(
-        DataFrame.union,
-        (df.withColumn("rule", F.lit(rule)).select(*block, *_MEMBER) for rule, df in by_rule.items()),
-    )
+    members = (derive(df, rule=str(rule)).select(*block, *_MEMBER) for rule, df in by_rule.items())
+    return reduce(DataFrame.union, members)
 
 
 def _without_paired(members: DataFrame, pairs: DataFrame) -> DataFrame:
-    taken = pairs.select("channel", "entry_id").union(pairs.select(F.lit("closing"), "closing_id"))
-    return members.join(taken.toDF(*_ENTRY), _ENTRY, "left_anti")
+    payments = pairs.selectExpr("channel AS ledger", "entry_id")
+    taken = payments.union(pairs.selectExpr("'closing'", "closing_id"))
+    return members.join(taken, _ENTRY, "left_anti")
 
 
 def _in_independent_groups(members: DataFrame, block: Sequence[str]) -> DataFrame:
     """Drop the pools with only one side, and mark the others with a ``component``."""
     pool = [*block, "pool"]
-    two_sided = members.groupBy(*pool).agg((F.min(is_bill()) < F.max(is_bill())).alias("open"))
-    members = materialize(lookup_join(members, two_sided.where("open"), pool, _ENTRY, "left_semi"))
-    first_pools = members.groupBy(*_ENTRY).agg(F.min("pool").alias("neighbour"))
+    sides = members.groupBy(*pool).agg(*aliased(both=f"min({IS_BILL}) < max({IS_BILL})"))
+    members = materialize(lookup_join(members, sides.where("`both`"), pool, _ENTRY, "left_semi"))
+    first_pools = members.groupBy(*_ENTRY).agg(*aliased(neighbour="min(pool)"))
     edges = members.join(first_pools, _ENTRY).withColumnRenamed("pool", "node")
     components = connected_components(edges, block).withColumnRenamed("node", "pool")
     marked = lookup_join(members, components, pool, _ENTRY)
-    return materialize(marked.withColumn("component", F.coalesce("component", "pool")))
+    return materialize(derive(marked, component="nvl(component, pool)"))
 
 
-def _nearest_offers(slots: DataFrame, pool: Sequence[str], direction: int) -> DataFrame:
-    """For each pool and amount, the first bill and payment at or beyond it in one direction."""
-    ordered = slots.withColumn("row_no", F.col("row_no") * direction)
-    return grid.forward_fill(grid.paginate(ordered, pool), ["bill", "payment"], pool)
+def _per_side(value: str) -> dict[str, str]:
+    sides = {"bill": IS_BILL, "payment": IS_PAYMENT}
+    return {side: f"min(if({on_side}, {value}, NULL))" for side, on_side in sides.items()}
 
 
-def _certain_pairs(members: DataFrame, block: Sequence[str]) -> DataFrame:
-    """Pairs that one rule is sure to accept, found with joins alone. There is at least one per group.
+def _best_offers(members: DataFrame, block: Sequence[str]) -> DataFrame:
+    """Per entry, the two slots of its best offer, its ``turn`` in its own, and its ``next`` best fit.
 
-    Where a slot of bills and a slot of payments are each other's best offer, their entries pair off
-    in order for as long as neither of the two has a better offer from another slot.
+    A pool offers an entry the other side's nearest amount at or below its own, and at or above.
     """
-    pool, entry = [*block, "pool"], F.struct(*_ENTRY)
-    head = F.struct("cents", entry.alias("entry"))
-    slots = members.groupBy(*pool, "cents").agg(
-        F.min(F.when(is_bill(), head)).alias("bill"), F.min(F.when(~is_bill(), head)).alias("payment")
-    )
+    pool = [*block, "pool"]
+    heads = aliased(_per_side("struct(cents, struct(ledger, entry_id) AS entry)"))
+    slots = members.groupBy(*pool, "cents").agg(*heads)
     slots = materialize(number_within(slots, pool, ["cents"], "row_no"))
-    nearest = _nearest_offers(slots, pool, 1).unionByName(_nearest_offers(slots, pool, -1))
-    queued = number_within(
-        members.withColumn("is_bill", is_bill()), [*pool, "cents", "is_bill"], _ENTRY, "turn"
+    below, above = (
+        grid.forward_fill(grid.paginate(in_order, pool, facts={}), ["bill", "payment"], pool)
+        for in_order in (slots, derive(slots, row_no="-row_no"))
     )
-
-    other = F.when(F.col("is_bill"), F.col("payment")).otherwise(F.col("bill"))
-    offer = F.struct(
-        F.struct(F.abs(other["cents"] - F.col("cents")).alias("gap"), other["entry"].alias("entry")).alias("fit"),
-        "pool",
-        F.when(F.col("is_bill"), F.col("cents")).otherwise(other["cents"]).alias("billed"),
-        F.when(F.col("is_bill"), other["cents"]).otherwise(F.col("cents")).alias("paid"),
-        "turn",
-    )
-    link = [*pool, "billed", "paid"]
-    choices = (
-        queued.join(nearest, [*pool, "cents"])
-        .where(other.isNotNull())
+    queued = number_within(derive(members, side=IS_BILL), [*pool, "cents", "side"], _ENTRY, "turn")
+    offer = """struct(
+        struct(abs(other.cents - cents) AS gap, other.entry) AS fit,
+        pool,
+        if(side, cents, other.cents) AS billed,
+        if(side, other.cents, cents) AS paid,
+        turn)"""
+    return (
+        pair_join(queued, materialize(below.union(above)), [*pool, "cents"])
+        .selectExpr("*", "if(side, payment, bill) AS other")
+        .where("other IS NOT NULL")
         .groupBy(*block, *_ENTRY)
-        .agg(F.sort_array(F.collect_set(offer)).alias("offers"))
-        .select(*block, *_ENTRY, F.get("offers", 0).alias("best"), F.get("offers", 1)["fit"].alias("next"))
-        .select(*block, *_ENTRY, "best.*", "next")
+        .agg(*aliased(offers=f"sort_array(collect_set({offer}))"))
+        .selectExpr(*block, *_ENTRY, "inline(slice(offers, 1, 1))", "get(offers, 1).fit AS next")
     )
-    choice = F.struct(entry.alias("entry"), "next")
-    turns = choices.groupBy(*link, "turn").agg(
-        F.min(F.when(is_bill(), choice)).alias("bill"), F.min(F.when(~is_bill(), choice)).alias("payment")
+
+
+def _certain_pairs(members: DataFrame, block: Sequence[str]) -> DataFrame:
+    """Pairs that one rule is sure to accept, found with joins alone; at least one in each group.
+
+    Where a slot of bills and a slot of payments are each other's best offer, their entries pair off
+    in turn for as long as neither of the two has a better offer from another slot.
+    """
+    slots = [*block, "pool", "billed", "paid"]
+    turns = (
+        _best_offers(members, block)
+        .groupBy(*slots, "turn")
+        .agg(*aliased(_per_side("struct(struct(ledger, entry_id) AS entry, next)")))
     )
     for side, partner in (("bill", "payment"), ("payment", "bill")):
-        fit = F.struct(F.abs(F.col("billed") - F.col("paid")).alias("gap"), f"{partner}.entry")
-        turns = turns.where(F.col(side).isNotNull() & F.coalesce(fit <= F.col(f"{side}.next"), F.lit(True)))
-    # A turn counts only if all turns before it were agreed on as well.
-    agreed = number_within(turns, link, ["turn"], "agreed_before").where("agreed_before = turn")
-    return agreed.select(
-        F.col("payment.entry.ledger").alias("channel"),
+        fit = f"struct(abs(billed - paid) AS gap, {partner}.entry)"
+        turns = turns.where(f"{side} IS NOT NULL AND ({fit} <= {side}.next) IS NOT FALSE")
+    unbroken = number_within(turns, slots, ["turn"], "agreed_before").where("agreed_before = turn")
+    return unbroken.selectExpr(
+        "payment.entry.ledger AS channel",
         "payment.entry.entry_id",
-        F.col("bill.entry.entry_id").alias("closing_id"),
+        "bill.entry.entry_id AS closing_id",
     )
 
 
@@ -218,11 +211,11 @@ def _settle_large_blocks(members: DataFrame, block: Sequence[str]) -> Iterator[D
     for rule in (_EQUAL, _RATIO, _TOKEN):
         unsettled = True
         while unsettled:
-            grouped = _in_independent_groups(members.where(F.col("rule") == rule), block)
+            grouped = _in_independent_groups(members.where(f"rule = {rule}"), block)
             pairs, large = _settle_small_groups(grouped, [*block, "component"])
             unsettled = large is not None
             pairs = materialize(pairs.union(_certain_pairs(large, block)) if unsettled else pairs)
-            members = materialize(_without_paired(members.where(F.col("rule") >= rule), pairs))
+            members = materialize(_without_paired(members.where(f"rule >= {rule}"), pairs))
             yield pairs
 
 
@@ -231,12 +224,12 @@ def settle_one_to_one(entries: DataFrame, block: Sequence[str]) -> DataFrame:
 
     Only entries with an amount above zero, in the same block and with matching names can pair.
     """
-    payable = entries.where(F.col("amount") > 0).dropna(subset=list(block))
+    payable = entries.where("amount > 0").dropna(subset=list(block))
     pairs, large = _settle_small_groups(materialize(_pool_members(payable, block)), block)
     if large is not None:
         pairs = reduce(DataFrame.union, _settle_large_blocks(large, block), pairs)
     payments = payments_of(entries).selectExpr("ledger AS channel", "entry_id", "amount AS paid")
     bills = bills_of(entries).selectExpr("entry_id AS closing_id", "amount AS billed")
-    difference = (F.col("billed") - F.col("paid")).cast(MONEY_BALANCE).alias("difference")
+    difference = f"CAST(billed - paid AS {MONEY_BALANCE}) AS difference"
     settled = payments.join(pairs.join(bills, "closing_id"), ["channel", "entry_id"], "left")
-    return settled.select("channel", "entry_id", "closing_id", difference)
+    return settled.selectExpr("channel", "entry_id", "closing_id", difference)

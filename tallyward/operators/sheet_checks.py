@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from tallyward.conventions import COUNTER_FEE_POSITIONS, DEPARTMENTS, LAYOUTS, MONEY, MONEY_TOTAL
 from tallyward.functions.cells import cells_at, parse_date, row_total, to_amount
-from tallyward.functions.conditions import first_match, or_zero
+from tallyward.functions.sql_text import aliased, derive, strings
 from tallyward.functions.text import payer_name
 from tallyward.operators import grid
 from tallyward.operators.cleaning import (
-    CheckedSheets,
+    LedgerSheets,
     clean_counter,
     clean_transfer,
     closing_fate,
@@ -21,108 +21,92 @@ from tallyward.operators.cleaning import (
 )
 
 
-def cashbook_payer_names(sheets: CheckedSheets) -> DataFrame:
+def cashbook_payer_names(sheets: LedgerSheets) -> DataFrame:
     """Each distinct cash-book ``description`` with the ``patient`` that it names, if any."""
     descriptions = sheets.data_rows("cashbook").select("description").dropna().distinct()
     return descriptions.withColumn("patient", payer_name("description"))
 
 
-def closing_row_fates(sheets: CheckedSheets) -> DataFrame:
+def closing_row_fates(sheets: LedgerSheets) -> DataFrame:
     """Per billing sheet, the rows and the money that each cleaning rule removes or keeps."""
     layout = LAYOUTS["closing"]
-    is_header = F.col("row_no") < layout.first_data_row
     # The header's texts must not be handed down to blank rows.
     fields = ["date_cell", "amount_cell", *layout.texts]
-    rows = sheets.rows("closing").withColumns({name: F.when(~is_header, F.col(name)) for name in fields})
-    margin = first_match([(is_header, "header"), (grid.in_footer(sheets.key, layout.footer_rows), "footer")])
-    amount = F.when(F.col("margin").isNull(), F.col("amount"))
+    rows = derive(sheets.rows("closing"), {name: f"if(row_no > 1, {name}, NULL)" for name in fields})
+    fate = f"""CASE
+        WHEN row_no <= 1 THEN 'header'
+        WHEN {grid.in_footer(sheets.key, layout.footer_rows)} THEN 'footer'
+        ELSE {closing_fate()}
+    END"""
+    total = "nvl(sum(amount) FILTER (WHERE fate NOT IN ('header', 'footer')), 0)"
     return (
-        fill_closing_rows(rows, sheets.key)
-        .withColumn("margin", margin)
-        .groupBy(*sheets.key, F.coalesce("margin", closing_fate()).alias("fate"))
-        .agg(
-            F.count("*").alias("row_count"),
-            or_zero(F.sum(amount)).cast(MONEY_TOTAL).alias("total_amount"),
-        )
+        derive(fill_closing_rows(rows, sheets.key), fate=fate)
+        .groupBy(*sheets.key, "fate")
+        .agg(*aliased(row_count="count(*)", total_amount=f"CAST({total} AS {MONEY_TOTAL})"))
     )
 
 
-def closing_inherited_amounts(sheets: CheckedSheets) -> DataFrame:
+def closing_inherited_amounts(sheets: LedgerSheets) -> DataFrame:
     """The bills whose amount was copied down, and whether the row it came from is dropped."""
-    is_own = F.col("amount_row_no") == F.col("row_no")
-    rows = (
-        fill_closing_rows(sheets.data_rows("closing"), sheets.key)
-        .withColumn("dropped", closing_fate() != "kept")
-        .withColumn("from_dropped_row", F.when(is_own, F.col("dropped")))
+    dropped = f"{closing_fate()} <> 'kept'"
+    rows = derive(
+        fill_closing_rows(sheets.data_rows("closing"), sheets.key),
+        dropped=dropped,
+        from_dropped_row=f"if(amount_row_no = row_no, {dropped}, NULL)",
     )
     return (
         grid.forward_fill(rows, ["from_dropped_row"], sheets.key)
-        .where(~is_own & ~F.col("dropped"))
-        .select(
-            *sheets.key,
-            "row_no",
-            "patient",
-            "amount",
-            F.col("amount_row_no").alias("from_row_no"),
-            "from_dropped_row",
-        )
+        .where("amount_row_no < row_no AND NOT dropped")
+        .withColumnRenamed("amount_row_no", "from_row_no")
+        .select(*sheets.key, "row_no", "patient", "amount", "from_row_no", "from_dropped_row")
     )
 
 
-def unreadable_cells(sheets: CheckedSheets) -> DataFrame:
-    """The filled date and amount cells of ledger rows that don't read as their ``expected`` kind."""
+def unreadable_cells(sheets: LedgerSheets) -> DataFrame:
+    """The filled date and amount cells of ledger rows that don't read as the ``expected`` kind."""
 
     def typed_fields(ledger: str) -> DataFrame:
         layout, rows = LAYOUTS[ledger], sheets.data_rows(ledger)
         if ledger == "cashbook":
             rows = rows.where(payer_name("description").isNotNull())
-        fields = [("date", layout.date), *(("amount", position) for position in layout.amounts)]
-        cells = (
-            F.struct(
-                grid.position_of(field).alias("position"),
-                F.lit(kind).alias("expected"),
-                F.get("cells", grid.position_of(field)).alias("cell_text"),
-            )
-            for kind, field in fields
+        kinds = {grid.position_of(layout.date): "date"} | dict.fromkeys(layout.amounts, "amount")
+        cells = ", ".join(
+            f"struct({at} AS position, '{kind}' AS expected, get(cells, {at}) AS cell_text)"
+            for at, kind in kinds.items()
         )
-        return rows.select(*sheets.key, "row_no", F.inline(F.array(*cells)))
+        return rows.selectExpr(*sheets.key, "row_no", f"inline(array({cells}))")
 
-    unreadable = F.when(F.col("expected") == "date", parse_date("cell_text").isNull()).otherwise(
-        to_amount("cell_text").isNull()
-    )
-    cells = reduce(DataFrame.union, map(typed_fields, LAYOUTS))
-    return cells.where(F.col("cell_text").isNotNull() & unreadable)
+    cells = reduce(DataFrame.union, map(typed_fields, LAYOUTS)).where("cell_text IS NOT NULL")
+    no_date, no_amount = parse_date("cell_text").isNull(), to_amount("cell_text").isNull()
+    return cells.where(F.when(F.expr("expected = 'date'"), no_date).otherwise(no_amount))
 
 
-def transfer_department_totals(sheets: CheckedSheets, scope: str = "clinic_id") -> DataFrame:
+def transfer_department_totals(sheets: LedgerSheets, scope: str = "clinic_id") -> DataFrame:
     """Bank transfers per scope, month and department, cents included."""
-    by_department = F.map_from_arrays(
-        F.lit(list(DEPARTMENTS)), cells_at("cells", LAYOUTS["transfer"].amounts)
+    by_department = ", ".join(
+        f"{strings(department)}, get(cells, {at})"
+        for department, at in zip(DEPARTMENTS, LAYOUTS["transfer"].amounts, strict=True)
     )
     return (
         clean_transfer(sheets, extra=["cells"])
-        .select(
+        .selectExpr(
             scope,
-            F.trunc("txn_date", "month").alias("month_start"),
-            F.explode(by_department).alias("department", "cell"),
+            "trunc(txn_date, 'month') AS month_start",
+            f"explode(map({by_department})) AS (department, cell)",
         )
-        .where(F.col("cell").isNotNull())
+        .where("cell IS NOT NULL")
         .withColumn("amount", to_amount("cell"))
         .groupBy(scope, "month_start", "department")
-        .agg(
-            F.count("amount").alias("payments"),
-            F.sum("amount").cast(MONEY_TOTAL).alias("total_amount"),
-        )
-        .where(F.col("payments") > 0)
+        .agg(*aliased(payments="count(amount)", total_amount=f"CAST(sum(amount) AS {MONEY_TOTAL})"))
+        .where("payments > 0")
     )
 
 
-def counter_total_mismatches(sheets: CheckedSheets) -> DataFrame:
+def counter_total_mismatches(sheets: LedgerSheets) -> DataFrame:
     """The counter rows whose written total is not the sum of their fee items."""
     return (
         clean_counter(sheets, extra=["cells"])
-        .withColumn("items_total", row_total(cells_at("cells", COUNTER_FEE_POSITIONS)))
-        .withColumn("gap", (or_zero("amount") - F.col("items_total")).cast(MONEY))
-        .where(F.col("gap") != 0)
-        .drop("cells")
+        .withColumn("items_total", row_total(cells_at(COUNTER_FEE_POSITIONS)))
+        .selectExpr("* EXCEPT (cells)", f"CAST(nvl(amount, 0) - items_total AS {MONEY}) AS gap")
+        .where("gap <> 0")
     )

@@ -20,50 +20,50 @@ rare long keys meet by length alone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 LONG_KEY = 48
 _MOST_STEPS = 4
 
-# The cases in which a run can be shared: whole or broken in key b; broken in key a; or whole after
-# an odd number of unmatched characters.
+# The cases in which a run can be shared: whole in key a, and whole or broken in key b; broken in
+# key a only; or whole in both after an odd number of unmatched characters.
 _WHOLE_IN_A, _BROKEN_IN_A, _AFTER_ODD = range(3)
 
 
 def _run_signatures(df: DataFrame, side: str, threshold_pct: int) -> DataFrame:
     steps = min(_MOST_STEPS, threshold_pct // (100 - threshold_pct))
-    length, run, skipped = F.col(f"length_{side}"), F.col("_run"), F.col("_skipped")
-    # A key of n characters has more than n * t / (2 - t) of them matched.
-    most_unmatched = length - F.floor(length * threshold_pct / (200 - threshold_pct)) - 1
-    last_run = F.floor((F.least(length, F.lit(LONG_KEY)) - 1) / steps)
-    most_skipped = F.least(2 * run + 1, most_unmatched, length - 1 - run * steps)
-    padded = F.concat(F.lit("^"), f"key_{side}", F.lit("$" * steps))
-    windows = (
-        df.withColumn("_run", F.explode(F.sequence(F.lit(0), last_run.cast("int"))))
-        .withColumn("_skipped", F.explode(F.sequence(F.lit(0), most_skipped.cast("int"))))
-        .withColumn("_window", F.substring(padded, run * steps + skipped + 1, steps + 2))
-    )
-
-    whole = F.substring("_window", 1, steps + 1)
-    broken = [F.overlay("_window", F.lit(""), inner, 1) for inner in range(2, steps + 2)]
+    whole = f"left(_window, {steps + 1})"
+    broken = [f"overlay(_window, '', {inner}, 1)" for inner in range(2, steps + 2)]
     if side == "a":
-        variants = {_WHOLE_IN_A: [whole], _BROKEN_IN_A: broken, _AFTER_ODD: [whole]}
+        texts = {_WHOLE_IN_A: [whole], _BROKEN_IN_A: broken, _AFTER_ODD: [whole]}
     else:
-        variants = {_WHOLE_IN_A: [whole, *broken], _BROKEN_IN_A: [whole], _AFTER_ODD: [whole]}
-
-    def hashed(case: int) -> list[Column]:
-        preceding = 2 * run + int(case == _AFTER_ODD)
-        skipped_in_a = skipped if side == "a" else preceding - skipped
-        return [F.xxhash64(F.lit(case), run, skipped_in_a, text) for text in variants[case]]
-
-    every_case = F.array(*hashed(_WHOLE_IN_A), *hashed(_BROKEN_IN_A), *hashed(_AFTER_ODD))
-    signatures = F.when(skipped <= 2 * run, every_case).otherwise(F.array(*hashed(_AFTER_ODD)))
-    return windows.select(*df.columns, F.explode(signatures).alias("signature"))
+        texts = {_WHOLE_IN_A: [whole, *broken], _BROKEN_IN_A: [whole], _AFTER_ODD: [whole]}
+
+    def signatures(*cases: int) -> str:
+        hashes = []
+        for case in cases:
+            preceding = f"2 * _run + {int(case == _AFTER_ODD)}"
+            skipped_in_a = "_skipped" if side == "a" else f"{preceding} - _skipped"
+            hashes += [f"xxhash64({case}, _run, {skipped_in_a}, {text})" for text in texts[case]]
+        return f"array({', '.join(hashes)})"
+
+    length = f"length_{side}"
+    last_run = f"int((least({length}, {LONG_KEY}) - 1) div {steps})"
+    # A key of n characters has more than n * t / (2 - t) of them matched.
+    most_unmatched = f"{length} - 1 - {length} * {threshold_pct} div {200 - threshold_pct}"
+    most_skipped = f"int(least(2 * _run + 1, {most_unmatched}, {length} - 1 - {steps} * _run))"
+    padded = f"'^' || key_{side} || '{'$' * steps}'"
+    shared = f"if(_skipped <= 2 * _run, {signatures(*texts)}, {signatures(_AFTER_ODD)})"
+    return (
+        df.selectExpr("*", f"explode(sequence(0, {last_run})) AS _run")
+        .selectExpr("*", f"explode(sequence(0, {most_skipped})) AS _skipped")
+        .selectExpr("*", f"substr({padded}, {steps} * _run + _skipped + 1, {steps + 2}) AS _window")
+        .selectExpr("* EXCEPT (_run, _skipped, _window)", f"explode({shared}) AS signature")
+    )
 
 
-def _length_band(length: Column) -> Column:
-    return F.floor(F.log(1.25, length))
+def _length_band(length: str) -> str:
+    return f"floor(log(1.25, {length}))"
 
 
 def with_signatures(df: DataFrame, side: str, threshold_pct: int) -> DataFrame:
@@ -74,12 +74,13 @@ def with_signatures(df: DataFrame, side: str, threshold_pct: int) -> DataFrame:
     """
     if not 50 <= threshold_pct < 100:
         raise ValueError(f"threshold_pct must be from 50 to 99, not {threshold_pct}")
-    length = F.col(f"length_{side}")
-    stretch = (200 - threshold_pct) / threshold_pct if side == "a" else 1
-    shortest_b, longest_b = F.floor(length / stretch), F.ceil(length * stretch)
-    by_run = _run_signatures(df.where((length > 0) & (shortest_b <= LONG_KEY)), side, threshold_pct)
-    bands = F.sequence(
-        _length_band(F.greatest(shortest_b, F.lit(LONG_KEY + 1))), _length_band(longest_b)
+    shortest_b = longest_b = f"length_{side}"
+    if side == "a":
+        shortest_b = f"length_a * {threshold_pct} div {200 - threshold_pct}"
+        longest_b = f"length_a * {200 - threshold_pct} div {threshold_pct}"
+    short = df.where(f"length_{side} > 0 AND {shortest_b} <= {LONG_KEY}")
+    first_band = _length_band(f"greatest({shortest_b}, {LONG_KEY + 1})")
+    by_length = df.where(f"{longest_b} > {LONG_KEY}").selectExpr(
+        "*", f"explode(sequence({first_band}, {_length_band(longest_b)})) AS signature"
     )
-    by_length = df.where(longest_b > LONG_KEY).withColumn("signature", F.explode(bands))
-    return by_run.unionByName(by_length)
+    return _run_signatures(short, side, threshold_pct).union(by_length)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tallyward.conventions import LEDGERS
-from tallyward.operators.cleaning import OK, CheckedSheets, clean_ledgers, judge_pages
+from tallyward.functions.sql_text import over, strings
+from tallyward.operators.cleaning import LedgerSheets, clean_ledgers, judge_layouts
+from tallyward.operators.joins import Lookup
 from tallyward.operators.reconciliation import audit_entries, ledger_entries
 from tallyward.session import materialize
 
@@ -16,49 +17,38 @@ SCOPE = "submission_id"
 SHEET_KEY = (SCOPE, "ledger")
 
 
-def judge_submission_pages(submissions: DataFrame, decoded: DataFrame) -> DataFrame:
-    """The page summaries of all four sheets of every submission, with ``status`` and ``accepted``.
+def judge_submissions(submissions: DataFrame, decoded: DataFrame) -> DataFrame:
+    """One row per submission and ledger, with its ``status`` and whether all four are ``accepted``.
 
-    ``decoded`` holds the rows and notes of the files that exist. Each sheet, even one that is
-    missing or empty, also has a summary with a null ``page``. ``decoded`` is read once.
+    ``decoded`` holds the rows and notes of the files that exist, and is read once.
     """
-    expected = submissions.select(SCOPE, F.explode(F.lit(list(LEDGERS))).alias("ledger"))
-    pages = judge_pages(
+    expected = submissions.selectExpr(SCOPE, f"explode(array({strings(*LEDGERS)})) AS ledger")
+    sheets = judge_layouts(
         decoded.unionByName(expected, allowMissingColumns=True),
         SHEET_KEY,
-        file_id=F.col("file_id"),
-        fault=F.col("fault"),
-        error=F.col("error"),
+        carry=["file_id", "fault", "error"],
+    )
+    status = "nvl2(file_id, nvl(fault, status), 'missing_file')"
+    return sheets.selectExpr(*SHEET_KEY, "file_id", "error", f"{status} AS status").selectExpr(
+        "*", f"bool_and(status = 'ok') {over([SCOPE])} AS accepted"
     )
-    status = F.when(F.col("file_id").isNull(), "missing_file").otherwise(F.coalesce("fault", "status"))
-    accepted = F.bool_and(F.col("status") == OK).over(Window.partitionBy(SCOPE))
-    return pages.withColumn("status", status).withColumn("accepted", accepted).drop("fault")
-
-
-def submission_verdicts(pages: DataFrame) -> DataFrame:
-    """One row per submission and ledger."""
-    sheets = pages.where(F.col("page").isNull())
-    return sheets.select(*SHEET_KEY, "file_id", "status", "accepted", "error")
 
 
 @dataclass(frozen=True)
 class SubmissionAudit:
-    """The verdict on every sheet, and the unnumbered audit rows of the accepted submissions."""
+    """The sheets that are at fault, and the unnumbered audit rows of the accepted submissions."""
 
-    verdicts: DataFrame
+    faults: DataFrame
     rows: DataFrame
 
-    @property
-    def faults(self) -> DataFrame:
-        return self.verdicts.where(F.col("status") != OK).drop("accepted")
-
 
 def audit_submissions(submissions: DataFrame, decoded: DataFrame) -> SubmissionAudit:
     """Clean and reconcile, each on its own, the submissions whose four sheets are all in order."""
     decoded = materialize(decoded)
-    pages = materialize(judge_submission_pages(submissions, decoded))
-    sheets = CheckedSheets(
-        decoded.select(*SHEET_KEY, "row_no", "cells"), SHEET_KEY, pages.where("accepted")
-    )
-    entries = materialize(ledger_entries(clean_ledgers(sheets, F.col("row_no")), SCOPE))
-    return SubmissionAudit(submission_verdicts(pages), audit_entries(entries, SCOPE))
+    verdicts = judge_submissions(submissions, decoded)
+    faults = materialize(verdicts.drop("accepted").where("status <> 'ok'"))
+    grid = decoded.where("row_no IS NOT NULL").select(*SHEET_KEY, "row_no", "cells")
+    entries = ledger_entries(clean_ledgers(LedgerSheets(grid, SHEET_KEY), "row_no"), SCOPE)
+    rejected = Lookup(faults.select(SCOPE).distinct(), [SCOPE])
+    accepted = materialize(rejected.join(entries, ["entry_id"], "left_anti"))
+    return SubmissionAudit(faults, audit_entries(accepted, SCOPE))

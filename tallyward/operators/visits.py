@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tallyward.operators.reconciliation import is_bill, payments_of, visit_key
+from tallyward.functions.sql_text import aliased, over
+from tallyward.operators.reconciliation import IS_BILL, IS_PAYMENT, payments_of, visit_key
 
 # 2^14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -16,24 +16,20 @@ def names_by_date(entries: DataFrame, scope: str = "clinic_id") -> DataFrame:
 
     A day's list is a single value, so this is a report to read; matching does not build it.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("entry_id", "patient")))
-    return (
-        entries.where(F.col("txn_date").isNotNull())
-        .groupBy(scope, "txn_date")
-        .agg(in_order["patient"].alias("patients"), F.count("*").alias("entries"))
-    )
+    in_order = "sort_array(collect_list(struct(entry_id, patient))).patient"
+    days = entries.where("txn_date IS NOT NULL").groupBy(scope, "txn_date")
+    return days.agg(*aliased(patients=in_order, entries="count(*)"))
 
 
 def dates_by_name(entries: DataFrame, scope: str = "clinic_id") -> DataFrame:
     """Each patient's distinct billing and payment days. The calendar bounds both lists."""
-    day = F.col("txn_date")
-    sides = {"closing": is_bill(), "payment": ~is_bill()}
     return entries.groupBy(scope, "patient").agg(
-        *(
-            F.sort_array(F.collect_set(F.when(on_side, day))).alias(f"{side}_dates")
-            for side, on_side in sides.items()
-        ),
-        *(F.bool_or(on_side & day.isNull()).alias(f"undated_{side}") for side, on_side in sides.items()),
+        *aliased(
+            closing_dates=f"sort_array(collect_set(if({IS_BILL}, txn_date, NULL)))",
+            payment_dates=f"sort_array(collect_set(if({IS_PAYMENT}, txn_date, NULL)))",
+            undated_closing=f"bool_or({IS_BILL} AND txn_date IS NULL)",
+            undated_payment=f"bool_or({IS_PAYMENT} AND txn_date IS NULL)",
+        )
     )
 
 
@@ -43,20 +39,17 @@ def union_payment_keys(entries: DataFrame, scope: str = "clinic_id") -> DataFram
 
 
 def distinct_patients_by_month(entries: DataFrame, scope: str = "clinic_id") -> DataFrame:
-    """Estimate each ledger's distinct patients per month, and to date by merging monthly sketches."""
-    so_far = Window.partitionBy("ledger").orderBy("month_start")
+    """Estimate each ledger's distinct patients per month and, by merging sketches, to date."""
+    sketch = f"hll_sketch_agg(xxhash64({scope}, patient), {_SKETCH_BITS})"
+    merged = f"hll_union_agg(sketch) {over(['ledger'], 'month_start')}"
     return (
-        entries.where(F.col("txn_date").isNotNull())
-        .groupBy("ledger", F.trunc("txn_date", "month").alias("month_start"))
-        .agg(
-            F.count("*").alias("entries"),
-            F.hll_sketch_agg(F.xxhash64(scope, "patient"), _SKETCH_BITS).alias("sketch"),
-        )
-        .withColumns(
-            {
-                "patients": F.hll_sketch_estimate("sketch"),
-                "patients_to_date": F.hll_sketch_estimate(F.hll_union_agg("sketch").over(so_far)),
-            }
+        entries.where("txn_date IS NOT NULL")
+        .selectExpr("*", "trunc(txn_date, 'month') AS month_start")
+        .groupBy("ledger", "month_start")
+        .agg(*aliased(entries="count(*)", sketch=sketch))
+        .selectExpr(
+            "* EXCEPT (sketch)",
+            "hll_sketch_estimate(sketch) AS patients",
+            f"hll_sketch_estimate({merged}) AS patients_to_date",
         )
-        .drop("sketch")
     )

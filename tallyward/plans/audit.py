@@ -6,14 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.operators import balances, reconciliation, scorecards, visits
 from tallyward.operators.reconciliation import ENTRY_IDS, align_entries, audit_entries
+from tallyward.plans.inputs import read_entries
 from tallyward.session import materialize
 from tallyward.sources.outputs import JobOutput, write_label_mapping
-from tallyward.sources.tables import read_ledgers
-
-
-def read_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four ledger tables as one table of entries."""
-    return reconciliation.ledger_entries(read_ledgers(spark, data_dir))
 
 
 def _aligned(spark: SparkSession, data_dir: str) -> DataFrame:

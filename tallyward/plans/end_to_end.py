@@ -7,7 +7,6 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyward.conventions import LEDGERS
 from tallyward.operators import features
@@ -16,9 +15,8 @@ from tallyward.operators.ordering import sort_and_number
 from tallyward.operators.reconciliation import AUDIT_COLUMNS, audit_order, ledger_entries, reconcile
 from tallyward.operators.splits import DEFAULT_SEED, DEFAULT_TEST_SIZE
 from tallyward.operators.submissions import SCOPE, audit_submissions
-from tallyward.plans.ingestion import read_submitted
+from tallyward.plans.inputs import read_sheets, read_submitted
 from tallyward.plans.preparation import export_prepared
-from tallyward.plans.sheets import checked_sheets
 from tallyward.session import materialize, side_by_side
 from tallyward.sources import workbooks
 from tallyward.sources.outputs import JobOutput, write_label_mapping, write_splits
@@ -32,8 +30,8 @@ def audit_from_sheets(
     Reports the rejected sheets, and the rows per cleaned ledger and per label.
     """
     with JobOutput(spark, "audit_from_sheets", output_dir) as output:
-        sheets = checked_sheets(spark, data_dir, *LEDGERS)
-        ledgers = clean_ledgers(sheets, entry_id=F.struct("source_file", "sheet", "row_no"))
+        sheets = read_sheets(spark, data_dir)
+        ledgers = clean_ledgers(sheets, entry_id="struct(source_file, sheet, row_no)")
         entries = materialize(ledger_entries(ledgers))
         audit, ledger_rows, _ = side_by_side(
             spark,
@@ -89,11 +87,14 @@ def prepare_folders(
     output_dir: str | None = None,
     test_size: float = DEFAULT_TEST_SIZE,
     seed: int = DEFAULT_SEED,
-    names: workbooks.MonthFiles | None = None,
+    **file_names: str,
 ) -> DataFrame:
-    """Build the training set straight from folders of workbooks, one submission per folder."""
+    """Build the training set straight from folders of workbooks, one submission per folder.
+
+    ``file_names`` overrides the usual file and sheet names of ``MonthFiles``.
+    """
     uploads = workbooks.folder_uploads(spark, folders)
-    submissions = workbooks.folder_submissions(uploads, names or workbooks.MonthFiles())
+    submissions = workbooks.folder_submissions(uploads, workbooks.MonthFiles(**file_names))
     with JobOutput(spark, "prepare_folders", output_dir) as output:
         output.report("submissions", submissions.select(SCOPE, "folder"))
         return build_dataset(submissions, uploads, output, test_size, seed).rows

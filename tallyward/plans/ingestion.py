@@ -5,10 +5,10 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyward.operators.submissions import judge_submission_pages, submission_verdicts
 from tallyward.operators.revisions import revision_changes
+from tallyward.operators.submissions import judge_submissions
+from tallyward.plans.inputs import read_submitted
 from tallyward.session import materialize, side_by_side
 from tallyward.sources import workbooks
 from tallyward.sources.outputs import JobOutput
@@ -16,11 +16,6 @@ from tallyward.sources.tables import read_table
 from tallyward.sources.xlsx import decode_workbooks, grid_rows, sheet_notes
 
 
-def read_submitted(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The submissions and the uploads."""
-    return read_table(spark, data_dir, "submissions"), read_table(spark, data_dir, "workbooks")
-
-
 def load_ledger_sheets(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -49,20 +44,22 @@ def load_ledger_sheets(
 def validate_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for each submission and ledger whether its sheet can be processed, and if not, why."""
     submissions, uploads = read_submitted(spark, data_dir)
-    pages = judge_submission_pages(submissions, workbooks.decode_submissions(submissions, uploads))
-    return submission_verdicts(pages).drop("error")
+    decoded = workbooks.decode_submissions(submissions, uploads)
+    return judge_submissions(submissions, decoded).drop("error")
 
 
 def _deliver_first_sheets(decoded: DataFrame, output: JobOutput) -> DataFrame:
     decoded = materialize(decoded)
     notes, file = sheet_notes(decoded), ["file_id", *workbooks.FILE_KEY]
-    readable = F.col("fault").isNull()
+    unreadable = notes.where("fault IS NOT NULL").select(*file, "error")
     side_by_side(
         output.spark,
         partial(output.store, "first_sheet_rows", grid_rows(decoded)),
-        partial(output.report, "unreadable_files", notes.where(~readable).select(*file, "error")),
+        partial(output.report, "unreadable_files", unreadable),
+    )
+    return notes.selectExpr(
+        *file, "fault IS NULL AS readable", "sheet", "row_count", "width", "filled_cells"
     )
-    return notes.select(*file, readable.alias("readable"), "sheet", "row_count", "width", "filled_cells")
 
 
 def scan_workbook_folders(
@@ -73,9 +70,8 @@ def scan_workbook_folders(
     Stores the rows of those sheets, and reports the files that cannot be read.
     """
     submissions, uploads = read_submitted(spark, data_dir)
-    spreadsheets = uploads.where(workbooks.is_spreadsheet_name(F.col("file_name")))
-    submitted = workbooks.in_folders(spreadsheets, submissions)
-    files = workbooks.current_uploads(submitted).drop("uploaded_at")
+    current = workbooks.current_uploads(workbooks.spreadsheets(uploads))
+    files = workbooks.in_folders(current, submissions).drop("uploaded_at")
     with JobOutput(spark, "scan_workbook_folders", output_dir) as output:
         return _deliver_first_sheets(decode_workbooks(files, first_only=True), output)
 

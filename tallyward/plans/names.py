@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from tallyward.functions.text import key_initial, key_tokens, match_key
 from tallyward.operators import match_checks, matching, settlement
 from tallyward.operators.reconciliation import align_payments, bills_of, payments_of
-from tallyward.plans.audit import read_entries
-
-CLINIC_DAY = ("clinic_id", "txn_date")
+from tallyward.plans.inputs import CLINIC_DAY, read_entries
 
 
 def name_match_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,8 +29,8 @@ def similar_name_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aligned_payment_rows(entries: DataFrame) -> DataFrame:
     """The aligned payments among the entries, in the shape in which they are delivered."""
-    return align_payments(entries).select(
-        F.col("ledger").alias("channel"),
+    return align_payments(entries).selectExpr(
+        "ledger AS channel",
         "entry_id",
         *CLINIC_DAY,
         "amount",

@@ -8,20 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.functions.audit_rules import MEASURES
-from tallyward.functions.conditions import holds, or_zero
+from tallyward.functions.sql_text import aliased
 from tallyward.operators import features, profiling, quartiles, scorecards, splits
 from tallyward.operators.features import CALENDAR, CATEGORIES, FEATURES, SCALED
 from tallyward.operators.ordering import factorize
+from tallyward.plans.inputs import read_history
 from tallyward.session import materialize, side_by_side
 from tallyward.sources import outputs
 from tallyward.sources.outputs import JobOutput
-from tallyward.sources.tables import read_table
 
-_BOUNDS = ("q1", "q3", "lower_fence", "upper_fence")
-
-
-def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "audit_history")
+_OUTLIERS = "count_if(is_outlier = 1)"
+_FENCES = {name: f"double({name})" for name in ("lower_fence", "upper_fence")}
 
 
 def _measured(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,8 +28,9 @@ def _measured(spark: SparkSession, data_dir: str) -> DataFrame:
 def finalize_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill the audit table's missing values and remove its repeated rows, reporting how many."""
     with JobOutput(spark, "finalize_audit", output_dir) as output:
-        rows = features.finalize_audit(read_history(spark, data_dir))
-        return output.store("audit", rows, repeats_removed=features.repeats_removed())
+        rows = output.store("audit", features.finalize_audit(read_history(spark, data_dir)))
+        output.note_totals(rows, repeats_removed=features.REPEATS_REMOVED)
+        return rows
 
 
 def profile_audit_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,33 +60,29 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def iqr_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each of the six amounts its exact quartiles, outlier fences and number of outliers."""
     values = _measured(spark, data_dir).unpivot([], list(MEASURES), "measure", "amount")
-    outside = quartiles.is_outside(F.col("amount"), F.col("lower_fence"), F.col("upper_fence"))
     # There is one row of bounds for each of the six measures.
     bounds = F.broadcast(quartiles.iqr_bounds(values, "amount", ["measure"]))
     return (
         values.join(bounds, "measure")
-        .groupBy("measure", *(F.col(name).cast("double").alias(name) for name in _BOUNDS))
-        .agg(F.sum(outside).alias("outliers"))
+        .groupBy("measure", *aliased(q1="double(q1)", q3="double(q3)", **_FENCES))
+        .agg(*aliased(outliers=f"sum({quartiles.is_outside('amount')})"))
     )
 
 
 def approx_iqr_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate quartiles and fences of paid totals per clinic and overall, in a single scan."""
-    return scorecards.estimated_iqr_bounds(_measured(spark, data_dir), "paid_total")
+    return quartiles.estimated_iqr_bounds(_measured(spark, data_dir), "paid_total")
 
 
 def flag_outliers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flag the paid totals that are unusual for their clinic and month, reporting how many."""
     rows = _measured(spark, data_dir).withColumn("month_start", F.trunc("txn_date", "month"))
-    flagged = quartiles.flag_outliers(rows, "paid_total", ["clinic_id", "month_start"]).select(
-        "row_id",
-        "paid_total",
-        F.col("lower_fence").cast("double"),
-        F.col("upper_fence").cast("double"),
-        "is_outlier",
-    )
+    flagged = quartiles.flag_outliers(rows, "paid_total", ["clinic_id", "month_start"])
     with JobOutput(spark, "flag_outliers", output_dir) as output:
-        return output.store("flags", flagged, outliers=or_zero(F.sum("is_outlier")))
+        flags = flagged.select("row_id", "paid_total", *aliased(_FENCES), "is_outlier")
+        flags = output.store("flags", flags)
+        output.note_totals(flags, outliers=_OUTLIERS)
+        return flags
 
 
 def encode_categories(
@@ -123,10 +117,10 @@ def label_mapping(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def export_prepared(output: JobOutput, prepared: features.PreparedAudit) -> None:
     """Write the prepared table as CSV, with the parameters and the label mapping behind it."""
-    outliers = or_zero(F.sum("is_outlier"))
     side_by_side(
         output.spark,
-        partial(output.write_table, "prepared_audit", prepared.rows, outliers=outliers),
+        partial(output.write_table, "prepared_audit", prepared.rows),
+        partial(output.note_totals, prepared.rows, outliers=_OUTLIERS),
         partial(outputs.write_fitted_params, output, prepared.params),
         partial(outputs.write_label_mapping, output, prepared.labels),
     )
@@ -153,7 +147,7 @@ def apply_saved_params(
     with JobOutput(spark, "apply_saved_params", output_dir) as output:
         rows = materialize(features.finalize_audit(read_history(spark, data_dir)))
         latest_month = rows.agg(F.trunc(F.max("txn_date"), "month")).first()[0]
-        is_new = holds(F.col("txn_date") >= F.lit(latest_month))
+        is_new = (F.col("txn_date") >= F.lit(latest_month)).eqNullSafe(True)
         outputs.write_fitted_params(output, features.fit_params(rows.where(~is_new)))
 
         prepared = features.apply_params(rows.where(is_new), outputs.read_fitted_params(output))
@@ -207,4 +201,4 @@ def clinic_month_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claimed_channel_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-tabulate per clinic the channel claimed on bills with the one that received money."""
-    return scorecards.claimed_channel_matrix(read_history(spark, data_dir))
+    return scorecards.claimed_channel_matrix(_measured(spark, data_dir))

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyward.functions.sql_text import aliased
 from tallyward.operators.ordering import number_within
 from tallyward.operators.reconciliation import AUDIT_COLUMNS, audit_order
 from tallyward.operators.submissions import SCOPE, audit_submissions
-from tallyward.plans.ingestion import read_submitted
+from tallyward.plans.inputs import read_submitted
 from tallyward.session import materialize
 from tallyward.sources import workbooks
 from tallyward.sources.outputs import JobOutput
@@ -22,14 +23,14 @@ def stored_audit(output: JobOutput) -> StoredTable:
 
 def _stale_submissions(submissions: DataFrame, uploads: DataFrame, table: StoredTable) -> DataFrame:
     """Those whose ``sources`` are not the recorded ones; a withdrawn submission's are null."""
-    sources = F.sort_array(F.collect_list(F.struct("ledgers", "sheets", "file_id")))
+    sources = aliased(sources="sort_array(collect_list(struct(ledgers, sheets, file_id)))")
     located = workbooks.locate_files(submissions, uploads.drop("file_bytes"))
-    current = located.groupBy(SCOPE).agg(sources.alias("sources"))
-    recorded = table.keys()
-    if recorded is None:
+    current = located.groupBy(SCOPE).agg(*sources)
+    if table.next_version == 0:
         return current
-    compared = current.join(recorded.select(SCOPE, F.col("sources").alias("built_from")), SCOPE, "full")
-    return compared.where(~F.col("sources").eqNullSafe(F.col("built_from"))).drop("built_from")
+    recorded = table.keys().selectExpr(SCOPE, "sources AS built_from")
+    compared = current.join(recorded, SCOPE, "full")
+    return compared.where("sources IS DISTINCT FROM built_from").drop("built_from")
 
 
 def refresh_audit(submissions: DataFrame, uploads: DataFrame, table: StoredTable) -> int:
@@ -43,13 +44,13 @@ def refresh_audit(submissions: DataFrame, uploads: DataFrame, table: StoredTable
         return 0
 
     redo = submissions.join(stale, SCOPE, "left_semi")
-    needed = stale.select(F.explode("sources.file_id").alias("file_id"))
-    audit = audit_submissions(
-        redo, workbooks.decode_submissions(redo, uploads.join(needed, "file_id", "left_semi"))
-    )
-    rows = number_within(audit.rows, [SCOPE], audit_order()).select(SCOPE, "row_id", *AUDIT_COLUMNS)
+    needed = stale.selectExpr("explode(sources.file_id) AS file_id")
+    decoded = workbooks.decode_submissions(redo, uploads.join(needed, "file_id", "left_semi"))
+    audit = audit_submissions(redo, decoded)
+    numbered = number_within(audit.rows, [SCOPE], audit_order(), keep=[SCOPE, *AUDIT_COLUMNS])
+    rows = numbered.selectExpr(SCOPE, "row_id", *AUDIT_COLUMNS)
     faults = audit.faults.groupBy(SCOPE).agg(
-        F.sort_array(F.collect_list(F.struct("ledger", "status", "error"))).alias("faults")
+        *aliased(faults="sort_array(collect_list(struct(ledger, status, error)))")
     )
     table.replace(version, rows, stale.join(faults, SCOPE, "left"))
     return stale_count

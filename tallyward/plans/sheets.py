@@ -5,57 +5,47 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyward.conventions import LEDGERS
 from tallyward.operators import cleaning, grid, profiling, sheet_checks
+from tallyward.plans.inputs import read_grid, read_sheets
 from tallyward.session import side_by_side
 from tallyward.sources.outputs import JobOutput
-from tallyward.sources.tables import read_table
-
-
-def _grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "sheet_rows")
-
-
-def checked_sheets(spark: SparkSession, data_dir: str, *ledgers: str) -> cleaning.CheckedSheets:
-    """The sheets of the given ledgers, with their layouts judged."""
-    return cleaning.check_layouts(cleaning.ledger_sheets(_grid(spark, data_dir), ledgers))
 
 
 def profile_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every column of every sheet: its header, its filled cells and their kind."""
-    return profiling.profile_sheets(_grid(spark, data_dir))
+    return profiling.profile_sheets(read_grid(spark, data_dir))
 
 
 def preview_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each sheet's first and last five rows below its header, where titles and footers sit."""
-    return profiling.preview_sheets(_grid(spark, data_dir))
+    return profiling.preview_sheets(read_grid(spark, data_dir))
 
 
 def sheet_header_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make column names of each sheet's first row, naming blanks and numbering repeats."""
-    return grid.promote_header(_grid(spark, data_dir))
+    return grid.promote_header(read_grid(spark, data_dir))
 
 
 def parse_sheet_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every cell that reads as a date or as money, with its typed value."""
-    return profiling.typed_cells(_grid(spark, data_dir))
+    return profiling.typed_cells(read_grid(spark, data_dir))
 
 
 def validate_sheet_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each ledger sheet against its layout, and name the fault that stops it being cleaned."""
-    return checked_sheets(spark, data_dir, *LEDGERS).verdicts
+    return read_sheets(spark, data_dir).verdicts
 
 
 def _clean(ledger: str, spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
     with JobOutput(spark, f"clean_{ledger}", output_dir) as output:
-        sheets = checked_sheets(spark, data_dir, ledger)
+        sheets = read_sheets(spark, data_dir, ledger)
         cleaned, _ = side_by_side(
             spark,
-            partial(output.store, ledger, cleaning.CLEANERS[ledger](sheets), cleaned_rows=F.count("*")),
+            partial(output.store, ledger, cleaning.CLEANERS[ledger](sheets)),
             partial(output.report, "rejected_sheets", sheets.rejected),
         )
+        output.note_totals(cleaned, cleaned_rows="count(*)")
         return cleaned
 
 
@@ -81,29 +71,29 @@ def clean_cashbook(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def cashbook_payer_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which payer, if any, is read out of each distinct cash-book description."""
-    return sheet_checks.cashbook_payer_names(checked_sheets(spark, data_dir, "cashbook"))
+    return sheet_checks.cashbook_payer_names(read_sheets(spark, data_dir, "cashbook"))
 
 
 def closing_row_fates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every row of the billing exports: kept, or removed by which rule."""
-    return sheet_checks.closing_row_fates(checked_sheets(spark, data_dir, "closing"))
+    return sheet_checks.closing_row_fates(read_sheets(spark, data_dir, "closing"))
 
 
 def closing_inherited_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the bills whose blank amount was filled from a row above."""
-    return sheet_checks.closing_inherited_amounts(checked_sheets(spark, data_dir, "closing"))
+    return sheet_checks.closing_inherited_amounts(read_sheets(spark, data_dir, "closing"))
 
 
 def unreadable_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the date and amount cells that cleaning cannot read and would silently lose."""
-    return sheet_checks.unreadable_cells(checked_sheets(spark, data_dir, *LEDGERS))
+    return sheet_checks.unreadable_cells(read_sheets(spark, data_dir))
 
 
 def transfer_department_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the bank transfers by clinic, month and department."""
-    return sheet_checks.transfer_department_totals(checked_sheets(spark, data_dir, "transfer"))
+    return sheet_checks.transfer_department_totals(read_sheets(spark, data_dir, "transfer"))
 
 
 def counter_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the counter rows whose written total differs from the sum of their fee items."""
-    return sheet_checks.counter_total_mismatches(checked_sheets(spark, data_dir, "counter"))
+    return sheet_checks.counter_total_mismatches(read_sheets(spark, data_dir, "counter"))

@@ -6,12 +6,12 @@ import json
 import logging
 import re
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyward.functions.sql_text import aliased
 from tallyward.operators.features import CATEGORIES, FEATURES, SCALED, Fences, FittedParams, Scaling
 from tallyward.operators.relational import project
 from tallyward.session import fresh_folder, side_by_side, small_table
@@ -63,19 +63,13 @@ class JobOutput:
         """Add figures to the summary."""
         self.figures.update(figures)
 
-    def _write(
-        self, name: str, df: DataFrame, form: str, figures: Mapping[str, Column], **options: object
-    ) -> None:
-        observation = Observation()
-        if figures:
-            df = df.observe(observation, *(total.alias(key) for key, total in figures.items()))
-        df.write.save(self.path(name), form, mode="overwrite", **options)
-        if figures:
-            self.note(**observation.get)
+    def note_totals(self, df: DataFrame, **totals: str) -> None:
+        """Add SQL aggregates over a table to the summary."""
+        self.note(**df.agg(*aliased(totals)).first().asDict())
 
-    def write_table(self, name: str, df: DataFrame, **figures: Column) -> None:
-        """Export as CSV with a header. ``figures`` are aggregates for the summary, taken on the way."""
-        self._write(name, df, "csv", figures, **_CSV_OPTIONS)
+    def write_table(self, name: str, df: DataFrame) -> None:
+        """Export as CSV with a header."""
+        df.write.options(**_CSV_OPTIONS).csv(self.path(name), mode="overwrite")
 
     def read_table(self, name: str, schema: StructType | str, multi_line: bool = True) -> DataFrame:
         """Read an export. Files can be split among tasks only if no text spans ``multi_line``."""
@@ -83,17 +77,17 @@ class JobOutput:
         path = literal_path(self.path(name))
         return reader.csv(path, multiLine=multi_line, mode="FAILFAST", enforceSchema=False)
 
-    def store(self, name: str, df: DataFrame, **figures: Column) -> DataFrame:
-        """Write as Parquet and give back the stored table. ``figures`` are as in ``write_table``."""
-        self._write(name, df, "parquet", figures)
+    def store(self, name: str, df: DataFrame) -> DataFrame:
+        """Write as Parquet, and give back the stored table."""
+        df.write.parquet(self.path(name), mode="overwrite")
         return self.stored(name, df.schema)
 
     def stored(self, name: str, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(literal_path(self.path(name)))
 
     def report(self, name: str, df: DataFrame) -> None:
-        """List rows for people to act on in ``reports/``, and count them in the summary."""
-        self.write_table(f"reports/{name}", df, **{name: F.count("*")})
+        """List rows for people to act on as CSV in ``reports/``."""
+        self.write_table(f"reports/{name}", df)
 
     def write_json(self, name: str, content: object) -> None:
         write_text(self.spark, self.path(name), json.dumps(content, indent=2, ensure_ascii=False))
@@ -101,32 +95,28 @@ class JobOutput:
 
 def write_splits(output: JobOutput, rows: DataFrame) -> None:
     """Export ``X_train``, ``X_test``, ``y_train`` and ``y_test``, paired by ``row_id``."""
-    steps = [
-        partial(
-            output.write_table,
-            f"{part}_{split}",
-            project(rows.where(F.col("split") == split), keep=["row_id", *columns], strict=False),
-            **{f"{part}_{split}_rows": F.count("*")},
-        )
-        for part, columns in _SPLIT_PARTS.items()
-        for split in _SPLITS
-    ]
+
+    def write(part: str, split: str) -> None:
+        columns = ["row_id", *_SPLIT_PARTS[part]]
+        in_split = rows.where(f"split = '{split}'")
+        output.write_table(f"{part}_{split}", project(in_split, keep=columns, strict=False))
+
+    steps = (partial(write, part, split) for part in _SPLIT_PARTS for split in _SPLITS)
     side_by_side(output.spark, *steps)
 
 
 def read_splits(output: JobOutput) -> DataFrame:
     """The four exported folders as one table of ``row_id``, features, ``target`` and ``split``."""
 
-    def read(part: str) -> DataFrame:
+    def read(part: str, split: str) -> DataFrame:
         fields = (f"{name} {'double' if name in SCALED else 'int'}" for name in _SPLIT_PARTS[part])
         schema = ", ".join(["row_id bigint", *fields])
-        splits = (
-            output.read_table(f"{part}_{split}", schema, multi_line=False).withColumn("split", F.lit(split))
-            for split in _SPLITS
-        )
-        return reduce(DataFrame.union, splits)
+        rows = output.read_table(f"{part}_{split}", schema, multi_line=False)
+        return rows.selectExpr("*", f"'{split}' AS split")
 
-    return read("X").join(read("y"), ["row_id", "split"]).select("row_id", *FEATURES, "target", "split")
+    features, targets = (read(part, "train").union(read(part, "test")) for part in _SPLIT_PARTS)
+    paired = features.join(targets, ["row_id", "split"])
+    return paired.select("row_id", *FEATURES, "target", "split")
 
 
 def write_label_mapping(output: JobOutput, labels: DataFrame) -> None:

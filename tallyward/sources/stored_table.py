@@ -41,7 +41,10 @@ class StoredTable:
         return folders[max(snapshots, default=0) :]
 
     def _read(self, folders: Sequence[str], part: str) -> DataFrame:
-        return self.spark.read.parquet(*(f"{literal_path(self.path)}/{name}/{part}" for name in folders))
+        if not folders:
+            raise FileNotFoundError(f"Nothing has been stored in {self.path} yet")
+        paths = (f"{literal_path(self.path)}/{name}/{part}" for name in folders)
+        return self.spark.read.parquet(*paths)
 
     def _commit(self, folder: str, rows: DataFrame, keys: DataFrame) -> None:
         def write(part: str, df: DataFrame) -> None:
@@ -64,11 +67,9 @@ class StoredTable:
         if version >= self.next_version:
             self._commit(f"{version:012d}", rows, keys)
 
-    def keys(self, before: int | None = None) -> DataFrame | None:
-        """The latest description of every key ever replaced, or None if nothing is committed."""
+    def keys(self, before: int | None = None) -> DataFrame:
+        """The latest description of every key ever replaced."""
         folders = self._folders(before)
-        if not folders:
-            return None
         keys = self._read(folders, "keys")
         if len(folders) > 1:
             keys = last_rows(keys, "_version", 1, per=self.key)
@@ -76,14 +77,12 @@ class StoredTable:
 
     def rows(
         self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None
-    ) -> DataFrame | None:
-        """The current rows, or those ``before`` a version. None if nothing is committed.
+    ) -> DataFrame:
+        """The current rows, or those ``before`` a version.
 
         ``narrow`` is a row filter that is applied ahead of the shuffle which drops replaced rows.
         """
         folders = self._folders(before)
-        if not folders:
-            return None
         rows = self._read(folders, "rows")
         rows = narrow(rows) if narrow else rows
         if len(folders) > 1:

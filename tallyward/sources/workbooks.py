@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.conventions import LAYOUTS
+from tallyward.functions.sql_text import derive, strings
 from tallyward.operators.joins import lookup_join
-from tallyward.operators.ordering import first_rows
+from tallyward.operators.ordering import top_rows
 from tallyward.sources.tables import literal_path
 from tallyward.sources.xlsx import decode_workbooks, grid_rows
 
@@ -35,34 +36,34 @@ class MonthFiles:
     cashbook_sheet: str = "Mei"
 
 
-def is_spreadsheet_name(file_name: Column) -> Column:
-    return file_name.endswith(".xlsx") | file_name.endswith(".xls")
+def spreadsheets(uploads: DataFrame) -> DataFrame:
+    """The uploads that are named like a spreadsheet, in lower case."""
+    return uploads.where("endswith(file_name, '.xlsx') OR endswith(file_name, '.xls')")
 
 
 def current_uploads(uploads: DataFrame) -> DataFrame:
     """Each file's newest upload, once: the latest ``uploaded_at``, then the highest ``file_id``."""
-    # Spark applies a rank limit in every input task first, so repeats are dropped before the shuffle.
-    newest_first = Window.partitionBy(*FILE_KEY).orderBy(F.desc("uploaded_at"), F.desc("file_id"))
-    return uploads.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+    return top_rows(uploads, FILE_KEY, "uploaded_at DESC, file_id DESC")
 
 
 def revised_uploads(uploads: DataFrame) -> DataFrame:
     """Each upload, once, of the files that were uploaded more than once."""
-    revised = uploads.groupBy(*FILE_KEY).agg((F.min("file_id") < F.max("file_id")).alias("revised"))
+    revised = uploads.groupBy(*FILE_KEY).agg(F.expr("min(file_id) < max(file_id) AS revised"))
     versions = lookup_join(uploads, revised.where("revised"), FILE_KEY, ["file_id"], "left_semi")
-    return first_rows(versions, "uploaded_at", 1, per=["file_id"])
+    return top_rows(versions, ["file_id"], "uploaded_at")
 
 
 def in_folders(uploads: DataFrame, submissions: DataFrame) -> DataFrame:
     """The uploads that lie directly in a submitted folder."""
     folder = ["clinic_id", "folder"]
-    return lookup_join(uploads, submissions.select(*folder).distinct(), folder, ["file_id"], "left_semi")
+    submitted = submissions.select(*folder).distinct()
+    return lookup_join(uploads, submitted, folder, ["file_id"], "left_semi")
 
 
-def _sheet_name(ledger: str) -> Column:
+def _sheet_name(ledger: str) -> str:
     if ledger in FILE_LEDGERS["cashier_file"]:
-        return F.lit(LAYOUTS[ledger].sheet_names[0])
-    return F.col(f"{ledger}_sheet")
+        return strings(*LAYOUTS[ledger].sheet_names)
+    return f"{ledger}_sheet"
 
 
 def locate_files(submissions: DataFrame, uploads: DataFrame) -> DataFrame:
@@ -70,15 +71,12 @@ def locate_files(submissions: DataFrame, uploads: DataFrame) -> DataFrame:
 
     ``file_id`` is null for a file that was never uploaded.
     """
-    files = [
-        F.struct(
-            F.col(file).alias("file_name"),
-            F.array(*map(F.lit, ledgers)).alias("ledgers"),
-            F.array(*map(_sheet_name, ledgers)).alias("sheets"),
-        )
+    files = ", ".join(
+        f"struct({file} AS file_name, array({strings(*ledgers)}) AS ledgers,"
+        f" array({', '.join(map(_sheet_name, ledgers))}) AS sheets)"
         for file, ledgers in FILE_LEDGERS.items()
-    ]
-    wanted = submissions.select("submission_id", "clinic_id", "folder", F.inline(F.array(*files)))
+    )
+    wanted = submissions.selectExpr("submission_id", "clinic_id", "folder", f"inline(array({files}))")
     # The hint keeps Spark from broadcasting file contents on the strength of their compressed size.
     return wanted.join(current_uploads(uploads).hint("merge"), list(FILE_KEY), "left")
 
@@ -94,9 +92,7 @@ def missing_files(submissions: DataFrame, uploads: DataFrame) -> DataFrame:
     return (
         locate_files(submissions, uploads.drop("file_bytes"))
         .where("file_id IS NULL")
-        .select(
-            "submission_id", F.explode("ledgers").alias("ledger"), F.lit("missing_file").alias("fault")
-        )
+        .selectExpr("submission_id", "explode(ledgers) AS ledger", "'missing_file' AS fault")
     )
 
 
@@ -107,8 +103,8 @@ def decode_submissions(submissions: DataFrame, uploads: DataFrame) -> DataFrame:
         files.select("submission_id", "file_id", "ledgers", "sheets", "file_bytes"), F.col("sheets")
     )
     # Only a file with a single ledger can have been asked for a null sheet name.
-    position = F.coalesce(F.array_position("sheets", F.col("sheet")), F.lit(1)).cast("int")
-    return decoded.withColumn("ledger", F.element_at("ledgers", position)).drop("ledgers", "sheets")
+    ledger = "element_at(ledgers, int(nvl(array_position(sheets, sheet), 1)))"
+    return derive(decoded, ledger=ledger).drop("ledgers", "sheets")
 
 
 def _read_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -130,15 +126,15 @@ def read_sheet(spark: SparkSession, paths: str | Sequence[str], sheet: str) -> D
 
 def folder_uploads(spark: SparkSession, folders: str | Sequence[str]) -> DataFrame:
     """The spreadsheet files directly inside the folders, shaped like the table of uploads."""
-    folder_and_name = (F.regexp_extract("path", r"(?s)(.*)/(.*)", part) for part in (1, 2))
-    files = _read_files(spark, folders).select(
-        F.xxhash64("path", "modificationTime", "length").alias("file_id"),
-        F.lit(0).cast("long").alias("clinic_id"),
-        *(part.alias(name) for part, name in zip(folder_and_name, ("folder", "file_name"))),
-        F.col("modificationTime").alias("uploaded_at"),
-        F.col("content").alias("file_bytes"),
+    files = _read_files(spark, folders).selectExpr(
+        "xxhash64(path, modificationTime, length) AS file_id",
+        "0L AS clinic_id",
+        "regexp_extract(path, '(?s)(.*)/') AS folder",
+        "substring_index(path, '/', -1) AS file_name",
+        "modificationTime AS uploaded_at",
+        "content AS file_bytes",
     )
-    return files.where(is_spreadsheet_name(F.col("file_name")))
+    return spreadsheets(files)
 
 
 def folder_submissions(uploads: DataFrame, names: MonthFiles) -> DataFrame:

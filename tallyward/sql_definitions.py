@@ -6,6 +6,7 @@ first line ``-- uses: a, b`` names the other statements that one reads as tables
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import cache
 from importlib import resources
 
@@ -23,19 +24,21 @@ def _statements() -> dict[str, str]:
     }
 
 
-def _prerequisites(name: str) -> list[str]:
+def _steps(name: str, given: Collection[str]) -> list[str]:
+    """The statement, after all those that it needs."""
+    if name in given:
+        return []
     first_line = _statements()[name].partition("\n")[0]
-    direct = first_line.removeprefix(_USES).split(",") if first_line.startswith(_USES) else []
-    used = (step for other in map(str.strip, direct) for step in (*_prerequisites(other), other))
-    return list(dict.fromkeys(used))
+    used = first_line.removeprefix(_USES).split(",") if first_line.startswith(_USES) else []
+    earlier = (step for other in used for step in _steps(other.strip(), given))
+    return list(dict.fromkeys([*earlier, name]))
 
 
 def has_sql_definition(name: str) -> bool:
     return name in _statements()
 
 
-def sql_definition(name: str) -> str:
-    """One self-contained query over the input tables."""
-    statements = _statements()
-    steps = ",\n".join(f"{step} AS (\n{statements[step]})" for step in [*_prerequisites(name), name])
+def sql_definition(name: str, given: Collection[str] = ()) -> str:
+    """One query over the input tables, and over any steps that are ``given`` as tables instead."""
+    steps = ",\n".join(f"{step} AS (\n{_statements()[step]})" for step in _steps(name, given))
     return f"WITH {steps}\nSELECT * FROM {name}"

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyward.conventions import CHANNELS, MONEY_TOTAL
-from tallyward.functions.conditions import or_zero
+from tallyward.functions.sql_text import aliased, derive
 from tallyward.operators.joins import Lookup
 from tallyward.operators.reconciliation import (
     AUDIT_COLUMNS,
@@ -17,7 +17,8 @@ from tallyward.operators.reconciliation import (
     label_entries,
     ledger_entries,
 )
-from tallyward.plans.names import CLINIC_DAY, aligned_payment_rows
+from tallyward.plans.inputs import CLINIC_DAY
+from tallyward.plans.names import aligned_payment_rows
 from tallyward.session import materialize
 from tallyward.sources.outputs import JobOutput
 from tallyward.sources.stored_table import StoredTable
@@ -29,7 +30,7 @@ _DAILY_KEY = (*CLINIC_DAY, "ledger")
 _SECONDS_PER_DAY = 86_400
 
 
-def _limited_to(keys_of: DataFrame, keys: tuple[str, ...]):
+def _limited_to(keys_of: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """A filter for the entries whose keys occur in ``keys_of``."""
     wanted = Lookup(keys_of.select(*keys).distinct(), keys)
     return partial(wanted.join, spread_by=["entry_id"], how="left_semi")
@@ -68,7 +69,7 @@ def apply_entries(output: JobOutput, batch: DataFrame, batch_id: int) -> None:
         aligned = changed = materialize(align_entries(batch))
     else:
         known = materialize(entries.rows(before=batch_id, narrow=_limited_to(batch, CLINIC_DAY)))
-        as_posted = known.withColumn("patient", F.coalesce("payment_name", "patient"))
+        as_posted = derive(known, patient="nvl(payment_name, patient)")
         aligned = materialize(align_entries(batch.unionByName(as_posted.drop("payment_name"))))
         placement = ["ledger", "entry_id", *_PATIENT]
         either = aligned.select(*placement).union(known.select(*placement))
@@ -99,16 +100,17 @@ def daily_totals(ledgers: dict[str, DataFrame]) -> DataFrame:
     stacked = reduce(
         DataFrame.union,
         (
-            ledger.select(*CLINIC_DAY, F.lit(name).alias("ledger"), "amount", "posted_at")
+            ledger.selectExpr(*CLINIC_DAY, f"'{name}' AS ledger", "amount", "posted_at")
             for name, ledger in ledgers.items()
         ),
     )
-    is_late = F.floor(F.unix_seconds("posted_at") / _SECONDS_PER_DAY) > F.unix_date("txn_date")
-    return stacked.groupBy(*_DAILY_KEY).agg(
-        F.count("*").alias("entries"),
-        or_zero(F.sum("amount")).cast(MONEY_TOTAL).alias("total_amount"),
-        F.count_if(is_late).alias("late_entries"),
+    posted_day = f"floor(unix_seconds(posted_at) / {_SECONDS_PER_DAY})"
+    totals = aliased(
+        entries="count(*)",
+        total_amount=f"CAST(nvl(sum(amount), 0) AS {MONEY_TOTAL})",
+        late_entries=f"count_if({posted_day} > unix_date(txn_date))",
     )
+    return stacked.groupBy(*_DAILY_KEY).agg(*totals)
 
 
 def stream_daily_channel_totals(

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.functions.audit_rules import AMOUNTS, MEASURES
+from tallyward.functions.sql_text import aliased, derive, over
 from tallyward.operators.features import CATEGORIES, fill_texts, with_measures
 from tallyward.operators.reconciliation import with_payment_totals
 from tallyward.session import materialize
@@ -24,51 +24,46 @@ def _first_sightings(audit: DataFrame) -> DataFrame:
     """
     content = ["clinic_id", "txn_date", "patient", *CATEGORIES, *AMOUNTS, "audit_label"]
     # In a stream this is the start of the batch: the same for all its rows, and on a replay.
-    stamped = fill_texts(with_measures(audit)).withColumn("batch_time", F.current_timestamp())
-    seen = stamped.groupBy(*content).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    stamped = derive(fill_texts(with_measures(audit)), batch_time="current_timestamp()")
+    seen = stamped.groupBy(*content).agg(*aliased(is_new="min(batch_time) = max(batch_time)"))
     return with_payment_totals(seen.where("is_new"))
 
 
 def _moments(rows: DataFrame) -> DataFrame:
-    values = rows.select(*(F.col(name).cast("double") for name in MEASURES))
-    return (
-        values.unpivot([], list(MEASURES), "measure", "value")
-        .groupBy("measure")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.avg("value").alias("mean"),
-            F.var_pop("value").alias("variance"),
-            F.min("value").alias("lowest"),
-            F.max("value").alias("highest"),
-        )
+    values = derive(rows.unpivot([], list(MEASURES), "measure", "value"), value="double(value)")
+    moments = aliased(
+        row_count="count(*)",
+        mean="avg(value)",
+        variance="var_pop(value)",
+        lowest="min(value)",
+        highest="max(value)",
     )
+    return values.groupBy("measure").agg(*moments)
 
 
 def _pooled(moments: DataFrame) -> DataFrame:
     """Merge the moments of disjoint sets of rows, by the law of total variance."""
-    measure = Window.partitionBy("measure")
-    weight, mean = F.col("weight"), F.col("mean")
+    merged = aliased(
+        row_count="sum(row_count)",
+        mean="sum(weight * mean)",
+        variance="sum(weight * (variance + shift * shift))",
+        lowest="min(lowest)",
+        highest="max(highest)",
+    )
     return (
-        moments.withColumn("weight", F.col("row_count") / F.sum("row_count").over(measure))
-        .withColumn("offset", mean - F.sum(weight * mean).over(measure))
+        moments.selectExpr("*", f"row_count / sum(row_count) {over(['measure'])} AS weight")
+        .selectExpr("*", f"mean - sum(weight * mean) {over(['measure'])} AS shift")
         .groupBy("measure")
-        .agg(
-            F.sum("row_count").alias("row_count"),
-            F.sum(weight * mean).alias("mean"),
-            F.sum(weight * (F.col("variance") + F.col("offset") ** 2)).alias("variance"),
-            F.min("lowest").alias("lowest"),
-            F.max("highest").alias("highest"),
-        )
+        .agg(*merged)
     )
 
 
 def _update_params(path: str, new_rows: DataFrame, batch_id: int) -> None:
     table = StoredTable(new_rows.sparkSession, path, ["measure"])
-    moments, earlier = _moments(new_rows), table.rows(before=batch_id)
-    if earlier is not None:
-        moments = _pooled(moments.unionByName(earlier.drop("scale")))
-    scale = F.when(F.col("lowest") == F.col("highest"), 1.0).otherwise(F.sqrt("variance"))
-    params = materialize(moments.withColumn("scale", scale))
+    moments = _moments(new_rows)
+    if batch_id > 0:
+        moments = _pooled(moments.unionByName(table.rows(before=batch_id).drop("scale")))
+    params = materialize(derive(moments, scale="if(lowest = highest, 1D, sqrt(variance))"))
     table.replace(batch_id, params, params.select("measure"))
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyward.session import materialize
 from tallyward.sources.outputs import JobOutput
@@ -23,16 +22,16 @@ def apply_uploads(output: JobOutput, uploads: DataFrame, batch_id: int) -> None:
     rows, and is set aside with its error.
     """
     table = StoredTable(uploads.sparkSession, output.path("sheet_rows"), FILE_KEY)
-    newest, recency = current_uploads(uploads), F.struct("uploaded_at", "file_id")
-    stored = table.keys(before=batch_id)
-    if stored is not None:
-        stored = stored.select(*FILE_KEY, recency.alias("stored"))
-        newest = newest.join(stored, list(FILE_KEY), "left")
-        newest = newest.where(F.col("stored").isNull() | (recency > F.col("stored"))).drop("stored")
+    newest = current_uploads(uploads)
+    if batch_id > 0:
+        recency = "struct(uploaded_at, file_id)"
+        stored = table.keys(before=batch_id).selectExpr(*FILE_KEY, f"{recency} AS stored")
+        compared = newest.join(stored, list(FILE_KEY), "left")
+        newest = compared.where(f"stored IS NULL OR {recency} > stored").drop("stored")
 
     decoded = materialize(decode_workbooks(newest))
     files = sheet_notes(decoded).select("file_id", *FILE_KEY, "uploaded_at", "error").distinct()
-    output.write_table(f"reports/unreadable_uploads/batch={batch_id}", files.where("error IS NOT NULL"))
+    output.report(f"unreadable_uploads/batch={batch_id}", files.where("error IS NOT NULL"))
     rows = grid_rows(decoded).select("file_id", *FILE_KEY, "sheet", "row_no", "cells")
     table.replace(batch_id, rows, files)
 
@@ -46,6 +45,6 @@ def stream_workbook_uploads(
     """Keep a stored table with the rows of every sheet of each workbook's newest version."""
     uploads = stream_table(spark, data_dir, "workbooks", files_per_batch)
     with JobOutput(spark, "stream_workbook_uploads", output_dir) as output:
-        workbooks = uploads.where(F.col("file_name").endswith(".xlsx"))
+        workbooks = uploads.where("endswith(file_name, '.xlsx')")
         run_available(workbooks, output, partial(apply_uploads, output))
         return StoredTable(spark, output.path("sheet_rows"), FILE_KEY).rows()
