@@ -8,7 +8,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.plans import (
     audit,
@@ -73,13 +73,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the job that the arguments name, and save or show its result."""
     options = vars(_parser().parse_args(arguments))
     job, source, result_path = options.pop("job"), options.pop("input"), options.pop("result")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tallyward").setLevel(logging.INFO)
 
-    result = job(build_session(f"tallyward {job.__name__}"), source, **options)
+    result = job(spark or build_session(f"tallyward {job.__name__}"), source, **options)
     if result_path:
         result.write.parquet(result_path)
     else:
