@@ -57,6 +57,26 @@ def matched_characters(key_a: Column, key_b: Column) -> Column:
     return _matched_characters.asNondeterministic()(key_a, key_b)
 
 
+def first_similar(key_a: Column | str, keys_b: Column | str, threshold_pct: int) -> Column:
+    """The position of the first of ``keys_b`` that is above the threshold, or null if none is.
+
+    A null element stands for a key that is already known to match.
+    """
+
+    def is_similar(a: str, b: str | None) -> bool:
+        return b is None or 200 * count_matched(a, b) > threshold_pct * (len(a) + len(b))
+
+    @F.arrow_udf(IntegerType())
+    def first_position(payers: pa.Array, offers: pa.Array) -> pa.Array:
+        found = (
+            next((position for position, b in enumerate(keys) if is_similar(a, b)), None)
+            for a, keys in zip(payers.to_pylist(), offers.to_pylist())
+        )
+        return pa.array(found, pa.int32())
+
+    return first_position(key_a, keys_b)
+
+
 def ratio_exceeds(threshold_pct: int) -> str:
     """SQL for whether ``matched`` puts the ratio of two keys strictly above the threshold."""
     return f"(200 * matched > {threshold_pct} * (length(key_a) + length(key_b)))"

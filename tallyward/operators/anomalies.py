@@ -12,12 +12,12 @@ _LARGER = "double(greatest(abs(closing_amt), abs(paid_total)))"
 _SMALLER = "double(least(abs(closing_amt), abs(paid_total)))"
 
 # Coarse descriptions of a row: the signs of its four amounts, their size in half decades, the
-# doublings (up to four) between bill and payment, and the weekday. Whatever the number of rows,
-# they have at most 81 x 34 x 9 x 8 combinations.
+# doublings (up to twelve) between bill and payment, and the weekday. Whatever the number of rows,
+# they have at most 81 x 34 x 25 x 8 combinations.
 _FACETS = {
     "channels": " + ".join(f"signum({name}) * {3**digit}" for digit, name in enumerate(AMOUNTS)),
     "amount": f"2 * log10({_LARGER} + 1)",
-    "difference": f"signum(difference) * least(1 + log2(try_divide({_LARGER}, {_SMALLER})), 4)",
+    "difference": f"signum(difference) * least(1 + log2(try_divide({_LARGER}, {_SMALLER})), 12)",
     "day": "nvl(weekday(txn_date), -1)",
 }
 

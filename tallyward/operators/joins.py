@@ -7,6 +7,7 @@ must meet it are copied to all of its lanes. Every other key has one lane and is
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,6 +24,7 @@ SMALL_TABLE_BYTES = 16 << 20
 HEAVY_KEYS = 10_000
 LOOKUP_LANE_ROWS = 20_000
 PAIR_LANE_ROWS = 1_000
+_COUNTED_PER_LANE = 50
 
 
 def fetch_if_small(df: DataFrame) -> pa.Table | None:
@@ -32,8 +34,8 @@ def fetch_if_small(df: DataFrame) -> pa.Table | None:
     return table if is_small else None
 
 
-def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partition by the keys over all tasks, for work that is heavier than its input suggests.
+def spread(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Deal rows out to all tasks, by key or evenly, for work that is heavier than its input.
 
     Left to itself, Spark merges partitions by their size in bytes.
     """
@@ -50,16 +52,24 @@ def join_null_safe(
     return joined.drop(*renamed.values())
 
 
-def _heavy_keys(df: DataFrame, keys: Sequence[str], lane_rows: int) -> DataFrame:
-    """The number of lanes of each heavy key, by hash. A collision merely spreads a light key."""
-    most_lanes = 4 * shuffle_partitions(df.sparkSession)
+def _heavy_keys(
+    df: DataFrame, keys: Sequence[str], spread_by: Sequence[str], lane_rows: int
+) -> DataFrame:
+    """The number of lanes of each heavy key, by the key's hash.
+
+    Any number of lanes gives the same joined rows, so a hash collision is harmless, and key sizes
+    need only be estimated. They are, from a fixed share of the rows, which saves a shuffle of all.
+    """
+    one_in = max(lane_rows // _COUNTED_PER_LANE, 1)
+    lanes = f"least(ceil(count * {one_in} / {lane_rows}), {4 * shuffle_partitions(df.sparkSession)})"
     return F.broadcast(
-        df.groupBy(F.expr(f"xxhash64({names(*keys)}) AS _heavy_key"))
+        df.where(f"hash({names(*spread_by)}) + {2**31} < {2**32 // one_in}")
+        .groupBy(F.expr(f"xxhash64({names(*keys)}) AS _heavy_key"))
         .count()
-        .where(f"count > {lane_rows}")
+        .where(f"{lanes} > 1")
         .orderBy(F.desc("count"), "_heavy_key")
         .limit(HEAVY_KEYS)
-        .selectExpr("_heavy_key", f"int(least(ceil(count / {lane_rows}), {most_lanes})) AS _lanes")
+        .selectExpr("_heavy_key", f"int({lanes}) AS _lanes")
     )
 
 
@@ -84,10 +94,10 @@ def lookup_join(
 ) -> DataFrame:
     """Join a table of any size with one row per key onto ``rows``, null keys included.
 
-    ``spread_by`` names columns that differ among the rows of one key, such as an id. The keys of
-    ``rows`` are read a second time, to find the heavy ones.
+    ``spread_by`` names columns that differ among the rows of one key, such as an id. ``rows`` is
+    read a second time, to find the heavy keys.
     """
-    heavy = _heavy_keys(rows, keys, LOOKUP_LANE_ROWS)
+    heavy = _heavy_keys(rows, keys, spread_by, LOOKUP_LANE_ROWS)
     return join_null_safe(
         _with_lanes(rows, heavy, keys, "_lane", spread_by),
         _with_lanes(lookup, heavy, keys, "_lane"),
@@ -103,17 +113,27 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
-        fetched = fetch_if_small(table)
-        self.keys = list(keys)
-        self.is_small = fetched is not None
-        self.is_empty = self.is_small and fetched.num_rows == 0
-        self._source, self._fetched = table, fetched
+        self._table, self._keys = table, list(keys)
+        self._fetched = fetch_if_small(table)
+
+    @property
+    def is_small(self) -> bool:
+        return self._fetched is not None
+
+    @property
+    def is_empty(self) -> bool:
+        return self.is_small and self._fetched.num_rows == 0
+
+    @cached_property
+    def _broadcast(self) -> DataFrame:
+        spark = self._table.sparkSession
+        return F.broadcast(spark.createDataFrame(self._fetched, self._table.schema))
 
     def join(self, rows: DataFrame, spread_by: Sequence[str], how: str = "left") -> DataFrame:
-        if not self.is_small:
-            return lookup_join(rows, self._source, self.keys, spread_by, how)
-        table = rows.sparkSession.createDataFrame(self._fetched, self._source.schema)
-        return join_null_safe(rows, F.broadcast(table), self.keys, how)
+        """Join the table onto ``rows``, as ``lookup_join`` does."""
+        if self.is_small:
+            return join_null_safe(rows, self._broadcast, self._keys, how)
+        return lookup_join(rows, self._table, self._keys, spread_by, how)
 
 
 def split_by_size(
@@ -131,12 +151,14 @@ def pair_join(
 ) -> DataFrame:
     """Many-to-many inner join. A heavy key is cut into a grid of left lanes by right lanes.
 
-    Apart from the keys, the two sides must not share column names.
+    Apart from the keys, the two sides must not share column names. Sorting is fastest with the
+    most selective key first.
     """
-    heavy_left = _heavy_keys(left, keys, PAIR_LANE_ROWS)
-    heavy_right = _heavy_keys(right, keys, PAIR_LANE_ROWS)
-    left = _with_lanes(left, heavy_left, keys, "_left_lane", left.columns)
-    right = _with_lanes(right, heavy_right, keys, "_right_lane", right.columns)
+    left_row, right_row = ([name for name in df.columns if name not in keys] for df in (left, right))
+    heavy_left = _heavy_keys(left, keys, left_row, PAIR_LANE_ROWS)
+    heavy_right = _heavy_keys(right, keys, right_row, PAIR_LANE_ROWS)
+    left = _with_lanes(left, heavy_left, keys, "_left_lane", left_row)
+    right = _with_lanes(right, heavy_right, keys, "_right_lane", right_row)
     left = _with_lanes(left, heavy_right, keys, "_right_lane")
     right = _with_lanes(right, heavy_left, keys, "_left_lane")
     tile = [*keys, "_left_lane", "_right_lane"]

@@ -65,13 +65,13 @@ def threshold_sweep(
     groups = matching_bill_groups(payments, bills_of(entries), day, min(thresholds_pct))
     payers = (
         payments.withColumn("key_a", match_key("patient"))
-        .groupBy(*payer, "patient")
-        .agg(*aliased(entries="count(*)"))
+        .groupBy(*payer)
+        .agg(*aliased(entries="count(*)", spellings="count(DISTINCT patient)"))
     )
     outcomes = ", ".join(
         f"""struct(
             {pct} AS threshold_pct,
-            nvl(sum(at_{pct}), 0) AS name_pairs,
+            nvl(sum(at_{pct} * spellings), 0) AS name_pairs,
             nvl(sum(entries) FILTER (WHERE at_{pct} IS NULL), 0) AS unmatched,
             nvl(sum(entries) FILTER (WHERE at_{pct} = 1), 0) AS single,
             nvl(sum(entries) FILTER (WHERE at_{pct} > 1), 0) AS ambiguous)"""

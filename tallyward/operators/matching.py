@@ -12,7 +12,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from tallyward.functions.similarity import DEFAULT_THRESHOLD_PCT, RATIO, ratio_exceeds
+from tallyward.functions.similarity import DEFAULT_THRESHOLD_PCT, RATIO, first_similar
 from tallyward.functions.sql_text import aliased, derive
 from tallyward.functions.text import match_key
 from tallyward.operators.joins import lookup_join
@@ -22,7 +22,6 @@ from tallyward.operators.name_join import (
     CrowdedBlocks,
     in_pools,
     with_match_rule,
-    with_matched,
 )
 from tallyward.session import materialize
 
@@ -94,19 +93,26 @@ def align_names(
     and keeps the name as paid in ``payment_name``. No two rows of ``payments`` may be equal.
     """
     quiet, crowded = _blocks(payments, bills, block, threshold_pct).split()
-    payment = [name for name in quiet.payers.columns if name != "key_a"]
-    first_match = f"min(if(pooled OR {ratio_exceeds(threshold_pct)}, {_BILL}, NULL))"
-    screened = with_matched(quiet.screen("left"), "NOT pooled")
-    aligned = screened.groupBy(*payment).agg(*aliased(bill=first_match))
+    payment = quiet.payers.columns
+    offer = f"struct({_BILL} AS bill, if(pooled, NULL, key_b) AS doubtful_key)"
+    aligned = (
+        quiet.screen("left")
+        .groupBy(*payment)
+        .agg(*aliased(offers=f"sort_array(collect_list({offer}))"))
+        .withColumn("chosen", first_similar("key_a", "offers.doubtful_key", threshold_pct))
+        .selectExpr(*payment, "get(offers, chosen).bill AS bill")
+    )
     if crowded:
         keys, payer = crowded.condense(*_KEYS, {"bill": f"min({_BILL})"}), [*block, "key_a"]
         by_pool = keys.pool_totals("a", {"bill": "min(bill)"}).select(*payer, "bill")
         offers = by_pool.union(keys.unpooled_matches().select(*payer, "bill"))
         first_bills = offers.groupBy(*payer).agg(*aliased(bill="min(bill)"))
         renamed = lookup_join(crowded.payers, first_bills, payer, spread_by=["entry_id"])
-        aligned = aligned.unionByName(renamed.drop("key_a"))
+        aligned = aligned.unionByName(renamed)
     return aligned.selectExpr(
-        "* EXCEPT (bill)", "nvl(bill.closing_name, payment_name) AS patient", "bill.closing_id"
+        "* EXCEPT (key_a, bill)",
+        "nvl(bill.closing_name, payment_name) AS patient",
+        "bill.closing_id",
     )
 
 

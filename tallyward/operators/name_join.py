@@ -166,13 +166,14 @@ class CrowdedBlocks(Blocks):
 
     def ratio_candidates(self, wanted: str) -> DataFrame:
         """The ``wanted`` pairs whose ratio may be high enough."""
+        pct = self.threshold_pct
         payers, bills = (
-            with_signatures(_measured(df, side), side, self.threshold_pct)
+            with_signatures(_measured(spread(df), side), side, pct)
             for df, side in ((self.payers, "a"), (self.bills, "b"))
         )
         # One expression keeps the tests in this order, cheapest first.
-        condition = f"if({ratio_may_exceed(self.threshold_pct)}, {wanted}, false)"
-        pairs = pair_join(payers, bills, [*self.block, "signature"], condition)
+        condition = f"if({ratio_may_exceed(pct)}, {wanted}, false)"
+        pairs = pair_join(payers, bills, ["signature", *self.block], condition)
         return pairs.select(*self.pair_columns).distinct()
 
     def unpooled_candidates(self) -> DataFrame:
@@ -185,13 +186,13 @@ class CrowdedBlocks(Blocks):
     def pooled_pairs(self, payer_pools: DataFrame, wanted: str = "true") -> DataFrame:
         """List the bills in the given payers' pools, each pair once."""
         condition = f"pool = array_min({SHARED_POOLS}) AND {wanted}"
-        pairs = pair_join(payer_pools, in_pools(self.bills, "b"), [*self.block, "pool"], condition)
+        pairs = pair_join(payer_pools, in_pools(self.bills, "b"), ["pool", *self.block], condition)
         return pairs.select(*self.pair_columns)
 
     def pool_totals(self, side: str, totals: Mapping[str, str]) -> DataFrame:
         """One row per row of one side and pool, with totals over the other side's rows in it."""
         sides = {"a": in_pools(self.payers, "a"), "b": in_pools(self.bills, "b")}
-        members, pool = sides.pop(side), [*self.block, "pool"]
+        members, pool = sides.pop(side), ["pool", *self.block]
         (others,) = sides.values()
         per_pool = others.groupBy(*pool).agg(*aliased(totals))
         return lookup_join(members, per_pool, pool, members.columns, "inner")

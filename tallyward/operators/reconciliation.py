@@ -204,6 +204,17 @@ def label_entries(entries: DataFrame, scope: str = "clinic_id") -> DataFrame:
     return derive(flagged, audit_label=audit_rules.audit_label())
 
 
+def weighted_labels(entries: DataFrame, scope: str = "clinic_id") -> DataFrame:
+    """Like ``label_entries``, for totals: each row stands for ``weight`` rows that are alike.
+
+    A visit's entries of equal amount and method are counted instead of being multiplied out.
+    """
+    alike = entries.groupBy("ledger", *visit_key(scope), "amount", "pay_method", "account")
+    counted = alike.agg(*aliased(entry_id="struct(min(entry_id) AS first, count(*) AS copies)"))
+    weight = " * ".join(f"nvl({entry_id}.copies, 1)" for entry_id in ENTRY_IDS)
+    return derive(label_entries(materialize(counted), scope), weight=weight).drop(*ENTRY_IDS)
+
+
 def audit_entries(
     entries: DataFrame, scope: str = "clinic_id", threshold_pct: int = DEFAULT_THRESHOLD_PCT
 ) -> DataFrame:

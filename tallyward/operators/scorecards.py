@@ -18,11 +18,11 @@ _OUTCOMES = {
 
 
 def label_distribution(rows: DataFrame, scope: str = "clinic_id") -> DataFrame:
-    """Rows, share, clinics and net difference per label. The window sees one row per label."""
+    """Count, share, clinics and net difference per label of ``weighted_labels`` rows."""
     totals = aliased(
-        row_count="count(*)",
+        row_count="sum(weight)",
         clinics=f"count(DISTINCT {scope})",
-        net_difference=f"CAST(sum(difference) AS {MONEY_TOTAL})",
+        net_difference=f"CAST(sum(difference * weight) AS {MONEY_TOTAL})",
     )
     by_frequency = "row_count DESC, audit_label"
     labels = rows.groupBy("audit_label").agg(*totals)
@@ -37,11 +37,11 @@ def label_distribution(rows: DataFrame, scope: str = "clinic_id") -> DataFrame:
 
 
 def compare_label_counts(aligned: DataFrame, unaligned: DataFrame) -> DataFrame:
-    """The rows per label of two audits of the same entries, with and without name alignment."""
-    both = aligned.selectExpr("audit_label", "true AS aligned").union(
-        unaligned.selectExpr("audit_label", "false")
+    """The rows per label of two sets of ``weighted_labels``, with and without name alignment."""
+    both = aligned.selectExpr("audit_label", "weight AS aligned", "0 AS unaligned").union(
+        unaligned.selectExpr("audit_label", "0", "weight")
     )
-    counts = aliased(aligned_rows="count_if(aligned)", unaligned_rows="count_if(NOT aligned)")
+    counts = aliased(aligned_rows="sum(aligned)", unaligned_rows="sum(unaligned)")
     labels = both.groupBy("audit_label").agg(*counts)
     return derive(labels, row_change="aligned_rows - unaligned_rows")
 

@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.operators import balances, reconciliation, scorecards, visits
-from tallyward.operators.reconciliation import ENTRY_IDS, align_entries, audit_entries
+from tallyward.operators.reconciliation import (
+    ENTRY_IDS,
+    align_entries,
+    audit_entries,
+    weighted_labels,
+)
 from tallyward.plans.inputs import read_entries
-from tallyward.session import materialize
+from tallyward.session import materialize, side_by_side
 from tallyward.sources.outputs import JobOutput, write_label_mapping
 
 
@@ -41,15 +46,17 @@ def audit_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the audit labels by their number of rows, with each one's net difference."""
-    return scorecards.label_distribution(audit_entries(read_entries(spark, data_dir)))
+    return scorecards.label_distribution(weighted_labels(_aligned(spark, data_dir)))
 
 
 def alignment_label_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each label with and without name alignment, to show what alignment changes."""
-    entries = read_entries(spark, data_dir)
-    return scorecards.compare_label_counts(
-        audit_entries(entries), reconciliation.label_entries(entries)
+    aligned, unaligned = side_by_side(
+        spark,
+        lambda: weighted_labels(_aligned(spark, data_dir)),
+        lambda: weighted_labels(read_entries(spark, data_dir)),
     )
+    return scorecards.compare_label_counts(aligned, unaligned)
 
 
 def closing_names_by_date(spark: SparkSession, data_dir: str) -> DataFrame:

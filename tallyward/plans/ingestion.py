@@ -26,11 +26,11 @@ def load_ledger_sheets(
     """
     submissions, uploads = read_submitted(spark, data_dir)
     with JobOutput(spark, "load_ledger_sheets", output_dir) as output:
-        complete = workbooks.with_all_files(submissions, uploads)
+        missing = materialize(workbooks.missing_files(submissions, uploads))
+        complete = submissions.join(missing, "submission_id", "left_anti")
         decoded = materialize(workbooks.decode_submissions(complete, uploads))
         notes = sheet_notes(decoded)
         faults = notes.where("fault IS NOT NULL").select("submission_id", "ledger", "fault", "error")
-        missing = workbooks.missing_files(submissions, uploads)
         loaded = notes.join(faults, "submission_id", "left_anti").drop("fault", "error")
         side_by_side(
             spark,

@@ -49,8 +49,8 @@ def current_uploads(uploads: DataFrame) -> DataFrame:
 def revised_uploads(uploads: DataFrame) -> DataFrame:
     """Each upload, once, of the files that were uploaded more than once."""
     revised = uploads.groupBy(*FILE_KEY).agg(F.expr("min(file_id) < max(file_id) AS revised"))
-    versions = lookup_join(uploads, revised.where("revised"), FILE_KEY, ["file_id"], "left_semi")
-    return top_rows(versions, ["file_id"], "uploaded_at")
+    versions = top_rows(uploads, ["file_id"], "uploaded_at")
+    return lookup_join(versions, revised.where("revised"), FILE_KEY, ["file_id"], "left_semi")
 
 
 def in_folders(uploads: DataFrame, submissions: DataFrame) -> DataFrame:
@@ -78,17 +78,11 @@ def locate_files(submissions: DataFrame, uploads: DataFrame) -> DataFrame:
     )
     wanted = submissions.selectExpr("submission_id", "clinic_id", "folder", f"inline(array({files}))")
     # The hint keeps Spark from broadcasting file contents on the strength of their compressed size.
-    return wanted.join(current_uploads(uploads).hint("merge"), list(FILE_KEY), "left")
-
-
-def with_all_files(submissions: DataFrame, uploads: DataFrame) -> DataFrame:
-    """The submissions whose three files all exist. No file content is read to tell."""
-    missing = locate_files(submissions, uploads.drop("file_bytes")).where("file_id IS NULL")
-    return submissions.join(missing, "submission_id", "left_anti")
+    return lookup_join(wanted, current_uploads(uploads).hint("merge"), FILE_KEY, ["submission_id"])
 
 
 def missing_files(submissions: DataFrame, uploads: DataFrame) -> DataFrame:
-    """One row per submission and ledger whose file was never uploaded, with that as its ``fault``."""
+    """One row per submission and ledger whose file was never uploaded. No content is read."""
     return (
         locate_files(submissions, uploads.drop("file_bytes"))
         .where("file_id IS NULL")

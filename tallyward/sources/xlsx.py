@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyward.session import shuffle_partitions
+from tallyward.operators.joins import spread
 
 # Texts that exports write for "no value".
 NULL_TEXTS = frozenset(("NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None"))
@@ -218,14 +218,9 @@ def decode_workbooks(
     """
     wanted = F.lit(None).cast("array<string>") if sheets is None else sheets
     labels = files.drop("file_bytes").schema.toNullable()
-    # Decoding costs far more than the compressed size suggests, so the files are dealt out evenly.
-    return (
-        files.withColumn("wanted", wanted)
-        .repartition(shuffle_partitions(files.sparkSession))
-        .mapInArrow(
-            partial(_decode_batches, first_only=first_only),
-            StructType([*labels, *from_arrow_schema(_DECODED)]),
-        )
+    return spread(files.withColumn("wanted", wanted)).mapInArrow(
+        partial(_decode_batches, first_only=first_only),
+        StructType([*labels, *from_arrow_schema(_DECODED)]),
     )
 
 
