@@ -82,7 +82,7 @@ def audit_label() -> str:
         otherwise="'cleared'",
     )
     return f"""CASE
-        WHEN NOT {has_amount("closing")} THEN if(closed_elsewhere, 'closed_other_date', {unrecorded})
+        WHEN closing_amt <= 0 THEN if(closed_elsewhere, 'closed_other_date', {unrecorded})
         WHEN channel_count = 0 THEN if(paid_elsewhere, 'paid_other_date', 'missing_payment')
         WHEN difference < 0 THEN if(channel_count > 1, 'double_input', 'overpaid')
         WHEN difference > 0 THEN if(channel_count > 1, 'split_underpaid', 'underpaid')

@@ -1,4 +1,4 @@
-"""Lenient typing of sheet cells. A cell that does not read as its kind gives null, never an error."""
+"""Lenient typing of sheet cells. A cell that doesn't read as its kind is null, never an error."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tallyward.conventions import MONEY
 from tallyward.functions.text import trim_text
 
+DAY_FIRST = "dd-MM-yyyy"
+
 _ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
 _MONTH_FIRST_DATE = r"\A(\d\d?)/(\d\d?)/(?!0000)(\d{4})\z"
 _PLAIN_DIGITS = r"\A\d{1,15}\z"
@@ -17,22 +19,24 @@ _NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 _AMOUNT_CEILING = 1e15
 
 
-def parse_date(cell: Column | str) -> Column:
+def parse_date(cell: Column | str, other_formats: Sequence[str] = ()) -> Column:
     """Read ``yyyy-MM-dd``, with or without ``HH:mm:ss``, or ``month/day/year`` as a date.
 
-    The result depends on neither the session's time zone nor its parser policy.
+    These depend on neither the session's time zone nor its parser policy. Any ``other_formats``,
+    as Spark datetime patterns, are tried after them.
     """
     text = trim_text(cell)
     reordered = F.regexp_replace(text, _MONTH_FIRST_DATE, "$3-$1-$2")
     iso = F.when(text.rlike(_ISO_DATE), F.substring(text, 1, 10)).when(
         text.rlike(_MONTH_FIRST_DATE), reordered
     )
-    return iso.try_cast("date")
+    others = (F.try_to_date(text, pattern) for pattern in other_formats)
+    return F.coalesce(iso.try_cast("date"), *others)
 
 
 def format_date(day: Column | str, null_as: str | None = None) -> Column:
     """Render a date as the clinics write it, ``dd-MM-yyyy``."""
-    text = F.date_format(day, "dd-MM-yyyy")
+    text = F.date_format(day, DAY_FIRST)
     return text if null_as is None else F.coalesce(text, F.lit(null_as))
 
 

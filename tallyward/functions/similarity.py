@@ -8,21 +8,19 @@ Thresholds are whole percentages, which keeps every comparison exact.
 
 from __future__ import annotations
 
-import sys
-
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
+from tallyward.session import ship_with_tasks
+
 DEFAULT_THRESHOLD_PCT = 80
 
 # SQL for the ratio of key_a and key_b, given M as ``matched``. Equal keys, even empty, have 1.
 RATIO = "if(key_a = key_b, 1D, 2 * matched / (length(key_a) + length(key_b)))"
 
-# Executors receive this module's functions with the task, and need no installed copy.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 
 def count_matched(a: str, b: str) -> int:
@@ -95,7 +93,8 @@ def ratio_may_exceed(threshold_pct: int) -> str:
     Reads ``key``, ``length`` and ``mask`` of both sides, suffixed ``_a`` and ``_b``. Letters that
     one key has and the other lacks cannot be matched, and neither can edited characters.
     """
-    most_matched = "least(length_a - bit_count(mask_a & ~mask_b), length_b - bit_count(mask_b & ~mask_a))"
+    only_in_a, only_in_b = "bit_count(mask_a & ~mask_b)", "bit_count(mask_b & ~mask_a)"
+    most_matched = f"least(length_a - {only_in_a}, length_b - {only_in_b})"
     most_edits = f"int(({100 - threshold_pct} * (length_a + length_b) - 1) div 100)"
     return (
         f"(200 * {most_matched} > {threshold_pct} * (length_a + length_b)"

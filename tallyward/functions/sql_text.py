@@ -41,9 +41,13 @@ def over(partition: Iterable[str], order: str = "", frame: str = "") -> str:
 
 def aliased(expressions: Mapping[str, str] | None = None, /, **more: str) -> list[Column]:
     """A named column for each expression, as ``agg`` takes them."""
-    return [F.expr(f"{sql} AS {names(name)}") for name, sql in {**(expressions or {}), **more}.items()]
+    named = {**(expressions or {}), **more}
+    return [F.expr(f"{sql} AS {names(name)}") for name, sql in named.items()]
 
 
-def derive(df: DataFrame, expressions: Mapping[str, str] | None = None, /, **more: str) -> DataFrame:
+def derive(
+    df: DataFrame, expressions: Mapping[str, str] | None = None, /, **more: str
+) -> DataFrame:
     """``withColumns`` for expressions written as text."""
-    return df.withColumns({name: F.expr(sql) for name, sql in {**(expressions or {}), **more}.items()})
+    named = {**(expressions or {}), **more}
+    return df.withColumns({name: F.expr(sql) for name, sql in named.items()})

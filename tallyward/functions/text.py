@@ -74,7 +74,7 @@ def has_keyword(
 def remove_keywords(
     text: Column | str, keywords: Sequence[str] = conventions.RECEIPT_KEYWORDS
 ) -> Column:
-    """Remove every keyword with the white space after it, then trim. ``a/n`` takes its dot along."""
+    """Remove every keyword, a dot after ``a/n`` and the white space after them, then trim."""
     pattern = "|".join(
         re.escape(keyword) + (r"\.?" if keyword == conventions.ON_BEHALF_OF else "")
         for keyword in keywords

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from tallyward.functions.audit_rules import AMOUNTS
 from tallyward.functions.sql_text import case, derive, over, strings
 
+SCORE_COLUMNS = ("anomaly_score", "main_factor", "rarer_share")
+
 _LARGER = "double(greatest(abs(closing_amt), abs(paid_total)))"
 _SMALLER = "double(least(abs(closing_amt), abs(paid_total)))"
 
 # Coarse descriptions of a row: the signs of its four amounts, their size in half decades, the
 # doublings (up to twelve) between bill and payment, and the weekday. Whatever the number of rows,
-# they have at most 81 x 34 x 25 x 8 combinations.
+# they have at most 81 x 34 x 25 x 8 combinations, which one task and a broadcast can hold.
 _FACETS = {
     "channels": " + ".join(f"signum({name}) * {3**digit}" for digit, name in enumerate(AMOUNTS)),
     "amount": f"2 * log10({_LARGER} + 1)",
@@ -45,8 +47,11 @@ def anomaly_scores(rows: DataFrame) -> DataFrame:
 
     bits = {f"{name}_bits": surprise(depth) for depth, name in enumerate(_FACETS)}
     # A facet with many common values always carries some surprise; only the excess tells.
-    excess = {name: f"{name}_bits - sum(count * {name}_bits) OVER () / all_rows" for name in _FACETS}
-    main_factor = case((f"{name} = greatest({', '.join(excess)})", strings(name)) for name in excess)
+    excess = {
+        name: f"{name}_bits - sum(count * {name}_bits) OVER () / all_rows" for name in _FACETS
+    }
+    largest = f"greatest({', '.join(excess)})"
+    main_factor = case((f"{name} = {largest}", strings(name)) for name in excess)
     combinations = (
         described.groupBy(*facets)
         .count()

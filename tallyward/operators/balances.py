@@ -64,7 +64,7 @@ def late_payment_links(balances: DataFrame, scope: str = "clinic_id") -> DataFra
     """
     loose = "if(paid > 0 AND billed = 0, struct(txn_date AS paid_date, paid), NULL)"
     patient = [scope, "patient"]
-    earlier_is_nearer = "datediff(txn_date, earlier.paid_date) < datediff(later.paid_date, txn_date)"
+    earlier_is_nearer = "txn_date - earlier.paid_date < later.paid_date - txn_date"
     return (
         balances.where("txn_date IS NOT NULL AND (paid = 0 OR billed = 0)")
         .selectExpr(

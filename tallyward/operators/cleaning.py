@@ -88,8 +88,8 @@ class LedgerSheets:
         cls, grid: DataFrame, ledgers: Sequence[str] = LEDGERS, key: Sequence[str] = grids.SHEET_KEY
     ) -> LedgerSheets:
         """The sheets of the given ledgers, recognised by their exact ``sheet`` name."""
-        named = {ledger: f"sheet IN ({strings(*LAYOUTS[ledger].sheet_names)})" for ledger in ledgers}
-        ledger = case((has_name, strings(ledger)) for ledger, has_name in named.items())
+        named = {name: f"sheet IN ({strings(*LAYOUTS[name].sheet_names)})" for name in ledgers}
+        ledger = case((is_its_sheet, strings(name)) for name, is_its_sheet in named.items())
         return cls(derive(grid.where(" OR ".join(named.values())), ledger=ledger), tuple(key))
 
     @cached_property

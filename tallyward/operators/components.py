@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from tallyward.functions.sql_text import aliased
 from tallyward.operators.joins import lookup_join, split_by_size
-from tallyward.session import materialize
+from tallyward.session import materialize, ship_with_tasks
 
 TASK_EDGES = 100_000
 
-# Executors receive this module's functions with the task, and need no installed copy.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 
 def _union_find(edges: pa.Table) -> pa.Table:
@@ -48,8 +45,8 @@ def _merge_targets(edges: DataFrame, scope: Sequence[str], seed: int) -> DataFra
         f"struct(xxhash64({seed}, {end}) AS draw, {end} AS name)" for end in ("node", "neighbour")
     )
     return (
-        edges.selectExpr(*scope, f"least({drawn}) AS lowest", "explode(array(node, neighbour)) AS end")
-        .withColumnRenamed("end", "node")
+        edges.selectExpr(*scope, f"least({drawn}) AS lowest", "array(node, neighbour) AS ends")
+        .selectExpr("*", "explode(ends) AS node")
         .groupBy(*scope, "node")
         .agg(*aliased(target="min(lowest).name"))
     )
@@ -64,10 +61,10 @@ def _move_and_flip(edges: DataFrame, targets: DataFrame, scope: Sequence[str]) -
 def connected_components(edges: DataFrame, scope: Sequence[str], seed: int = 0) -> DataFrame:
     """Map each ``node`` with an edge to another one to its ``component``, named after some member.
 
-    ``edges`` holds the scope and the strings ``node`` and ``neighbour``. A scope's graph is finished
-    in one task only once it has at most ``TASK_EDGES`` edges. Until then it is shrunk with joins, by
-    randomised contraction (Boegeholz, Brand and Todor, 2020), which takes a logarithmic number of
-    passes however long the chains are.
+    ``edges`` holds the scope and the strings ``node`` and ``neighbour``. A scope's graph is
+    finished in one task only once it has at most ``TASK_EDGES`` edges. Until then it is shrunk with
+    joins, by randomised contraction (Boegeholz, Brand and Todor, 2020), which takes a logarithmic
+    number of passes however long the chains are.
     """
     undirected = edges.where("node <> neighbour").selectExpr(
         *scope, "least(node, neighbour) AS node", "greatest(node, neighbour) AS neighbour"

@@ -51,7 +51,7 @@ class Fences(NamedTuple):
 
 @dataclass(frozen=True)
 class FittedParams:
-    """What preparation learns from the rows: a fixed few numbers, and a table of codes per column."""
+    """What preparation learns: a fixed few numbers, and a table of codes per column."""
 
     scaler: Mapping[str, Scaling]
     fences: Fences
@@ -125,7 +125,7 @@ def with_outlier_flag(df: DataFrame, fences: Fences, column: str = "paid_total")
 
 
 def fit_codes(df: DataFrame, columns: Sequence[str] = CATEGORIES) -> dict[str, DataFrame]:
-    """Per column that ``df`` has, each ``value`` with its ``code``: its rank in code point order."""
+    """Per column that ``df`` has, each ``value`` with its rank in code point order as ``code``."""
     present = [name for name in columns if name in df.columns]
     distinct = (df.selectExpr(f"{names(name)} AS value").distinct() for name in present)
     steps = (partial(assign_codes, values, "value", "code") for values in distinct)
@@ -142,7 +142,7 @@ def encode_categories(df: DataFrame, codes: Mapping[str, DataFrame]) -> DataFram
 
 def unseen_categories(encoded: DataFrame) -> DataFrame:
     """The values that got no code, with their column and their number of rows."""
-    unseen = encoded.selectExpr(*(f"nvl2({name}_code, NULL, {name}) AS {name}" for name in CATEGORIES))
+    unseen = derive(encoded, {name: f"nvl2({name}_code, NULL, {name})" for name in CATEGORIES})
     values = unseen.unpivot([], list(CATEGORIES), "column_name", "value").dropna()
     return values.groupBy("column_name", "value").agg(*aliased(row_count="count(*)"))
 

@@ -9,15 +9,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyward.functions.sql_text import names
-from tallyward.session import shuffle_partitions
+from tallyward.session import shuffle_partitions, small_table
 
 SMALL_TABLE_ROWS = 20_000
-SMALL_TABLE_BYTES = 16 << 20
+SMALL_TABLE_CHARACTERS = 4_000_000
 
 # The list of heavy keys is broadcast, so it has a fixed length. A key that is not among the
 # heaviest N holds less than 1/N of the rows and is joined whole, in one lane.
@@ -27,11 +26,11 @@ PAIR_LANE_ROWS = 1_000
 _COUNTED_PER_LANE = 50
 
 
-def fetch_if_small(df: DataFrame) -> pa.Table | None:
+def fetch_if_small(df: DataFrame) -> list[Row] | None:
     """All rows of ``df`` if they are few and light enough to broadcast, otherwise None."""
-    table = df.limit(SMALL_TABLE_ROWS + 1).toArrow()
-    is_small = table.num_rows <= SMALL_TABLE_ROWS and table.nbytes <= SMALL_TABLE_BYTES
-    return table if is_small else None
+    rows = df.take(SMALL_TABLE_ROWS + 1)
+    characters = sum(len(value) for row in rows for value in row if isinstance(value, str))
+    return rows if len(rows) <= SMALL_TABLE_ROWS and characters <= SMALL_TABLE_CHARACTERS else None
 
 
 def spread(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -61,7 +60,8 @@ def _heavy_keys(
     need only be estimated. They are, from a fixed share of the rows, which saves a shuffle of all.
     """
     one_in = max(lane_rows // _COUNTED_PER_LANE, 1)
-    lanes = f"least(ceil(count * {one_in} / {lane_rows}), {4 * shuffle_partitions(df.sparkSession)})"
+    most_lanes = 4 * shuffle_partitions(df.sparkSession)
+    lanes = f"least(ceil(count * {one_in} / {lane_rows}), {most_lanes})"
     return F.broadcast(
         df.where(f"hash({names(*spread_by)}) + {2**31} < {2**32 // one_in}")
         .groupBy(F.expr(f"xxhash64({names(*keys)}) AS _heavy_key"))
@@ -122,12 +122,11 @@ class Lookup:
 
     @property
     def is_empty(self) -> bool:
-        return self.is_small and self._fetched.num_rows == 0
+        return self._fetched == []
 
     @cached_property
     def _broadcast(self) -> DataFrame:
-        spark = self._table.sparkSession
-        return F.broadcast(spark.createDataFrame(self._fetched, self._table.schema))
+        return F.broadcast(small_table(self._table.sparkSession, self._fetched, self._table.schema))
 
     def join(self, rows: DataFrame, spread_by: Sequence[str], how: str = "left") -> DataFrame:
         """Join the table onto ``rows``, as ``lookup_join`` does."""
@@ -154,7 +153,8 @@ def pair_join(
     Apart from the keys, the two sides must not share column names. Sorting is fastest with the
     most selective key first.
     """
-    left_row, right_row = ([name for name in df.columns if name not in keys] for df in (left, right))
+    left_row = [name for name in left.columns if name not in keys]
+    right_row = [name for name in right.columns if name not in keys]
     heavy_left = _heavy_keys(left, keys, left_row, PAIR_LANE_ROWS)
     heavy_right = _heavy_keys(right, keys, right_row, PAIR_LANE_ROWS)
     left = _with_lanes(left, heavy_left, keys, "_left_lane", left_row)

@@ -129,7 +129,8 @@ def name_clusters(entries: DataFrame, scope: str = "clinic_id") -> DataFrame:
     links = name_links(payments_of(entries), bills_of(entries), [scope, "txn_date"])
     edges = links.selectExpr(scope, "payment_name AS node", "closing_name AS neighbour")
     components = connected_components(edges, [scope]).withColumnRenamed("node", "patient")
-    linked = entries.select(scope, "patient").distinct().join(components, [scope, "patient"], "left")
+    name = [scope, "patient"]
+    linked = entries.select(*name).distinct().join(components, name, "left")
     names = materialize(derive(linked, component="nvl(component, patient)"))
     clusters = names.groupBy(scope, "component").agg(
         *aliased(cluster_name="min(patient)", cluster_size="count(*)")

@@ -28,6 +28,7 @@ from tallyward.session import materialize
 _NAMES = (["payment_name", "key_a"], ["closing_name", "key_b"])
 _KEYS = (["key_a"], ["key_b"])
 _BILL = "struct(closing_id, closing_name)"
+_FIRST_BILL = {"bill": f"min({_BILL})"}
 
 
 def _blocks(
@@ -103,7 +104,7 @@ def align_names(
         .selectExpr(*payment, "get(offers, chosen).bill AS bill")
     )
     if crowded:
-        keys, payer = crowded.condense(*_KEYS, {"bill": f"min({_BILL})"}), [*block, "key_a"]
+        keys, payer = crowded.condense(*_KEYS, _FIRST_BILL), [*block, "key_a"]
         by_pool = keys.pool_totals("a", {"bill": "min(bill)"}).select(*payer, "bill")
         offers = by_pool.union(keys.unpooled_matches().select(*payer, "bill"))
         first_bills = offers.groupBy(*payer).agg(*aliased(bill="min(bill)"))
@@ -153,7 +154,7 @@ def matching_bill_groups(
     which is therefore never listed. ``matched`` is null if the group matches at any threshold.
     """
     quiet, crowded = _blocks(payments, bills, block, threshold_pct).split()
-    totals = {"bill": f"min({_BILL})", "names": "count(DISTINCT closing_name)", "entries": "count(*)"}
+    totals = {**_FIRST_BILL, "names": "count(DISTINCT closing_name)", "entries": "count(*)"}
     groups = quiet.condense(*_KEYS, totals).matches()
     if crowded:
         keys = crowded.condense(*_KEYS, totals)

@@ -1,4 +1,4 @@
-"""The machinery of the name similarity join.
+"""The name similarity join.
 
 A payer's key ``a`` matches a billed key ``b`` of the same block (a clinic's day) by the first of:
 
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -108,8 +109,8 @@ class Blocks:
         payer_columns: Sequence[str],
         bill_columns: Sequence[str],
         bill_totals: Mapping[str, str] | None = None,
-    ):
-        """One row per block and distinct value of the columns. Undated rows match nothing and go."""
+    ) -> Self:
+        """One row per block and distinct value of the columns. Undated rows match nothing."""
         payers, bills = (df.dropna(subset=list(self.block)) for df in (self.payers, self.bills))
         payers = payers.select(*self.block, *payer_columns).distinct()
         if bill_totals:
@@ -124,7 +125,7 @@ class Blocks:
 
 
 class QuietBlocks(Blocks):
-    """Both sides are partitioned by block, so nothing that is done within a block shuffles again."""
+    """Both sides are partitioned by block, so work within a block needs no further shuffle."""
 
     def screen(self, how: str = "inner") -> DataFrame:
         """The pairs that are ``pooled``, or whose ratio may be high enough."""

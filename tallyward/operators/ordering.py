@@ -5,14 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tallyward.functions.sql_text import aliased, names, over
 from tallyward.operators.joins import fetch_if_small, lookup_join
-from tallyward.session import materialize
+from tallyward.session import materialize, small_table
 
 # monotonically_increasing_id keeps the position within a partition in this many low bits.
 _POSITION_BITS = 33
@@ -61,10 +60,11 @@ def assign_codes(values: DataFrame, order_by: str, name: str) -> DataFrame:
     if fetched is None:
         numbered = sort_and_number(values, [order_by], name)
         return numbered.selectExpr(f"* EXCEPT ({name})", f"int({name}) AS {name}")
-    codes = pa.array(range(fetched.num_rows), pa.int32())
+    # Python, like Spark, orders text by code point; nulls come first.
+    fetched.sort(key=lambda row: (row[order_by] is not None, row[order_by]))
+    coded = ((*row, code) for code, row in enumerate(fetched))
     schema = StructType([*values.schema, StructField(name, IntegerType())])
-    coded = fetched.sort_by(order_by, null_placement="at_start").append_column(name, codes)
-    return values.sparkSession.createDataFrame(coded, schema)
+    return small_table(values.sparkSession, coded, schema)
 
 
 def factorize(

@@ -22,8 +22,12 @@ def value_counts(df: DataFrame, column: str) -> DataFrame:
 def profile_table(df: DataFrame) -> DataFrame:
     """One row per column, with its type and its ``filled`` and ``nulls`` counts, from one scan."""
     columns = ", ".join(
-        f"struct({position} AS position, {strings(name)} AS column_name,"
-        f" {strings(data_type)} AS data_type, count(*) AS row_count, count({names(name)}) AS filled)"
+        f"""struct(
+            {position} AS position,
+            {strings(name)} AS column_name,
+            {strings(data_type)} AS data_type,
+            count(*) AS row_count,
+            count({names(name)}) AS filled)"""
         for position, (name, data_type) in enumerate(df.dtypes)
     )
     profile = df.selectExpr(f"array({columns}) AS columns").selectExpr("inline(columns)")

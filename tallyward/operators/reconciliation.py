@@ -13,10 +13,12 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tallyward.conventions import LEDGERS, MISSING_ACCOUNT, MONEY
 from tallyward.functions import audit_rules
 from tallyward.functions.audit_rules import MEASURES
+from tallyward.functions.cells import DAY_FIRST, parse_date
 from tallyward.functions.similarity import DEFAULT_THRESHOLD_PCT
 from tallyward.functions.sql_text import aliased, derive, over
 from tallyward.functions.text import normalize_text
@@ -47,9 +49,12 @@ def ledger_entries(ledgers: Mapping[str, DataFrame], scope: str = "clinic_id") -
 
     Each ledger needs the scope, ``entry_id``, ``txn_date``, ``patient`` and ``amount``. The closing
     ledger also needs ``pay_method``; without an ``account`` column, its account is ``UNKNOWN``.
+    Dates and amounts may still be text.
     """
 
     def entries(name: str, ledger: DataFrame) -> DataFrame:
+        if ledger.schema["txn_date"].dataType == StringType():
+            ledger = ledger.withColumn("txn_date", parse_date("txn_date", [DAY_FIRST]))
         texts = ["pay_method", "account"]
         if name == "closing":
             ledger = ensure_column(ledger, "account", MISSING_ACCOUNT)
@@ -94,7 +99,7 @@ def align_entries(
 
 
 def other_date_flags(entries: DataFrame, scope: str = "clinic_id") -> DataFrame:
-    """Per visit, whether its patient was ``closed_elsewhere`` or ``paid_elsewhere``: on another day.
+    """Per visit, whether its patient has a bill or a payment on any other day.
 
     Entries of any amount count, and a missing date differs from every date, even a missing one.
     Entries are first reduced to visits, so the window sees at most one row per calendar day.
@@ -134,7 +139,8 @@ def _deal_into_tiles(rows: DataFrame, large: Lookup) -> DataFrame:
     rows = large.join(rows, spread_by=["entry_id"])
     for ledger in LEDGERS:
         lanes = f"nvl({ledger}_lanes, 1)"
-        chosen = f"if(ledger = '{ledger}', array(pmod(hash(entry_id), {lanes})), sequence(0, {lanes} - 1))"
+        own_lane, every_lane = f"array(pmod(hash(entry_id), {lanes}))", f"sequence(0, {lanes} - 1)"
+        chosen = f"if(ledger = '{ledger}', {own_lane}, {every_lane})"
         rows = rows.selectExpr("*", f"explode({chosen}) AS {ledger}_lane")
     return rows
 

@@ -2,17 +2,17 @@
 
 Candidate pairs are taken in the order of match rule, difference in amount, bill and payment, unless
 either side is already taken. They are never listed. Instead each entry joins *pools* in which every
-bill matches every payment, and the best pair of a pool is found between neighbouring amounts.
+bill matches every payment. A *slot* is one side's entries of one pool and amount, and the best pair
+of a pool always lies between two slots that are neighbours in the order of amounts.
 
-A block whose pools have at most ``TASK_ROWS`` members is settled in one task. A larger one goes rule
-by rule, split into groups of pools that share no entry. A group that is still too large is thinned
-out with joins until it fits.
+A block whose pools have at most ``TASK_ROWS`` members is settled in one task. A larger one goes
+rule by rule, split into groups of pools that share no entry. A group that is still too large is
+thinned out with joins until it fits.
 """
 
 from __future__ import annotations
 
 import heapq
-import sys
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
@@ -20,7 +20,6 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -34,7 +33,7 @@ from tallyward.operators.matching import high_ratio_pairs
 from tallyward.operators.name_join import pools_of
 from tallyward.operators.ordering import number_within
 from tallyward.operators.reconciliation import IS_BILL, IS_PAYMENT, bills_of, payments_of
-from tallyward.session import materialize
+from tallyward.session import materialize, ship_with_tasks
 
 TASK_ROWS = 200_000
 
@@ -43,12 +42,11 @@ _ENTRY = ["ledger", "entry_id"]
 _MEMBER = ["rule", "pool", "cents", *_ENTRY]
 _PAIRS = pa.schema({"channel": pa.string(), "entry_id": pa.int64(), "closing_id": pa.int64()})
 
-# Executors receive this module's functions with the task, and need no installed copy.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 
 def best_fit_first(members: Iterable[tuple]) -> Iterator[tuple[str, int, int]]:
-    """Settle one group. A *slot* holds one side's entries of one pool and amount, the first on top."""
+    """Settle one group, with a heap of the offers between neighbouring slots."""
     waiting = defaultdict(list)
     for rule, pool, cents, ledger, entry_id in members:
         waiting[rule, pool, cents, ledger == "closing"].append((ledger, entry_id))
@@ -78,7 +76,8 @@ def best_fit_first(members: Iterable[tuple]) -> Iterator[tuple[str, int, int]]:
         for queue in (queues[left], queues[right]):
             while queue and queue[-1] in taken:
                 queue.pop()
-        left, right = left if queues[left] else before[left], right if queues[right] else after[right]
+        left = left if queues[left] else before[left]
+        right = right if queues[right] else after[right]
         after[left], before[right] = right, left
         offer(left, right)
 
@@ -155,7 +154,7 @@ def _per_side(value: str) -> dict[str, str]:
 
 
 def _best_offers(members: DataFrame, block: Sequence[str]) -> DataFrame:
-    """Per entry, the two slots of its best offer, its ``turn`` in its own, and its ``next`` best fit.
+    """Per entry, the slots of its best offer, its ``turn`` in its own and its ``next`` best fit.
 
     A pool offers an entry the other side's nearest amount at or below its own, and at or above.
     """

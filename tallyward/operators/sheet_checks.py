@@ -32,7 +32,8 @@ def closing_row_fates(sheets: LedgerSheets) -> DataFrame:
     layout = LAYOUTS["closing"]
     # The header's texts must not be handed down to blank rows.
     fields = ["date_cell", "amount_cell", *layout.texts]
-    rows = derive(sheets.rows("closing"), {name: f"if(row_no > 1, {name}, NULL)" for name in fields})
+    below_header = {name: f"if(row_no > 1, {name}, NULL)" for name in fields}
+    rows = derive(sheets.rows("closing"), below_header)
     fate = f"""CASE
         WHEN row_no <= 1 THEN 'header'
         WHEN {grid.in_footer(sheets.key, layout.footer_rows)} THEN 'footer'

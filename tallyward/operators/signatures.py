@@ -4,18 +4,18 @@ Joining on them finds every such pair without comparing all keys with each other
 pigeonhole filter of partition-based similarity joins (Li, Deng, Wang and Feng, "Pass-Join", 2011),
 adapted to a measure that counts matched characters.
 
-Say M characters of each key are matched and, in both keys together, d are not. A ratio above t means
-``d < 2M / g`` for any whole ``g <= t / (1 - t)``; at 80% that is g = 4. Pad both keys alike, and cut
-the matched characters into *runs* of g + 1, each starting where the one before ends. There are at
-least M / g runs, so on average a run has fewer than two unmatched characters inside it. Take the
-first run, the i-th from 0, at whose end fewer than ``2(i + 1)`` have been seen. Then either
+Say M characters of each key are matched and, in both keys together, d are not. A ratio above t
+means ``d < 2M / g`` for any whole ``g <= t / (1 - t)``; at 80% that is g = 4. Pad both keys alike,
+and cut the matched characters into *runs* of g + 1, each starting where the one before ends. There
+are at least M / g runs, so on average a run has fewer than two unmatched characters inside it. Take
+the first run, the i-th from 0, at whose end fewer than ``2(i + 1)`` have been seen. Then either
 
 * ``2i`` unmatched characters precede the run, and one key may have one more inside it, or
 * ``2i + 1`` precede it, and there is none inside.
 
-So if u of the preceding ones are in key a, the run's position in key b is known exactly. A signature
-is such a case, i, u and the run's text. Their number grows with the square of a key's length, so the
-rare long keys meet by length alone.
+So if u of the preceding ones are in key a, the run's position in key b is known exactly. A
+signature is such a case, i, u and the run's text. Their number grows with the square of a key's
+length, so the rare long keys meet by length alone.
 """
 
 from __future__ import annotations

@@ -13,7 +13,7 @@ from tallyward.operators.reconciliation import (
 )
 from tallyward.plans.inputs import read_entries
 from tallyward.session import materialize, side_by_side
-from tallyward.sources.outputs import JobOutput, write_label_mapping
+from tallyward.sources.outputs import job_run, write_label_mapping
 
 
 def _aligned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def reconcile_ledgers(
 
     Writes the mapping from target to label, and reports the rows per label.
     """
-    with JobOutput(spark, "reconcile_ledgers", output_dir) as output:
+    with job_run(spark, "reconcile_ledgers", output_dir) as output:
         audit = reconciliation.reconcile(read_entries(spark, data_dir))
         write_label_mapping(output, audit.labels)
         return audit.rows

@@ -19,7 +19,7 @@ from tallyward.plans.inputs import read_sheets, read_submitted
 from tallyward.plans.preparation import export_prepared
 from tallyward.session import materialize, side_by_side
 from tallyward.sources import workbooks
-from tallyward.sources.outputs import JobOutput, write_label_mapping, write_splits
+from tallyward.sources.outputs import JobOutput, job_run, write_label_mapping, write_splits
 
 
 def audit_from_sheets(
@@ -29,7 +29,7 @@ def audit_from_sheets(
 
     Reports the rejected sheets, and the rows per cleaned ledger and per label.
     """
-    with JobOutput(spark, "audit_from_sheets", output_dir) as output:
+    with job_run(spark, "audit_from_sheets", output_dir) as output:
         sheets = read_sheets(spark, data_dir)
         ledgers = clean_ledgers(sheets, entry_id="struct(source_file, sheet, row_no)")
         entries = materialize(ledger_entries(ledgers))
@@ -77,7 +77,7 @@ def prepare_dataset(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Turn the uploaded workbooks into a reconciled, labelled, scaled and split training set."""
-    with JobOutput(spark, "prepare_dataset", output_dir) as output:
+    with job_run(spark, "prepare_dataset", output_dir) as output:
         return build_dataset(*read_submitted(spark, data_dir), output, test_size, seed).rows
 
 
@@ -95,6 +95,6 @@ def prepare_folders(
     """
     uploads = workbooks.folder_uploads(spark, folders)
     submissions = workbooks.folder_submissions(uploads, workbooks.MonthFiles(**file_names))
-    with JobOutput(spark, "prepare_folders", output_dir) as output:
+    with job_run(spark, "prepare_folders", output_dir) as output:
         output.report("submissions", submissions.select(SCOPE, "folder"))
         return build_dataset(submissions, uploads, output, test_size, seed).rows

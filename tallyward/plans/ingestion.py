@@ -11,7 +11,7 @@ from tallyward.operators.submissions import judge_submissions
 from tallyward.plans.inputs import read_submitted
 from tallyward.session import materialize, side_by_side
 from tallyward.sources import workbooks
-from tallyward.sources.outputs import JobOutput
+from tallyward.sources.outputs import JobOutput, job_run
 from tallyward.sources.tables import read_table
 from tallyward.sources.xlsx import decode_workbooks, grid_rows, sheet_notes
 
@@ -25,16 +25,17 @@ def load_ledger_sheets(
     exist. Reports what could not be loaded, and the size of each sheet that was.
     """
     submissions, uploads = read_submitted(spark, data_dir)
-    with JobOutput(spark, "load_ledger_sheets", output_dir) as output:
+    with job_run(spark, "load_ledger_sheets", output_dir) as output:
         missing = materialize(workbooks.missing_files(submissions, uploads))
         complete = submissions.join(missing, "submission_id", "left_anti")
         decoded = materialize(workbooks.decode_submissions(complete, uploads))
         notes = sheet_notes(decoded)
-        faults = notes.where("fault IS NOT NULL").select("submission_id", "ledger", "fault", "error")
+        faults = notes.where("fault IS NOT NULL").select(*missing.columns, "error")
         loaded = notes.join(faults, "submission_id", "left_anti").drop("fault", "error")
+        unloaded = faults.unionByName(missing, allowMissingColumns=True)
         side_by_side(
             spark,
-            partial(output.report, "unloaded_sheets", faults.unionByName(missing, True)),
+            partial(output.report, "unloaded_sheets", unloaded),
             partial(output.report, "loaded_sheets", loaded),
         )
         rows = grid_rows(decoded).join(faults, "submission_id", "left_anti")
@@ -72,13 +73,13 @@ def scan_workbook_folders(
     submissions, uploads = read_submitted(spark, data_dir)
     current = workbooks.current_uploads(workbooks.spreadsheets(uploads))
     files = workbooks.in_folders(current, submissions).drop("uploaded_at")
-    with JobOutput(spark, "scan_workbook_folders", output_dir) as output:
+    with job_run(spark, "scan_workbook_folders", output_dir) as output:
         return _deliver_first_sheets(decode_workbooks(files, first_only=True), output)
 
 
 def scan_folder(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
     """Size up the first sheet of every spreadsheet file that lies directly in a folder."""
-    with JobOutput(spark, "scan_folder", output_dir) as output:
+    with job_run(spark, "scan_folder", output_dir) as output:
         return _deliver_first_sheets(workbooks.read_workbook_folder(spark, folder), output)
 
 

@@ -15,7 +15,7 @@ from tallyward.operators.ordering import factorize
 from tallyward.plans.inputs import read_history
 from tallyward.session import materialize, side_by_side
 from tallyward.sources import outputs
-from tallyward.sources.outputs import JobOutput
+from tallyward.sources.outputs import JobOutput, job_run
 
 _OUTLIERS = "count_if(is_outlier = 1)"
 _FENCES = {name: f"double({name})" for name in ("lower_fence", "upper_fence")}
@@ -27,7 +27,7 @@ def _measured(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def finalize_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill the audit table's missing values and remove its repeated rows, reporting how many."""
-    with JobOutput(spark, "finalize_audit", output_dir) as output:
+    with job_run(spark, "finalize_audit", output_dir) as output:
         rows = output.store("audit", features.finalize_audit(read_history(spark, data_dir)))
         output.note_totals(rows, repeats_removed=features.REPEATS_REMOVED)
         return rows
@@ -78,7 +78,7 @@ def flag_outliers(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Flag the paid totals that are unusual for their clinic and month, reporting how many."""
     rows = _measured(spark, data_dir).withColumn("month_start", F.trunc("txn_date", "month"))
     flagged = quartiles.flag_outliers(rows, "paid_total", ["clinic_id", "month_start"])
-    with JobOutput(spark, "flag_outliers", output_dir) as output:
+    with job_run(spark, "flag_outliers", output_dir) as output:
         flags = flagged.select("row_id", "paid_total", *aliased(_FENCES), "is_outlier")
         flags = output.store("flags", flags)
         output.note_totals(flags, outliers=_OUTLIERS)
@@ -90,7 +90,7 @@ def encode_categories(
 ) -> DataFrame:
     """Code each row's payment method and account in sorted order, and save the code tables."""
     rows = features.fill_texts(read_history(spark, data_dir)).select("row_id", *CATEGORIES)
-    with JobOutput(spark, "encode_categories", output_dir) as output:
+    with job_run(spark, "encode_categories", output_dir) as output:
         codes = features.fit_codes(rows)
         outputs.write_codes(output, codes)
         return features.encode_categories(rows, codes)
@@ -101,7 +101,7 @@ def standardize_amounts(
 ) -> DataFrame:
     """Scale the six amounts to mean 0 and variance 1, and save the parameters."""
     rows = _measured(spark, data_dir)
-    with JobOutput(spark, "standardize_amounts", output_dir) as output:
+    with job_run(spark, "standardize_amounts", output_dir) as output:
         scaler = features.fit_scaler(rows)
         outputs.write_scaler(output, scaler)
         return features.standardize(rows, scaler).select("row_id", *SCALED)
@@ -109,7 +109,7 @@ def standardize_amounts(
 
 def label_mapping(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Number the labels in order of first appearance, and save the mapping that decodes them."""
-    with JobOutput(spark, "label_mapping", output_dir) as output:
+    with job_run(spark, "label_mapping", output_dir) as output:
         labels = factorize(read_history(spark, data_dir))
         outputs.write_label_mapping(output, labels)
         return labels
@@ -131,7 +131,7 @@ def prepare_audit_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Finalize the audit table and add its features, then export it with what was fitted."""
-    with JobOutput(spark, "prepare_audit_features", output_dir) as output:
+    with job_run(spark, "prepare_audit_features", output_dir) as output:
         prepared = features.prepare_features(read_history(spark, data_dir))
         export_prepared(output, prepared)
         return prepared.rows
@@ -144,7 +144,7 @@ def apply_saved_params(
 
     Reports the methods and accounts that the saved code tables don't know.
     """
-    with JobOutput(spark, "apply_saved_params", output_dir) as output:
+    with job_run(spark, "apply_saved_params", output_dir) as output:
         rows = materialize(features.finalize_audit(read_history(spark, data_dir)))
         latest_month = rows.agg(F.trunc(F.max("txn_date"), "month")).first()[0]
         is_new = (F.col("txn_date") >= F.lit(latest_month)).eqNullSafe(True)
@@ -181,15 +181,16 @@ def export_training_splits(
     seed: int = splits.DEFAULT_SEED,
 ) -> DataFrame:
     """Export the 13 features and the target as train and test folders, and read them back."""
-    with JobOutput(spark, "export_training_splits", output_dir) as output:
+    with job_run(spark, "export_training_splits", output_dir) as output:
         prepared = features.prepare_features(read_history(spark, data_dir))
-        rows = features.split_for_training(features.select_features(prepared.rows), test_size, seed)
-        train_targets = profiling.value_counts(rows.where("split = 'train'"), "target")
+        selected = features.select_features(prepared.rows, "audit_label")
+        rows = features.split_for_training(selected, test_size, seed)
+        train_labels = profiling.value_counts(splits.train_rows(rows), "audit_label")
         side_by_side(
             spark,
             partial(outputs.write_splits, output, rows),
             partial(outputs.write_label_mapping, output, prepared.labels),
-            partial(output.report, "train_targets", train_targets),
+            partial(output.report, "train_labels", train_labels),
         )
         return outputs.read_splits(output)
 

@@ -12,13 +12,13 @@ from tallyward.operators.submissions import SCOPE, audit_submissions
 from tallyward.plans.inputs import read_submitted
 from tallyward.session import materialize
 from tallyward.sources import workbooks
-from tallyward.sources.outputs import JobOutput
+from tallyward.sources.outputs import JobOutput, job_run
 from tallyward.sources.stored_table import StoredTable
 
 
 def stored_audit(output: JobOutput) -> StoredTable:
     """The audit rows by submission. Its keys record the file versions and the verdict of each."""
-    return StoredTable(output.spark, output.path("audit"), [SCOPE])
+    return output.table("audit", [SCOPE])
 
 
 def _stale_submissions(submissions: DataFrame, uploads: DataFrame, table: StoredTable) -> DataFrame:
@@ -52,13 +52,13 @@ def refresh_audit(submissions: DataFrame, uploads: DataFrame, table: StoredTable
     faults = audit.faults.groupBy(SCOPE).agg(
         *aliased(faults="sort_array(collect_list(struct(ledger, status, error)))")
     )
-    table.replace(version, rows, stale.join(faults, SCOPE, "left"))
+    table.write(version, rows, stale.join(faults, SCOPE, "left"))
     return stale_count
 
 
 def update_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the audit table stored in the output folder up to date with all uploads."""
-    with JobOutput(spark, "update_audit", output_dir) as output:
+    with job_run(spark, "update_audit", output_dir) as output:
         table = stored_audit(output)
         output.note(submissions_redone=refresh_audit(*read_submitted(spark, data_dir), table))
         return table.rows()
@@ -72,7 +72,7 @@ def refresh_changed_submissions(
     A table that already exists is only brought up to date, never taken back in time.
     """
     submissions, uploads = read_submitted(spark, data_dir)
-    with JobOutput(spark, "refresh_changed_submissions", output_dir) as output:
+    with job_run(spark, "refresh_changed_submissions", output_dir) as output:
         table = stored_audit(output)
         if table.next_version == 0:
             sent = F.unix_micros("uploaded_at")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyward.operators import cleaning, grid, profiling, sheet_checks
 from tallyward.plans.inputs import read_grid, read_sheets
 from tallyward.session import side_by_side
-from tallyward.sources.outputs import JobOutput
+from tallyward.sources.outputs import job_run
 
 
 def profile_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,12 +33,12 @@ def parse_sheet_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_sheet_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each ledger sheet against its layout, and name the fault that stops it being cleaned."""
+    """Check each ledger sheet against its layout, and name the fault that prevents cleaning."""
     return read_sheets(spark, data_dir).verdicts
 
 
 def _clean(ledger: str, spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
-    with JobOutput(spark, f"clean_{ledger}", output_dir) as output:
+    with job_run(spark, f"clean_{ledger}", output_dir) as output:
         sheets = read_sheets(spark, data_dir, ledger)
         cleaned, _ = side_by_side(
             spark,

@@ -1,5 +1,5 @@
 -- uses: passing_rows
--- Without lookahead in its patterns, DuckDB removes one lead-in per step and puts back what follows.
+-- DuckDB has no lookahead, so each step removes one lead-in and puts back what follows it.
 WITH RECURSIVE lines AS (
     SELECT DISTINCT cells[list_position(header, 'KETERANGAN')] AS description,
         regexp_replace(description,

@@ -7,7 +7,7 @@ WITH stacked AS (
 ), normalized AS (
     SELECT ledger, entry_id, clinic_id, txn_date, amount, posted_at,
         regexp_replace(
-            upper(replace(coalesce(COLUMNS(['patient', 'pay_method', 'account']), 'nan'), 'ß', 'ss')),
+            upper(replace(coalesce(COLUMNS('patient|pay_method|account'), 'nan'), 'ß', 'ss')),
             '^[\t-\r\x85\p{Z}]+|[\t-\r\x85\p{Z}]+$', '', 'g')
     FROM stacked
 )

@@ -27,7 +27,8 @@ SELECT *, CASE
     WHEN channel_count > 1 THEN 'split_underpaid'
     WHEN difference < 0 THEN 'overpaid'
     WHEN difference > 0 THEN 'underpaid'
-    WHEN regexp_matches(pay_method, 'TRANS|TF') AND transfer_amt <= 0 THEN 'claimed_transfer_mismatch'
+    WHEN regexp_matches(pay_method, 'TRANS|TF') AND transfer_amt <= 0
+        THEN 'claimed_transfer_mismatch'
     WHEN contains(pay_method, 'TO') AND counter_amt <= 0 THEN 'claimed_counter_mismatch'
     WHEN regexp_matches(pay_method, 'TUNAI|CASH') AND cashbook_amt <= 0 THEN 'claimed_cash_mismatch'
     ELSE 'cleared' END AS audit_label

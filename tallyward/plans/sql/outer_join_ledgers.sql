@@ -1,6 +1,7 @@
 -- uses: aligned_entries
 WITH keyed AS (
-    SELECT *, dense_rank() OVER (ORDER BY clinic_id, txn_date, patient) AS visit FROM aligned_entries
+    SELECT *, dense_rank() OVER (ORDER BY clinic_id, txn_date, patient) AS visit
+    FROM aligned_entries
 ), joined AS (
     SELECT c.entry_id AS closing_id, a.entry_id AS cashbook_id, t.entry_id AS transfer_id,
         o.entry_id AS counter_id, v.clinic_id, v.txn_date, v.patient, c.pay_method, c.account,

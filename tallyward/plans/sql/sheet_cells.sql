@@ -4,7 +4,8 @@ WITH listed AS (
         (generate_subscripts(cells, 1) - 1)::INTEGER AS position, unnest(cells) AS cell
     FROM sheet_rows
 ), trimmed AS (
-    SELECT *, regexp_replace(cell, '^[\t-\r\x85\p{Z}]+|[\t-\r\x85\p{Z}]+$', '', 'g') AS text FROM listed
+    SELECT *, regexp_replace(cell, '^[\t-\r\x85\p{Z}]+|[\t-\r\x85\p{Z}]+$', '', 'g') AS text
+    FROM listed
 )
 SELECT * EXCLUDE (text),
     CASE WHEN regexp_matches(text, '^0000-|/0000$') THEN NULL

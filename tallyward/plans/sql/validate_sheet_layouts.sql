@@ -6,7 +6,8 @@ SELECT clinic_id, source_file, sheet, ledger, max(len(cells))::INTEGER AS width,
             AND list_has_all(header, ['No.', 'No.Rawat/No.Nota', 'Tanggal', 'Nama Pasien',
                 'Jenis/Cara Bayar', 'Akun Closing']), false) THEN 'missing_column'
         WHEN ledger = 'cashbook' AND NOT coalesce(len(header) > 5 AND header[6] IS NULL
-            AND list_has_all(header, ['Tanggal Transaksi', 'KETERANGAN']), false) THEN 'missing_column'
+            AND list_has_all(header, ['Tanggal Transaksi', 'KETERANGAN']), false)
+            THEN 'missing_column'
         WHEN ledger = 'cashbook' AND bool_or(amounts[6] % 1 <> 0) THEN 'fractional_amount'
         ELSE 'ok' END AS status
 FROM ledger_sheet_rows

@@ -1,11 +1,19 @@
-"""Small files on whatever file system Spark writes to, be it local, HDFS or an object store."""
+"""Numbered folders that count only once they are complete, on any file system that Spark uses.
+
+Nothing here overwrites or deletes. Every attempt gets a folder of its own, and a marker file that
+is written last makes it visible. So a stop at any point leaves what was complete before untouched.
+"""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 from tallyward.sources.tables import literal_path
 
+_MARKER = "_COMPLETE"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -13,16 +21,30 @@ def _locate(spark: SparkSession, path: str):
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write one UTF-8 file, and any folders that lead to it."""
+    """Write a new UTF-8 file, and any folders that lead to it."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, True)
+    stream = file_system.create(location, False)
     try:
         stream.write(text.encode("utf-8"))
     finally:
         stream.close()
 
 
-def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[str]:
-    """The names of those folders directly inside ``parent`` that hold a file of this name."""
-    file_system, pattern = _locate(spark, f"{literal_path(parent)}/*/{file_name}")
-    return [found.getPath().getParent().getName() for found in file_system.globStatus(pattern) or ()]
+def new_attempt(parent: str, number: int, kind: str) -> str:
+    """An unused path for a numbered folder: ``<parent>/<number>-<kind>-<random>``."""
+    return f"{parent}/{number:06d}-{kind}-{uuid.uuid4().hex[:8]}"
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    write_text(spark, f"{folder}/{_MARKER}", "")
+
+
+def complete_folders(spark: SparkSession, parent: str) -> list[tuple[int, str, str]]:
+    """The number, kind and path of each complete folder in ``parent``, in that order."""
+    file_system, pattern = _locate(spark, f"{literal_path(parent)}/[0-9]*-*-*/{_MARKER}")
+    folders = []
+    for marker in file_system.globStatus(pattern) or ():
+        name = marker.getPath().getParent().getName()
+        number, kind, _ = name.split("-")
+        folders.append((int(number), kind, f"{parent}/{name}"))
+    return sorted(folders)

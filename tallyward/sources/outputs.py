@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 import logging
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +16,13 @@ from tallyward.functions.sql_text import aliased
 from tallyward.operators.features import CATEGORIES, FEATURES, SCALED, Fences, FittedParams, Scaling
 from tallyward.operators.relational import project
 from tallyward.session import fresh_folder, side_by_side, small_table
-from tallyward.sources.files import write_text
+from tallyward.sources.files import complete_folders, mark_complete, new_attempt, write_text
+from tallyward.sources.stored_table import StoredTable
 from tallyward.sources.tables import literal_path
 
 log = logging.getLogger("tallyward")
 
-SCALER_SCHEMA = "measure string, row_count bigint, mean double, scale double"
+_SCALER_SCHEMA = "measure string, row_count bigint, mean double, scale double"
 _FENCES_SCHEMA = "lower_fence decimal(30,5), upper_fence decimal(30,5)"
 _CODES_SCHEMA = "value string, code int"
 _SPLITS = ("train", "test")
@@ -36,29 +38,31 @@ _CSV_OPTIONS = {
 
 
 class JobOutput:
-    """A job's output folder. Without one, a new folder in the cluster's shared folder is used.
+    """The outputs of one run of a job, in a numbered folder inside the job's output folder.
 
-    Each output has a fixed name inside the folder and replaces that of an earlier run; nothing else
-    in the folder is touched. ``summary.json`` says whether the latest run got to its end.
+    A run replaces all outputs of earlier runs at once, by becoming the ``current`` one when it gets
+    to its end. Readers therefore never see a mixture of two runs, even after a stop.
     """
 
-    def __init__(self, spark: SparkSession, job: str, folder: str | None = None) -> None:
-        self.spark, self.job = spark, job
-        self.folder = folder.rstrip("/") if folder else fresh_folder(spark, job)
+    def __init__(self, spark: SparkSession, output_dir: str, folder: str) -> None:
+        self.spark, self.output_dir, self.folder = spark, output_dir, folder
         self.figures: dict[str, object] = {}
 
-    def __enter__(self) -> JobOutput:
-        self.write_json("summary.json", {"job": self.job, "complete": False})
-        return self
-
-    def __exit__(self, error_type: type | None, *_: object) -> None:
-        if error_type is None:
-            self.write_json("summary.json", {"job": self.job, "complete": True, **self.figures})
-            log.info("%s wrote %s: %s", self.job, self.folder, self.figures)
+    @classmethod
+    def current(cls, spark: SparkSession, output_dir: str) -> JobOutput:
+        """The outputs of the last complete run."""
+        runs = complete_folders(spark, output_dir)
+        if not runs:
+            raise FileNotFoundError(f"No run has completed in {output_dir}")
+        return cls(spark, output_dir, runs[-1][-1])
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def table(self, name: str, key: Sequence[str] = ()) -> StoredTable:
+        """A table that all runs on this output folder keep up together."""
+        return StoredTable(self.spark, f"{self.output_dir}/{name}", key)
+
     def note(self, **figures: object) -> None:
         """Add figures to the summary."""
         self.figures.update(figures)
@@ -69,7 +73,7 @@ class JobOutput:
 
     def write_table(self, name: str, df: DataFrame) -> None:
         """Export as CSV with a header."""
-        df.write.options(**_CSV_OPTIONS).csv(self.path(name), mode="overwrite")
+        df.write.options(**_CSV_OPTIONS).csv(self.path(name))
 
     def read_table(self, name: str, schema: StructType | str, multi_line: bool = True) -> DataFrame:
         """Read an export. Files can be split among tasks only if no text spans ``multi_line``."""
@@ -79,7 +83,7 @@ class JobOutput:
 
     def store(self, name: str, df: DataFrame) -> DataFrame:
         """Write as Parquet, and give back the stored table."""
-        df.write.parquet(self.path(name), mode="overwrite")
+        (df.coalesce(1) if df.isLocal() else df).write.parquet(self.path(name))
         return self.stored(name, df.schema)
 
     def stored(self, name: str, schema: StructType | str) -> DataFrame:
@@ -93,6 +97,21 @@ class JobOutput:
         write_text(self.spark, self.path(name), json.dumps(content, indent=2, ensure_ascii=False))
 
 
+@contextmanager
+def job_run(spark: SparkSession, job: str, output_dir: str | None = None) -> Iterator[JobOutput]:
+    """Start a run and, unless it fails, publish it with its figures in ``summary.json``.
+
+    Without an output folder, a new one in the cluster's shared folder is used.
+    """
+    output_dir = output_dir.rstrip("/") if output_dir else fresh_folder(spark, job)
+    last_run = max((number for number, _, _ in complete_folders(spark, output_dir)), default=0)
+    output = JobOutput(spark, output_dir, new_attempt(output_dir, last_run + 1, "run"))
+    yield output
+    output.write_json("summary.json", {"job": job, **output.figures})
+    mark_complete(spark, output.folder)
+    log.info("%s wrote %s: %s", job, output.folder, output.figures)
+
+
 def write_splits(output: JobOutput, rows: DataFrame) -> None:
     """Export ``X_train``, ``X_test``, ``y_train`` and ``y_test``, paired by ``row_id``."""
 
@@ -132,19 +151,16 @@ def _code_table_name(column: str) -> str:
 
 def write_scaler(output: JobOutput, scaler: Mapping[str, Scaling]) -> None:
     rows = [(name, *scaling) for name, scaling in scaler.items()]
-    output.store("params/scaler", small_table(output.spark, rows, SCALER_SCHEMA).coalesce(1))
+    output.store("params/scaler", small_table(output.spark, rows, _SCALER_SCHEMA))
 
 
 def write_codes(output: JobOutput, codes: Mapping[str, DataFrame]) -> None:
-    steps = (
-        partial(output.store, _code_table_name(column), table.hint("rebalance"))
-        for column, table in codes.items()
-    )
+    steps = (partial(output.store, _code_table_name(name), table) for name, table in codes.items())
     side_by_side(output.spark, *steps)
 
 
 def write_fitted_params(output: JobOutput, params: FittedParams) -> None:
-    """Save the scaling, the outlier fences and a code table per column, as Parquet in ``params/``."""
+    """Save the scaling, the fences and a code table per column, as Parquet in ``params/``."""
     fences = small_table(output.spark, [params.fences], _FENCES_SCHEMA)
     side_by_side(
         output.spark,
@@ -155,8 +171,8 @@ def write_fitted_params(output: JobOutput, params: FittedParams) -> None:
 
 
 def read_fitted_params(output: JobOutput) -> FittedParams:
-    """The parameters that ``write_fitted_params`` saved in this folder."""
-    scaler = output.stored("params/scaler", SCALER_SCHEMA).collect()
+    """The parameters that ``write_fitted_params`` saved in a run."""
+    scaler = output.stored("params/scaler", _SCALER_SCHEMA).collect()
     return FittedParams(
         {measure: Scaling(*scaling) for measure, *scaling in scaler},
         Fences(*output.stored("params/fences", _FENCES_SCHEMA).first()),

@@ -6,73 +6,74 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tallyward.functions.sql_text import aliased, derive
 from tallyward.operators.joins import lookup_join
-from tallyward.operators.ordering import last_rows
+from tallyward.operators.ordering import top_rows
 from tallyward.session import side_by_side
-from tallyward.sources.files import folders_holding, write_text
+from tallyward.sources.files import complete_folders, mark_complete, new_attempt
 from tallyward.sources.tables import literal_path
 
-_COMMITTED = "_COMMITTED"
-_SNAPSHOT = "-snapshot"
-
-
-def _version_of(folder: str) -> int:
-    return int(folder.removesuffix(_SNAPSHOT))
+CHANGES_PER_SNAPSHOT = 100
 
 
 class StoredTable:
     """Each numbered change is a folder with the ``keys`` that it replaces and their new ``rows``.
 
-    A key without rows is thereby deleted. Readers see a change only once its marker file exists,
-    so a stop in the middle leaves the table as it was, and writing costs as much as the change and
-    not as the table. There must be a single writer.
+    A key without rows is thereby deleted, and a table without a key is only appended to. Writing
+    costs as much as the change, not as the table. Now and then a snapshot is written, after which
+    the earlier folders are no longer read and may be expired. There must be a single writer.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]) -> None:
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()) -> None:
         self.spark, self.path, self.key = spark, path, list(key)
 
     def _folders(self, before: int | None = None) -> list[str]:
-        """The committed folders that make up the table: the last snapshot and the changes since."""
-        committed = sorted(folders_holding(self.spark, self.path, _COMMITTED))
-        folders = [name for name in committed if before is None or _version_of(name) < before]
-        snapshots = [index for index, name in enumerate(folders) if name.endswith(_SNAPSHOT)]
-        return folders[max(snapshots, default=0) :]
-
-    def _read(self, folders: Sequence[str], part: str) -> DataFrame:
+        """The folders that make up the table: the last snapshot and the changes since."""
+        folders = []
+        for version, kind, folder in complete_folders(self.spark, self.path):
+            if before is None or version < before:
+                folders = [folder] if kind == "snapshot" else [*folders, folder]
         if not folders:
             raise FileNotFoundError(f"Nothing has been stored in {self.path} yet")
-        paths = (f"{literal_path(self.path)}/{name}/{part}" for name in folders)
-        return self.spark.read.parquet(*paths)
-
-    def _commit(self, folder: str, rows: DataFrame, keys: DataFrame) -> None:
-        def write(part: str, df: DataFrame) -> None:
-            stamped = df.withColumn("_version", F.lit(_version_of(folder)).cast("long"))
-            stamped.write.parquet(f"{self.path}/{folder}/{part}", mode="overwrite")
+        return folders
 
-        side_by_side(self.spark, partial(write, "rows", rows), partial(write, "keys", keys))
-        write_text(self.spark, f"{self.path}/{folder}/{_COMMITTED}", "")
+    def _read(self, folders: Sequence[str], part: str) -> DataFrame:
+        return self.spark.read.parquet(*(f"{literal_path(folder)}/{part}" for folder in folders))
+
+    def _commit(self, version: int, kind: str, rows: DataFrame, keys: DataFrame | None) -> None:
+        folder = new_attempt(self.path, version, kind)
+        parts = {"rows": rows, "keys": keys} if self.key else {"rows": rows}
+        steps = (
+            partial(derive(df, _version=f"{version}L").write.parquet, f"{folder}/{part}")
+            for part, df in parts.items()
+        )
+        side_by_side(self.spark, *steps)
+        mark_complete(self.spark, folder)
 
     @property
     def next_version(self) -> int:
         """The number after that of the last committed change; 0 for a new table."""
-        return max(map(_version_of, self._folders()), default=-1) + 1
+        folders = complete_folders(self.spark, self.path)
+        return max((version + 1 for version, _, _ in folders), default=0)
 
-    def replace(self, version: int, rows: DataFrame, keys: DataFrame) -> None:
-        """Make ``rows`` the only rows of ``keys``. Repeating a committed version does nothing.
+    def write(self, version: int, rows: DataFrame, keys: DataFrame | None = None) -> None:
+        """Add ``rows`` in place of those of ``keys``. Repeating a committed version does nothing.
 
         ``keys`` has one row per key, and may have more columns that describe it.
         """
-        if version >= self.next_version:
-            self._commit(f"{version:012d}", rows, keys)
+        if version < self.next_version:
+            return
+        self._commit(version, "change", rows, keys)
+        if version and version % CHANGES_PER_SNAPSHOT == 0:
+            self._commit(version, "snapshot", self.rows(), self.keys() if self.key else None)
 
     def keys(self, before: int | None = None) -> DataFrame:
-        """The latest description of every key ever replaced."""
+        """The latest description of every key ever written, or of those ``before`` a version."""
         folders = self._folders(before)
         keys = self._read(folders, "keys")
         if len(folders) > 1:
-            keys = last_rows(keys, "_version", 1, per=self.key)
+            keys = top_rows(keys, self.key, "_version DESC")
         return keys.drop("_version")
 
     def rows(
@@ -82,18 +83,12 @@ class StoredTable:
 
         ``narrow`` is a row filter that is applied ahead of the shuffle which drops replaced rows.
         """
-        folders = self._folders(before)
-        rows = self._read(folders, "rows")
+        first, *changes = self._folders(before)
+        rows = self._read([first, *changes], "rows")
         rows = narrow(rows) if narrow else rows
-        if len(folders) > 1:
-            latest = self._read(folders[1:], "keys").groupBy(*self.key)
-            latest = latest.agg(F.max("_version").alias("_latest"))
+        if changes and self.key:
+            replaced = self._read(changes, "keys").groupBy(*self.key)
+            latest = replaced.agg(*aliased(_latest="max(_version)"))
             rows = lookup_join(rows, latest, self.key, spread_by=rows.columns)
             rows = rows.where("_latest IS NULL OR _latest = _version")
         return rows.drop("_version", "_latest")
-
-    def compact(self) -> None:
-        """Write a snapshot, after which the earlier folders are no longer read and may be expired."""
-        folders = self._folders()
-        if len(folders) > 1:
-            self._commit(folders[-1] + _SNAPSHOT, self.rows(), self.keys())

@@ -76,7 +76,9 @@ def locate_files(submissions: DataFrame, uploads: DataFrame) -> DataFrame:
         f" array({', '.join(map(_sheet_name, ledgers))}) AS sheets)"
         for file, ledgers in FILE_LEDGERS.items()
     )
-    wanted = submissions.selectExpr("submission_id", "clinic_id", "folder", f"inline(array({files}))")
+    wanted = submissions.selectExpr(
+        "submission_id", "clinic_id", "folder", f"inline(array({files}))"
+    )
     # The hint keeps Spark from broadcasting file contents on the strength of their compressed size.
     return lookup_join(wanted, current_uploads(uploads).hint("merge"), FILE_KEY, ["submission_id"])
 

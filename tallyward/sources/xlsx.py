@@ -6,7 +6,6 @@ import io
 import math
 import posixpath
 import re
-import sys
 import zipfile
 from collections.abc import Iterator
 from datetime import datetime, timedelta
@@ -15,13 +14,13 @@ from xml.etree import ElementTree
 from xml.parsers import expat
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyward.operators.joins import spread
+from tallyward.session import ship_with_tasks
 
 # Texts that exports write for "no value".
 NULL_TEXTS = frozenset(("NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None"))
@@ -45,8 +44,7 @@ _DECODED = pa.schema(
     }
 )
 
-# Executors receive this module's functions with the task, and need no installed copy.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 _SparseRows = dict[int, dict[int, str | None]]
 
@@ -186,7 +184,9 @@ def _decode_file(content: bytes | None, wanted: list | None, first_only: bool) -
             yield name, row_no, cells, None, None, None, None, None
 
 
-def _decode_batches(batches: Iterator[pa.RecordBatch], first_only: bool) -> Iterator[pa.RecordBatch]:
+def _decode_batches(
+    batches: Iterator[pa.RecordBatch], first_only: bool
+) -> Iterator[pa.RecordBatch]:
     for files in batches:
         labels = files.drop_columns(["file_bytes", "wanted"])
         sources, rows, cell_count = [], [], 0
@@ -231,5 +231,5 @@ def grid_rows(decoded: DataFrame) -> DataFrame:
 
 
 def sheet_notes(decoded: DataFrame) -> DataFrame:
-    """Per sheet, its ``row_count``, ``width`` and ``filled_cells``, or its ``fault`` and ``error``."""
+    """Per sheet, ``row_count``, ``width`` and ``filled_cells``, or ``fault`` and ``error``."""
     return decoded.where(F.col("row_no").isNull()).drop("row_no", "cells")

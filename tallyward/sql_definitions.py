@@ -15,7 +15,7 @@ _USES = "-- uses:"
 
 @cache
 def _statements() -> dict[str, str]:
-    folders = (resources.files(f"tallyward.{package}") / "sql" for package in ("plans", "streaming"))
+    folders = (resources.files(f"tallyward.{name}") / "sql" for name in ("plans", "streaming"))
     return {
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
         for folder in folders

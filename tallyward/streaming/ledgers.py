@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyward.conventions import CHANNELS, MONEY_TOTAL
 from tallyward.functions.sql_text import aliased, derive
@@ -20,9 +21,8 @@ from tallyward.operators.reconciliation import (
 from tallyward.plans.inputs import CLINIC_DAY
 from tallyward.plans.names import aligned_payment_rows
 from tallyward.session import materialize
-from tallyward.sources.outputs import JobOutput
-from tallyward.sources.stored_table import StoredTable
-from tallyward.sources.tables import literal_path, read_table
+from tallyward.sources.outputs import JobOutput, job_run
+from tallyward.sources.tables import read_table
 from tallyward.streaming.runner import run_available, stream_ledgers
 
 _PATIENT = ("clinic_id", "patient")
@@ -30,10 +30,19 @@ _DAILY_KEY = (*CLINIC_DAY, "ledger")
 _SECONDS_PER_DAY = 86_400
 
 
-def _limited_to(keys_of: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """A filter for the entries whose keys occur in ``keys_of``."""
-    wanted = Lookup(keys_of.select(*keys).distinct(), keys)
-    return partial(wanted.join, spread_by=["entry_id"], how="left_semi")
+def _sharing(keys: Sequence[str], others: DataFrame, entries: DataFrame) -> DataFrame:
+    """The entries whose keys occur among ``others``."""
+    return Lookup(others.select(*keys).distinct(), keys).join(entries, ["entry_id"], "left_semi")
+
+
+def _on_days_of(batch: DataFrame, entries: DataFrame) -> DataFrame:
+    """The entries of the batch's clinic days. Stating their date range lets Parquet skip files."""
+    first, last, undated = batch.selectExpr(
+        "min(txn_date)", "max(txn_date)", "count_if(txn_date IS NULL) > 0"
+    ).first()
+    day = F.col("txn_date")
+    in_range = entries.where(day.between(first, last) | (day.isNull() & F.lit(undated)))
+    return _sharing(CLINIC_DAY, batch, in_range)
 
 
 def stream_align_payments(
@@ -44,42 +53,40 @@ def stream_align_payments(
 ) -> DataFrame:
     """Align arriving payments with the stored bills of their day, and append them to a table."""
     payments = ledger_entries(stream_ledgers(spark, data_dir, files_per_batch, CHANNELS))
-    with JobOutput(spark, "stream_align_payments", output_dir) as output:
+    with job_run(spark, "stream_align_payments", output_dir) as output:
+        table = output.table("payments")
 
         def append(batch: DataFrame, batch_id: int) -> None:
-            closing = read_table(batch.sparkSession, data_dir, "closing_ledger")
-            bills = ledger_entries({"closing": _limited_to(batch, CLINIC_DAY)(closing)})
-            aligned = aligned_payment_rows(bills.unionByName(batch, allowMissingColumns=True))
-            output.store(f"payments/batch={batch_id}", aligned)
+            closing = _on_days_of(batch, read_table(spark, data_dir, "closing_ledger"))
+            entries = ledger_entries({"closing": closing}).union(batch)
+            table.write(batch_id, aligned_payment_rows(entries))
 
         run_available(payments, output, append)
-        return spark.read.parquet(literal_path(output.path("payments"))).drop("batch")
+        return table.rows()
 
 
 def apply_entries(output: JobOutput, batch: DataFrame, batch_id: int) -> None:
     """Bring the stored audit table up to date with newly posted entries.
 
     A new bill can rename any payment of its day, so the batch's days are aligned again. A label can
-    depend on any day of its patient, so the patients who gained or lost an entry are labelled again.
+    depend on any day of its patient, so patients who gained or lost an entry are labelled again.
     """
-    spark = batch.sparkSession
-    entries = StoredTable(spark, output.path("entries"), CLINIC_DAY)
-    audit = StoredTable(spark, output.path("audit"), _PATIENT)
+    entries, audit = output.table("entries", CLINIC_DAY), output.table("audit", _PATIENT)
     if batch_id == 0:
         aligned = changed = materialize(align_entries(batch))
     else:
-        known = materialize(entries.rows(before=batch_id, narrow=_limited_to(batch, CLINIC_DAY)))
+        known = materialize(entries.rows(before=batch_id, narrow=partial(_on_days_of, batch)))
         as_posted = derive(known, patient="nvl(payment_name, patient)")
         aligned = materialize(align_entries(batch.unionByName(as_posted.drop("payment_name"))))
         placement = ["ledger", "entry_id", *_PATIENT]
         either = aligned.select(*placement).union(known.select(*placement))
         changed = materialize(either.groupBy(*placement).count().where("count = 1"))
-    entries.replace(batch_id, aligned, aligned.select(*CLINIC_DAY).distinct())
+    entries.write(batch_id, aligned, aligned.select(*CLINIC_DAY).distinct())
 
     if batch_id > 0:
-        aligned = materialize(entries.rows(narrow=_limited_to(changed, _PATIENT)))
+        aligned = materialize(entries.rows(narrow=partial(_sharing, _PATIENT, changed)))
     rows = label_entries(aligned).select(*ENTRY_IDS, "clinic_id", *AUDIT_COLUMNS)
-    audit.replace(batch_id, rows, changed.select(*_PATIENT).distinct())
+    audit.write(batch_id, rows, changed.select(*_PATIENT).distinct())
 
 
 def stream_reconcile_ledgers(
@@ -90,9 +97,9 @@ def stream_reconcile_ledgers(
 ) -> DataFrame:
     """Keep the labelled audit table current while bills and payments arrive in any order."""
     entries = ledger_entries(stream_ledgers(spark, data_dir, files_per_batch))
-    with JobOutput(spark, "stream_reconcile_ledgers", output_dir) as output:
+    with job_run(spark, "stream_reconcile_ledgers", output_dir) as output:
         run_available(entries, output, partial(apply_entries, output))
-        return StoredTable(spark, output.path("audit"), _PATIENT).rows()
+        return output.table("audit", _PATIENT).rows()
 
 
 def daily_totals(ledgers: dict[str, DataFrame]) -> DataFrame:
@@ -121,12 +128,12 @@ def stream_daily_channel_totals(
 ) -> DataFrame:
     """Keep daily totals per clinic and ledger, counting late entries under their own day."""
     totals = daily_totals(stream_ledgers(spark, data_dir, files_per_batch))
-    with JobOutput(spark, "stream_daily_channel_totals", output_dir) as output:
-        table = StoredTable(spark, output.path("totals"), _DAILY_KEY)
+    with job_run(spark, "stream_daily_channel_totals", output_dir) as output:
+        table = output.table("totals", _DAILY_KEY)
 
         def upsert(changed: DataFrame, batch_id: int) -> None:
             changed = materialize(changed)
-            table.replace(batch_id, changed, changed.select(*_DAILY_KEY))
+            table.write(batch_id, changed, changed.select(*_DAILY_KEY))
 
         run_available(totals, output, upsert)
         return table.rows()

@@ -1,8 +1,8 @@
 """What the streaming jobs share: their sources, and running until the input is used up.
 
-Every job writes batch N as version N of a stored table, or as its folder N. Spark replays an
-unfinished batch with the same number and input, so a restart neither loses nor doubles rows. No job
-sets a watermark: entries are posted up to a month late, and none may be dropped.
+Every job writes batch N as version N of a stored table. Spark replays an unfinished batch with the
+same number and input, so a restart neither loses nor doubles rows. No job sets a watermark: entries
+can be posted any time after their day, and none may be dropped.
 """
 
 from __future__ import annotations
@@ -26,7 +26,9 @@ def stream_ledgers(
     files_per_batch: int | None,
     ledgers: tuple[str, ...] = LEDGERS,
 ) -> dict[str, DataFrame]:
-    return {name: stream_table(spark, data_dir, f"{name}_ledger", files_per_batch) for name in ledgers}
+    return {
+        name: stream_table(spark, data_dir, f"{name}_ledger", files_per_batch) for name in ledgers
+    }
 
 
 @contextmanager
@@ -48,7 +50,7 @@ def run_available(
     """Process what has arrived since the last run on this output folder, then stop."""
     writer = (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", output.path("progress"))
+        .option("checkpointLocation", f"{output.output_dir}/progress")
         .foreachBatch(apply_batch)
         .trigger(availableNow=True)
     )

@@ -11,7 +11,7 @@ from tallyward.functions.sql_text import aliased, derive, over
 from tallyward.operators.features import CATEGORIES, fill_texts, with_measures
 from tallyward.operators.reconciliation import with_payment_totals
 from tallyward.session import materialize
-from tallyward.sources.outputs import JobOutput
+from tallyward.sources.outputs import job_run
 from tallyward.sources.stored_table import StoredTable
 from tallyward.sources.tables import stream_table
 from tallyward.streaming.runner import run_available
@@ -58,13 +58,12 @@ def _pooled(moments: DataFrame) -> DataFrame:
     )
 
 
-def _update_params(path: str, new_rows: DataFrame, batch_id: int) -> None:
-    table = StoredTable(new_rows.sparkSession, path, ["measure"])
+def _update_params(table: StoredTable, new_rows: DataFrame, batch_id: int) -> None:
     moments = _moments(new_rows)
     if batch_id > 0:
         moments = _pooled(moments.unionByName(table.rows(before=batch_id).drop("scale")))
     params = materialize(derive(moments, scale="if(lowest = highest, 1D, sqrt(variance))"))
-    table.replace(batch_id, params, params.select("measure"))
+    table.write(batch_id, params, params.select("measure"))
 
 
 def stream_scaler_params(
@@ -75,8 +74,7 @@ def stream_scaler_params(
 ) -> DataFrame:
     """Keep each amount's mean and scale current, however far apart copies of a row arrive."""
     new_rows = _first_sightings(stream_table(spark, data_dir, "audit_history", files_per_batch))
-    with JobOutput(spark, "stream_scaler_params", output_dir) as output:
-        path = output.path("scaler")
-        run_available(new_rows, output, partial(_update_params, path))
-        params = StoredTable(spark, path, ["measure"]).rows()
-        return params.select("measure", "row_count", "mean", "scale")
+    with job_run(spark, "stream_scaler_params", output_dir) as output:
+        table = output.table("scaler", ["measure"])
+        run_available(new_rows, output, partial(_update_params, table))
+        return table.rows().select("measure", "row_count", "mean", "scale")

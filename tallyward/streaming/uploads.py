@@ -7,8 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.session import materialize
-from tallyward.sources.outputs import JobOutput
-from tallyward.sources.stored_table import StoredTable
+from tallyward.sources.outputs import JobOutput, job_run
 from tallyward.sources.tables import stream_table
 from tallyward.sources.workbooks import FILE_KEY, current_uploads
 from tallyward.sources.xlsx import decode_workbooks, grid_rows, sheet_notes
@@ -21,7 +20,7 @@ def apply_uploads(output: JobOutput, uploads: DataFrame, batch_id: int) -> None:
     Uploads that are already superseded are never decoded. An unreadable one leaves its file without
     rows, and is set aside with its error.
     """
-    table = StoredTable(uploads.sparkSession, output.path("sheet_rows"), FILE_KEY)
+    table = output.table("sheet_rows", FILE_KEY)
     newest = current_uploads(uploads)
     if batch_id > 0:
         recency = "struct(uploaded_at, file_id)"
@@ -31,9 +30,9 @@ def apply_uploads(output: JobOutput, uploads: DataFrame, batch_id: int) -> None:
 
     decoded = materialize(decode_workbooks(newest))
     files = sheet_notes(decoded).select("file_id", *FILE_KEY, "uploaded_at", "error").distinct()
-    output.report(f"unreadable_uploads/batch={batch_id}", files.where("error IS NOT NULL"))
+    output.table("unreadable_uploads").write(batch_id, files.where("error IS NOT NULL"))
     rows = grid_rows(decoded).select("file_id", *FILE_KEY, "sheet", "row_no", "cells")
-    table.replace(batch_id, rows, files)
+    table.write(batch_id, rows, files)
 
 
 def stream_workbook_uploads(
@@ -44,7 +43,7 @@ def stream_workbook_uploads(
 ) -> DataFrame:
     """Keep a stored table with the rows of every sheet of each workbook's newest version."""
     uploads = stream_table(spark, data_dir, "workbooks", files_per_batch)
-    with JobOutput(spark, "stream_workbook_uploads", output_dir) as output:
+    with job_run(spark, "stream_workbook_uploads", output_dir) as output:
         workbooks = uploads.where("endswith(file_name, '.xlsx')")
         run_available(workbooks, output, partial(apply_uploads, output))
-        return StoredTable(spark, output.path("sheet_rows"), FILE_KEY).rows()
+        return output.table("sheet_rows", FILE_KEY).rows()

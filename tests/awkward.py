@@ -29,13 +29,17 @@ _PATIENT_CELLS = [None, "x", "X", "Ny. x", "TN.Budi", "By. Ny. Dewi", " ", "Ny.
 _DESCRIPTIONS = [None, "Vaksin", "a/n Ny.", "a/n Nyoman", "Obat A/N. Budi", "Listrik", "a/n Dewi"]
 
 
+def _money(amount: str | None) -> Decimal | None:
+    return None if amount is None else Decimal(amount)
+
+
 def entry(entry_id, patient, amount, day=DAY, clinic_id=1, pay_method="UMUM") -> dict:
     return {
         "entry_id": entry_id,
         "clinic_id": clinic_id,
         "txn_date": day,
         "patient": patient,
-        "amount": None if amount is None else Decimal(amount),
+        "amount": _money(amount),
         "pay_method": pay_method,
         "account": "KAS",
         "posted_at": datetime(2025, 5, 14, 23, 59, tzinfo=UTC) + timedelta(minutes=entry_id % 2),
@@ -76,10 +80,9 @@ def ledgers(rows: int = 70, seed: int = 1) -> dict[str, list[dict]]:
 
 
 def sheet(name: str, rows: list[list], source_file: str = "a.xlsx", row_nos=None) -> list[dict]:
-    return [
-        {"clinic_id": 7, "source_file": source_file, "sheet": name, "row_no": row_no, "cells": cells}
-        for row_no, cells in zip(row_nos or range(1, len(rows) + 1), rows)
-    ]
+    key = {"clinic_id": 7, "source_file": source_file, "sheet": name}
+    numbered = zip(row_nos or range(1, len(rows) + 1), rows)
+    return [key | {"row_no": row_no, "cells": cells} for row_no, cells in numbered]
 
 
 def sheet_rows(seed: int = 2) -> list[dict]:
@@ -121,7 +124,7 @@ def audit_history(rows: int = 120, seed: int = 3) -> list[dict]:
             "patient": rng.choice([None, "", "NAN", "TIDAK DIKETAHUI", ' Dewi, "Ny."\n\\ ']),
             "pay_method": rng.choice([*_METHODS, "nan", "NONE", "É", "b", "B", "ﬁ", "😀"]),
             "account": rng.choice([None, "", "NAN", "KAS"]),
-            **{f"{ledger}_amt": entry(0, None, rng.choice(_AMOUNTS))["amount"] for ledger in LEDGERS},
+            **{f"{ledger}_amt": _money(rng.choice(_AMOUNTS)) for ledger in LEDGERS},
             "audit_label": rng.choice(["cleared", "underpaid", "claimed_cash_mismatch"]),
         }
         for _ in range(rows // 2)

@@ -15,6 +15,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # The tests are too short for the optimising compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the session's zone, so the tests run in one far from UTC.
         "spark.sql.session.timeZone": "Asia/Jayapura",
@@ -38,12 +40,14 @@ def data_dir(spark, samples, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("tables"), **tables)
 
 
-@pytest.fixture
-def tiny_limits(monkeypatch):
-    """Shrink every size limit, so that a few rows take the paths meant for very large groups."""
-    monkeypatch.setattr(grid, "PAGE_ROWS", 4)
-    monkeypatch.setattr(name_join, "QUIET_BLOCK_ROWS", 25)
-    monkeypatch.setattr(joins, "LOOKUP_LANE_ROWS", 2)
-    monkeypatch.setattr(joins, "PAIR_LANE_ROWS", 3)
-    monkeypatch.setattr(reconciliation, "TILE_ROWS", 5)
-    monkeypatch.setattr(components, "TASK_EDGES", 60)
+@pytest.fixture(scope="class")
+def tiny_limits():
+    """Shrink the size limits, so that a few rows take the paths meant for very large groups."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(grid, "PAGE_ROWS", 4)
+        patch.setattr(name_join, "QUIET_BLOCK_ROWS", 25)
+        patch.setattr(joins, "LOOKUP_LANE_ROWS", 2)
+        patch.setattr(joins, "PAIR_LANE_ROWS", 3)
+        patch.setattr(reconciliation, "TILE_ROWS", 5)
+        patch.setattr(components, "TASK_EDGES", 60)
+        yield

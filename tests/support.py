@@ -5,6 +5,8 @@ import io
 import json
 import math
 import zipfile
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 from xml.sax.saxutils import escape, quoteattr
 
@@ -40,6 +42,21 @@ def rows_of(df) -> list[dict]:
     return [row.asDict(recursive=True) for row in df.collect()]
 
 
+def tuples_of(df) -> list[tuple]:
+    return sorted(map(tuple, df.collect()))
+
+
+def start_together(steps: dict[str, Callable[[], object]]) -> dict[str, Future]:
+    """Run jobs a few at a time: on small tables each mostly waits for Spark to plan and compile."""
+    with ThreadPoolExecutor(max_workers=4) as threads:
+        return {name: threads.submit(step) for name, step in steps.items()}
+
+
+def current_run(output_dir) -> Path:
+    """The folder of the last complete run."""
+    return max(Path(output_dir).glob("*-run-*/_COMPLETE")).parent
+
+
 def run_sql(query: str, folder=None, **tables: pa.Table) -> pa.Table:
     """Run a query in DuckDB over the tables in a folder, and over tables given by name."""
     with duckdb.connect() as database:
@@ -139,7 +156,9 @@ def workbook(sheets: dict[str, list[list] | str], shared_strings: str = "") -> b
     tabs = "".join(f'<sheet name={quoteattr(name)} r:id="{members[name]}"/>' for name in sheets)
     parts = {
         "_rels/.rels": _links(("book", "officeDocument", "xl/workbook.xml")),
-        "xl/workbook.xml": f'<workbook {_MAIN} xmlns:r="{_KINDS}"><sheets>{tabs}</sheets></workbook>',
+        "xl/workbook.xml": (
+            f'<workbook {_MAIN} xmlns:r="{_KINDS}"><sheets>{tabs}</sheets></workbook>'
+        ),
         "xl/_rels/workbook.xml.rels": _links(
             ("formats", "styles", "/xl/styles.xml"),
             ("texts", "sharedStrings", "sharedStrings.xml"),

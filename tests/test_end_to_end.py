@@ -13,12 +13,14 @@ from tallyward.sources import stored_table
 from tests import uploads
 from tests.support import (
     assert_same_rows,
+    current_run,
     expected_audit_of_sheets,
     expected_rows,
     read_csv,
     read_json,
     read_rows,
     rows_of,
+    tuples_of,
     write_tables,
 )
 
@@ -26,12 +28,13 @@ from tests.support import (
 def expected_audit_of_submissions(spark, folder) -> pa.Table:
     """The audit of the accepted submissions' sheets, with each submission as a clinic."""
     accepted = ingestion.validate_submissions(spark, folder).where("accepted")
-    loaded = ingestion.load_ledger_sheets(spark, folder).join(accepted, "submission_id", "left_semi")
+    loaded = ingestion.load_ledger_sheets(spark, folder)
     return expected_audit_of_sheets(
         [
-            row | {"clinic_id": row["submission_id"], "source_file": "file"}
+            row
+            | {"clinic_id": row["submission_id"], "source_file": "file"}
             | {"sheet": LAYOUTS[row["ledger"]].sheet_names[0]}
-            for row in rows_of(loaded)
+            for row in rows_of(loaded.join(accepted, "submission_id", "left_semi"))
         ]
     )
 
@@ -39,11 +42,12 @@ def expected_audit_of_submissions(spark, folder) -> pa.Table:
 def test_sheets_become_an_exported_audit(spark, data_dir, tmp_path):
     rows = rows_of(end_to_end.audit_from_sheets(spark, data_dir, str(tmp_path)))
     assert_same_rows(rows, expected_audit_of_sheets(read_rows(data_dir, "sheet_rows")).to_pylist())
-    assert len(read_csv(tmp_path / "audit")) == len(rows)
+    run = current_run(tmp_path)
+    assert len(read_csv(run / "audit")) == len(rows)
     faults = [row["status"] for row in expected_rows("validate_sheet_layouts", data_dir)]
-    reported = Counter(row["status"] for row in read_csv(tmp_path / "reports/rejected_sheets"))
+    reported = Counter(row["status"] for row in read_csv(run / "reports/rejected_sheets"))
     assert reported == Counter(status for status in faults if status != "ok")
-    cleaned = read_json(tmp_path / "summary.json")["cleaned_rows"]
+    cleaned = read_json(run / "summary.json")["cleaned_rows"]
     assert cleaned == {name: len(expected_rows(f"clean_{name}", data_dir)) for name in LAYOUTS}
 
 
@@ -54,16 +58,17 @@ def test_workbooks_become_a_training_set(spark, data_dir, tmp_path):
     tested = sorted(row["row_id"] for row in rows if row.pop("split") == "test")
     assert_same_rows(rows, expected_rows("prepare_audit_features", audit_history=history))
     assert len(tested) == math.ceil(len(rows) / 5) > 0
+    run = current_run(tmp_path)
     for name in ("X_test", "y_test"):
-        assert sorted(int(row["row_id"]) for row in read_csv(tmp_path / name)) == tested
-    mapping = read_json(tmp_path / "label_mapping.json")
+        assert sorted(int(row["row_id"]) for row in read_csv(run / name)) == tested
+    mapping = read_json(run / "label_mapping.json")
     assert all(mapping[str(row["target"])] == row["audit_label"] for row in rows)
 
 
 def test_without_accepted_submissions_there_are_no_rows(spark, tmp_path):
     folder = write_tables(tmp_path, submissions=[uploads.submission(1, "none")], workbooks=[])
     assert end_to_end.prepare_dataset(spark, folder, str(tmp_path / "out")).collect() == []
-    rejected = read_csv(tmp_path / "out/reports/rejected_sheets")
+    rejected = read_csv(current_run(tmp_path / "out") / "reports/rejected_sheets")
     assert [row["status"] for row in rejected] == ["missing_file"] * 4
 
 
@@ -72,11 +77,12 @@ def test_the_command_line_prepares_a_folder_of_files(spark, tmp_path):
     raw.mkdir()
     for name, content in uploads.month_files().items():
         (raw / name.replace("2026", "2027")).write_bytes(content)
-    options = ["--output-dir", str(out), "--test-size", "0.5", "--cashbook-file", "ARUS KAS 2027.xlsx"]
-    cli.main(["prepare_folders", str(raw), *options], spark)
-    prepared = {row["patient"]: row["audit_label"] for row in read_csv(out / "prepared_audit")}
+    options = ["--test-size", "0.5", "--cashbook-file", "ARUS KAS 2027.xlsx"]
+    cli.main(["prepare_folders", str(raw), "--output-dir", str(out), *options], spark)
+    run = current_run(out)
+    prepared = {row["patient"]: row["audit_label"] for row in read_csv(run / "prepared_audit")}
     assert prepared == {"BUDI": "cleared", "DEWI": "cleared", "RINA": "underpaid"}
-    assert len(read_csv(out / "X_test")) == 2
+    assert len(read_csv(run / "X_test")) == 2
 
 
 def stop(*_):
@@ -88,7 +94,7 @@ def test_only_changed_submissions_are_audited_again(spark, tmp_path, monkeypatch
     folder = write_tables(tmp_path, **tables)
 
     def labels(stored) -> list[tuple]:
-        return sorted(map(tuple, stored.select("submission_id", "row_id", "audit_label").collect()))
+        return tuples_of(stored.select("submission_id", "row_id", "audit_label"))
 
     def numbered(submission_id: int, *found: str) -> list[tuple]:
         return [(submission_id, row_id, label) for row_id, label in enumerate(found)]
@@ -97,16 +103,16 @@ def test_only_changed_submissions_are_audited_again(spark, tmp_path, monkeypatch
     revised = numbered(2, "cleared", "underpaid", "underpaid")
     expected = [*numbered(1, *usual), *revised, *numbered(7, *usual)]
     assert labels(refresh.refresh_changed_submissions(spark, folder, str(out))) == expected
-    summary = read_json(out / "summary.json")
+    summary = read_json(current_run(out) / "summary.json")
     assert (summary["submissions_backfilled"], summary["submissions_redone"]) == (8, 3)
 
     assert labels(refresh.refresh_changed_submissions(spark, folder, str(out))) == expected
-    assert read_json(out / "summary.json")["submissions_redone"] == 0
+    assert read_json(current_run(out) / "summary.json")["submissions_redone"] == 0
 
     write_tables(tmp_path, submissions=tables["submissions"][1:])
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(stored_table, "write_text", stop)
+        patched.setattr(stored_table, "mark_complete", stop)
         refresh.update_audit(spark, folder, str(out))
-    assert not read_json(out / "summary.json")["complete"]
-    assert labels(stored_table.StoredTable(spark, str(out / "audit"), ["submission_id"]).rows()) == expected
+    table = stored_table.StoredTable(spark, str(out / "audit"), ["submission_id"])
+    assert labels(table.rows()) == expected
     assert labels(refresh.update_audit(spark, folder, str(out))) == [*revised, *numbered(7, *usual)]

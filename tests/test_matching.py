@@ -15,7 +15,7 @@ from tallyward.operators import matching, name_join, settlement
 from tallyward.plans import audit, names
 from tallyward.session import small_table
 from tests import awkward, brute_force
-from tests.support import read_rows, write_tables
+from tests.support import read_rows, tuples_of, write_tables
 
 
 @settings(deadline=None, database=None, max_examples=500)
@@ -57,7 +57,7 @@ def test_signatures_miss_no_pair(spark, monkeypatch, threshold_pct):
         for a, b in itertools.product(members, repeat=2)
         if (ratio := brute_force.ratio(a, b)) > Fraction(threshold_pct, 100)
     ]
-    assert sorted(map(tuple, found.collect())) == sorted(expected)
+    assert tuples_of(found) == sorted(expected)
 
 
 def test_each_rule_by_example(spark, tmp_path):
@@ -79,7 +79,8 @@ def test_each_rule_by_example(spark, tmp_path):
     folder = write_tables(
         tmp_path, closing_ledger=billed, cashbook_ledger=paid, transfer_ledger=[], counter_ledger=[]
     )
-    found = dict(names.similar_name_pairs(spark, folder).select("clinic_id", "match_rule").collect())
+    pairs = names.similar_name_pairs(spark, folder)
+    found = dict(pairs.select("clinic_id", "match_rule").collect())
     assert [found.get(case) for case in range(len(rules))] == list(rules.values())
 
 
@@ -95,7 +96,7 @@ def test_name_variants_are_all_found(spark, data_dir, monkeypatch):
         if (ratio := brute_force.ratio(a, b)) > Fraction(4, 5)
     ]
     assert expected
-    assert sorted(map(tuple, names.approx_name_variants(spark, data_dir).collect())) == sorted(expected)
+    assert tuples_of(names.approx_name_variants(spark, data_dir)) == sorted(expected)
 
 
 def test_patient_estimates_are_close(spark, samples):
@@ -176,15 +177,16 @@ def expected_settlement(folder) -> list[tuple]:
 
 def test_settlement_is_best_fit_first(spark, data_dir):
     settled = names.one_to_one_settlement(spark, data_dir)
-    assert sorted(map(tuple, settled.collect())) == expected_settlement(data_dir)
+    assert tuples_of(settled) == expected_settlement(data_dir)
 
 
 def test_a_day_too_large_for_one_task_settles_the_same(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(settlement, "TASK_ROWS", 60)
     rng, tables = random.Random(4), awkward.ledgers(rows=150)
     for rows in tables.values():
-        amounts = (rng.choice(["10", "10", "20", "35", "37", "80"]) for _ in range(30))
-        rows += [awkward.entry(1000 + n, "Sari Nur", amount, clinic_id=7) for n, amount in enumerate(amounts)]
+        for entry_id in range(1000, 1030):
+            amount = rng.choice(["10", "10", "20", "35", "37", "80"])
+            rows.append(awkward.entry(entry_id, "Sari Nur", amount, clinic_id=7))
     folder = write_tables(tmp_path, **tables)
     settled = names.one_to_one_settlement(spark, folder)
-    assert sorted(map(tuple, settled.collect())) == expected_settlement(folder)
+    assert tuples_of(settled) == expected_settlement(folder)

@@ -11,9 +11,11 @@ import pytest
 from tallyward.operators import features, quartiles, splits
 from tallyward.plans import preparation
 from tallyward.session import small_table
+from tallyward.sources.outputs import JobOutput, job_run
 from tests import awkward
 from tests.support import (
     assert_same_rows,
+    current_run,
     expected_rows,
     read_csv,
     read_json,
@@ -31,9 +33,9 @@ def test_quartiles_are_exact_for_any_spread_of_amounts(spark):
     }
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
     df = small_table(spark, [*rows, (None, Decimal(7))], "key int, amount decimal(20,2)")
-    found = {key: (q1, q3) for key, q1, q3 in quartiles.exact_quartiles(df, "amount", ["key"]).collect()}
-    expected = {key: tuple(quantiles(values, method="inclusive")[::2]) for key, values in groups.items()}
-    assert found == {**expected, None: (7, 7)}
+    found = quartiles.exact_quartiles(df, "amount", ["key"]).collect()
+    expected = {key: quantiles(values, method="inclusive")[::2] for key, values in groups.items()}
+    assert {key: [q1, q3] for key, q1, q3 in found} == {**expected, None: [7, 7]}
 
 
 def test_fences_and_scaling_by_example(spark):
@@ -104,8 +106,10 @@ def test_the_test_share_is_rounded_up_without_float_error(spark):
 
 def test_stratified_split_keeps_each_labels_share(spark, samples):
     rows = rows_of(preparation.stratified_split(spark, str(samples / "sf0.01")))
-    assert len({row["row_id"] for row in rows}) == len(read_rows(samples / "sf0.01", "audit_history"))
-    assert {row["stratified"] for row in rows} == {assert_split_by_quota(rows, "audit_label")} == {True}
+    history = read_rows(samples / "sf0.01", "audit_history")
+    assert sorted(row["row_id"] for row in rows) == sorted(row["row_id"] for row in history)
+    assert assert_split_by_quota(rows, "audit_label")
+    assert all(row["stratified"] for row in rows)
 
 
 def test_random_split_ignores_row_order(spark, samples):
@@ -128,31 +132,51 @@ def test_each_clinic_month_is_split_on_its_own(spark, data_dir):
 
 def test_prepared_table_is_exported_with_its_text_unchanged(spark, data_dir, tmp_path):
     rows = preparation.prepare_audit_features(spark, data_dir, str(tmp_path)).collect()
-    exported = read_csv(tmp_path / "prepared_audit")
-    assert sorted((int(row["row_id"]), row["patient"], row["pay_method"]) for row in exported) == sorted(
-        (row.row_id, row.patient, row.pay_method) for row in rows
-    )
-    summary = read_json(tmp_path / "summary.json")
-    assert summary["complete"]
+    run = current_run(tmp_path)
+    exported = read_csv(run / "prepared_audit")
+    texts = sorted((int(row["row_id"]), row["patient"], row["pay_method"]) for row in exported)
+    assert texts == sorted((row.row_id, row.patient, row.pay_method) for row in rows)
+    summary = read_json(run / "summary.json")
     assert summary["outliers"] == sum(row.is_outlier for row in rows)
     assert summary["repeats_removed"] == len(read_rows(data_dir, "audit_history")) - len(rows)
-    saved = sorted(path.name for path in (tmp_path / "params").iterdir())
+    saved = sorted(path.name for path in (run / "params").iterdir())
     assert saved == ["codes_account", "codes_pay_method", "fences", "scaler"]
 
 
-def test_splits_replace_earlier_ones_and_read_back_exactly(spark, data_dir, tmp_path):
-    (tmp_path / "y_test").mkdir()
-    (tmp_path / "y_test/earlier.csv").write_text("row_id,target\n1,1\n")
-    (tmp_path / "unrelated.txt").write_text("kept")
-    rows = rows_of(preparation.export_training_splits(spark, data_dir, str(tmp_path)))
+def test_exported_splits_read_back_exactly(spark, data_dir, tmp_path):
+    rows = rows_of(preparation.export_training_splits(spark, data_dir, str(tmp_path / "new")))
     assert_split_by_quota(rows, "target")
-    assert (tmp_path / "unrelated.txt").exists()
-    assert len(read_csv(tmp_path / "y_test")) == math.ceil(len(rows) / 5)
-    assert list(read_csv(tmp_path / "X_train")[0]) == ["row_id", *features.FEATURES]
+    run, test_rows = current_run(tmp_path / "new"), math.ceil(len(rows) / 5)
+    assert len(read_csv(run / "y_test")) == test_rows
+    assert list(read_csv(run / "X_train")[0]) == ["row_id", *features.FEATURES]
+    assert list(read_csv(run / "y_train")[0]) == ["row_id", "target"]
+    train_labels = read_csv(run / "reports/train_labels")
+    assert sum(int(row["row_count"]) for row in train_labels) == len(rows) - test_rows
+
+    def model_columns(table: list[dict]) -> list[dict]:
+        columns = ["row_id", *features.FEATURES, "target"]
+        return [{name: row[name] for name in columns} for row in table]
 
-    columns = ["row_id", *features.FEATURES, "target"]
     prepared = expected_rows("prepare_audit_features", data_dir)
-    assert_same_rows(*([{name: row[name] for name in columns} for row in side] for side in (rows, prepared)))
+    assert_same_rows(model_columns(rows), model_columns(prepared))
+
+
+def test_only_a_complete_run_replaces_the_outputs_of_the_one_before(spark, tmp_path):
+    def run(rows: int, stop: bool = False) -> None:
+        with job_run(spark, "export", str(tmp_path)) as output:
+            output.write_table("numbers", spark.range(rows))
+            if stop:
+                raise InterruptedError
+
+    def current_rows() -> int:
+        return JobOutput.current(spark, str(tmp_path)).read_table("numbers", "id long").count()
+
+    run(3)
+    with pytest.raises(InterruptedError):
+        run(5, stop=True)
+    assert current_rows() == 3
+    run(2)
+    assert current_rows() == 2
 
 
 def test_without_earlier_rows_nothing_can_be_scaled_or_coded(spark, tmp_path):
@@ -161,5 +185,5 @@ def test_without_earlier_rows_nothing_can_be_scaled_or_coded(spark, tmp_path):
     rows = rows_of(preparation.apply_saved_params(spark, folder, str(tmp_path / "out")))
     fitted = [*features.SCALED, *features.CODES, "is_outlier"]
     assert {row[name] for row in rows for name in fitted} == {None}
-    unseen = read_csv(tmp_path / "out/reports/unseen_categories")
+    unseen = read_csv(current_run(tmp_path / "out") / "reports/unseen_categories")
     assert sum(int(row["row_count"]) for row in unseen) == 2 * len(rows)

@@ -29,7 +29,7 @@ def test_short_sheets_are_filled_with_one_scan_and_one_shuffle(plan_of):
 
 def test_quiet_days_are_aligned_with_one_shuffle_a_side_and_one_python_step(plan_of):
     plan = plan_of(names.align_payment_names)
-    assert (count("Scan", plan), count("Exchange", plan), count("ArrowEvalPython", plan)) == (4, 2, 1)
+    assert [count(node, plan) for node in ("Scan", "Exchange", "ArrowEvalPython")] == [4, 2, 1]
     assert "posted_at" not in plan
 
 

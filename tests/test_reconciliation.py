@@ -9,10 +9,10 @@ import pytest
 from tallyward.conventions import LEDGERS
 from tallyward.operators.reconciliation import ledger_entries
 from tallyward.plans import audit
-from tallyward.sources.tables import read_table
+from tallyward.session import small_table
 from tallyward.sql_definitions import sql_definition
 from tests.awkward import DAY, entry
-from tests.support import expected_rows, read_json, run_sql, write_tables
+from tests.support import current_run, expected_rows, read_json, run_sql, tuples_of, write_tables
 
 LATER = DAY + timedelta(days=90)
 
@@ -75,7 +75,7 @@ def reconciled(spark, tmp_path_factory):
             tables[f"{ledger}_ledger"].append(entry(next(ids), clinic_id=clinic, **details))
     folder = tmp_path_factory.mktemp("cases")
     rows = audit.reconcile_ledgers(spark, write_tables(folder, **tables), str(folder / "out"))
-    return sorted(rows.collect()), folder / "out"
+    return sorted(rows.collect()), current_run(folder / "out")
 
 
 @pytest.mark.parametrize("case", CASES)
@@ -94,9 +94,13 @@ def test_targets_follow_first_appearance_and_are_delivered(reconciled):
     assert read_json(output / "summary.json")["label_rows"] == Counter(r.audit_label for r in rows)
 
 
-def test_bills_without_an_account_column_get_a_placeholder(spark, data_dir):
-    closing = read_table(spark, data_dir, "closing_ledger").drop("account")
-    assert ledger_entries({"closing": closing}).first().account == "UNKNOWN"
+def test_ledgers_may_be_text_and_lack_an_account(spark):
+    columns = "entry_id int, clinic_id int, txn_date string, patient string, amount string"
+    row = (1, 1, "14-05-2025", "a", "gratis", None)
+    closing = small_table(spark, [row], f"{columns}, pay_method string")
+    typed = ledger_entries({"closing": closing}).first()
+    assert (typed.txn_date, typed.amount) == (DAY, None)
+    assert (typed.pay_method, typed.account) == ("NAN", "UNKNOWN")
 
 
 def test_alignment_effect_compares_two_audits(spark, data_dir):
@@ -109,7 +113,7 @@ def test_alignment_effect_compares_two_audits(spark, data_dir):
     unaligned = Counter(unaligned_rows["audit_label"].to_pylist())
     aligned = Counter(row["audit_label"] for row in expected_rows("audit_labels", data_dir))
     assert aligned != unaligned
-    assert sorted(map(tuple, audit.alignment_label_effect(spark, data_dir).collect())) == [
+    assert tuples_of(audit.alignment_label_effect(spark, data_dir)) == [
         (label, aligned[label], unaligned[label], aligned[label] - unaligned[label])
         for label in sorted(aligned | unaligned)
     ]

@@ -10,25 +10,43 @@ from pyspark.ml.classification import DecisionTreeClassificationModel
 from tallyward.operators import models
 from tallyward.operators.features import FEATURES
 from tallyward.plans import scoring
-from tests.support import read_csv, read_json, read_rows, write_tables
+from tests.support import current_run, read_csv, read_json, read_rows, start_together, write_tables
 
 
-def test_labels_are_predicted_and_the_model_is_saved(spark, samples, tmp_path):
-    rows = scoring.audit_label_classifier(spark, str(samples / "sf0.01"), str(tmp_path)).collect()
+@pytest.fixture(scope="module")
+def out(tmp_path_factory):
+    return tmp_path_factory.mktemp("models")
+
+
+@pytest.fixture(scope="module")
+def fitted(spark, samples, out):
+    data = str(samples / "sf0.01")
+    return start_together(
+        {
+            "labels": lambda: scoring.audit_label_classifier(spark, data, f"{out}/labels"),
+            "risks": lambda: scoring.fraud_risk_scores(spark, data, f"{out}/risks"),
+            "ranking": lambda: scoring.label_feature_importance(spark, data),
+        }
+    )
+
+
+def test_labels_are_predicted_and_the_model_is_saved(fitted, out):
+    rows, run = fitted["labels"].result().collect(), current_run(out / "labels")
     tested = [row for row in rows if row.split == "test"]
     accuracy = mean(row.predicted_label == row.audit_label for row in tested)
     assert accuracy >= 0.8
-    assert {row.predicted_label for row in rows} <= {r.audit_label for r in rows if r.split == "train"}
+    trained_labels = {row.audit_label for row in rows if row.split == "train"}
+    assert {row.predicted_label for row in rows} <= trained_labels
 
-    assert read_json(tmp_path / "summary.json")["test_accuracy"] == pytest.approx(accuracy)
-    recall = {row["label"]: row["recall"] for row in read_csv(tmp_path / "reports/label_scores")}
+    assert read_json(run / "summary.json")["test_accuracy"] == pytest.approx(accuracy)
+    recall = {row["label"]: row["recall"] for row in read_csv(run / "reports/label_scores")}
     cleared = [row.predicted_label == "cleared" for row in tested if row.audit_label == "cleared"]
     assert float(recall["cleared"]) == pytest.approx(mean(cleared))
-    assert DecisionTreeClassificationModel.load(str(tmp_path / "model")).numFeatures == len(FEATURES)
+    assert DecisionTreeClassificationModel.load(str(run / "model")).numFeatures == len(FEATURES)
 
 
-def test_risky_rows_outscore_the_others(spark, samples, tmp_path):
-    rows = scoring.fraud_risk_scores(spark, str(samples / "sf0.01"), str(tmp_path)).collect()
+def test_risky_rows_outscore_the_others(fitted, out):
+    rows, run = fitted["risks"].result().collect(), current_run(out / "risks")
     assert all(0 <= row.risk_score <= 1 for row in rows)
     risky, other = (
         [row.risk_score for row in rows if row.split == "test" and row.is_risk == kind]
@@ -36,24 +54,27 @@ def test_risky_rows_outscore_the_others(spark, samples, tmp_path):
     )
     quality = mean((a > b) + (a == b) / 2 for a in risky for b in other)
     assert quality >= 0.85
-    reported = read_json(tmp_path / "summary.json")["test_area_under_roc"]
+    reported = read_json(run / "summary.json")["test_area_under_roc"]
     assert reported == pytest.approx(quality, abs=0.01)
 
 
 def test_train_rows_of_one_kind_give_equal_scores(spark):
     rows = spark.range(30).selectExpr(
-        *(f"id AS {name}" for name in FEATURES), "id > 25 AS is_risk", "if(id < 20, 'train', 'test') split"
+        *(f"id AS {name}" for name in FEATURES),
+        "id > 25 AS is_risk",
+        "if(id < 20, 'train', 'test') AS split",
     )
     assert {row.risk_score for row in models.score_risk(rows).collect()} == {0.0}
 
 
-def test_the_difference_matters_and_the_calendar_does_not(spark, samples):
-    ranking = scoring.label_feature_importance(spark, str(samples / "sf0.01")).collect()
+def test_the_difference_matters_and_the_calendar_does_not(fitted):
+    ranking = fitted["ranking"].result().collect()
     by_name = {row.feature: row for row in ranking}
     assert sorted(by_name) == sorted(FEATURES)
     assert sum(row.importance for row in ranking) == pytest.approx(1)
     assert by_name["difference_scaled"].importance_rank == 1
-    assert by_name["difference_scaled"].accuracy_loss > 0.2 > 0.02 > by_name["weekday"].accuracy_loss
+    assert by_name["difference_scaled"].accuracy_loss > 0.2
+    assert by_name["weekday"].accuracy_loss < 0.02
 
 
 def test_odd_combinations_of_ordinary_amounts_score_high(spark, samples, tmp_path):
@@ -67,10 +88,11 @@ def test_odd_combinations_of_ordinary_amounts_score_high(spark, samples, tmp_pat
     usual = {4: (200_000, 200_000, 0, 0)}
     for row_id, amounts in (planted | usual).items():
         columns = ("closing_amt", "cashbook_amt", "transfer_amt", "counter_amt")
-        changes = dict(zip(columns, map(Decimal, amounts)), row_id=row_id, txn_date=date(2024, 5, 6))
-        history.append(history[0] | changes)
+        row = history[0] | {"row_id": row_id, "txn_date": date(2024, 5, 6)}
+        history.append(row | dict(zip(columns, map(Decimal, amounts))))
     scores = scoring.payment_anomaly_scores(spark, write_tables(tmp_path, audit_history=history))
     found = {row.row_id: row for row in scores.collect()}
     assert all(found[row_id].rarer_share < 0.03 for row_id in planted)
-    assert [found[row_id].main_factor for row_id in planted] == ["channels", "difference", "channels"]
+    factors = [found[row_id].main_factor for row_id in planted]
+    assert factors == ["channels", "difference", "channels"]
     assert found[4].rarer_share > 0.5

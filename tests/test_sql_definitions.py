@@ -1,37 +1,53 @@
-"""Every job whose result SQL can state is compared with that statement."""
+"""Every batch job whose result SQL can state is compared with that statement."""
+
+from functools import partial
 
 import pytest
 
 from tallyward.cli import jobs
 from tallyward.sql_definitions import has_sql_definition
-from tests.support import assert_same_rows, expected_rows, rows_of
-
-BATCH_JOBS = [name for name in jobs() if has_sql_definition(name) and not name.startswith("stream")]
+from tests.support import assert_same_rows, expected_rows, rows_of, start_together
 
 
-@pytest.mark.parametrize("name", BATCH_JOBS)
-def test_job_matches_its_sql(spark, data_dir, name):
-    result = jobs()[name](spark, data_dir)
+def compare(spark, data_dir: str, name: str) -> None:
     expected = expected_rows(name, data_dir)
     assert expected
-    assert_same_rows(rows_of(result), expected)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "clean_transfer",
-        "closing_row_fates",
-        "closing_inherited_amounts",
-        "cashbook_payer_names",
-        "similar_name_pairs",
-        "ambiguous_alignments",
-        "match_threshold_sweep",
-        "near_date_bill_candidates",
-        "patient_name_clusters",
-        "reconcile_ledgers",
-        "flag_outliers",
-    ],
-)
-def test_large_group_paths_give_the_same_result(spark, data_dir, tiny_limits, name):
-    assert_same_rows(rows_of(jobs()[name](spark, data_dir)), expected_rows(name, data_dir))
+    assert_same_rows(rows_of(jobs()[name](spark, data_dir)), expected)
+
+
+@pytest.fixture(scope="class")
+def comparisons(request, spark, data_dir):
+    """The outcome for each job that the class's selected tests name."""
+    selected = [test for test in request.session.items if test.cls is request.cls]
+    names = [test.callspec.params["name"] for test in selected]
+    return start_together({name: partial(compare, spark, data_dir, name) for name in names})
+
+
+class TestUsualSizes:
+    @pytest.mark.parametrize(
+        "name", [name for name in jobs() if has_sql_definition(name) and "stream" not in name]
+    )
+    def test_job_matches_its_sql(self, comparisons, name):
+        comparisons[name].result()
+
+
+class TestVeryLargeGroups:
+    @pytest.mark.parametrize(
+        "name",
+        [
+            "near_date_bill_candidates",
+            "reconcile_ledgers",
+            "label_distribution",
+            "patient_name_clusters",
+            "match_threshold_sweep",
+            "ambiguous_alignments",
+            "similar_name_pairs",
+            "flag_outliers",
+            "clean_transfer",
+            "closing_row_fates",
+            "closing_inherited_amounts",
+            "cashbook_payer_names",
+        ],
+    )
+    def test_job_matches_its_sql(self, tiny_limits, comparisons, name):
+        comparisons[name].result()

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from tallyward.conventions import CHANNELS, LEDGERS
 from tallyward.session import small_table
 from tallyward.sources import stored_table
-from tallyward.sources.files import write_text
+from tallyward.sources.files import mark_complete
 from tallyward.sources.stored_table import StoredTable
 from tallyward.streaming.ledgers import (
     stream_align_payments,
@@ -18,7 +18,7 @@ from tallyward.streaming.ledgers import (
 from tallyward.streaming.scaler import stream_scaler_params
 from tallyward.streaming.uploads import stream_workbook_uploads
 from tests import uploads
-from tests.support import assert_same_rows, expected_rows, read_csv, read_rows, rows_of, write_tables
+from tests.support import assert_same_rows, expected_rows, read_rows, rows_of, write_tables
 
 LEDGER_TABLES = [f"{ledger}_ledger" for ledger in LEDGERS]
 
@@ -42,17 +42,17 @@ def deliveries(folder, tables: list[str], count: int) -> list[dict[str, list[dic
 def test_a_stopped_stream_resumes_to_the_batch_result(
     spark, data_dir, tmp_path, monkeypatch, job, tables, last_table
 ):
-    def stop_before_last_commit(session, path, text):
+    def stop_before_last_commit(session, path):
         if path.startswith(f"{out}/{last_table}/"):
             raise InterruptedError("stopped before the commit")
-        write_text(session, path, text)
+        mark_complete(session, path)
 
     out = str(tmp_path / "out")
     first, second = deliveries(data_dir, tables, 2)
     job(spark, write_tables(tmp_path, "first", **first), out)
     folder = write_tables(tmp_path, "second", **second)
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped"):
-        patched.setattr(stored_table, "write_text", stop_before_last_commit)
+        patched.setattr(stored_table, "mark_complete", stop_before_last_commit)
         job(spark, folder, out)
     assert_same_rows(rows_of(job(spark, folder, out)), expected_rows(job.__name__, data_dir))
 
@@ -80,16 +80,17 @@ def test_only_each_files_newest_upload_is_kept(spark, tmp_path):
     assert sorted({row.file_id for row in rows}) == kept
     assert len({(row.file_id, row.sheet, row.row_no) for row in rows}) == len(rows)
     assert [row.cells[5] for row in sorted(rows) if row.file_id == 25] == [None, "60"]
-    set_aside = read_csv(out / "reports/unreadable_uploads")
-    assert sorted(row["file_id"] for row in set_aside) == ["15", "33"]
+    set_aside = StoredTable(spark, str(out / "unreadable_uploads")).rows().collect()
+    assert sorted(row.file_id for row in set_aside if row.error) == [15, 33]
 
 
-def test_a_stored_table_replaces_and_deletes_by_key_across_a_snapshot(spark, tmp_path):
+def test_a_stored_table_replaces_and_deletes_by_key_across_a_snapshot(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "CHANGES_PER_SNAPSHOT", 2)
     table = StoredTable(spark, str(tmp_path), ["key"])
 
     def replace(version: int, rows: list[tuple], keys: list) -> None:
         listed = small_table(spark, [(key,) for key in keys], "key int")
-        table.replace(version, small_table(spark, rows, "key int, value string"), listed)
+        table.write(version, small_table(spark, rows, "key int, value string"), listed)
 
     def values(**when) -> str:
         return "".join(sorted(row.value for row in table.rows(**when).collect()))
@@ -100,6 +101,10 @@ def test_a_stored_table_replaces_and_deletes_by_key_across_a_snapshot(spark, tmp
     replace(1, [(None, "f")], [None, 2])
     replace(1, [(None, "x")], [None])
     assert (values(), values(before=1)) == ("abef", "abcde")
-    table.compact()
-    replace(2, [(1, "g")], [1])
-    assert (values(), table.next_version, table.keys().count()) == ("efg", 3, 4)
+    replace(2, [(4, "g")], [4])
+    replace(3, [(1, "h")], [1])
+    assert (values(), table.next_version, table.keys().count()) == ("efgh", 4, 5)
+    assert {path.split("/")[-3][:-9] for path in table.rows().inputFiles()} == {
+        "000002-snapshot",
+        "000003-change",
+    }

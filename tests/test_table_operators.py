@@ -47,9 +47,10 @@ def test_table_profile_counts_each_column(spark, data_dir):
 
 
 def test_binding_can_insist_on_a_width(spark):
-    sheet = small_table(spark, [("s", 1, ["a", "b"])], "sheet string, row_no long, cells array<string>")
+    sheet = small_table(spark, [(0, 1, ["a", "b"])], "sheet int, row_no long, cells array<string>")
     rows = grid.paginate(sheet, ["sheet"], one_page=True)
-    assert grid.bind_columns(rows, {"x": 1, "y": "a", "z": "c"}, width=2).first()[-3:] == ("b", "a", None)
+    bound = grid.bind_columns(rows, {"x": 1, "y": "a", "z": "c"}, width=2).first()
+    assert (bound.x, bound.y, bound.z) == ("b", "a", None)
     with pytest.raises(SparkRuntimeException, match="3 columns but found 2"):
         grid.bind_columns(rows, {"x": 1}, width=3).collect()
 

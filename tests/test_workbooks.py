@@ -11,7 +11,7 @@ from tallyward.session import small_table
 from tallyward.sources.workbooks import read_sheet
 from tallyward.sources.xlsx import NULL_TEXTS, decode_workbooks, grid_rows, sheet_notes
 from tests import uploads
-from tests.support import read_csv, read_rows, workbook, write_tables
+from tests.support import current_run, read_csv, read_rows, tuples_of, workbook, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +39,8 @@ def test_every_kind_of_cell_is_read(spark):
         '<c t="e"><v>#REF!</v></c>': None,
     }
     rows = f'<row r="2">{"".join(cells)}<c r="AB2" s="3"/></row><row r="9"><c s="1"/></row>'
-    strings = "<si><r><t> Ny.</t></r><r><t> Dewi </t></r><rPh><t>x</t></rPh></si><si><t>N/A</t></si>"
+    pieces = "<r><t> Ny.</t></r><r><t> Dewi </t></r><rPh><t>x</t></rPh>"
+    strings = f"<si>{pieces}</si><si><t>N/A</t></si>"
     note, blank, filled = decode(spark, workbook({"s": rows}, strings)).collect()
     assert (note.row_count, note.width, note.filled_cells) == (2, len(cells), len(cells) - 1)
     assert (blank.row_no, blank.cells) == (1, [None] * len(cells))
@@ -52,7 +53,7 @@ def test_sample_sheets_survive_a_trip_through_workbooks(spark, samples):
         cells = [None if cell in NULL_TEXTS else cell or None for cell in row["cells"]]
         books[row["clinic_id"], row["source_file"]][row["sheet"]].append([*cells, "end"])
     decoded = grid_rows(decode(spark, *map(workbook, books.values())))
-    assert sorted(map(tuple, decoded.collect())) == sorted(
+    assert tuples_of(decoded) == sorted(
         (file, sheet, row_no, cells)
         for file, sheets in enumerate(books.values())
         for sheet, rows in sheets.items()
@@ -86,19 +87,22 @@ def test_each_ledger_of_a_submission_gets_its_own_status(spark, upload_dir):
 
 def test_a_submission_is_loaded_wholly_or_not_at_all(spark, upload_dir, tmp_path):
     rows = ingestion.load_ledger_sheets(spark, upload_dir, str(tmp_path)).collect()
-    assert {row[:2] for row in rows} == {(n, ledger) for n in (1, 2, 5, 7, 8) for ledger in LEDGERS} - {
-        (8, "cashbook")
-    }
+    sheets = {(number, ledger) for number in (1, 2, 5, 7, 8) for ledger in LEDGERS}
+    assert {row[:2] for row in rows} == sheets - {(8, "cashbook")}
     assert [row.cells[5] for row in sorted(rows) if row[:2] == (2, "cashbook")] == [None, "60"]
-    unloaded = read_csv(tmp_path / "reports/unloaded_sheets")
+    unloaded = read_csv(current_run(tmp_path) / "reports/unloaded_sheets")
     assert {(row["submission_id"], row["fault"]) for row in unloaded} == {
         ("3", "missing_file"),
         ("4", "unreadable_file"),
         ("6", "missing_file"),
     }
-    loaded = read_csv(tmp_path / "reports/loaded_sheets")
-    sizes = {(row["submission_id"], row["ledger"]): (row["row_count"], row["width"]) for row in loaded}
-    assert (len(sizes), sizes["5", "counter"], sizes["8", "cashbook"]) == (20, ("6", "12"), ("0", "0"))
+    loaded = read_csv(current_run(tmp_path) / "reports/loaded_sheets")
+    sizes = {
+        (int(row["submission_id"]), row["ledger"]): f"{row['row_count']} x {row['width']}"
+        for row in loaded
+    }
+    assert sizes.keys() == sheets
+    assert (sizes[5, "counter"], sizes[8, "cashbook"]) == ("6 x 12", "0 x 0")
 
 
 def test_folder_scan_reads_first_sheets_and_reports_the_rest(spark, upload_dir, tmp_path):
@@ -109,9 +113,10 @@ def test_folder_scan_reads_first_sheets_and_reports_the_rest(spark, upload_dir,
     assert files[10] == (True, "TRANSFERAN", 7, 11, 50)
     assert files[12] == (True, "Catatan", 0, 0, 0)
     assert files[13] == (False, None, None, None, None)
-    unreadable = read_csv(tmp_path / "reports/unreadable_files")
+    unreadable = read_csv(current_run(tmp_path) / "reports/unreadable_files")
     assert sorted(row["file_id"] for row in unreadable if row["error"]) == ["13", "15", "33"]
-    assert spark.read.parquet(str(tmp_path / "first_sheet_rows")).where("file_id = 10").count() == 7
+    delivered = spark.read.parquet(str(current_run(tmp_path) / "first_sheet_rows"))
+    assert delivered.where("file_id = 10").count() == 7
 
 
 def test_revisions_are_compared_in_upload_order(spark, upload_dir):
@@ -135,7 +140,8 @@ def test_plain_folders_and_files_are_read_too(spark, tmp_path):
         (folder / name).write_bytes(content)
 
     scanned = ingestion.scan_folder(spark, str(folder), str(tmp_path / "out"))
-    assert dict(scanned.select("file_name", "readable").collect()) == {"a.xlsx": True, "cut.xlsx": False}
+    readable = dict(scanned.select("file_name", "readable").collect())
+    assert readable == {"a.xlsx": True, "cut.xlsx": False}
     assert read_sheet(spark, str(folder / "a.xlsx"), "TO").count() == 6
     with pytest.raises(SparkRuntimeException, match="missing_sheet"):
         read_sheet(spark, str(folder / "a.xlsx"), "to").count()
