@@ -183,7 +183,7 @@ def _best_offers(members: DataFrame, block: Sequence[str]) -> DataFrame:
     )
 
 
-def _certain_pairs(members: DataFrame, block: Sequence[str]) -> DataFrame:
+def certain_pairs(members: DataFrame, block: Sequence[str]) -> DataFrame:
     """Pairs that one rule is sure to accept, found with joins alone; at least one in each group.
 
     Where a slot of bills and a slot of payments are each other's best offer, their entries pair off
@@ -213,7 +213,7 @@ def _settle_large_blocks(members: DataFrame, block: Sequence[str]) -> Iterator[D
             grouped = _in_independent_groups(members.where(f"rule = {rule}"), block)
             pairs, large = _settle_small_groups(grouped, [*block, "component"])
             unsettled = large is not None
-            pairs = materialize(pairs.union(_certain_pairs(large, block)) if unsettled else pairs)
+            pairs = materialize(pairs.union(certain_pairs(large, block)) if unsettled else pairs)
             members = materialize(_without_paired(members.where(f"rule >= {rule}"), pairs))
             yield pairs
 

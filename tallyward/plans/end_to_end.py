@@ -59,11 +59,12 @@ def build_dataset(
     audit = audit_submissions(submissions, workbooks.decode_submissions(submissions, uploads))
     numbered = sort_and_number(audit.rows, [SCOPE, *audit_order()], keep=[SCOPE, *AUDIT_COLUMNS])
     prepared = features.prepare_features(numbered, SCOPE)
-    rows, _, _ = side_by_side(
+    rows, *_ = side_by_side(
         output.spark,
         partial(features.split_for_training, prepared.rows, test_size, seed),
         partial(export_prepared, output, prepared),
         partial(output.report, "rejected_sheets", audit.faults),
+        partial(output.note_totals, audit.faults, rejected_sheets="count(*)"),
     )
     write_splits(output, rows)
     return replace(prepared, rows=rows)

@@ -103,7 +103,7 @@ def job_run(spark: SparkSession, job: str, output_dir: str | None = None) -> Ite
 
     Without an output folder, a new one in the cluster's shared folder is used.
     """
-    output_dir = output_dir.rstrip("/") if output_dir else fresh_folder(spark, job)
+    output_dir = str(output_dir).rstrip("/") if output_dir else fresh_folder(spark, job)
     last_run = max((number for number, _, _ in complete_folders(spark, output_dir)), default=0)
     output = JobOutput(spark, output_dir, new_attempt(output_dir, last_run + 1, "run"))
     yield output

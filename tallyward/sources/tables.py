@@ -37,7 +37,7 @@ SCHEMAS = {
 
 def literal_path(path: str) -> str:
     """Escape the characters of a path that Hadoop would read as a pattern."""
-    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", str(path))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """Plain SQL statements of what the jobs return, in DuckDB's dialect, for checking them against.
 
 Each lies in the ``sql`` folder beside its job. They favour being obviously right over being fast. A
-first line ``-- uses: a, b`` names the other statements that one reads as tables.
+first line ``-- uses: a, b`` names the other statements that one reads as tables. ``{{name}}`` runs
+another statement in place, over any tables that the enclosing one defines in their stead.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection
 from functools import cache
 from importlib import resources
@@ -34,11 +36,17 @@ def _steps(name: str, given: Collection[str]) -> list[str]:
     return list(dict.fromkeys([*earlier, name]))
 
 
+def _expanded(name: str) -> str:
+    text = _statements()[name]
+    defined = re.findall(r"(\w+) AS \(", text)
+    return re.sub(r"\{\{(\w+)\}\}", lambda inner: f"({sql_definition(inner[1], defined)})", text)
+
+
 def has_sql_definition(name: str) -> bool:
     return name in _statements()
 
 
 def sql_definition(name: str, given: Collection[str] = ()) -> str:
     """One query over the input tables, and over any steps that are ``given`` as tables instead."""
-    steps = ",\n".join(f"{step} AS (\n{_statements()[step]})" for step in _steps(name, given))
+    steps = ",\n".join(f"{step} AS (\n{_expanded(step)})" for step in _steps(name, given))
     return f"WITH {steps}\nSELECT * FROM {name}"

@@ -16,7 +16,6 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyward.conventions import LEDGERS
 from tallyward.sources.tables import SCHEMAS
 from tallyward.sql_definitions import sql_definition
 
@@ -57,32 +56,18 @@ def current_run(output_dir) -> Path:
     return max(Path(output_dir).glob("*-run-*/_COMPLETE")).parent
 
 
-def run_sql(query: str, folder=None, **tables: pa.Table) -> pa.Table:
-    """Run a query in DuckDB over the tables in a folder, and over tables given by name."""
+def expected_table(name: str, folder=None, **tables: pa.Table) -> pa.Table:
+    """Run a job's SQL statement over the tables in a folder, and over tables given by name."""
     with duckdb.connect() as database:
         for location in Path(folder).glob("*.parquet") if folder else ():
             tables.setdefault(location.stem, pq.read_table(location))
-        for name, table in tables.items():
-            database.register(name, table)
-        return pa.table(database.sql(query))
+        for table_name, table in tables.items():
+            database.register(table_name, table)
+        return pa.table(database.sql(sql_definition(name)))
 
 
 def expected_rows(name: str, folder=None, **tables: pa.Table) -> list[dict]:
-    return run_sql(sql_definition(name), folder, **tables).to_pylist()
-
-
-def expected_audit_of_sheets(sheet_rows: list[dict]) -> pa.Table:
-    """Clean and reconcile sheet rows in SQL, each clinic's sheets together."""
-    grid = as_arrow("sheet_rows", sheet_rows)
-    ledgers = {
-        f"{ledger}_ledger": run_sql(
-            "SELECT row_number() OVER (ORDER BY source_file, sheet, row_no) AS entry_id,"
-            f" 0 AS posted_at, * FROM ({sql_definition(f'clean_{ledger}')})",
-            sheet_rows=grid,
-        )
-        for ledger in LEDGERS
-    }
-    return run_sql(sql_definition("reconcile_ledgers"), **ledgers)
+    return expected_table(name, folder, **tables).to_pylist()
 
 
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:

@@ -12,13 +12,13 @@ from tallyward.plans import end_to_end, ingestion, refresh
 from tallyward.sources import stored_table
 from tests import uploads
 from tests.support import (
+    as_arrow,
     assert_same_rows,
     current_run,
-    expected_audit_of_sheets,
     expected_rows,
+    expected_table,
     read_csv,
     read_json,
-    read_rows,
     rows_of,
     tuples_of,
     write_tables,
@@ -29,19 +29,16 @@ def expected_audit_of_submissions(spark, folder) -> pa.Table:
     """The audit of the accepted submissions' sheets, with each submission as a clinic."""
     accepted = ingestion.validate_submissions(spark, folder).where("accepted")
     loaded = ingestion.load_ledger_sheets(spark, folder)
-    return expected_audit_of_sheets(
-        [
-            row
-            | {"clinic_id": row["submission_id"], "source_file": "file"}
-            | {"sheet": LAYOUTS[row["ledger"]].sheet_names[0]}
-            for row in rows_of(loaded.join(accepted, "submission_id", "left_semi"))
-        ]
-    )
+    grid = rows_of(loaded.join(accepted, "submission_id", "left_semi"))
+    for row in grid:
+        sheet = LAYOUTS[row["ledger"]].sheet_names[0]
+        row.update(clinic_id=row["submission_id"], source_file="file", sheet=sheet)
+    return expected_table("audit_from_sheets", sheet_rows=as_arrow("sheet_rows", grid))
 
 
 def test_sheets_become_an_exported_audit(spark, data_dir, tmp_path):
     rows = rows_of(end_to_end.audit_from_sheets(spark, data_dir, str(tmp_path)))
-    assert_same_rows(rows, expected_audit_of_sheets(read_rows(data_dir, "sheet_rows")).to_pylist())
+    assert_same_rows(rows, expected_rows("audit_from_sheets", data_dir))
     run = current_run(tmp_path)
     assert len(read_csv(run / "audit")) == len(rows)
     faults = [row["status"] for row in expected_rows("validate_sheet_layouts", data_dir)]

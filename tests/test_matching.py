@@ -126,6 +126,15 @@ def accept_in_order(candidates) -> list[tuple]:
     return accepted
 
 
+def settle_by_listing(members: list[tuple]) -> list[tuple]:
+    """Try every pair of (rule, pool, cents, ledger, entry_id) rows."""
+    return accept_in_order(
+        (bill[0], abs(bill[2] - payment[2]), bill[3:], payment[3:])
+        for bill, payment in itertools.product(members, repeat=2)
+        if bill[:2] == payment[:2] and bill[3] == "closing" != payment[3]
+    )
+
+
 @settings(deadline=None, database=None, max_examples=500)
 @given(
     st.lists(
@@ -143,12 +152,27 @@ def test_pools_settle_as_listing_every_pair_would(entries):
         for entry_id, (ledger, cents, pools) in enumerate(entries)
         for rule, pool in pools
     ]
-    candidates = [
-        (bill[0], abs(bill[2] - payment[2]), bill[3:], payment[3:])
-        for bill, payment in itertools.product(members, repeat=2)
-        if bill[:2] == payment[:2] and bill[3] == "closing" != payment[3]
+    assert list(settlement.best_fit_first(members)) == settle_by_listing(members)
+
+
+def test_pairs_found_with_joins_are_always_right_and_never_none(spark):
+    rng = random.Random(8)
+    blocks = [
+        [
+            (0, pool, cents, ledger, 100 * block + entry_id)
+            for entry_id in range(rng.randint(2, 30))
+            for ledger, cents in [(rng.choice([*LEDGERS, "closing"]), rng.randint(0, block % 7))]
+            for pool in rng.sample("pqrs"[: 2 + block % 3], rng.randint(1, 2))
+        ]
+        for block in range(300)
     ]
-    assert list(settlement.best_fit_first(members)) == accept_in_order(candidates)
+    rows = [(block, *member) for block, members in enumerate(blocks) for member in members]
+    columns = "block int, rule int, pool string, cents long, ledger string, entry_id long"
+    found = tuples_of(settlement.certain_pairs(small_table(spark, rows, columns), ["block"]))
+    expected = {pair for members in blocks for pair in settle_by_listing(members)}
+    assert len(set(found)) == len(found)
+    assert set(found) <= expected
+    assert {bill // 100 for *_, bill in found} == {bill // 100 for *_, bill in expected}
 
 
 def expected_settlement(folder) -> list[tuple]:

@@ -10,9 +10,8 @@ from tallyward.conventions import LEDGERS
 from tallyward.operators.reconciliation import ledger_entries
 from tallyward.plans import audit
 from tallyward.session import small_table
-from tallyward.sql_definitions import sql_definition
 from tests.awkward import DAY, entry
-from tests.support import current_run, expected_rows, read_json, run_sql, tuples_of, write_tables
+from tests.support import current_run, read_json, write_tables
 
 LATER = DAY + timedelta(days=90)
 
@@ -101,19 +100,3 @@ def test_ledgers_may_be_text_and_lack_an_account(spark):
     typed = ledger_entries({"closing": closing}).first()
     assert (typed.txn_date, typed.amount) == (DAY, None)
     assert (typed.pay_method, typed.account) == ("NAN", "UNKNOWN")
-
-
-def test_alignment_effect_compares_two_audits(spark, data_dir):
-    as_paid = run_sql(
-        "SELECT * EXCLUDE (posted_at, match_key) FROM (" + sql_definition("entries") + ")", data_dir
-    )
-    unaligned_rows = run_sql(
-        sql_definition("labelled_rows", given=["aligned_entries"]), aligned_entries=as_paid
-    )
-    unaligned = Counter(unaligned_rows["audit_label"].to_pylist())
-    aligned = Counter(row["audit_label"] for row in expected_rows("audit_labels", data_dir))
-    assert aligned != unaligned
-    assert tuples_of(audit.alignment_label_effect(spark, data_dir)) == [
-        (label, aligned[label], unaligned[label], aligned[label] - unaligned[label])
-        for label in sorted(aligned | unaligned)
-    ]
