@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyward.functions.sql_text import names
-from tallyward.session import shuffle_partitions, small_table
+from tallyward.session import materialize, shuffle_partitions, small_table
 
 SMALL_TABLE_ROWS = 20_000
 SMALL_TABLE_CHARACTERS = 4_000_000
@@ -125,14 +125,16 @@ class Lookup:
         return self._fetched == []
 
     @cached_property
-    def _broadcast(self) -> DataFrame:
+    def _joinable(self) -> DataFrame:
+        if not self.is_small:
+            return materialize(self._table)
         return F.broadcast(small_table(self._table.sparkSession, self._fetched, self._table.schema))
 
     def join(self, rows: DataFrame, spread_by: Sequence[str], how: str = "left") -> DataFrame:
         """Join the table onto ``rows``, as ``lookup_join`` does."""
         if self.is_small:
-            return join_null_safe(rows, self._broadcast, self._keys, how)
-        return lookup_join(rows, self._table, self._keys, spread_by, how)
+            return join_null_safe(rows, self._joinable, self._keys, how)
+        return lookup_join(rows, self._joinable, self._keys, spread_by, how)
 
 
 def split_by_size(

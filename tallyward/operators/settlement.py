@@ -46,7 +46,11 @@ ship_with_tasks(__name__)
 
 
 def best_fit_first(members: Iterable[tuple]) -> Iterator[tuple[str, int, int]]:
-    """Settle one group, with a heap of the offers between neighbouring slots."""
+    """Settle one group, with a heap of the offers between neighbouring slots.
+
+    A member is (rule, pool, cents, ledger, entry_id). An offer goes stale when one of its entries
+    is taken through another pool; it is then renewed when it comes up. Emptied slots are unlinked.
+    """
     waiting = defaultdict(list)
     for rule, pool, cents, ledger, entry_id in members:
         waiting[rule, pool, cents, ledger == "closing"].append((ledger, entry_id))
@@ -104,6 +108,21 @@ def _settle_small_groups(
     return in_order.mapInArrow(_settle_sorted, from_arrow_schema(_PAIRS)), large
 
 
+def _ratio_pools(entries: DataFrame, block: Sequence[str]) -> DataFrame:
+    """Two similar keys meet in the pool of the one with more entries, which is not multiplied."""
+    payers, bills = (
+        entries.where(f"side = {side}")
+        .groupBy(*block, "key")
+        .count()
+        .toDF(*block, f"key_{suffix}", f"entries_{suffix}")
+        for side, suffix in enumerate("ab")
+    )
+    pairs = high_ratio_pairs(payers, bills, block, "key_a <> key_b")
+    pool = "if(entries_a > entries_b, 'a' || key_a, 'b' || key_b) AS pool"
+    ends = pairs.selectExpr(*block, pool, "posexplode(array(key_a, key_b)) AS (side, key)")
+    return materialize(ends.distinct())
+
+
 def _pool_members(entries: DataFrame, block: Sequence[str]) -> DataFrame:
     """One row per entry and pool.
 
@@ -114,16 +133,9 @@ def _pool_members(entries: DataFrame, block: Sequence[str]) -> DataFrame:
             *block, *_ENTRY, "key", f"int({IS_BILL}) AS side", "bigint(amount * 100) AS cents"
         )
     )
-    keys_a, keys_b = (
-        entries.where(f"side = {side}").selectExpr(*block, f"key AS {name}").distinct()
-        for side, name in enumerate(("key_a", "key_b"))
-    )
-    ratio_pools = high_ratio_pairs(keys_a, keys_b, block, "key_a <> key_b").selectExpr(
-        *block, "key_a || '|' || key_b AS pool", "posexplode(array(key_a, key_b)) AS (side, key)"
-    )
     by_rule = {
         _EQUAL: derive(entries, pool="key"),
-        _RATIO: pair_join(entries, materialize(ratio_pools), [*block, "side", "key"]),
+        _RATIO: pair_join(entries, _ratio_pools(entries, block), ["key", "side", *block]),
         _TOKEN: derive(entries, pool=f"explode({pools_of('key')})"),
     }
     members = (derive(df, rule=str(rule)).select(*block, *_MEMBER) for rule, df in by_rule.items())

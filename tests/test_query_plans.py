@@ -47,5 +47,10 @@ def test_previews_are_cut_before_the_shuffle(plan_of):
     assert plan_of(sheets.preview_sheets).count("5, Partial") == 2
 
 
+def test_a_split_shuffles_only_the_range_in_which_a_quota_runs_out(plan_of):
+    plan = plan_of(preparation.stratified_split)
+    assert (count("Exchange", plan), count("BroadcastHashJoin", plan)) == (1, 2)
+
+
 def test_scaling_is_applied_without_a_join_or_a_shuffle(plan_of):
     assert not re.search("Join|Exchange", plan_of(preparation.standardize_amounts))

@@ -5,6 +5,7 @@ from functools import partial
 import pytest
 
 from tallyward.cli import jobs
+from tallyward.operators import joins
 from tallyward.sql_definitions import has_sql_definition
 from tests.support import assert_same_rows, expected_rows, rows_of, start_together
 
@@ -31,6 +32,19 @@ class TestUsualSizes:
         comparisons[name].result()
 
 
+@pytest.fixture(scope="class")
+def no_small_tables():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "SMALL_TABLE_ROWS", 0)
+        yield
+
+
+class TestNothingSmallEnoughToBroadcast:
+    @pytest.mark.parametrize("name", ["reconcile_ledgers", "prepare_audit_features", "iqr_bounds"])
+    def test_job_matches_its_sql(self, tiny_limits, no_small_tables, comparisons, name):
+        comparisons[name].result()
+
+
 class TestVeryLargeGroups:
     @pytest.mark.parametrize(
         "name",
