@@ -120,14 +120,18 @@ BILLING_TITLES = ("ny.", "an.", "tn.", "nn.")
 ON_BEHALF_OF = "a/n"
 RECEIPT_KEYWORDS = ("a/n", "Rajal Kebidanan", "Rajal IGD", "Poli Anak", "Rajal DVE", "Vaksin")
 
-# Services that a cash-book line may name before the payer.
-SERVICE_PREFIXES = (
+# Patterns for what a cash-book line may put before the payer: a service, "a/n" or a title.
+PAYER_PREFIXES = (
     "Ranap Naik Kelas",
     "laboratorium",
     "Imunisasi",
     "Ranap Umum",
     "Poli Bedah",
     "Poli Kulit",
+    r"a\s*/\s*n\.?",
+    r"ny\.?(?=\s|[A-Z]|$)",
+    r"tn\.?(?=\s|[A-Z]|$)",
+    r"an\.?(?=\s)",
 )
 
 # Fragments of a payment method that claim a channel, and the method that each channel implies.

@@ -24,9 +24,6 @@ TOKEN = "[A-Z]{3,}"
 _UNICODE = "(?U)"
 _ANY_CASE = "(?iU)"
 
-# What may stand before a payer besides a service: a/n, and the titles Ny, Tn and An.
-_PAYER_LEAD_INS = (r"a\s*/\s*n\.?", r"(?:ny|tn)\.?(?=[\sA-Z]|\z)", r"an\.?(?=\s)")
-
 
 def _either(phrases: Sequence[str]) -> str:
     return "|".join(re.escape(phrase) for phrase in phrases)
@@ -83,13 +80,13 @@ def remove_keywords(
 
 
 def strip_prefixes(
-    text: Column | str, prefixes: Sequence[str] = conventions.SERVICE_PREFIXES
+    text: Column | str, prefixes: Sequence[str] = conventions.PAYER_PREFIXES
 ) -> Column:
-    """Remove the run of services and titles that leads up to a payer's name.
+    """Remove the run of services and titles (regular expressions) before a payer's name.
 
     Cashiers often glue Ny or Tn to the name, so a name that itself starts that way is clipped.
     """
-    lead_in = "|".join([*map(re.escape, prefixes), *_PAYER_LEAD_INS])
+    lead_in = "|".join(prefixes)
     return F.regexp_replace(trim_text(text), rf"{_ANY_CASE}\A(?:(?:{lead_in})\s*)++", "")
 
 

@@ -98,10 +98,12 @@ class LedgerSheets:
 
     @property
     def verdicts(self) -> DataFrame:
+        """One row per sheet, as ``judge_layouts`` gives it."""
         return judge_layouts(self.grid, self.key)
 
     @property
     def rejected(self) -> DataFrame:
+        """The verdicts on the sheets that the cleaners leave out."""
         return self.verdicts.where("status <> 'ok'")
 
     def rows(self, ledger: str) -> DataFrame:

@@ -39,12 +39,16 @@ _SATURDAY = 5
 
 
 class Scaling(NamedTuple):
+    """One column's mean and divisor; both are None if it was fitted on no rows."""
+
     row_count: int
     mean: float | None
     scale: float | None
 
 
 class Fences(NamedTuple):
+    """The bounds beyond which a value is an outlier; None if fitted on no rows."""
+
     lower_fence: Decimal | None
     upper_fence: Decimal | None
 
@@ -114,6 +118,7 @@ def standardize(df: DataFrame, scaler: Mapping[str, Scaling]) -> DataFrame:
 
 
 def fit_fences(df: DataFrame, column: str = "paid_total") -> Fences:
+    """The exact outlier fences of a column over the whole table."""
     return Fences(*iqr_bounds(df, column).select(*Fences._fields).first())
 
 

@@ -178,6 +178,7 @@ class CrowdedBlocks(Blocks):
         return pairs.select(*self.pair_columns).distinct()
 
     def unpooled_candidates(self) -> DataFrame:
+        """The candidates that share no pool, and so can match only by their ratio."""
         return self.ratio_candidates(f"NOT {_pooled()}")
 
     def unpooled_matches(self) -> DataFrame:

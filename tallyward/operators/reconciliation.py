@@ -41,6 +41,7 @@ TILE_ROWS = 20_000
 
 
 def visit_key(scope: str) -> list[str]:
+    """The columns that identify a visit."""
     return [scope, "txn_date", "patient"]
 
 
@@ -76,10 +77,12 @@ def ledger_entries(ledgers: Mapping[str, DataFrame], scope: str = "clinic_id") -
 
 
 def bills_of(entries: DataFrame) -> DataFrame:
+    """The entries of the closing ledger."""
     return entries.where(IS_BILL)
 
 
 def payments_of(entries: DataFrame) -> DataFrame:
+    """The entries of the three channels, without the columns that only bills have."""
     return entries.where(IS_PAYMENT).drop("pay_method", "account")
 
 

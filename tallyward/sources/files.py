@@ -36,6 +36,7 @@ def new_attempt(parent: str, number: int, kind: str) -> str:
 
 
 def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Make an attempt's folder visible to readers."""
     write_text(spark, f"{folder}/{_MARKER}", "")
 
 

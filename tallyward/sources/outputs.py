@@ -87,6 +87,7 @@ class JobOutput:
         return self.stored(name, df.schema)
 
     def stored(self, name: str, schema: StructType | str) -> DataFrame:
+        """Read a table that ``store`` wrote."""
         return self.spark.read.schema(schema).parquet(literal_path(self.path(name)))
 
     def report(self, name: str, df: DataFrame) -> None:
@@ -94,6 +95,7 @@ class JobOutput:
         self.write_table(f"reports/{name}", df)
 
     def write_json(self, name: str, content: object) -> None:
+        """Write a small UTF-8 JSON document."""
         write_text(self.spark, self.path(name), json.dumps(content, indent=2, ensure_ascii=False))
 
 
@@ -107,7 +109,7 @@ def job_run(spark: SparkSession, job: str, output_dir: str | None = None) -> Ite
     last_run = max((number for number, _, _ in complete_folders(spark, output_dir)), default=0)
     output = JobOutput(spark, output_dir, new_attempt(output_dir, last_run + 1, "run"))
     yield output
-    output.write_json("summary.json", {"job": job, **output.figures})
+    output.write_json("summary.json", {"job": job, **dict(sorted(output.figures.items()))})
     mark_complete(spark, output.folder)
     log.info("%s wrote %s: %s", job, output.folder, output.figures)
 
@@ -150,11 +152,13 @@ def _code_table_name(column: str) -> str:
 
 
 def write_scaler(output: JobOutput, scaler: Mapping[str, Scaling]) -> None:
+    """Save each measure's row count, mean and scale."""
     rows = [(name, *scaling) for name, scaling in scaler.items()]
     output.store("params/scaler", small_table(output.spark, rows, _SCALER_SCHEMA))
 
 
 def write_codes(output: JobOutput, codes: Mapping[str, DataFrame]) -> None:
+    """Save one value-to-code table per column, named after the column."""
     steps = (partial(output.store, _code_table_name(name), table) for name, table in codes.items())
     side_by_side(output.spark, *steps)
 

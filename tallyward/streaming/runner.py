@@ -26,6 +26,7 @@ def stream_ledgers(
     files_per_batch: int | None,
     ledgers: tuple[str, ...] = LEDGERS,
 ) -> dict[str, DataFrame]:
+    """The given ledgers as streams, by name."""
     return {
         name: stream_table(spark, data_dir, f"{name}_ledger", files_per_batch) for name in ledgers
     }

@@ -20,6 +20,7 @@ from tests.support import (
     read_csv,
     read_json,
     rows_of,
+    start_together,
     tuples_of,
     write_tables,
 )
@@ -36,10 +37,33 @@ def expected_audit_of_submissions(spark, folder) -> pa.Table:
     return expected_table("audit_from_sheets", sheet_rows=as_arrow("sheet_rows", grid))
 
 
-def test_sheets_become_an_exported_audit(spark, data_dir, tmp_path):
-    rows = rows_of(end_to_end.audit_from_sheets(spark, data_dir, str(tmp_path)))
+@pytest.fixture(scope="module")
+def out(tmp_path_factory):
+    return tmp_path_factory.mktemp("runs")
+
+
+@pytest.fixture(scope="module")
+def runs(spark, data_dir, out, tmp_path_factory):
+    raw = tmp_path_factory.mktemp("raw")
+    for name, content in uploads.month_files().items():
+        (raw / name.replace("2026", "2027")).write_bytes(content)
+    command = ["prepare_folders", str(raw), "--output-dir", f"{out}/folder", "--test-size", "0.5"]
+    no_files = write_tables(
+        tmp_path_factory.mktemp("no_files"), submissions=[uploads.submission(1, "a")], workbooks=[]
+    )
+    return start_together(
+        {
+            "sheets": lambda: end_to_end.audit_from_sheets(spark, data_dir, f"{out}/sheets"),
+            "dataset": lambda: end_to_end.prepare_dataset(spark, data_dir, f"{out}/dataset"),
+            "no_files": lambda: end_to_end.prepare_dataset(spark, no_files, f"{out}/no_files"),
+            "folder": lambda: cli.main([*command, "--cashbook-file", "ARUS KAS 2027.xlsx"], spark),
+        }
+    )
+
+
+def test_sheets_become_an_exported_audit(data_dir, runs, out):
+    rows, run = rows_of(runs["sheets"].result()), current_run(out / "sheets")
     assert_same_rows(rows, expected_rows("audit_from_sheets", data_dir))
-    run = current_run(tmp_path)
     assert len(read_csv(run / "audit")) == len(rows)
     faults = [row["status"] for row in expected_rows("validate_sheet_layouts", data_dir)]
     reported = Counter(row["status"] for row in read_csv(run / "reports/rejected_sheets"))
@@ -48,35 +72,28 @@ def test_sheets_become_an_exported_audit(spark, data_dir, tmp_path):
     assert cleaned == {name: len(expected_rows(f"clean_{name}", data_dir)) for name in LAYOUTS}
 
 
-def test_workbooks_become_a_training_set(spark, data_dir, tmp_path):
-    dataset = end_to_end.prepare_dataset(spark, data_dir, str(tmp_path))
+def test_workbooks_become_a_training_set(spark, data_dir, runs, out):
+    dataset, run = runs["dataset"].result(), current_run(out / "dataset")
     history = expected_audit_of_submissions(spark, data_dir)
     rows = rows_of(dataset.withColumnRenamed("submission_id", "clinic_id"))
     tested = sorted(row["row_id"] for row in rows if row.pop("split") == "test")
     assert_same_rows(rows, expected_rows("prepare_audit_features", audit_history=history))
     assert len(tested) == math.ceil(len(rows) / 5) > 0
-    run = current_run(tmp_path)
     for name in ("X_test", "y_test"):
         assert sorted(int(row["row_id"]) for row in read_csv(run / name)) == tested
     mapping = read_json(run / "label_mapping.json")
     assert all(mapping[str(row["target"])] == row["audit_label"] for row in rows)
 
 
-def test_without_accepted_submissions_there_are_no_rows(spark, tmp_path):
-    folder = write_tables(tmp_path, submissions=[uploads.submission(1, "none")], workbooks=[])
-    assert end_to_end.prepare_dataset(spark, folder, str(tmp_path / "out")).collect() == []
-    rejected = read_csv(current_run(tmp_path / "out") / "reports/rejected_sheets")
+def test_without_accepted_submissions_there_are_no_rows(runs, out):
+    assert runs["no_files"].result().collect() == []
+    rejected = read_csv(current_run(out / "no_files") / "reports/rejected_sheets")
     assert [row["status"] for row in rejected] == ["missing_file"] * 4
 
 
-def test_the_command_line_prepares_a_folder_of_files(spark, tmp_path):
-    raw, out = tmp_path / "raw", tmp_path / "out"
-    raw.mkdir()
-    for name, content in uploads.month_files().items():
-        (raw / name.replace("2026", "2027")).write_bytes(content)
-    options = ["--test-size", "0.5", "--cashbook-file", "ARUS KAS 2027.xlsx"]
-    cli.main(["prepare_folders", str(raw), "--output-dir", str(out), *options], spark)
-    run = current_run(out)
+def test_the_command_line_prepares_a_folder_of_files(runs, out):
+    runs["folder"].result()
+    run = current_run(out / "folder")
     prepared = {row["patient"]: row["audit_label"] for row in read_csv(run / "prepared_audit")}
     assert prepared == {"BUDI": "cleared", "DEWI": "cleared", "RINA": "underpaid"}
     assert len(read_csv(run / "X_test")) == 2

@@ -4,6 +4,7 @@ import itertools
 import random
 from collections import defaultdict
 from fractions import Fraction
+from functools import partial
 
 import pytest
 from hypothesis import given, settings
@@ -15,7 +16,7 @@ from tallyward.operators import matching, name_join, settlement
 from tallyward.plans import audit, names
 from tallyward.session import small_table
 from tests import awkward, brute_force
-from tests.support import read_rows, tuples_of, write_tables
+from tests.support import read_rows, start_together, tuples_of, write_tables
 
 
 @settings(deadline=None, database=None, max_examples=500)
@@ -43,9 +44,7 @@ def related_keys(rng: random.Random, length: int) -> set[str]:
     return variants - {""}
 
 
-@pytest.mark.parametrize("threshold_pct", [55, 70, 80, 90])
-def test_signatures_miss_no_pair(spark, monkeypatch, threshold_pct):
-    monkeypatch.setattr(name_join, "QUIET_BLOCK_ROWS", 0)
+def compare_with_all_pairs(spark, threshold_pct: int) -> None:
     rng = random.Random(threshold_pct)
     blocks = [related_keys(rng, length) for length in (*range(1, 30), 40, 48, 49, 55, 70, 120)]
     keys = [(block, key) for block, members in enumerate(blocks) for key in members]
@@ -60,6 +59,13 @@ def test_signatures_miss_no_pair(spark, monkeypatch, threshold_pct):
     assert tuples_of(found) == sorted(expected)
 
 
+def test_signatures_miss_no_pair_at_any_threshold(spark, monkeypatch):
+    monkeypatch.setattr(name_join, "QUIET_BLOCK_ROWS", 0)
+    steps = {f"{pct}%": partial(compare_with_all_pairs, spark, pct) for pct in (55, 70, 75, 80, 90)}
+    for comparison in start_together(steps).values():
+        comparison.result()
+
+
 def test_each_rule_by_example(spark, tmp_path):
     rules = {
         ("dewi.", "DEWI"): "equal",
