@@ -6,13 +6,13 @@ must meet it are copied to all of its lanes. Every other key has one lane and is
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallyward.functions.sql_text import names
+from tallyward.functions.sql_text import aliased, names
 from tallyward.session import materialize, shuffle_partitions, small_table
 
 SMALL_TABLE_ROWS = 20_000
@@ -51,28 +51,34 @@ def join_null_safe(
     return joined.drop(*renamed.values())
 
 
-def _heavy_keys(
-    df: DataFrame, keys: Sequence[str], spread_by: Sequence[str], lane_rows: int
+def heaviest_groups(
+    df: DataFrame, group: Mapping[str, str], spread_by: Sequence[str], more_than: int
 ) -> DataFrame:
-    """The number of lanes of each heavy key, by the key's hash.
+    """At most ``HEAVY_KEYS`` values of the ``group`` expressions, with their estimated ``rows``.
 
-    Any number of lanes gives the same joined rows, so a hash collision is harmless, and key sizes
-    need only be estimated. They are, from a fixed share of the rows, which saves a shuffle of all.
+    They only decide how a join's work is laid out, never which rows it returns. So sizes are
+    estimated from a fixed share of the rows, which saves a shuffle of them all.
     """
-    one_in = max(lane_rows // _COUNTED_PER_LANE, 1)
-    most_lanes = 4 * shuffle_partitions(df.sparkSession)
-    lanes = f"least(ceil(count * {one_in} / {lane_rows}), {most_lanes})"
-    return F.broadcast(
+    one_in = max(more_than // _COUNTED_PER_LANE, 1)
+    return (
         df.where(f"hash({names(*spread_by)}) + {2**31} < {2**32 // one_in}")
-        .groupBy(F.expr(f"xxhash64({names(*keys)}) AS _heavy_key"))
-        .count()
-        .where(f"{lanes} > 1")
-        .orderBy(F.desc("count"), "_heavy_key")
+        .groupBy(*aliased(group))
+        .agg(*aliased(rows=f"count(*) * {one_in}"))
+        .where(f"rows > {more_than}")
+        .orderBy(F.desc("rows"), *group)
         .limit(HEAVY_KEYS)
-        .selectExpr("_heavy_key", f"int({lanes}) AS _lanes")
     )
 
 
+def _heavy_keys(
+    df: DataFrame, keys: Sequence[str], spread_by: Sequence[str], lane_rows: int
+) -> DataFrame:
+    """The number of lanes of each heavy key, by hash. A collision merely spreads a light key."""
+    heavy = heaviest_groups(df, {"_heavy_key": f"xxhash64({names(*keys)})"}, spread_by, lane_rows)
+    lanes = f"least(ceil(rows / {lane_rows}), {4 * shuffle_partitions(df.sparkSession)})"
+    return F.broadcast(heavy.selectExpr("_heavy_key", f"int({lanes}) AS _lanes"))
+
+
 def _with_lanes(
     df: DataFrame, heavy: DataFrame, keys: Sequence[str], name: str, spread_by: Sequence[str] = ()
 ) -> DataFrame:

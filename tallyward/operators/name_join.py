@@ -24,19 +24,25 @@ from pyspark.sql import functions as F
 
 from tallyward.functions import similarity
 from tallyward.functions.similarity import DEFAULT_THRESHOLD_PCT, ratio_exceeds, ratio_may_exceed
-from tallyward.functions.sql_text import aliased, derive
+from tallyward.functions.sql_text import aliased, derive, names
 from tallyward.functions.text import TOKEN
-from tallyward.operators.joins import Lookup, lookup_join, pair_join, spread
-from tallyward.operators.signatures import with_signatures
+from tallyward.operators.joins import Lookup, heaviest_groups, lookup_join, pair_join, spread
+from tallyward.operators.signatures import LONG_KEY, with_signatures
 from tallyward.session import materialize, side_by_side
 
 QUIET_BLOCK_ROWS = 2_000
+COMMON_NAME_BILLS = 1_000
 
 
 def _tokens(key: str) -> str:
     return f"array_distinct(regexp_extract_all({key}, '{TOKEN}', 0))"
 
 
+def _first_word(key: str) -> str:
+    """The key's first word if it is a token of ordinary length, and otherwise the empty text."""
+    return f"regexp_extract({key}, '^([A-Z]{{3,{LONG_KEY}}})(?![A-Z])')"
+
+
 def pools_of(key: str) -> str:
     """SQL for a key's pools. Two keys share one exactly if the equal or the token rule holds."""
     by_token = f"transform({_tokens(key)}, token -> left({key}, 1) || token)"
@@ -165,21 +171,54 @@ class CrowdedBlocks(Blocks):
         )
         return replace(self, payers=payers, bills=bills)
 
-    def ratio_candidates(self, wanted: str) -> DataFrame:
-        """The ``wanted`` pairs whose ratio may be high enough."""
-        pct = self.threshold_pct
-        payers, bills = (
-            with_signatures(_measured(spread(df), side), side, pct)
+    def _signed(self) -> tuple[DataFrame, DataFrame]:
+        return tuple(
+            with_signatures(_measured(spread(df), side), side, self.threshold_pct)
             for df, side in ((self.payers, "a"), (self.bills, "b"))
         )
+
+    def _namesakes_apart(self, payers: DataFrame, bills: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Re-sign so that keys with the same common first word, which share a pool, don't meet.
+
+        They all have that word's signatures. Under such a signature the word's bills move to a
+        compartment of their own, which every payer looks into except those with the same word.
+        """
+        word_a, word_b = _first_word("key_a"), _first_word("key_b")
+        bucket = f"xxhash64(signature, {names(*self.block)})"
+        group = {"_bucket": bucket, "word": word_b}
+        common = (
+            heaviest_groups(bills, group, ["key_b"], COMMON_NAME_BILLS)
+            .where("word <> ''")
+            .groupBy("_bucket")
+            .agg(*aliased(_words="collect_list(word)"))
+        )
+
+        def moved(df: DataFrame, compartment: str) -> DataFrame:
+            return (
+                df.join(F.broadcast(common), F.expr(f"{bucket} = _bucket"), "left")
+                .selectExpr("*", f"{compartment} AS _compartment")
+                .transform(derive, signature="xxhash64(signature, nvl(_compartment, ''))")
+                .drop("_bucket", "_words", "_compartment")
+            )
+
+        return (
+            moved(payers, f"explode_outer(array_append(array_remove(_words, {word_a}), ''))"),
+            moved(bills, f"if(array_contains(_words, {word_b}), {word_b}, NULL)"),
+        )
+
+    def _meet(self, payers: DataFrame, bills: DataFrame, wanted: str) -> DataFrame:
         # One expression keeps the tests in this order, cheapest first.
-        condition = f"if({ratio_may_exceed(pct)}, {wanted}, false)"
+        condition = f"if({ratio_may_exceed(self.threshold_pct)}, {wanted}, false)"
         pairs = pair_join(payers, bills, ["signature", *self.block], condition)
         return pairs.select(*self.pair_columns).distinct()
 
+    def ratio_candidates(self, wanted: str) -> DataFrame:
+        """The ``wanted`` pairs whose ratio may be high enough."""
+        return self._meet(*self._signed(), wanted)
+
     def unpooled_candidates(self) -> DataFrame:
         """The candidates that share no pool, and so can match only by their ratio."""
-        return self.ratio_candidates(f"NOT {_pooled()}")
+        return self._meet(*self._namesakes_apart(*self._signed()), f"NOT {_pooled()}")
 
     def unpooled_matches(self) -> DataFrame:
         """The matches that no pool accounts for."""

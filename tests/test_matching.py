@@ -66,6 +66,18 @@ def test_signatures_miss_no_pair_at_any_threshold(spark, monkeypatch):
         comparison.result()
 
 
+def test_common_first_names_still_meet_their_misspellings(spark, tiny_limits):
+    firsts = ["SITI", "SITIA", "SITI NUR", "SIT", "SI"]
+    lasts = ["AMINAH", "AMINA", "RAHAYU", "RAHAY"]
+    keys = [first + space + last for first in firsts for last in lasts for space in ("", " ")]
+    rows = [(1, entry_id, key) for entry_id, key in enumerate(keys)]
+    entries = small_table(spark, rows, "day int, entry_id int, patient string")
+    found = matching.similar_name_pairs(entries, entries, ["day"])
+    assert tuples_of(found.select("payment_name", "closing_name")) == sorted(
+        pair for pair in itertools.product(keys, keys) if brute_force.rule_rank(*pair) is not None
+    )
+
+
 def test_each_rule_by_example(spark, tmp_path):
     rules = {
         ("dewi.", "DEWI"): "equal",
