@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyward.conventions import LEDGERS
+from tallyward.conventions import CHANNELS, LEDGERS
 from tallyward.operators.cleaning import LedgerSheets
 from tallyward.operators.reconciliation import ledger_entries
 from tallyward.sources.tables import read_table
@@ -29,7 +29,10 @@ def read_sheets(spark: SparkSession, data_dir: str, *ledgers: str) -> LedgerShee
 
 def read_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four typed ledgers as one table of entries."""
-    return ledger_entries({name: read_table(spark, data_dir, f"{name}_ledger") for name in LEDGERS})
+    # Under the declared schema, a missing account column would look like missing accounts.
+    closing = read_table(spark, data_dir, "closing_ledger", as_stored=True)
+    payments = {name: read_table(spark, data_dir, f"{name}_ledger") for name in CHANNELS}
+    return ledger_entries({"closing": closing, **payments})
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,9 +40,10 @@ def literal_path(path: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", str(path))
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{literal_path(data_dir)}/{name}.parquet")
+def read_table(spark: SparkSession, data_dir: str, name: str, as_stored: bool = False) -> DataFrame:
+    """An input table, with its declared schema or with just the columns that it has."""
+    reader = spark.read if as_stored else spark.read.schema(SCHEMAS[name])
+    return reader.parquet(f"{literal_path(data_dir)}/{name}.parquet")
 
 
 def stream_table(

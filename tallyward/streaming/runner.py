@@ -13,6 +13,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.conventions import LEDGERS
+from tallyward.session import SHUFFLE_PARTITIONS, shuffle_partitions
 from tallyward.sources.outputs import JobOutput
 from tallyward.sources.tables import stream_table
 
@@ -33,16 +34,20 @@ def stream_ledgers(
 
 
 @contextmanager
-def _state_off_the_heap(spark: SparkSession) -> Iterator[None]:
-    """State never expires here, so it goes to RocksDB unless the session names a store itself."""
-    if spark.conf.get(_STATE_STORE, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKS_DB)
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Settings that a query takes over as it starts, unless the session has its own.
+
+    State never expires here, so it is kept in RocksDB rather than on the executors' heaps.
+    """
+    defaults = {_STATE_STORE: _ROCKS_DB, SHUFFLE_PARTITIONS: shuffle_partitions(spark)}
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     try:
+        for name in unset:
+            spark.conf.set(name, defaults[name])
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def run_available(
@@ -55,6 +60,6 @@ def run_available(
         .foreachBatch(apply_batch)
         .trigger(availableNow=True)
     )
-    with _state_off_the_heap(stream.sparkSession):
+    with _state_defaults(stream.sparkSession):
         query = writer.start()
     query.awaitTermination()

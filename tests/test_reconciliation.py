@@ -4,14 +4,16 @@ import itertools
 from collections import Counter
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyward.conventions import LEDGERS
 from tallyward.operators.reconciliation import ledger_entries
 from tallyward.plans import audit
+from tallyward.plans.inputs import read_entries
 from tallyward.session import small_table
 from tests.awkward import DAY, entry
-from tests.support import current_run, read_json, write_tables
+from tests.support import as_arrow, current_run, read_json, write_tables
 
 LATER = DAY + timedelta(days=90)
 
@@ -100,3 +102,10 @@ def test_ledgers_may_be_text_and_lack_an_account(spark):
     typed = ledger_entries({"closing": closing}).first()
     assert (typed.txn_date, typed.amount) == (DAY, None)
     assert (typed.pay_method, typed.account) == ("NAN", "UNKNOWN")
+
+
+def test_a_stored_closing_ledger_may_lack_the_account_column(spark, tmp_path):
+    folder = write_tables(tmp_path, cashbook_ledger=[], transfer_ledger=[], counter_ledger=[])
+    bills = as_arrow("closing_ledger", [entry(1, "Dewi", "100")]).drop_columns("account")
+    pq.write_table(bills, tmp_path / "closing_ledger.parquet")
+    assert [row.account for row in read_entries(spark, folder).collect()] == ["UNKNOWN"]
