@@ -15,14 +15,19 @@ from pyspark.sql import functions as F
 from tallyward.functions.sql_text import aliased, names
 from tallyward.session import materialize, shuffle_partitions, small_table
 
+# The most that is ever fetched to be broadcast.
 SMALL_TABLE_ROWS = 20_000
 SMALL_TABLE_CHARACTERS = 4_000_000
 
 # The list of heavy keys is broadcast, so it has a fixed length. A key that is not among the
 # heaviest N holds less than 1/N of the rows and is joined whole, in one lane.
 HEAVY_KEYS = 10_000
+
+# Rows per lane. A pair join's lanes are shorter, because two of them multiply.
 LOOKUP_LANE_ROWS = 20_000
 PAIR_LANE_ROWS = 1_000
+
+# Counting about this many of a lane's rows estimates its size to within a seventh or so.
 _COUNTED_PER_LANE = 50
 
 

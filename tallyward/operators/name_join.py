@@ -30,7 +30,10 @@ from tallyward.operators.joins import Lookup, heaviest_groups, lookup_join, pair
 from tallyward.operators.signatures import LONG_KEY, with_signatures
 from tallyward.session import materialize, side_by_side
 
+# Up to this size, a few bit operations per bill cost a payer less than its hundred signatures.
 QUIET_BLOCK_ROWS = 2_000
+
+# A first word counts as common once more bills than this have it under one signature.
 COMMON_NAME_BILLS = 1_000
 
 
@@ -186,6 +189,7 @@ class CrowdedBlocks(Blocks):
         word_a, word_b = _first_word("key_a"), _first_word("key_b")
         bucket = f"xxhash64(signature, {names(*self.block)})"
         group = {"_bucket": bucket, "word": word_b}
+        # A fixed number of short words at most, and so safe to broadcast.
         common = (
             heaviest_groups(bills, group, ["key_b"], COMMON_NAME_BILLS)
             .where("word <> ''")
