@@ -7,15 +7,14 @@ must meet it are copied to all of its lanes. Every other key has one lane and is
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyward.functions.sql_text import aliased, names
-from tallyward.session import materialize, shuffle_partitions, small_table
+from tallyward.session import materialize, shuffle_partitions
 
-# The most that is ever fetched to be broadcast.
+# The most that is fetched or broadcast, unless a caller knows its rows to be narrow.
 SMALL_TABLE_ROWS = 20_000
 SMALL_TABLE_CHARACTERS = 4_000_000
 
@@ -31,11 +30,21 @@ PAIR_LANE_ROWS = 1_000
 _COUNTED_PER_LANE = 50
 
 
+def _characters(df: DataFrame) -> str:
+    """The length of all of a row's text columns together."""
+    lengths = [f"nvl(length({names(name)}), 0)" for name, kind in df.dtypes if kind == "string"]
+    return " + ".join(["0L", *lengths])
+
+
 def fetch_if_small(df: DataFrame) -> list[Row] | None:
-    """All rows of ``df`` if they are few and light enough to broadcast, otherwise None."""
-    rows = df.take(SMALL_TABLE_ROWS + 1)
-    characters = sum(len(value) for row in rows for value in row if isinstance(value, str))
-    return rows if len(rows) <= SMALL_TABLE_ROWS and characters <= SMALL_TABLE_CHARACTERS else None
+    """All rows of ``df`` if they are few and light enough to broadcast, otherwise None.
+
+    A row that is over its share of the characters stays on its executor, and null comes instead.
+    """
+    light = f"{_characters(df)} <= {SMALL_TABLE_CHARACTERS // SMALL_TABLE_ROWS}"
+    fetched = df.selectExpr(f"if({light}, struct(*), NULL)").take(SMALL_TABLE_ROWS + 1)
+    rows = [row for (row,) in fetched]
+    return rows if len(rows) <= SMALL_TABLE_ROWS and None not in rows else None
 
 
 def spread(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -120,32 +129,24 @@ def lookup_join(
 class Lookup:
     """A table with one row per key that is usually tiny, but can grow with the data.
 
-    Its size is checked once. It is then broadcast if it is small, and shuffled if it is not.
+    It is computed and stored once, and measured there. It is then broadcast if it is small, and
+    shuffled if it is not.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
-        self._table, self._keys = table, list(keys)
-        self._fetched = fetch_if_small(table)
-
-    @property
-    def is_small(self) -> bool:
-        return self._fetched is not None
-
-    @property
-    def is_empty(self) -> bool:
-        return self._fetched == []
-
-    @cached_property
-    def _joinable(self) -> DataFrame:
-        if not self.is_small:
-            return materialize(self._table)
-        return F.broadcast(small_table(self._table.sparkSession, self._fetched, self._table.schema))
+    def __init__(self, table: DataFrame, keys: Sequence[str], most_rows: int | None = None) -> None:
+        self.table, self._keys = materialize(table), list(keys)
+        size = self.table.selectExpr("count(*)", f"nvl(sum({_characters(table)}), 0)")
+        self.rows, characters = size.first()
+        self.is_empty = self.rows == 0
+        self.is_small = (
+            self.rows <= (most_rows or SMALL_TABLE_ROWS) and characters <= SMALL_TABLE_CHARACTERS
+        )
 
     def join(self, rows: DataFrame, spread_by: Sequence[str], how: str = "left") -> DataFrame:
         """Join the table onto ``rows``, as ``lookup_join`` does."""
         if self.is_small:
-            return join_null_safe(rows, self._joinable, self._keys, how)
-        return lookup_join(rows, self._joinable, self._keys, spread_by, how)
+            return join_null_safe(rows, F.broadcast(self.table), self._keys, how)
+        return lookup_join(rows, self.table, self._keys, spread_by, how)
 
 
 def split_by_size(
