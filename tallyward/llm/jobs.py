@@ -7,7 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.functions.sql_text import aliased, strings
-from tallyward.llm import line_dedup, mixing, secrets, sharding
+from tallyward.llm import (
+    decontamination,
+    jaccard_join,
+    line_dedup,
+    mixing,
+    quality,
+    secrets,
+    sharding,
+)
 from tallyward.llm.frames import span_list, word_count
 from tallyward.operators.joins import join_null_safe
 from tallyward.session import materialize
@@ -32,6 +40,24 @@ def _span_digest(found: DataFrame, base: str, kinds: Sequence[str]) -> DataFrame
     )
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every document, and judge it by the base rules and by trees fitted to ``labels``."""
+    docs = read_corpus(spark, data_dir).select("doc_id", "text")
+    model = quality.fit_quality_model(docs, read_corpus(spark, data_dir, "labels"))
+    return quality.score_quality(docs, model).drop("text")
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the documents that contain a benchmark item, with the passage that gives them away."""
+    benchmark = read_corpus(spark, data_dir, "benchmark")
+    return decontamination.find_contamination(read_corpus(spark, data_dir), benchmark)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by sharing three quarters of their five-word shingles."""
+    return jaccard_join.jaccard_components(read_corpus(spark, data_dir))
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every document where it holds credentials, without repeating them."""
     docs = read_corpus(spark, data_dir)
