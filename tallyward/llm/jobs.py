@@ -10,18 +10,23 @@ from tallyward.functions.sql_text import aliased, strings
 from tallyward.llm import (
     decontamination,
     jaccard_join,
+    licences,
     line_dedup,
     mixing,
+    personal_data,
     quality,
     secrets,
     sharding,
 )
 from tallyward.llm.frames import span_list, word_count
+from tallyward.llm.token_ledger import TokenLedger
+from tallyward.llm.tokenizing import Tokenizer
 from tallyward.operators.joins import join_null_safe
-from tallyward.session import materialize
+from tallyward.session import fresh_folder, materialize
 from tallyward.sources.tables import read_table
 
 SHARDS = 24
+TOKENIZERS = ("byte_bpe_50k", "byte_bpe_multi_50k")
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -47,12 +52,41 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.score_quality(docs, model).drop("text")
 
 
+def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for every document where it holds personal data, without repeating it."""
+    docs = read_corpus(spark, data_dir)
+    found = personal_data.find_personal_data(docs, personal_data.fit_tagger(docs))
+    return _span_digest(found, "s.base", personal_data.BASE_KINDS)
+
+
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the documents that contain a benchmark item, with the passage that gives them away."""
     benchmark = read_corpus(spark, data_dir, "benchmark")
     return decontamination.find_contamination(read_corpus(spark, data_dir), benchmark)
 
 
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the licence family of every document, and the paragraphs that state it."""
+    docs = read_corpus(spark, data_dir)
+    return licences.scan_licences(docs, licences.fit_licence_model(docs))
+
+
+def token_totals(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tokenizer_dir: str | None = None,
+) -> DataFrame:
+    """Enter a delivery of documents into the token ledger in ``output_dir``, and return its totals.
+
+    The folder's path is the batch's id, so a folder is counted only once.
+    """
+    tokenizers = [Tokenizer.load(name, tokenizer_dir) for name in TOKENIZERS]
+    ledger = TokenLedger(spark, output_dir or fresh_folder(spark, "tokens"))
+    ledger.commit_documents(data_dir.rstrip("/"), read_corpus(spark, data_dir), tokenizers)
+    return ledger.totals()
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are linked by sharing three quarters of their five-word shingles."""
     return jaccard_join.jaccard_components(read_corpus(spark, data_dir))
