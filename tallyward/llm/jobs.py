@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +29,10 @@ from tallyward.sources.tables import read_table
 SHARDS = 24
 TOKENIZERS = ("byte_bpe_50k", "byte_bpe_multi_50k")
 
+NEAR_DUPLICATE_GROUPS_SQL = (
+    resources.files(__package__) / "sql" / "near_duplicate_groups.sql"
+).read_text(encoding="utf-8")
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """The table ``documents``, ``labels`` or ``benchmark``, with whatever columns it has."""

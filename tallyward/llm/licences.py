@@ -63,7 +63,10 @@ def _examples(
     for family, wordings in {UNKNOWN: LOOK_ALIKES, **templates}.items():
         for number in range(per_family * (4 if family == UNKNOWN else 1)):
             yield f"{context()} {wordings[number % len(wordings)]} {context()}", family
-    yield from ((text, UNKNOWN) for text in (*prose, *SURROUNDINGS, ""))
+    # Nearly every real paragraph is plain prose, so a small sample of it is repeated.
+    plain = (*prose, *SURROUNDINGS, "")
+    for number in range(max(len(plain), 10 * per_family)):
+        yield plain[number % len(plain)], UNKNOWN
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:

@@ -25,6 +25,11 @@ _DOCUMENT = ["doc_id", "version"]
 _LINES = r"split(text, '\n', -1)"
 
 
+def _reach(min_lines: int) -> int:
+    """The most lines of an extension. Two at least, so that it spans the blank lines between."""
+    return max(min_lines, 2)
+
+
 def fingerprints(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     """One row per selected line, with the lines ``around`` it and its index ``at`` among them."""
     described = (
@@ -44,10 +49,10 @@ def fingerprints(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
         "start + int(array_position(hashes, array_min(hashes))) - 1",
     )
     minima = f"transform({indices('size(lines)')}, start -> {lowest})"
-    at = f"least(place, {min_lines - 1})"
+    at = f"least(place, {_reach(min_lines) - 1})"
     selected = (
         f"named_struct('fingerprint', lines[place].hash, 'at', {at}, "
-        f"'around', slice(lines, place - {at} + 1, {at} + {min_lines}))"
+        f"'around', slice(lines, place - {at} + 1, {at} + {_reach(min_lines)}))"
     )
     return docs.selectExpr("doc_id", "xxhash64(text) AS version", f"{lines} AS lines").selectExpr(
         *_DOCUMENT,
@@ -56,17 +61,18 @@ def fingerprints(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
 
 
 def _extensions(positions: DataFrame, min_lines: int, min_words: int) -> DataFrame:
-    """The long runs of up to ``min_lines`` lines through each position, keyed by their content."""
+    """The long runs within reach that pass through each position, keyed by their content."""
+    words = "aggregate(run.words, 0, (a, b) -> a + b)"
     reaches = ", ".join(
         f"named_struct('back', {back}, 'length', {length})"
-        for length in range(1, min_lines + 1)
+        for length in range(1, _reach(min_lines) + 1)
         for back in range(length)
     )
     return (
         positions.selectExpr("*", f"inline(array({reaches}))")
         .where("back <= at AND at - back + length <= size(around)")
         .selectExpr(*_DOCUMENT, "slice(around, greatest(at - back, 0) + 1, length) AS run")
-        .where(f"size(run) = {min_lines} OR aggregate(run.words, 0, (a, b) -> a + b) >= {min_words}")
+        .where(f"size(run) >= {min_lines} OR {words} >= {min_words}")
         .selectExpr(
             *_DOCUMENT,
             "array_min(run.number) AS first_line",
