@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyward.functions.sql_text import aliased, names
@@ -47,7 +47,7 @@ def fetch_if_small(df: DataFrame) -> list[Row] | None:
     return rows if len(rows) <= SMALL_TABLE_ROWS and None not in rows else None
 
 
-def spread(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def spread(df: DataFrame, keys: Sequence[str | Column] = ()) -> DataFrame:
     """Deal rows out to all tasks, by key or evenly, for work that is heavier than its input.
 
     Left to itself, Spark merges partitions by their size in bytes.
@@ -61,6 +61,9 @@ def join_null_safe(
     """Join on equally named columns, with null equal to null. The keys of ``left`` are kept."""
     renamed = {key: f"_right_{key}" for key in keys}
     same_key = " AND ".join(f"{names(key)} <=> {names(other)}" for key, other in renamed.items())
+    if how in ("left_semi", "left_anti"):
+        # Spark pushes these joins down to where ``left`` may still have the same other columns.
+        right = right.select(*keys)
     joined = left.join(right.withColumnsRenamed(renamed), F.expr(same_key), how)
     return joined.drop(*renamed.values())
 
@@ -130,17 +133,20 @@ class Lookup:
     """A table with one row per key that is usually tiny, but can grow with the data.
 
     It is computed and stored once, and measured there. It is then broadcast if it is small, and
-    shuffled if it is not.
+    shuffled if it is not. A table that the application already holds needs no job for that.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], most_rows: int | None = None) -> None:
-        self.table, self._keys = materialize(table), list(keys)
-        size = self.table.selectExpr("count(*)", f"nvl(sum({_characters(table)}), 0)")
-        self.rows, characters = size.first()
-        self.is_empty = self.rows == 0
-        self.is_small = (
-            self.rows <= (most_rows or SMALL_TABLE_ROWS) and characters <= SMALL_TABLE_CHARACTERS
-        )
+        self.table, self._keys = table, list(keys)
+        if table._jdf.queryExecution().optimizedPlan().nodeName() == "LocalRelation":
+            lengths = [length for (length,) in table.selectExpr(_characters(table)).collect()]
+            rows, characters = len(lengths), sum(lengths)
+        else:
+            self.table = materialize(table)
+            size = self.table.selectExpr("count(*)", f"nvl(sum({_characters(table)}), 0)")
+            rows, characters = size.first()
+        few = rows <= (most_rows or SMALL_TABLE_ROWS)
+        self.is_empty, self.is_small = rows == 0, few and characters <= SMALL_TABLE_CHARACTERS
 
     def join(self, rows: DataFrame, spread_by: Sequence[str], how: str = "left") -> DataFrame:
         """Join the table onto ``rows``, as ``lookup_join`` does."""

@@ -75,6 +75,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_by(df: DataFrame, column: str) -> DataFrame:
+    """Like ``materialize``, but as Parquet with a folder per value, for readers that want a part."""
+    path = fresh_folder(df.sparkSession, f"by-{column}")
+    df.write.partitionBy(column).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session is sized for. A local one defaults to its cores."""
     if spark.conf.get(SHUFFLE_PARTITIONS, None) is None and _is_local(spark):

@@ -7,6 +7,7 @@ is written last makes it visible. So a stop at any point leaves what was complet
 from __future__ import annotations
 
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +21,49 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+class Child(NamedTuple):
+    """A file or folder. ``path`` is spelled as Spark reports it, and ``uri`` is escaped."""
+
+    path: str
+    uri: str
+    is_file: bool
+    length: int
+    modified_ms: int
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def children(spark: SparkSession, folder: str) -> list[Child]:
+    """All that lies directly in a folder, including what Spark's own listing hides."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        raise FileNotFoundError(f"There is no folder {folder}")
+    return [
+        Child(path.toString(), path.toUri().toASCIIString(), s.isFile(), s.getLen(), modified)
+        for s in file_system.listStatus(location)
+        for path, modified in [(s.getPath(), s.getModificationTime())]
+    ]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a new UTF-8 file, and any folders that lead to it."""
     file_system, location = _locate(spark, path)
