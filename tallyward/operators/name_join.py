@@ -10,13 +10,15 @@ Block sizes are counted first. In a *quiet* block, of at most ``QUIET_BLOCK_ROWS
 screens each payer against that bounded number of bills. In a *crowded* block, names meet only on
 what they have in common. Those with the same initial and word, or the same wordless key, form a
 *pool* in which everyone matches everyone, so a pool can be aggregated instead of paired up. The
-remaining ratio matches are found through signatures. Both ways are exact and give the same result.
+remaining ratio matches are found through signatures, of which ``common_phrases`` defuses those that
+a common word gives to all who have it. Both ways are exact and give the same result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -24,16 +26,17 @@ from pyspark.sql import functions as F
 
 from tallyward.functions import similarity
 from tallyward.functions.similarity import DEFAULT_THRESHOLD_PCT, ratio_exceeds, ratio_may_exceed
-from tallyward.functions.sql_text import aliased, derive, names
+from tallyward.functions.sql_text import aliased, derive
 from tallyward.functions.text import TOKEN
-from tallyward.operators.joins import Lookup, heaviest_groups, lookup_join, pair_join, spread
-from tallyward.operators.signatures import LONG_KEY, with_signatures
+from tallyward.operators import common_phrases
+from tallyward.operators.joins import Lookup, lookup_join, pair_join, spread
+from tallyward.operators.signatures import with_signatures
 from tallyward.session import materialize, side_by_side
 
 # Up to this size, a few bit operations per bill cost a payer less than its hundred signatures.
 QUIET_BLOCK_ROWS = 2_000
 
-# A first word counts as common once more bills than this have it under one signature.
+# A word counts as common once more of a block's billed keys than this have it.
 COMMON_NAME_BILLS = 1_000
 
 
@@ -41,11 +44,6 @@ def _tokens(key: str) -> str:
     return f"array_distinct(regexp_extract_all({key}, '{TOKEN}', 0))"
 
 
-def _first_word(key: str) -> str:
-    """The key's first word if it is a token of ordinary length, and otherwise the empty text."""
-    return f"regexp_extract({key}, '^([A-Z]{{3,{LONG_KEY}}})(?![A-Z])')"
-
-
 def pools_of(key: str) -> str:
     """SQL for a key's pools. Two keys share one exactly if the equal or the token rule holds."""
     by_token = f"transform({_tokens(key)}, token -> left({key}, 1) || token)"
@@ -174,41 +172,35 @@ class CrowdedBlocks(Blocks):
         )
         return replace(self, payers=payers, bills=bills)
 
-    def _signed(self) -> tuple[DataFrame, DataFrame]:
-        return tuple(
-            with_signatures(_measured(spread(df), side), side, self.threshold_pct)
-            for df, side in ((self.payers, "a"), (self.bills, "b"))
-        )
+    def signed(self, pooled_too: bool = True) -> tuple[DataFrame, DataFrame]:
+        """Both sides, repeated so that every pair with a high ratio has a ``signature`` in common."""
+        block, threshold_pct = self.block, self.threshold_pct
+        sides = {"a": _measured(spread(self.payers), "a"), "b": _measured(spread(self.bills), "b")}
+        common = common_phrases.common_words(self.bills, block, COMMON_NAME_BILLS)
+        if not common:
+            by_run = (with_signatures(df, side, threshold_pct) for side, df in sides.items())
+            return tuple(df.drop("run_first", "run_last") for df in by_run)
 
-    def _namesakes_apart(self, payers: DataFrame, bills: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Re-sign so that keys with the same common first word, which share a pool, don't meet.
-
-        They all have that word's signatures. Under such a signature the word's bills move to a
-        compartment of their own, which every payer looks into except those with the same word.
-        """
-        word_a, word_b = _first_word("key_a"), _first_word("key_b")
-        bucket = f"xxhash64(signature, {names(*self.block)})"
-        group = {"_bucket": bucket, "word": word_b}
-        # A fixed number of short words at most, and so safe to broadcast.
-        common = (
-            heaviest_groups(bills, group, ["key_b"], COMMON_NAME_BILLS)
-            .where("word <> ''")
-            .groupBy("_bucket")
-            .agg(*aliased(_words="collect_list(word)"))
-        )
+        def stored(*both: DataFrame) -> list[DataFrame]:
+            return side_by_side(self.bills.sparkSession, *(partial(materialize, df) for df in both))
 
-        def moved(df: DataFrame, compartment: str) -> DataFrame:
-            return (
-                df.join(F.broadcast(common), F.expr(f"{bucket} = _bucket"), "left")
-                .selectExpr("*", f"{compartment} AS _compartment")
-                .transform(derive, signature="xxhash64(signature, nvl(_compartment, ''))")
-                .drop("_bucket", "_words", "_compartment")
-            )
-
-        return (
-            moved(payers, f"explode_outer(array_append(array_remove(_words, {word_a}), ''))"),
-            moved(bills, f"if(array_contains(_words, {word_b}), {word_b}, NULL)"),
+        payers, bills = stored(
+            *(common_phrases.with_phrases(df, side, block, common) for side, df in sides.items())
+        )
+        by_run = common_phrases.keep_apart(
+            with_signatures(payers, "a", threshold_pct),
+            with_signatures(bills, "b", threshold_pct),
+            block,
+        )
+        if not pooled_too:
+            # Keys that start with the same phrase share a pool, if there is a token in it.
+            unpooled = f"filter(phrases, p -> p.first > 1 OR NOT left(key_a, p.last) RLIKE '{TOKEN}')"
+            payers = derive(payers, phrases=unpooled)
+        by_rest = (
+            common_phrases.sign_rests(payers, bills, "a", block, threshold_pct),
+            common_phrases.sign_rests(bills, payers, "b", block, threshold_pct),
         )
+        return tuple(stored(*map(DataFrame.unionByName, by_run, by_rest)))
 
     def _meet(self, payers: DataFrame, bills: DataFrame, wanted: str) -> DataFrame:
         # One expression keeps the tests in this order, cheapest first.
@@ -218,11 +210,11 @@ class CrowdedBlocks(Blocks):
 
     def ratio_candidates(self, wanted: str) -> DataFrame:
         """The ``wanted`` pairs whose ratio may be high enough."""
-        return self._meet(*self._signed(), wanted)
+        return self._meet(*self.signed(), wanted)
 
     def unpooled_candidates(self) -> DataFrame:
         """The candidates that share no pool, and so can match only by their ratio."""
-        return self._meet(*self._namesakes_apart(*self._signed()), f"NOT {_pooled()}")
+        return self._meet(*self.signed(pooled_too=False), f"NOT {_pooled()}")
 
     def unpooled_matches(self) -> DataFrame:
         """The matches that no pool accounts for."""

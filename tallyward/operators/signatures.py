@@ -44,7 +44,11 @@ def _run_signatures(df: DataFrame, side: str, threshold_pct: int) -> DataFrame:
         for case in cases:
             preceding = f"2 * _run + {int(case == _AFTER_ODD)}"
             skipped_in_a = "_skipped" if side == "a" else f"{preceding} - _skipped"
-            hashes += [f"xxhash64({case}, _run, {skipped_in_a}, {text})" for text in texts[case]]
+            hashes += [
+                f"struct(xxhash64({case}, _run, {skipped_in_a}, {text}) AS signature, "
+                f"run_first + {steps + (text != whole)} AS run_last)"
+                for text in texts[case]
+            ]
         return f"array({', '.join(hashes)})"
 
     length = f"length_{side}"
@@ -57,8 +61,9 @@ def _run_signatures(df: DataFrame, side: str, threshold_pct: int) -> DataFrame:
     return (
         df.selectExpr("*", f"explode(sequence(0, {last_run})) AS _run")
         .selectExpr("*", f"explode(sequence(0, {most_skipped})) AS _skipped")
-        .selectExpr("*", f"substr({padded}, {steps} * _run + _skipped + 1, {steps + 2}) AS _window")
-        .selectExpr("* EXCEPT (_run, _skipped, _window)", f"explode({shared}) AS signature")
+        .selectExpr("*", f"{steps} * _run + _skipped AS run_first")
+        .selectExpr("*", f"substr({padded}, run_first + 1, {steps + 2}) AS _window")
+        .selectExpr("* EXCEPT (_run, _skipped, _window)", f"inline({shared})")
     )
 
 
@@ -70,7 +75,8 @@ def with_signatures(df: DataFrame, side: str, threshold_pct: int) -> DataFrame:
     """Repeat each row once per ``signature`` of its non-empty key. ``side`` is ``a`` or ``b``.
 
     Reads the columns ``key_<side>`` and ``length_<side>``. The length of key b decides whether a
-    pair meets on a run or on a band of lengths.
+    pair meets on a run or on a band of lengths. ``run_first`` and ``run_last`` are the positions of
+    the run's ends, where the key starts at 1. A band stands for the whole key.
     """
     if not 50 <= threshold_pct < 100:
         raise ValueError(f"threshold_pct must be from 50 to 99, not {threshold_pct}")
@@ -81,6 +87,9 @@ def with_signatures(df: DataFrame, side: str, threshold_pct: int) -> DataFrame:
     short = df.where(f"length_{side} > 0 AND {shortest_b} <= {LONG_KEY}")
     first_band = _length_band(f"greatest({shortest_b}, {LONG_KEY + 1})")
     by_length = df.where(f"{longest_b} > {LONG_KEY}").selectExpr(
-        "*", f"explode(sequence({first_band}, {_length_band(longest_b)})) AS signature"
+        "*",
+        "0 AS run_first",
+        f"explode(sequence({first_band}, {_length_band(longest_b)})) AS signature",
+        f"length_{side} + 1 AS run_last",
     )
     return _run_signatures(short, side, threshold_pct).union(by_length)
