@@ -6,13 +6,15 @@ bill matches every payment. A *slot* is one side's entries of one pool and amoun
 of a pool always lies between two slots that are neighbours in the order of amounts.
 
 A block whose pools have at most ``TASK_ROWS`` members is settled in one task. A larger one goes
-rule by rule, split into groups of pools that share no entry. A group that is still too large is
-thinned out with joins until it fits.
+rule by rule, split into groups of pools that share no entry. A group that is still too large is cut
+into ranges of amounts. Each task settles all in its range that no other range can affect, and only
+what is left goes into another pass. Joins pair off the amounts that are too frequent for a range.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
@@ -45,12 +47,19 @@ _PAIRS = pa.schema({"channel": pa.string(), "entry_id": pa.int64(), "closing_id"
 ship_with_tasks(__name__)
 
 
-def best_fit_first(members: Iterable[tuple]) -> Iterator[tuple[str, int, int]]:
+def best_fit_first(
+    members: Iterable[tuple], below: int | None = None, above: int | None = None
+) -> Iterator[tuple[str, int, int]]:
     """Settle one group, with a heap of the offers between neighbouring slots.
 
     A member is (rule, pool, cents, ledger, entry_id). An offer goes stale when one of its entries
     is taken through another pool; it is then renewed when it comes up. Emptied slots are unlinked.
+
+    If the members are only a range of their group, ``below`` and ``above`` are the nearest amounts
+    outside it. An offer is left open if an entry out there is near enough to forestall it. Its own
+    entries are then in doubt too, so the outside moves in past them.
     """
+    below, above = -math.inf if below is None else below, math.inf if above is None else above
     waiting = defaultdict(list)
     for rule, pool, cents, ledger, entry_id in members:
         waiting[rule, pool, cents, ledger == "closing"].append((ledger, entry_id))
@@ -75,6 +84,12 @@ def best_fit_first(members: Iterable[tuple]) -> Iterator[tuple[str, int, int]]:
         if not (queues[left] and queues[right]):
             continue
         if bill not in taken and payment not in taken:
+            low, high = slots[left][2], slots[right][2]
+            from_below, from_above = low - below <= high - low, above - high <= high - low
+            if from_below or from_above:
+                below = max(below, high) if from_below else below
+                above = min(above, low) if from_above else above
+                continue
             taken.update((bill, payment))
             yield *payment, bill[1]
         for queue in (queues[left], queues[right]):
@@ -89,8 +104,8 @@ def best_fit_first(members: Iterable[tuple]) -> Iterator[tuple[str, int, int]]:
 def _settle_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
     pairs = []
-    for _, group in groupby(rows, itemgetter(0)):
-        pairs += best_fit_first(row[1:] for row in group)
+    for (_, below, above), group in groupby(rows, itemgetter(0, 1, 2)):
+        pairs += best_fit_first((row[3:] for row in group), below, above)
         if len(pairs) >= 10_000:
             yield pa.record_batch(list(zip(*pairs)), _PAIRS)
             pairs = []
@@ -98,14 +113,43 @@ def _settle_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch(list(zip(*pairs)), _PAIRS)
 
 
+def _settle_in_tasks(members: DataFrame, group: Sequence[str]) -> DataFrame:
+    name = f"to_json(struct({names(*group)})) AS group"
+    grouped = members.selectExpr(name, "below", "above", *_MEMBER)
+    in_order = spread(grouped, ["group"]).sortWithinPartitions("group")
+    return in_order.mapInArrow(_settle_sorted, from_arrow_schema(_PAIRS))
+
+
 def _settle_small_groups(
     members: DataFrame, group: Sequence[str]
 ) -> tuple[DataFrame, DataFrame | None]:
     """The pairs of the groups that fit a task, and the members of the others if there are any."""
     small, large = split_by_size(members, group, TASK_ROWS)
-    grouped = small.selectExpr(f"to_json(struct({names(*group)})) AS group", *_MEMBER)
-    in_order = spread(grouped, ["group"]).sortWithinPartitions("group")
-    return in_order.mapInArrow(_settle_sorted, from_arrow_schema(_PAIRS)), large
+    return _settle_in_tasks(derive(small, below="bigint(NULL)", above="bigint(NULL)"), group), large
+
+
+def _settle_ranges(members: DataFrame, group: Sequence[str]) -> tuple[DataFrame, bool]:
+    """The pairs that are certain within ranges of amounts, and whether every amount was in one.
+
+    An amount belongs to the range in which its first member lies. One with more members than a range
+    holds is therefore the last of its range, and is left out of it.
+    """
+    size, amount, part = max(TASK_ROWS // 2, 1), [*group, "cents"], [*group, "part"]
+    placed = materialize(number_within(members, group, ["cents", "pool", *_ENTRY], "place"))
+    amounts = placed.groupBy(*amount).agg(*aliased(first="min(place)", last="max(place)"))
+    amounts = materialize(derive(amounts, part=f"if(last - first < {size}, first div {size}, NULL)"))
+    borders = (
+        amounts.dropna(subset="part")
+        .groupBy(*part)
+        .agg(*aliased(places="array(min(first) - 1, max(last) + 1)"))
+        .selectExpr(*part, "posexplode(places) AS (is_upper, place)")
+        .join(placed, [*group, "place"], "left")
+        .groupBy(*part)
+        .agg(*aliased(below="min_by(cents, is_upper)", above="max_by(cents, is_upper)"))
+    )
+    ranges = amounts.join(borders, part).select(*amount, "part", "below", "above")
+    pairs = _settle_in_tasks(lookup_join(placed, ranges, amount, _ENTRY, "inner"), part)
+    return materialize(pairs), amounts.where("part IS NULL").isEmpty()
 
 
 def _ratio_pools(entries: DataFrame, block: Sequence[str]) -> DataFrame:
@@ -218,15 +262,22 @@ def certain_pairs(members: DataFrame, block: Sequence[str]) -> DataFrame:
     )
 
 
+def _thin_out(members: DataFrame, block: Sequence[str]) -> DataFrame:
+    """Some of the pairs of groups that are too large for a task, and at least one."""
+    pairs, all_in_ranges = _settle_ranges(members, [*block, "component"])
+    if all_in_ranges and not pairs.isEmpty():
+        return pairs
+    return pairs.union(certain_pairs(members, block)).distinct()
+
+
 def _settle_large_blocks(members: DataFrame, block: Sequence[str]) -> Iterator[DataFrame]:
     for rule in (_EQUAL, _RATIO, _TOKEN):
-        unsettled = True
-        while unsettled:
-            grouped = _in_independent_groups(members.where(f"rule = {rule}"), block)
+        while not (remaining := members.where(f"rule = {rule}")).isEmpty():
+            grouped = _in_independent_groups(remaining, block)
             pairs, large = _settle_small_groups(grouped, [*block, "component"])
-            unsettled = large is not None
-            pairs = materialize(pairs.union(certain_pairs(large, block)) if unsettled else pairs)
-            members = materialize(_without_paired(members.where(f"rule >= {rule}"), pairs))
+            pairs = materialize(pairs if large is None else pairs.union(_thin_out(large, block)))
+            open_rules = f"rule >= {rule + (large is None)}"
+            members = materialize(_without_paired(members.where(open_rules), pairs))
             yield pairs
 
 

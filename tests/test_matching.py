@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import string
 from collections import defaultdict
 from fractions import Fraction
 from functools import partial
@@ -78,6 +79,48 @@ def test_common_first_names_still_meet_their_misspellings(spark, tiny_limits):
     )
 
 
+def test_common_phrases_anywhere_in_the_keys_lose_no_pair(spark, monkeypatch):
+    monkeypatch.setattr(name_join, "QUIET_BLOCK_ROWS", 0)
+    monkeypatch.setattr(name_join, "COMMON_NAME_BILLS", 6)
+    rng, note = random.Random(3), "PAID BY A RELATIVE AT THE FRONT DESK AFTER HOURS"
+    shapes = ["{} LESTARI", "SITI {}", "{} NUR {}", "{} ABAB AB {}", "A {} B", "{} BIN {} ALI"]
+    shapes += [f"{{}} {note}", f"{{}} {note[:28]} {{}}", f"{{}} {note} {{}}"]
+
+    def key(shape: str) -> str:
+        words = ("".join(rng.choices("ABN", k=rng.randint(0, 3 + len(shape) // 2))) for _ in "12")
+        whole = shape.format(*words)
+        return (awkward.misspelt(whole, rng, "AB ") if rng.random() < 0.3 else whole).strip()
+
+    blocks = [{key(shape) for _ in range(70)} - {""} for shape in shapes]
+    keys = [(block, key) for block, members in enumerate(blocks) for key in members]
+    sides = (small_table(spark, keys, f"block int, key_{side} string") for side in "ab")
+    assert tuples_of(matching.high_ratio_pairs(*sides, ["block"], "true").drop("ratio")) == sorted(
+        (block, a, b)
+        for block, members in enumerate(blocks)
+        for a, b in itertools.product(members, repeat=2)
+        if 200 * count_matched(a, b) > 80 * (len(a) + len(b))
+    )
+
+
+def test_keys_that_share_only_a_common_phrase_hardly_meet(spark):
+    rng, count = random.Random(5), 2_000
+    shapes = ["{} LESTARI", "SITI {}", "{} NURUL {}", "{} {} PAID LATER"]
+
+    def side(name: str):
+        def word() -> str:
+            return "".join(rng.choices(string.ascii_uppercase, k=6))
+
+        keys = [(shape, shape.format(word(), word())) for shape in shapes for _ in range(count)]
+        return small_table(spark, keys, f"shape string, key_{name} string")
+
+    payers, bills = (
+        signed.groupBy("shape", "signature").count().withColumnRenamed("count", name)
+        for name, signed in zip("ab", name_join.CrowdedBlocks(*map(side, "ab"), ["shape"]).signed())
+    )
+    met = payers.join(bills, ["shape", "signature"]).selectExpr("shape", "a * b AS pairs")
+    assert all(pairs < count**2 / 20 for _, pairs in met.groupBy("shape").sum().collect())
+
+
 def test_each_rule_by_example(spark, tmp_path):
     rules = {
         ("dewi.", "DEWI"): "equal",
@@ -173,6 +216,40 @@ def test_pools_settle_as_listing_every_pair_would(entries):
     assert list(settlement.best_fit_first(members)) == settle_by_listing(members)
 
 
+@settings(deadline=None, database=None, max_examples=1000)
+@given(
+    st.lists(
+        st.tuples(st.booleans(), st.integers(0, 40), st.sets(st.sampled_from("pq"), min_size=1)),
+        min_size=10,
+        max_size=40,
+    ),
+    st.integers(0, 15),
+    st.integers(25, 40),
+)
+def test_a_range_settles_only_what_the_whole_group_would(entries, low, high):
+    members = [
+        (0, pool, cents, "closing" if is_bill else "cashbook", entry_id)
+        for entry_id, (is_bill, cents, pools) in enumerate(entries)
+        for pool in pools
+    ]
+    below = max((member[2] for member in members if member[2] < low), default=None)
+    above = min((member[2] for member in members if member[2] > high), default=None)
+    inside = [member for member in members if low <= member[2] <= high]
+    assert set(settlement.best_fit_first(inside, below, above)) <= set(settle_by_listing(members))
+
+
+def test_widening_gaps_take_a_pass_per_range_and_not_per_pair(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(settlement, "TASK_ROWS", 200)
+    thin_out, passes = settlement._thin_out, []
+    monkeypatch.setattr(settlement, "_thin_out", lambda *args: passes.append(1) or thin_out(*args))
+    amounts = enumerate(itertools.accumulate(range(1, 401)))
+    entries = [awkward.entry(entry_id, "Sari", str(amount)) for entry_id, amount in amounts]
+    ledgers = dict(zip(LEDGERS, (entries[::2], entries[1::2], [], [])))
+    folder = write_tables(tmp_path, **{f"{name}_ledger": rows for name, rows in ledgers.items()})
+    assert tuples_of(names.one_to_one_settlement(spark, folder)) == expected_settlement(folder)
+    assert len(passes) == 2
+
+
 def test_pairs_found_with_joins_are_always_right_and_never_none(spark):
     rng = random.Random(8)
     blocks = [
