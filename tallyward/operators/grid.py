@@ -20,6 +20,7 @@ from tallyward.functions.sql_text import (
     over,
     strings,
 )
+from tallyward.operators.joins import Lookup
 
 SHEET_KEY = ("clinic_id", "source_file", "sheet")
 PAGE_ROWS = 20_000
@@ -32,9 +33,13 @@ def _down_the_page(key: Sequence[str], frame: str = "") -> str:
     return over([*key, "page"], "row_no", frame)
 
 
+def _past_first_page(grid: DataFrame) -> DataFrame:
+    return grid.where(f"row_no < 0 OR row_no >= {PAGE_ROWS}")
+
+
 def fits_one_page(grid: DataFrame) -> bool:
     """Whether every sheet ends on its first page. Parquet answers this from its statistics."""
-    return grid.where(f"row_no < 0 OR row_no >= {PAGE_ROWS}").isEmpty()
+    return _past_first_page(grid).isEmpty()
 
 
 def paginate(
@@ -46,28 +51,32 @@ def paginate(
     """Give each row its ``page``, and what it needs to know about the rest of its sheet.
 
     That is the sheet's ``page_count``, the number of ``later_rows`` on the pages after its own, and
-    the maximum over the whole sheet of each of ``facts``. If ``fits_one_page`` holds, passing that
-    as ``one_page`` saves summarizing the pages, here and in ``forward_fill``.
+    the maximum over the whole sheet of each of ``facts``. Only the pages of long sheets are
+    summarized for that; a short sheet is shuffled once, whatever the others are like. If
+    ``fits_one_page`` holds, passing that as ``one_page`` saves looking for long ones.
     """
     rows = grid.selectExpr("*", f"floor(row_no / {PAGE_ROWS}) AS page")
+    in_page = {name: f"max({fact}) {_down_the_page(key, ALL_ROWS)}" for name, fact in facts.items()}
+    alone = {"page_count": "1", "later_rows": "0"}
     if one_page:
-        sheet = _down_the_page(key, ALL_ROWS)
-        maxima = (f"max({fact}) {sheet} AS {name}" for name, fact in facts.items())
-        return rows.selectExpr("*", *maxima).selectExpr("*", "1 AS page_count", "0 AS later_rows")
+        return derive(derive(rows, in_page), alone)
 
+    long_sheets = Lookup(_past_first_page(grid).select(*key).distinct(), key)
     sheet = over(key, "page DESC", ALL_ROWS)
+    summary = [
+        *(f"max({name}) {sheet} AS {name}" for name in facts),
+        f"count(*) {sheet} AS page_count",
+        f"nvl(sum(rows) {over(key, 'page DESC', EARLIER_ROWS)}, 0) AS later_rows",
+    ]
     pages = (
-        rows.groupBy(*key, "page")
+        long_sheets.join(rows, ["row_no"], "left_semi")
+        .groupBy(*key, "page")
         .agg(*aliased({name: f"max({fact})" for name, fact in facts.items()}, rows="count(*)"))
-        .selectExpr(
-            *key,
-            "page",
-            *(f"max({name}) {sheet} AS {name}" for name in facts),
-            f"count(*) {sheet} AS page_count",
-            f"nvl(sum(rows) {over(key, 'page DESC', EARLIER_ROWS)}, 0) AS later_rows",
-        )
+        .selectExpr(*key, "page", f"struct({', '.join(summary)}) AS _sheet")
     )
-    return rows.join(pages, [*key, "page"])
+    informed = Lookup(pages, [*key, "page"]).join(rows, ["row_no"])
+    known = {name: f"nvl(_sheet.{name}, {own})" for name, own in (in_page | alone).items()}
+    return derive(informed, known).drop("_sheet")
 
 
 def skip_leading_rows(grid: DataFrame, count: int) -> DataFrame:

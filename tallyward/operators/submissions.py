@@ -10,8 +10,9 @@ from tallyward.conventions import LEDGERS
 from tallyward.functions.sql_text import over, strings
 from tallyward.operators.cleaning import LedgerSheets, clean_ledgers, judge_layouts
 from tallyward.operators.joins import Lookup
+from tallyward.operators.ordering import top_rows
 from tallyward.operators.reconciliation import audit_entries, ledger_entries
-from tallyward.session import materialize
+from tallyward.session import materialize, materialize_by
 
 SCOPE = "submission_id"
 SHEET_KEY = (SCOPE, "ledger")
@@ -34,6 +35,16 @@ def judge_submissions(submissions: DataFrame, decoded: DataFrame) -> DataFrame:
     )
 
 
+def first_faults(faults: DataFrame) -> DataFrame:
+    """Each submission's fault that a run meets first: finding files, opening sheets, cleaning."""
+    ledgers = strings("counter", "transfer", "closing", "cashbook")
+    order = (
+        "status <> 'missing_file', status NOT IN ('unreadable_file', 'missing_sheet'), "
+        f"array_position(array({ledgers}), ledger)"
+    )
+    return top_rows(faults, [SCOPE], order).select(*SHEET_KEY, "status", "error")
+
+
 @dataclass(frozen=True)
 class SubmissionAudit:
     """The sheets that are at fault, and the unnumbered audit rows of the accepted submissions."""
@@ -43,8 +54,11 @@ class SubmissionAudit:
 
 
 def audit_submissions(submissions: DataFrame, decoded: DataFrame) -> SubmissionAudit:
-    """Clean and reconcile, each on its own, the submissions whose four sheets are all in order."""
-    decoded = materialize(decoded)
+    """Clean and reconcile, each on its own, the submissions whose four sheets are all in order.
+
+    The sheets are stored by ledger, so that each cleaner reads only its own.
+    """
+    decoded = materialize_by(decoded, "ledger")
     verdicts = judge_submissions(submissions, decoded)
     faults = materialize(verdicts.drop("accepted").where("status <> 'ok'"))
     grid = decoded.where("row_no IS NOT NULL").select(*SHEET_KEY, "row_no", "cells")

@@ -7,6 +7,7 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyward.conventions import LEDGERS
 from tallyward.operators import features
@@ -14,8 +15,8 @@ from tallyward.operators.cleaning import clean_ledgers
 from tallyward.operators.ordering import sort_and_number
 from tallyward.operators.reconciliation import AUDIT_COLUMNS, audit_order, ledger_entries, reconcile
 from tallyward.operators.splits import DEFAULT_SEED, DEFAULT_TEST_SIZE
-from tallyward.operators.submissions import SCOPE, audit_submissions
-from tallyward.plans.inputs import read_sheets, read_submitted
+from tallyward.operators.submissions import SCOPE, SubmissionAudit, first_faults
+from tallyward.plans.inputs import audit_uploads, read_sheets, read_submitted
 from tallyward.plans.preparation import export_prepared
 from tallyward.session import materialize, side_by_side
 from tallyward.sources import workbooks
@@ -46,17 +47,15 @@ def audit_from_sheets(
 
 
 def build_dataset(
-    submissions: DataFrame,
-    uploads: DataFrame,
+    audit: SubmissionAudit,
     output: JobOutput,
     test_size: float = DEFAULT_TEST_SIZE,
     seed: int = DEFAULT_SEED,
 ) -> features.PreparedAudit:
-    """Audit each submission on its own, then prepare, split and export all their rows together.
+    """Prepare, split and export the audit rows of all submissions together.
 
     Submissions with a missing file or a wrong layout are set aside in a report.
     """
-    audit = audit_submissions(submissions, workbooks.decode_submissions(submissions, uploads))
     numbered = sort_and_number(audit.rows, [SCOPE, *audit_order()], keep=[SCOPE, *AUDIT_COLUMNS])
     prepared = features.prepare_features(numbered, SCOPE)
     rows, *_ = side_by_side(
@@ -79,7 +78,29 @@ def prepare_dataset(
 ) -> DataFrame:
     """Turn the uploaded workbooks into a reconciled, labelled, scaled and split training set."""
     with job_run(spark, "prepare_dataset", output_dir) as output:
-        return build_dataset(*read_submitted(spark, data_dir), output, test_size, seed).rows
+        audit = audit_uploads(*read_submitted(spark, data_dir))
+        return build_dataset(audit, output, test_size, seed).rows
+
+
+class RejectedInput(ValueError):
+    """A run has nothing to publish, because its input is at fault."""
+
+
+def audit_folders(
+    output: JobOutput, folders: str | Sequence[str], names: workbooks.MonthFiles
+) -> SubmissionAudit:
+    """Audit each folder of workbooks as a submission. Fail, naming a fault, if none is accepted."""
+    submissions = workbooks.folder_submissions(output.spark, folders, names)
+    audit = audit_uploads(submissions, workbooks.folder_uploads(output.spark, folders))
+    outcomes = submissions.select(SCOPE, "folder").join(first_faults(audit.faults), SCOPE, "left")
+    best = outcomes.orderBy(F.asc_nulls_first("status"), "folder").first()
+    if best is None:
+        raise RejectedInput("No folder was given.")
+    if best.status is not None:
+        fault = f"{best.status} in the {best.ledger} ledger of {best.folder}"
+        raise RejectedInput(f"No folder can be processed: {fault}. {best.error or ''}".strip())
+    output.report("submissions", outcomes)
+    return audit
 
 
 def prepare_folders(
@@ -92,10 +113,9 @@ def prepare_folders(
 ) -> DataFrame:
     """Build the training set straight from folders of workbooks, one submission per folder.
 
-    ``file_names`` overrides the usual file and sheet names of ``MonthFiles``.
+    ``file_names`` overrides the usual file and sheet names of ``MonthFiles``. If every folder is at
+    fault, the run fails and the one before it stays current.
     """
-    uploads = workbooks.folder_uploads(spark, folders)
-    submissions = workbooks.folder_submissions(uploads, workbooks.MonthFiles(**file_names))
     with job_run(spark, "prepare_folders", output_dir) as output:
-        output.report("submissions", submissions.select(SCOPE, "folder"))
-        return build_dataset(submissions, uploads, output, test_size, seed).rows
+        audit = audit_folders(output, folders, workbooks.MonthFiles(**file_names))
+        return build_dataset(audit, output, test_size, seed).rows

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.operators.revisions import revision_changes
 from tallyward.operators.submissions import judge_submissions
-from tallyward.plans.inputs import read_submitted
+from tallyward.plans.inputs import complete_and_missing, read_submitted
 from tallyward.session import materialize, side_by_side
 from tallyward.sources import workbooks
 from tallyward.sources.outputs import JobOutput, job_run
 from tallyward.sources.tables import read_table
-from tallyward.sources.xlsx import decode_workbooks, grid_rows, sheet_notes
+from tallyward.sources.xlsx import Cells, decode_workbooks, grid_rows, sheet_notes
 
 
 def load_ledger_sheets(
@@ -26,16 +26,14 @@ def load_ledger_sheets(
     """
     submissions, uploads = read_submitted(spark, data_dir)
     with job_run(spark, "load_ledger_sheets", output_dir) as output:
-        missing = materialize(workbooks.missing_files(submissions, uploads))
-        complete = submissions.join(missing, "submission_id", "left_anti")
-        decoded = materialize(workbooks.decode_submissions(complete, uploads))
+        complete, missing = complete_and_missing(submissions, uploads)
+        decoded = materialize(workbooks.decode_located(complete, uploads, Cells.PADDED))
         notes = sheet_notes(decoded)
-        faults = notes.where("fault IS NOT NULL").select(*missing.columns, "error")
+        faults = notes.where("fault IS NOT NULL").select(*missing.columns)
         loaded = notes.join(faults, "submission_id", "left_anti").drop("fault", "error")
-        unloaded = faults.unionByName(missing, allowMissingColumns=True)
         side_by_side(
             spark,
-            partial(output.report, "unloaded_sheets", unloaded),
+            partial(output.report, "unloaded_sheets", faults.union(missing)),
             partial(output.report, "loaded_sheets", loaded),
         )
         rows = grid_rows(decoded).join(faults, "submission_id", "left_anti")
@@ -45,7 +43,8 @@ def load_ledger_sheets(
 def validate_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for each submission and ledger whether its sheet can be processed, and if not, why."""
     submissions, uploads = read_submitted(spark, data_dir)
-    decoded = workbooks.decode_submissions(submissions, uploads)
+    located = workbooks.locate_files(submissions, uploads)
+    decoded = workbooks.decode_located(located, uploads, Cells.SPARSE)
     return judge_submissions(submissions, decoded).drop("error")
 
 
@@ -72,9 +71,9 @@ def scan_workbook_folders(
     """
     submissions, uploads = read_submitted(spark, data_dir)
     current = workbooks.current_uploads(workbooks.spreadsheets(uploads))
-    files = workbooks.in_folders(current, submissions).drop("uploaded_at")
+    files = workbooks.with_contents(workbooks.in_folders(current, submissions), uploads)
     with job_run(spark, "scan_workbook_folders", output_dir) as output:
-        return _deliver_first_sheets(decode_workbooks(files, first_only=True), output)
+        return _deliver_first_sheets(workbooks.read_first_sheets(files), output)
 
 
 def scan_folder(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
@@ -85,5 +84,6 @@ def scan_folder(spark: SparkSession, folder: str, output_dir: str | None = None)
 
 def workbook_revision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows that each re-upload of a workbook kept, added and removed, sheet by sheet."""
-    uploads = workbooks.revised_uploads(read_table(spark, data_dir, "workbooks"))
-    return revision_changes(decode_workbooks(uploads), workbooks.FILE_KEY)
+    uploads = read_table(spark, data_dir, "workbooks")
+    versions = workbooks.with_contents(workbooks.revised_uploads(uploads), uploads)
+    return revision_changes(decode_workbooks(versions, shape=Cells.SPARSE), workbooks.FILE_KEY)

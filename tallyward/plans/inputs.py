@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.conventions import CHANNELS, LEDGERS
+from tallyward.functions.sql_text import derive, over
 from tallyward.operators.cleaning import LedgerSheets
 from tallyward.operators.reconciliation import ledger_entries
+from tallyward.operators.submissions import SCOPE, SubmissionAudit, audit_submissions
+from tallyward.session import materialize
+from tallyward.sources import workbooks
 from tallyward.sources.tables import read_table
+from tallyward.sources.xlsx import Cells
 
 CLINIC_DAY = ("clinic_id", "txn_date")
 
@@ -17,6 +24,22 @@ def read_submitted(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
     return read_table(spark, data_dir, "submissions"), read_table(spark, data_dir, "workbooks")
 
 
+def complete_and_missing(submissions: DataFrame, uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The located files of the submissions that have all three, and the others' missing ones."""
+    complete = f"bool_and(file_id IS NOT NULL) {over([SCOPE])}"
+    located = materialize(derive(workbooks.locate_files(submissions, uploads), complete=complete))
+    return located.where("complete"), workbooks.missing_files(located)
+
+
+def audit_uploads(submissions: DataFrame, uploads: DataFrame) -> SubmissionAudit:
+    """Audit each submission from its workbooks, none of which is opened unless all three exist."""
+    complete, missing = complete_and_missing(submissions, uploads)
+    decoded = workbooks.decode_located(complete, uploads, Cells.RAGGED)
+    audit = audit_submissions(complete, decoded)
+    unopened = missing.withColumnRenamed("fault", "status")
+    return replace(audit, faults=audit.faults.unionByName(unopened, allowMissingColumns=True))
+
+
 def read_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all decoded sheets."""
     return read_table(spark, data_dir, "sheet_rows")
@@ -27,12 +50,17 @@ def read_sheets(spark: SparkSession, data_dir: str, *ledgers: str) -> LedgerShee
     return LedgerSheets.by_name(read_grid(spark, data_dir), ledgers or LEDGERS)
 
 
-def read_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four typed ledgers as one table of entries."""
+def read_ledgers(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The four typed ledgers by name."""
     # Under the declared schema, a missing account column would look like missing accounts.
     closing = read_table(spark, data_dir, "closing_ledger", as_stored=True)
     payments = {name: read_table(spark, data_dir, f"{name}_ledger") for name in CHANNELS}
-    return ledger_entries({"closing": closing, **payments})
+    return {"closing": closing, **payments}
+
+
+def read_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four typed ledgers as one table of entries."""
+    return ledger_entries(read_ledgers(spark, data_dir))
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tallyward.functions.sql_text import aliased
 from tallyward.operators.ordering import number_within
 from tallyward.operators.reconciliation import AUDIT_COLUMNS, audit_order
-from tallyward.operators.submissions import SCOPE, audit_submissions
-from tallyward.plans.inputs import read_submitted
+from tallyward.operators.submissions import SCOPE
+from tallyward.plans.inputs import audit_uploads, read_submitted
 from tallyward.session import materialize
 from tallyward.sources import workbooks
 from tallyward.sources.outputs import JobOutput, job_run
@@ -24,7 +24,7 @@ def stored_audit(output: JobOutput) -> StoredTable:
 def _stale_submissions(submissions: DataFrame, uploads: DataFrame, table: StoredTable) -> DataFrame:
     """Those whose ``sources`` are not the recorded ones; a withdrawn submission's are null."""
     sources = aliased(sources="sort_array(collect_list(struct(ledgers, sheets, file_id)))")
-    located = workbooks.locate_files(submissions, uploads.drop("file_bytes"))
+    located = workbooks.locate_files(submissions, uploads)
     current = located.groupBy(SCOPE).agg(*sources)
     if table.next_version == 0:
         return current
@@ -43,10 +43,7 @@ def refresh_audit(submissions: DataFrame, uploads: DataFrame, table: StoredTable
     if stale_count == 0 and version > 0:
         return 0
 
-    redo = submissions.join(stale, SCOPE, "left_semi")
-    needed = stale.selectExpr("explode(sources.file_id) AS file_id")
-    decoded = workbooks.decode_submissions(redo, uploads.join(needed, "file_id", "left_semi"))
-    audit = audit_submissions(redo, decoded)
+    audit = audit_uploads(submissions.join(stale, SCOPE, "left_semi"), uploads)
     numbered = number_within(audit.rows, [SCOPE], audit_order(), keep=[SCOPE, *AUDIT_COLUMNS])
     rows = numbered.selectExpr(SCOPE, "row_id", *AUDIT_COLUMNS)
     faults = audit.faults.groupBy(SCOPE).agg(

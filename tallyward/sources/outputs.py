@@ -14,17 +14,26 @@ from pyspark.sql.types import StructType
 
 from tallyward.functions.sql_text import aliased
 from tallyward.operators.features import CATEGORIES, FEATURES, SCALED, Fences, FittedParams, Scaling
+from tallyward.operators.joins import Lookup
 from tallyward.operators.relational import project
 from tallyward.session import fresh_folder, side_by_side, small_table
-from tallyward.sources.files import complete_folders, mark_complete, new_attempt, write_text
+from tallyward.sources.files import (
+    complete_folders,
+    exists,
+    mark_complete,
+    new_attempt,
+    read_text,
+    write_text,
+)
 from tallyward.sources.stored_table import StoredTable
 from tallyward.sources.tables import literal_path
 
 log = logging.getLogger("tallyward")
 
-_SCALER_SCHEMA = "measure string, row_count bigint, mean double, scale double"
+SCALER_SCHEMA = "measure string, row_count bigint, mean double, scale double"
 _FENCES_SCHEMA = "lower_fence decimal(30,5), upper_fence decimal(30,5)"
 _CODES_SCHEMA = "value string, code int"
+_MOST_LABELS = 20_000
 _SPLITS = ("train", "test")
 _SPLIT_PARTS = {"X": FEATURES, "y": ("target",)}
 
@@ -47,6 +56,7 @@ class JobOutput:
     def __init__(self, spark: SparkSession, output_dir: str, folder: str) -> None:
         self.spark, self.output_dir, self.folder = spark, output_dir, folder
         self.figures: dict[str, object] = {}
+        self._tables: dict[str, StoredTable] = {}
 
     @classmethod
     def current(cls, spark: SparkSession, output_dir: str) -> JobOutput:
@@ -59,9 +69,15 @@ class JobOutput:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def table(self, name: str, key: Sequence[str] = ()) -> StoredTable:
-        """A table that all runs on this output folder keep up together."""
-        return StoredTable(self.spark, f"{self.output_dir}/{name}", key)
+    def require(self, *names: str) -> None:
+        """Fail with a clear message unless the run has all these outputs."""
+        if lacking := [name for name in names if not exists(self.spark, self.path(name))]:
+            raise FileNotFoundError(f"The run in {self.folder} saved no {', '.join(lacking)}")
+
+    def table(self, name: str, key: Sequence[str] = (), **layout) -> StoredTable:
+        """A table that all runs on this output folder keep up together. It is listed only once."""
+        table = StoredTable(self.spark, f"{self.output_dir}/{name}", key, **layout)
+        return self._tables.setdefault(name, table)
 
     def note(self, **figures: object) -> None:
         """Add figures to the summary."""
@@ -71,9 +87,9 @@ class JobOutput:
         """Add SQL aggregates over a table to the summary."""
         self.note(**df.agg(*aliased(totals)).first().asDict())
 
-    def write_table(self, name: str, df: DataFrame) -> None:
-        """Export as CSV with a header."""
-        df.write.options(**_CSV_OPTIONS).csv(self.path(name))
+    def write_table(self, name: str, df: DataFrame, per: Sequence[str] = ()) -> None:
+        """Export as CSV with a header, in a subfolder for each value of the ``per`` columns."""
+        df.write.partitionBy(*per).options(**_CSV_OPTIONS).csv(self.path(name))
 
     def read_table(self, name: str, schema: StructType | str, multi_line: bool = True) -> DataFrame:
         """Read an export. Files can be split among tasks only if no text spans ``multi_line``."""
@@ -98,6 +114,11 @@ class JobOutput:
         """Write a small UTF-8 JSON document."""
         write_text(self.spark, self.path(name), json.dumps(content, indent=2, ensure_ascii=False))
 
+    def read_json(self, name: str):
+        """Read a document that ``write_json`` wrote."""
+        self.require(name)
+        return json.loads(read_text(self.spark, self.path(name)))
+
 
 @contextmanager
 def job_run(spark: SparkSession, job: str, output_dir: str | None = None) -> Iterator[JobOutput]:
@@ -114,13 +135,13 @@ def job_run(spark: SparkSession, job: str, output_dir: str | None = None) -> Ite
     log.info("%s wrote %s: %s", job, output.folder, output.figures)
 
 
-def write_splits(output: JobOutput, rows: DataFrame) -> None:
+def write_splits(output: JobOutput, rows: DataFrame, per: Sequence[str] = ()) -> None:
     """Export ``X_train``, ``X_test``, ``y_train`` and ``y_test``, paired by ``row_id``."""
 
     def write(part: str, split: str) -> None:
-        columns = ["row_id", *_SPLIT_PARTS[part]]
+        columns = [*per, "row_id", *_SPLIT_PARTS[part]]
         in_split = rows.where(f"split = '{split}'")
-        output.write_table(f"{part}_{split}", project(in_split, keep=columns, strict=False))
+        output.write_table(f"{part}_{split}", project(in_split, keep=columns, strict=False), per)
 
     steps = (partial(write, part, split) for part in _SPLIT_PARTS for split in _SPLITS)
     side_by_side(output.spark, *steps)
@@ -142,24 +163,33 @@ def read_splits(output: JobOutput) -> DataFrame:
 
 def write_label_mapping(output: JobOutput, labels: DataFrame) -> None:
     """Write ``label_mapping.json``, from target to label, and note each label's row count."""
-    classes = sorted(labels.select("target", "audit_label", "row_count").collect())
+    mapping = Lookup(labels.select("target", "audit_label", "row_count"), ["target"], _MOST_LABELS)
+    if not mapping.is_small:
+        raise ValueError("The audit labels are too many or too long to be the classes of a model.")
+    classes = sorted(mapping.table.collect())
     output.write_json("label_mapping.json", {target: label for target, label, _ in classes})
     output.note(label_rows={label: row_count for _, label, row_count in classes})
 
 
-def _code_table_name(column: str) -> str:
+def read_label_mapping(output: JobOutput) -> list[str]:
+    """The labels that a run saved, in the order of their targets."""
+    mapping = output.read_json("label_mapping.json")
+    return [mapping[str(target)] for target in range(len(mapping))]
+
+
+def code_table_name(column: str) -> str:
     return "params/codes_" + re.sub(r"\W+", "_", column.lower())
 
 
 def write_scaler(output: JobOutput, scaler: Mapping[str, Scaling]) -> None:
     """Save each measure's row count, mean and scale."""
     rows = [(name, *scaling) for name, scaling in scaler.items()]
-    output.store("params/scaler", small_table(output.spark, rows, _SCALER_SCHEMA))
+    output.store("params/scaler", small_table(output.spark, rows, SCALER_SCHEMA))
 
 
 def write_codes(output: JobOutput, codes: Mapping[str, DataFrame]) -> None:
     """Save one value-to-code table per column, named after the column."""
-    steps = (partial(output.store, _code_table_name(name), table) for name, table in codes.items())
+    steps = (partial(output.store, code_table_name(name), table) for name, table in codes.items())
     side_by_side(output.spark, *steps)
 
 
@@ -176,9 +206,10 @@ def write_fitted_params(output: JobOutput, params: FittedParams) -> None:
 
 def read_fitted_params(output: JobOutput) -> FittedParams:
     """The parameters that ``write_fitted_params`` saved in a run."""
-    scaler = output.stored("params/scaler", _SCALER_SCHEMA).collect()
+    output.require("params/scaler", "params/fences", *map(code_table_name, CATEGORIES))
+    scaler = output.stored("params/scaler", SCALER_SCHEMA).collect()
     return FittedParams(
         {measure: Scaling(*scaling) for measure, *scaling in scaler},
         Fences(*output.stored("params/fences", _FENCES_SCHEMA).first()),
-        {column: output.stored(_code_table_name(column), _CODES_SCHEMA) for column in CATEGORIES},
+        {column: output.stored(code_table_name(column), _CODES_SCHEMA) for column in CATEGORIES},
     )

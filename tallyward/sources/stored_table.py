@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyward.functions.sql_text import aliased, derive
-from tallyward.operators.joins import lookup_join
+from tallyward.functions.sql_text import aliased, derive, names
+from tallyward.operators.joins import Lookup, lookup_join
 from tallyward.operators.ordering import top_rows
-from tallyward.session import side_by_side
-from tallyward.sources.files import complete_folders, mark_complete, new_attempt
+from tallyward.session import side_by_side, small_table
+from tallyward.sources.files import children, complete_folders, mark_complete, new_attempt
 from tallyward.sources.tables import literal_path
 
 CHANGES_PER_SNAPSHOT = 100
@@ -21,41 +21,78 @@ class StoredTable:
     """Each numbered change is a folder with the ``keys`` that it replaces and their new ``rows``.
 
     A key without rows is thereby deleted, and a table without a key is only appended to. Writing
-    costs as much as the change, not as the table. Now and then a snapshot is written, after which
-    the earlier folders are no longer read and may be expired. There must be a single writer.
+    costs as much as the change, not as the table. With several ``buckets``, a number that must never
+    change, both are partitioned by a hash of the key, and ``rows_of`` reads only the buckets that it
+    needs. A bucket that has gathered many changes gets a snapshot, after which its earlier files are
+    no longer read and may be expired.
+
+    With a ``schema``, a table that has nothing stored yet is empty instead of missing. There must
+    be a single writer, and an instance doesn't see what another one writes later.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        schema: str | None = None,
+        buckets: int = 1,
+    ) -> None:
         self.spark, self.path, self.key = spark, path, list(key)
-
-    def _folders(self, before: int | None = None) -> list[str]:
-        """The folders that make up the table: the last snapshot and the changes since."""
+        self._schema, self._buckets = schema, range(buckets)
+        self._bucket = f"pmod(xxhash64({names(*key)}), {buckets})"
+        self._names_in = cache(lambda at: {c.path.rpartition("/")[2] for c in children(spark, at)})
+
+    @cached_property
+    def _commits(self) -> list[tuple[int, str, str]]:
+        return complete_folders(self.spark, self.path)
+
+    def _locate(self, folder: str, part: str, bucket: int) -> str | None:
+        if len(self._buckets) == 1:
+            return f"{folder}/{part}"
+        name = f"_bucket={bucket}"
+        return f"{folder}/{part}/{name}" if name in self._names_in(f"{folder}/{part}") else None
+
+    def _folders(self, bucket: int, before: int | None = None) -> list[str]:
+        """The folders that make up a bucket: its last snapshot and its changes since."""
         folders = []
-        for version, kind, folder in complete_folders(self.spark, self.path):
-            if before is None or version < before:
-                folders = [folder] if kind == "snapshot" else [*folders, folder]
-        if not folders:
-            raise FileNotFoundError(f"Nothing has been stored in {self.path} yet")
-        return folders
-
-    def _read(self, folders: Sequence[str], part: str) -> DataFrame:
-        return self.spark.read.parquet(*(f"{literal_path(folder)}/{part}" for folder in folders))
+        for version, kind, folder in reversed(self._commits):
+            if (before is None or version < before) and self._locate(folder, "keys", bucket):
+                folders.append(folder)
+                if kind == "snapshot":
+                    break
+        return folders[::-1]
+
+    def _read(
+        self, part: str, buckets: Sequence[int], before: int | None, skip: int = 0
+    ) -> DataFrame | None:
+        located = (
+            self._locate(folder, part, bucket)
+            for bucket in buckets
+            for folder in self._folders(bucket, before)[skip:]
+        )
+        paths = [literal_path(path) for path in located if path]
+        return self.spark.read.parquet(*paths) if paths else None
 
     def _commit(self, version: int, kind: str, rows: DataFrame, keys: DataFrame | None) -> None:
-        folder = new_attempt(self.path, version, kind)
+        folder, commits = new_attempt(self.path, version, kind), self._commits
+
+        def write(part: str, df: DataFrame) -> None:
+            df, partitions = derive(df, _version=f"{version}L"), []
+            if len(self._buckets) > 1:
+                partitions = ["_bucket"]
+                df = derive(df, _bucket=self._bucket).hint("rebalance", "_bucket")
+            df.write.partitionBy(partitions).parquet(f"{folder}/{part}")
+
         parts = {"rows": rows, "keys": keys} if self.key else {"rows": rows}
-        steps = (
-            partial(derive(df, _version=f"{version}L").write.parquet, f"{folder}/{part}")
-            for part, df in parts.items()
-        )
-        side_by_side(self.spark, *steps)
+        side_by_side(self.spark, *(partial(write, *part) for part in parts.items()))
         mark_complete(self.spark, folder)
+        commits.append((version, kind, folder))
 
     @property
     def next_version(self) -> int:
         """The number after that of the last committed change; 0 for a new table."""
-        folders = complete_folders(self.spark, self.path)
-        return max((version + 1 for version, _, _ in folders), default=0)
+        return max((version + 1 for version, _, _ in self._commits), default=0)
 
     def write(self, version: int, rows: DataFrame, keys: DataFrame | None = None) -> None:
         """Add ``rows`` in place of those of ``keys``. Repeating a committed version does nothing.
@@ -65,30 +102,43 @@ class StoredTable:
         if version < self.next_version:
             return
         self._commit(version, "change", rows, keys)
-        if version and version % CHANGES_PER_SNAPSHOT == 0:
-            self._commit(version, "snapshot", self.rows(), self.keys() if self.key else None)
+        if not self.key or version < CHANGES_PER_SNAPSHOT:
+            return
+        if due := [n for n in self._buckets if len(self._folders(n)) > CHANGES_PER_SNAPSHOT]:
+            self._commit(version, "snapshot", self._rows(due), self._keys(due))
 
-    def keys(self, before: int | None = None) -> DataFrame:
-        """The latest description of every key ever written, or of those ``before`` a version."""
-        folders = self._folders(before)
-        keys = self._read(folders, "keys")
-        if len(folders) > 1:
-            keys = top_rows(keys, self.key, "_version DESC")
-        return keys.drop("_version")
-
-    def rows(
-        self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None
-    ) -> DataFrame:
-        """The current rows, or those ``before`` a version.
+    def _keys(self, buckets: Sequence[int], before: int | None = None) -> DataFrame:
+        if (keys := self._read("keys", buckets, before)) is None:
+            raise FileNotFoundError(f"Nothing has been stored in {self.path} yet")
+        return top_rows(keys, self.key, "_version DESC").drop("_version")
 
-        ``narrow`` is a row filter that is applied ahead of the shuffle which drops replaced rows.
-        """
-        first, *changes = self._folders(before)
-        rows = self._read([first, *changes], "rows")
+    def _rows(
+        self,
+        buckets: Sequence[int],
+        before: int | None = None,
+        narrow: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
+        if (rows := self._read("rows", buckets, before)) is None:
+            if self._schema is None:
+                raise FileNotFoundError(f"Nothing has been stored in {self.path} yet")
+            return small_table(self.spark, [], self._schema)
         rows = narrow(rows) if narrow else rows
-        if changes and self.key:
-            replaced = self._read(changes, "keys").groupBy(*self.key)
-            latest = replaced.agg(*aliased(_latest="max(_version)"))
+        if self.key and (replaced := self._read("keys", buckets, before, skip=1)) is not None:
+            latest = replaced.groupBy(*self.key).agg(*aliased(_latest="max(_version)"))
             rows = lookup_join(rows, latest, self.key, spread_by=rows.columns)
             rows = rows.where("_latest IS NULL OR _latest = _version")
         return rows.drop("_version", "_latest")
+
+    def keys(self, before: int | None = None) -> DataFrame:
+        """The latest description of every key ever written, or of those ``before`` a version."""
+        return self._keys(self._buckets, before)
+
+    def rows(self, before: int | None = None) -> DataFrame:
+        """The current rows, or those ``before`` a version."""
+        return self._rows(self._buckets, before)
+
+    def rows_of(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """Those of ``rows`` whose key occurs among ``keys``."""
+        wanted = Lookup(keys.select(*self.key).distinct(), self.key)
+        (buckets,) = wanted.table.selectExpr(f"collect_set({self._bucket})").first()
+        return self._rows(buckets, before, lambda rows: wanted.join(rows, rows.columns, "left_semi"))

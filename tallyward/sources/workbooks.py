@@ -5,17 +5,26 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from tallyward.conventions import LAYOUTS
-from tallyward.functions.sql_text import derive, strings
-from tallyward.operators.joins import lookup_join
+from tallyward.functions.sql_text import aliased, derive, over, strings
+from tallyward.operators.joins import Lookup, lookup_join, spread
 from tallyward.operators.ordering import top_rows
+from tallyward.session import ship_with_tasks, small_table
+from tallyward.sources.files import children, qualified
 from tallyward.sources.tables import literal_path
-from tallyward.sources.xlsx import decode_workbooks, grid_rows
+from tallyward.sources.xlsx import Cells, decode_workbooks, grid_rows
 
 FILE_KEY = ("clinic_id", "folder", "file_name")
+SUFFIXES = (".xlsx", ".xls")
+
+# A file is decoded once for every so many sheets that submissions ask of it.
+REQUESTS_PER_DECODING = 64
 
 # The three files of a submission, and the ledgers in each.
 FILE_LEDGERS = {
@@ -24,6 +33,8 @@ FILE_LEDGERS = {
     "cashbook_file": ("cashbook",),
 }
 
+ship_with_tasks(__name__)
+
 
 @dataclass(frozen=True)
 class MonthFiles:
@@ -38,19 +49,31 @@ class MonthFiles:
 
 def spreadsheets(uploads: DataFrame) -> DataFrame:
     """The uploads that are named like a spreadsheet, in lower case."""
-    return uploads.where("endswith(file_name, '.xlsx') OR endswith(file_name, '.xls')")
+    return uploads.where(" OR ".join(f"endswith(file_name, '{suffix}')" for suffix in SUFFIXES))
 
 
 def current_uploads(uploads: DataFrame) -> DataFrame:
-    """Each file's newest upload, once: the latest ``uploaded_at``, then the highest ``file_id``."""
-    return top_rows(uploads, FILE_KEY, "uploaded_at DESC, file_id DESC")
+    """Each file's newest upload, by ``uploaded_at`` and then ``file_id``, without its content."""
+    return top_rows(uploads.drop("file_bytes"), FILE_KEY, "uploaded_at DESC, file_id DESC")
 
 
 def revised_uploads(uploads: DataFrame) -> DataFrame:
-    """Each upload, once, of the files that were uploaded more than once."""
-    revised = uploads.groupBy(*FILE_KEY).agg(F.expr("min(file_id) < max(file_id) AS revised"))
-    versions = top_rows(uploads, ["file_id"], "uploaded_at")
-    return lookup_join(versions, revised.where("revised"), FILE_KEY, ["file_id"], "left_semi")
+    """Each upload, once and without its content, of the files that have more than one."""
+    versions = uploads.drop("file_bytes").distinct()
+    revised = versions.groupBy(*FILE_KEY).count().where("count > 1")
+    return lookup_join(versions, revised, FILE_KEY, ["file_id"], "left_semi")
+
+
+def with_contents(chosen: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Add ``file_bytes`` to rows with a ``file_id``. This is the only step that moves contents.
+
+    Its one shuffle also drops repeated deliveries and deals the files out for decoding.
+    """
+    wanted, contents = Lookup(chosen, ["file_id"]), uploads.select("file_id", "file_bytes")
+    if wanted.is_small:
+        contents = wanted.join(contents, ["file_id"], "left_semi")
+    once = top_rows(spread(contents, ["file_id"]), ["file_id"], "file_id")
+    return once.join(spread(wanted.table, ["file_id"]).hint("merge"), "file_id")
 
 
 def in_folders(uploads: DataFrame, submissions: DataFrame) -> DataFrame:
@@ -69,7 +92,7 @@ def _sheet_name(ledger: str) -> str:
 def locate_files(submissions: DataFrame, uploads: DataFrame) -> DataFrame:
     """Three rows per submission: each file's ``ledgers``, their ``sheets`` and its current upload.
 
-    ``file_id`` is null for a file that was never uploaded.
+    ``file_id`` is null for a file that was never uploaded. No content is read.
     """
     files = ", ".join(
         f"struct({file} AS file_name, array({strings(*ledgers)}) AS ledgers,"
@@ -79,33 +102,44 @@ def locate_files(submissions: DataFrame, uploads: DataFrame) -> DataFrame:
     wanted = submissions.selectExpr(
         "submission_id", "clinic_id", "folder", f"inline(array({files}))"
     )
-    # The hint keeps Spark from broadcasting file contents on the strength of their compressed size.
-    return lookup_join(wanted, current_uploads(uploads).hint("merge"), FILE_KEY, ["submission_id"])
+    return lookup_join(wanted, current_uploads(uploads), FILE_KEY, ["submission_id"])
 
 
-def missing_files(submissions: DataFrame, uploads: DataFrame) -> DataFrame:
-    """One row per submission and ledger whose file was never uploaded. No content is read."""
-    return (
-        locate_files(submissions, uploads.drop("file_bytes"))
-        .where("file_id IS NULL")
-        .selectExpr("submission_id", "explode(ledgers) AS ledger", "'missing_file' AS fault")
+def missing_files(located: DataFrame) -> DataFrame:
+    """One row per submission and ledger for which ``locate_files`` found no upload."""
+    return located.where("file_id IS NULL").selectExpr(
+        "submission_id",
+        "explode(ledgers) AS ledger",
+        "'missing_file' AS fault",
+        "'There is no file ' || nvl(file_name, 'without a name') AS error",
     )
 
 
-def decode_submissions(submissions: DataFrame, uploads: DataFrame) -> DataFrame:
-    """``decode_workbooks`` for the ledger sheets of those of the submissions' files that exist."""
-    files = locate_files(submissions, uploads).where("file_id IS NOT NULL")
-    decoded = decode_workbooks(
-        files.select("submission_id", "file_id", "ledgers", "sheets", "file_bytes"), F.col("sheets")
+def decode_located(located: DataFrame, uploads: DataFrame, shape: Cells) -> DataFrame:
+    """``decode_workbooks`` for each submission and ``ledger`` whose file ``locate_files`` found."""
+    requests = located.where("file_id IS NOT NULL").selectExpr(
+        "submission_id", "file_id", "inline(arrays_zip(ledgers, sheets)) AS (ledger, asked_for)"
     )
-    # Only a file with a single ledger can have been asked for a null sheet name.
-    ledger = "element_at(ledgers, int(nvl(array_position(sheets, sheet), 1)))"
-    return derive(decoded, ledger=ledger).drop("ledgers", "sheets")
+    turn = f"row_number() {over(['file_id'], 'submission_id, ledger')} div {REQUESTS_PER_DECODING}"
+    files = (
+        derive(requests, turn=turn)
+        .groupBy("file_id", "turn")
+        .agg(*aliased(requests="collect_list(struct(submission_id, ledger, asked_for))"))
+    )
+    sheets = F.array_distinct("requests.asked_for")
+    decoded = decode_workbooks(with_contents(files.drop("turn"), uploads), sheets, shape=shape)
+    served = "inline(filter(requests, request -> request.asked_for <=> sheet))"
+    return decoded.selectExpr(served, "* EXCEPT (requests)").drop("asked_for")
+
+
+def _read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    # The option keeps Spark from taking folders named like key=value for columns.
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return reader.load([literal_path(path) for path in paths])
 
 
-def _read_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    paths = [paths] if isinstance(paths, str) else paths
-    return spark.read.format("binaryFile").load([literal_path(path) for path in paths])
+def _listed(paths: str | Sequence[str]) -> list[str]:
+    return [paths] if isinstance(paths, str) else list(paths)
 
 
 def read_sheet(spark: SparkSession, paths: str | Sequence[str], sheet: str) -> DataFrame:
@@ -113,16 +147,54 @@ def read_sheet(spark: SparkSession, paths: str | Sequence[str], sheet: str) -> D
 
     A path that doesn't exist fails at once; a damaged file or a missing sheet fails the job.
     """
-    files = _read_files(spark, paths).selectExpr("path AS source_file", "content AS file_bytes")
+    files = _read_files(spark, _listed(paths)).select("path", "content")
+    files = files.toDF("source_file", "file_bytes")
     decoded = decode_workbooks(files, F.array(F.lit(sheet)))
     failure = F.raise_error(F.concat_ws(": ", "source_file", "fault", "error"))
     row_no = F.when(F.col("fault").isNull(), F.col("row_no")).otherwise(failure)
     return grid_rows(decoded.withColumn("row_no", row_no))
 
 
+def _content_at(uri: str) -> bytes | None:
+    try:
+        file_system, path = FileSystem.from_uri(uri)
+        with file_system.open_input_file(path) as stream:
+            return stream.read()
+    except (OSError, pa.ArrowException):
+        return None
+
+
+@F.arrow_udf(BinaryType())
+def _contents_at(uris: pa.Array) -> pa.Array:
+    return pa.array(map(_content_at, uris.to_pylist()), pa.binary())
+
+
+def _distinct_folders(spark: SparkSession, folders: str | Sequence[str]) -> list[str]:
+    return sorted({qualified(spark, folder) for folder in _listed(folders)})
+
+
 def folder_uploads(spark: SparkSession, folders: str | Sequence[str]) -> DataFrame:
-    """The spreadsheet files directly inside the folders, shaped like the table of uploads."""
-    files = _read_files(spark, folders).selectExpr(
+    """Every spreadsheet file directly inside the folders, shaped like the table of uploads.
+
+    Spark's reader skips empty files and names that start with ``_`` or ``.``, so executors fetch
+    those themselves. One that they cannot reach has null content, and is reported as unreadable.
+    """
+    plain, skipped = [], []
+    for child in (c for folder in _distinct_folders(spark, folders) for c in children(spark, folder)):
+        name = child.path.rpartition("/")[2]
+        if child.is_file and name.endswith(SUFFIXES):
+            (plain if child.length and name[0] not in "_." else skipped).append(child)
+
+    listing = "path string, uri string, is_file boolean, length bigint, modified_ms bigint"
+    files = small_table(spark, skipped, listing).select(
+        "path",
+        F.timestamp_millis("modified_ms").alias("modificationTime"),
+        "length",
+        _contents_at("uri").alias("content"),
+    )
+    if plain:
+        files = files.unionByName(_read_files(spark, [child.path for child in plain]))
+    return files.selectExpr(
         "xxhash64(path, modificationTime, length) AS file_id",
         "0L AS clinic_id",
         "regexp_extract(path, '(?s)(.*)/') AS folder",
@@ -130,23 +202,26 @@ def folder_uploads(spark: SparkSession, folders: str | Sequence[str]) -> DataFra
         "modificationTime AS uploaded_at",
         "content AS file_bytes",
     )
-    return spreadsheets(files)
-
-
-def folder_submissions(uploads: DataFrame, names: MonthFiles) -> DataFrame:
-    """One submission for each folder among the uploads, all with the same file and sheet names."""
-    return (
-        uploads.select("clinic_id", "folder")
-        .distinct()
-        .select(
-            F.xxhash64("clinic_id", "folder").alias("submission_id"),
-            "clinic_id",
-            "folder",
-            *(F.lit(value).alias(name) for name, value in asdict(names).items()),
-        )
+
+
+def folder_submissions(
+    spark: SparkSession, folders: str | Sequence[str], names: MonthFiles
+) -> DataFrame:
+    """One submission for each folder, all with the same file and sheet names."""
+    listed = small_table(spark, zip(_distinct_folders(spark, folders)), "folder string")
+    return derive(listed, clinic_id="0L").select(
+        F.xxhash64("clinic_id", "folder").alias("submission_id"),
+        "clinic_id",
+        "folder",
+        *(F.lit(value).alias(name) for name, value in asdict(names).items()),
     )
 
 
+def read_first_sheets(files: DataFrame) -> DataFrame:
+    """``decode_workbooks`` for the first sheet of each upload."""
+    return decode_workbooks(files.drop("uploaded_at"), first_only=True, shape=Cells.RAGGED)
+
+
 def read_workbook_folder(spark: SparkSession, folders: str | Sequence[str]) -> DataFrame:
-    """``decode_workbooks`` for the first sheet of every spreadsheet directly inside the folders."""
-    return decode_workbooks(folder_uploads(spark, folders).drop("uploaded_at"), first_only=True)
+    """``read_first_sheets`` for every spreadsheet directly inside the folders."""
+    return read_first_sheets(folder_uploads(spark, folders))

@@ -9,6 +9,7 @@ import re
 import zipfile
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from enum import Enum
 from functools import partial
 from xml.etree import ElementTree
 from xml.parsers import expat
@@ -19,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyward.operators.joins import spread
 from tallyward.session import ship_with_tasks
 
 # Texts that exports write for "no value".
@@ -49,6 +49,14 @@ ship_with_tasks(__name__)
 _SparseRows = dict[int, dict[int, str | None]]
 
 
+class Cells(Enum):
+    """How much of a sheet's blank area is spelled out. Row 1 always has the sheet's full width."""
+
+    PADDED = "every row, at the full width"
+    RAGGED = "every row, up to its last filled cell"
+    SPARSE = "only the rows with a filled cell, up to the last one"
+
+
 class _Workbook:
     """The parts of one file that give its cells their meaning."""
 
@@ -152,7 +160,9 @@ def _column_number(address: str) -> int:
     return number
 
 
-def _decode_file(content: bytes | None, wanted: list | None, first_only: bool) -> Iterator[tuple]:
+def _decode_file(
+    content: bytes | None, wanted: list | None, first_only: bool, shape: Cells
+) -> Iterator[tuple]:
     """Rows in the shape of ``_DECODED``."""
     try:
         book = _Workbook(content or b"")
@@ -179,22 +189,25 @@ def _decode_file(content: bytes | None, wanted: list | None, first_only: bool) -
         rows = sheets[name]
         row_count, width = max(rows, default=0), max(map(max, rows.values()), default=0)
         yield name, None, None, None, None, row_count, width, sum(map(len, rows.values()))
-        for row_no in range(1, row_count + 1):
-            cells = list(map(rows.get(row_no, {}).get, range(1, width + 1)))
+        is_sparse = rows and shape is Cells.SPARSE
+        for row_no in sorted({1, *rows}) if is_sparse else range(1, row_count + 1):
+            filled = rows.get(row_no, {})
+            last = width if shape is Cells.PADDED or row_no == 1 else max(filled, default=0)
+            cells = list(map(filled.get, range(1, last + 1)))
             yield name, row_no, cells, None, None, None, None, None
 
 
 def _decode_batches(
-    batches: Iterator[pa.RecordBatch], first_only: bool
+    batches: Iterator[pa.RecordBatch], first_only: bool, shape: Cells
 ) -> Iterator[pa.RecordBatch]:
     for files in batches:
         labels = files.drop_columns(["file_bytes", "wanted"])
         sources, rows, cell_count = [], [], 0
         for index, (content, wanted) in enumerate(zip(files["file_bytes"], files["wanted"])):
-            for row in _decode_file(content.as_py(), wanted.as_py(), first_only):
+            for row in _decode_file(content.as_py(), wanted.as_py(), first_only, shape):
                 sources.append(index)
                 rows.append(row)
-                cell_count += len(row[2] or ())
+                cell_count += 1 + len(row[2] or ())
                 if cell_count >= _BATCH_CELLS:
                     yield _labelled_batch(labels.take(sources), rows)
                     sources, rows, cell_count = [], [], 0
@@ -208,24 +221,27 @@ def _labelled_batch(labels: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch
 
 
 def decode_workbooks(
-    files: DataFrame, sheets: Column | None = None, first_only: bool = False
+    files: DataFrame,
+    sheets: Column | None = None,
+    first_only: bool = False,
+    shape: Cells = Cells.PADDED,
 ) -> DataFrame:
     """Decode the ``file_bytes`` of each row; its other columns are repeated on what comes out.
 
     Reads the sheets named in the array ``sheets``; without that, all of them or only the first. No
     file fails the job. The result mixes two kinds of row, which ``grid_rows`` and ``sheet_notes``
-    tell apart; store it before taking both, or the files are decoded twice.
+    tell apart; store it before taking both, or the files are decoded twice. Nothing is shuffled.
     """
     wanted = F.lit(None).cast("array<string>") if sheets is None else sheets
     labels = files.drop("file_bytes").schema.toNullable()
-    return spread(files.withColumn("wanted", wanted)).mapInArrow(
-        partial(_decode_batches, first_only=first_only),
+    return files.withColumn("wanted", wanted).mapInArrow(
+        partial(_decode_batches, first_only=first_only, shape=shape),
         StructType([*labels, *from_arrow_schema(_DECODED)]),
     )
 
 
 def grid_rows(decoded: DataFrame) -> DataFrame:
-    """Each sheet's rows from 1 to the last non-empty one, with ``cells`` padded to its width."""
+    """Each sheet's rows from 1 to the last non-empty one, with their ``cells``."""
     notes = ("fault", "error", "row_count", "width", "filled_cells")
     return decoded.where(F.col("row_no").isNotNull()).drop(*notes)
 

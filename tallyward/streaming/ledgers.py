@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.conventions import CHANNELS, MONEY_TOTAL
+from tallyward.conventions import CHANNELS, MONEY, MONEY_BALANCE, MONEY_TOTAL
+from tallyward.functions.audit_rules import AMOUNTS
 from tallyward.functions.sql_text import aliased, derive
 from tallyward.operators.joins import Lookup
 from tallyward.operators.reconciliation import (
@@ -20,19 +20,36 @@ from tallyward.operators.reconciliation import (
 )
 from tallyward.plans.inputs import CLINIC_DAY
 from tallyward.plans.names import aligned_payment_rows
-from tallyward.session import materialize
+from tallyward.session import materialize, side_by_side
 from tallyward.sources.outputs import JobOutput, job_run
+from tallyward.sources.stored_table import StoredTable
 from tallyward.sources.tables import read_table
 from tallyward.streaming.runner import run_available, stream_ledgers
 
+# The stored entries are partitioned so many ways. An output folder needs the same number for life.
+ENTRY_BUCKETS = 16
+
 _PATIENT = ("clinic_id", "patient")
 _DAILY_KEY = (*CLINIC_DAY, "ledger")
 _SECONDS_PER_DAY = 86_400
 
-
-def _sharing(keys: Sequence[str], others: DataFrame, entries: DataFrame) -> DataFrame:
-    """The entries whose keys occur among ``others``."""
-    return Lookup(others.select(*keys).distinct(), keys).join(entries, ["entry_id"], "left_semi")
+_ENTRY = f"entry_id bigint, clinic_id bigint, txn_date date, amount {MONEY}"
+_TEXTS = "patient string, pay_method string, account string"
+_ENTRIES = f"ledger string, {_ENTRY}, {_TEXTS}, payment_name string"
+_PAYMENTS = f"channel string, {_ENTRY}, payment_name string, patient string, closing_id bigint"
+_TOTALS = (
+    f"clinic_id bigint, txn_date date, ledger string, entries bigint, total_amount {MONEY_TOTAL}, "
+    "late_entries bigint"
+)
+_AUDIT = ", ".join(
+    [
+        *(f"{name} bigint" for name in ENTRY_IDS),
+        f"clinic_id bigint, txn_date date, {_TEXTS}",
+        *(f"{name} {MONEY}" for name in AMOUNTS),
+        f"paid_total {MONEY_BALANCE}, difference {MONEY_BALANCE}",
+        "channel_count int, audit_label string",
+    ]
+)
 
 
 def _on_days_of(batch: DataFrame, entries: DataFrame) -> DataFrame:
@@ -42,7 +59,8 @@ def _on_days_of(batch: DataFrame, entries: DataFrame) -> DataFrame:
     ).first()
     day = F.col("txn_date")
     in_range = entries.where(day.between(first, last) | (day.isNull() & F.lit(undated)))
-    return _sharing(CLINIC_DAY, batch, in_range)
+    days = Lookup(batch.select(*CLINIC_DAY).distinct(), CLINIC_DAY)
+    return days.join(in_range, ["entry_id"], "left_semi")
 
 
 def stream_align_payments(
@@ -54,7 +72,7 @@ def stream_align_payments(
     """Align arriving payments with the stored bills of their day, and append them to a table."""
     payments = ledger_entries(stream_ledgers(spark, data_dir, files_per_batch, CHANNELS))
     with job_run(spark, "stream_align_payments", output_dir) as output:
-        table = output.table("payments")
+        table = output.table("payments", schema=_PAYMENTS)
 
         def append(batch: DataFrame, batch_id: int) -> None:
             closing = _on_days_of(batch, read_table(spark, data_dir, "closing_ledger"))
@@ -65,28 +83,51 @@ def stream_align_payments(
         return table.rows()
 
 
+def _stored_audit(output: JobOutput) -> StoredTable:
+    return output.table("audit", _PATIENT, schema=_AUDIT)
+
+
 def apply_entries(output: JobOutput, batch: DataFrame, batch_id: int) -> None:
     """Bring the stored audit table up to date with newly posted entries.
 
     A new bill can rename any payment of its day, so the batch's days are aligned again. A label can
     depend on any day of its patient, so patients who gained or lost an entry are labelled again.
+    The entries are stored both by day and by patient, so each step reads only its own buckets.
     """
-    entries, audit = output.table("entries", CLINIC_DAY), output.table("audit", _PATIENT)
+    by_day, by_patient = (
+        output.table(f"entries_by_{name}", key, schema=_ENTRIES, buckets=ENTRY_BUCKETS)
+        for name, key in (("day", CLINIC_DAY), ("patient", _PATIENT))
+    )
     if batch_id == 0:
-        aligned = changed = materialize(align_entries(batch))
+        aligned = changed = histories = materialize(align_entries(batch))
     else:
-        known = materialize(entries.rows(before=batch_id, narrow=partial(_on_days_of, batch)))
+        if by_day.next_version < batch_id:
+            raise FileNotFoundError(f"{by_day.path} lacks the entries of the earlier batches")
+        known = materialize(by_day.rows_of(batch, before=batch_id))
         as_posted = derive(known, patient="nvl(payment_name, patient)")
         aligned = materialize(align_entries(batch.unionByName(as_posted.drop("payment_name"))))
         placement = ["ledger", "entry_id", *_PATIENT]
         either = aligned.select(*placement).union(known.select(*placement))
-        changed = materialize(either.groupBy(*placement).count().where("count = 1"))
-    entries.write(batch_id, aligned, aligned.select(*CLINIC_DAY).distinct())
-
-    if batch_id > 0:
-        aligned = materialize(entries.rows(narrow=partial(_sharing, _PATIENT, changed)))
-    rows = label_entries(aligned).select(*ENTRY_IDS, "clinic_id", *AUDIT_COLUMNS)
-    audit.write(batch_id, rows, changed.select(*_PATIENT).distinct())
+        moved = either.groupBy(*placement).count().where("count = 1")
+        patients = Lookup(moved.select(*_PATIENT).distinct(), _PATIENT)
+        changed = patients.table
+        stored = by_patient.rows_of(changed, before=batch_id)
+        other_days = stored.join(known, ["ledger", "entry_id"], "left_anti")
+        these_days = patients.join(aligned, ["entry_id"], "left_semi")
+        histories = materialize(these_days.unionByName(other_days))
+
+    days, changed = aligned.select(*CLINIC_DAY).distinct(), changed.select(*_PATIENT).distinct()
+
+    def relabel() -> None:
+        rows = label_entries(histories).select(*ENTRY_IDS, "clinic_id", *AUDIT_COLUMNS)
+        _stored_audit(output).write(batch_id, rows, changed)
+
+    side_by_side(
+        output.spark,
+        partial(by_day.write, batch_id, aligned, days),
+        partial(by_patient.write, batch_id, histories, changed),
+        relabel,
+    )
 
 
 def stream_reconcile_ledgers(
@@ -99,7 +140,7 @@ def stream_reconcile_ledgers(
     entries = ledger_entries(stream_ledgers(spark, data_dir, files_per_batch))
     with job_run(spark, "stream_reconcile_ledgers", output_dir) as output:
         run_available(entries, output, partial(apply_entries, output))
-        return output.table("audit", _PATIENT).rows()
+        return _stored_audit(output).rows()
 
 
 def daily_totals(ledgers: dict[str, DataFrame]) -> DataFrame:
@@ -129,7 +170,7 @@ def stream_daily_channel_totals(
     """Keep daily totals per clinic and ledger, counting late entries under their own day."""
     totals = daily_totals(stream_ledgers(spark, data_dir, files_per_batch))
     with job_run(spark, "stream_daily_channel_totals", output_dir) as output:
-        table = output.table("totals", _DAILY_KEY)
+        table = output.table("totals", _DAILY_KEY, schema=_TOTALS)
 
         def upsert(changed: DataFrame, batch_id: int) -> None:
             changed = materialize(changed)

@@ -11,7 +11,7 @@ from tallyward.functions.sql_text import aliased, derive, over
 from tallyward.operators.features import CATEGORIES, fill_texts, with_measures
 from tallyward.operators.reconciliation import with_payment_totals
 from tallyward.session import materialize
-from tallyward.sources.outputs import job_run
+from tallyward.sources.outputs import SCALER_SCHEMA, job_run
 from tallyward.sources.stored_table import StoredTable
 from tallyward.sources.tables import stream_table
 from tallyward.streaming.runner import run_available
@@ -75,6 +75,6 @@ def stream_scaler_params(
     """Keep each amount's mean and scale current, however far apart copies of a row arrive."""
     new_rows = _first_sightings(stream_table(spark, data_dir, "audit_history", files_per_batch))
     with job_run(spark, "stream_scaler_params", output_dir) as output:
-        table = output.table("scaler", ["measure"])
+        table = output.table("scaler", ["measure"], schema=SCALER_SCHEMA)
         run_available(new_rows, output, partial(_update_params, table))
         return table.rows().select("measure", "row_count", "mean", "scale")

@@ -8,11 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.session import materialize
 from tallyward.sources.outputs import JobOutput, job_run
+from tallyward.sources.stored_table import StoredTable
 from tallyward.sources.tables import stream_table
-from tallyward.sources.workbooks import FILE_KEY, current_uploads
+from tallyward.sources.workbooks import FILE_KEY, current_uploads, with_contents
 from tallyward.sources.xlsx import decode_workbooks, grid_rows, sheet_notes
 from tallyward.streaming.runner import run_available
 
+_SHEET_ROWS = (
+    "file_id bigint, clinic_id bigint, folder string, file_name string, sheet string, "
+    "row_no bigint, cells array<string>"
+)
+
+
+def _sheet_rows(output: JobOutput) -> StoredTable:
+    return output.table("sheet_rows", FILE_KEY, schema=_SHEET_ROWS)
+
 
 def apply_uploads(output: JobOutput, uploads: DataFrame, batch_id: int) -> None:
     """Replace the stored rows of each file for which the batch holds a newer upload.
@@ -20,7 +30,7 @@ def apply_uploads(output: JobOutput, uploads: DataFrame, batch_id: int) -> None:
     Uploads that are already superseded are never decoded. An unreadable one leaves its file without
     rows, and is set aside with its error.
     """
-    table = output.table("sheet_rows", FILE_KEY)
+    table = _sheet_rows(output)
     newest = current_uploads(uploads)
     if batch_id > 0:
         recency = "struct(uploaded_at, file_id)"
@@ -28,7 +38,7 @@ def apply_uploads(output: JobOutput, uploads: DataFrame, batch_id: int) -> None:
         compared = newest.join(stored, list(FILE_KEY), "left")
         newest = compared.where(f"stored IS NULL OR {recency} > stored").drop("stored")
 
-    decoded = materialize(decode_workbooks(newest))
+    decoded = materialize(decode_workbooks(with_contents(newest, uploads)))
     files = sheet_notes(decoded).select("file_id", *FILE_KEY, "uploaded_at", "error").distinct()
     output.table("unreadable_uploads").write(batch_id, files.where("error IS NOT NULL"))
     rows = grid_rows(decoded).select("file_id", *FILE_KEY, "sheet", "row_no", "cells")
@@ -46,4 +56,4 @@ def stream_workbook_uploads(
     with job_run(spark, "stream_workbook_uploads", output_dir) as output:
         workbooks = uploads.where("endswith(file_name, '.xlsx')")
         run_available(workbooks, output, partial(apply_uploads, output))
-        return output.table("sheet_rows", FILE_KEY).rows()
+        return _sheet_rows(output).rows()

@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from tallyward.operators import cleaning, grid
 from tallyward.plans import audit, names, preparation, sheets
+from tallyward.plans.inputs import read_sheets
+from tallyward.session import materialize_by
 
 
 @pytest.fixture
@@ -27,6 +30,22 @@ def test_short_sheets_are_filled_with_one_scan_and_one_shuffle(plan_of):
     assert "Python" not in plan
 
 
+def test_a_long_sheet_costs_the_short_ones_no_second_shuffle(plan_of):
+    def paginated(spark, _):
+        rows = spark.range(30).selectExpr("id % 3 AS sheet", "if(id = 0, 99999, id) AS row_no")
+        return grid.paginate(rows, ["sheet"], {"last_row": "row_no"})
+
+    assert count("Exchange", plan_of(paginated)) == 1
+
+
+def test_a_cleaner_scans_only_its_own_ledger_of_the_stored_sheets(plan_of):
+    def cleaned(spark, data_dir):
+        stored = materialize_by(read_sheets(spark, data_dir).grid, "ledger")
+        return cleaning.clean_counter(cleaning.LedgerSheets(stored))
+
+    assert re.search(r"PartitionFilters: .*ledger#\d+ = counter", plan_of(cleaned))
+
+
 def test_quiet_days_are_aligned_with_one_shuffle_a_side_and_one_python_step(plan_of):
     plan = plan_of(names.align_payment_names)
     assert [count(node, plan) for node in ("Scan", "Exchange", "ArrowEvalPython")] == [4, 2, 1]

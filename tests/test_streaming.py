@@ -1,23 +1,28 @@
 """Streams fed out of order, in several batches and with a stop in between."""
 
 import random
+from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyward.conventions import CHANNELS, LEDGERS
+from tallyward.plans.inputs import read_entries
 from tallyward.session import small_table
 from tallyward.sources import stored_table
 from tallyward.sources.files import mark_complete
+from tallyward.sources.outputs import job_run
 from tallyward.sources.stored_table import StoredTable
 from tallyward.streaming.ledgers import (
+    apply_entries,
     stream_align_payments,
     stream_daily_channel_totals,
     stream_reconcile_ledgers,
 )
 from tallyward.streaming.scaler import stream_scaler_params
 from tallyward.streaming.uploads import stream_workbook_uploads
-from tests import uploads
+from tests import awkward, uploads
 from tests.support import assert_same_rows, expected_rows, read_rows, rows_of, write_tables
 
 LEDGER_TABLES = [f"{ledger}_ledger" for ledger in LEDGERS]
@@ -31,6 +36,12 @@ def deliveries(folder, tables: list[str], count: int) -> list[dict[str, list[dic
     return [{name: rows[turn::count] for name, rows in shuffled.items()} for turn in range(count)]
 
 
+def assert_empty_without_files(spark, job, usual, tmp_path) -> None:
+    (tmp_path / "nothing").mkdir()
+    empty = job(spark, str(tmp_path / "nothing"))
+    assert (empty.dtypes, empty.collect()) == (usual.dtypes, [])
+
+
 @pytest.mark.parametrize(
     ("job", "tables", "last_table"),
     [
@@ -54,7 +65,9 @@ def test_a_stopped_stream_resumes_to_the_batch_result(
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped"):
         patched.setattr(stored_table, "mark_complete", stop_before_last_commit)
         job(spark, folder, out)
-    assert_same_rows(rows_of(job(spark, folder, out)), expected_rows(job.__name__, data_dir))
+    resumed = job(spark, folder, out)
+    assert_same_rows(rows_of(resumed), expected_rows(job.__name__, data_dir))
+    assert_empty_without_files(spark, job, resumed, tmp_path)
 
 
 def test_each_payment_is_aligned_exactly_once(spark, data_dir, tmp_path):
@@ -66,6 +79,7 @@ def test_each_payment_is_aligned_exactly_once(spark, data_dir, tmp_path):
     assert len(list((out / "payments").iterdir())) == 2
     again = stream_align_payments(spark, folder, str(out))
     assert_same_rows(rows_of(again), expected_rows("stream_align_payments", data_dir))
+    assert_empty_without_files(spark, stream_align_payments, again, tmp_path)
 
 
 def test_only_each_files_newest_upload_is_kept(spark, tmp_path):
@@ -74,7 +88,9 @@ def test_only_each_files_newest_upload_is_kept(spark, tmp_path):
     early = [row for row in files if row["file_id"] not in (24, 26, 33, 50)]
     stream_workbook_uploads(spark, write_tables(tmp_path, "early", workbooks=early), str(out))
     folder = write_tables(tmp_path, "late", workbooks=late)
-    rows = stream_workbook_uploads(spark, folder, str(out)).collect()
+    stored = stream_workbook_uploads(spark, folder, str(out))
+    rows = stored.collect()
+    assert_empty_without_files(spark, stream_workbook_uploads, stored, tmp_path)
 
     kept = [10, 11, 12, 16, 20, 21, 25, 31, 32, 40, 41, 42, 50, 51, 52]
     assert sorted({row.file_id for row in rows}) == kept
@@ -108,3 +124,40 @@ def test_a_stored_table_replaces_and_deletes_by_key_across_a_snapshot(spark, tmp
         "000002-snapshot",
         "000003-change",
     }
+
+
+def test_only_busy_buckets_get_a_snapshot_and_appended_tables_none(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "CHANGES_PER_SNAPSHOT", 2)
+    keyed = StoredTable(spark, f"{tmp_path}/keyed", ["id"], buckets=4)
+    appended = StoredTable(spark, f"{tmp_path}/appended")
+    for version, count in enumerate([20, 1, 1]):
+        rows = spark.range(count).selectExpr("id", f"{version} AS value")
+        keyed.write(version, rows, rows.select("id"))
+        appended.write(version, rows)
+    keyed.write(3, rows.limit(0), spark.range(5, 20))
+    assert sorted(keyed.rows().collect()) == [(0, 2), (1, 0), (2, 0), (3, 0), (4, 0)]
+    assert len(list(tmp_path.glob("*/*-snapshot-*/rows/_bucket=*"))) == 1
+    assert appended.rows().count() == 22 and not list(tmp_path.glob("appended/*-snapshot-*"))
+
+
+def test_a_batch_for_one_patient_reads_one_bucket_of_each_table(spark, tmp_path, monkeypatch):
+    def batch(name: str, **ledgers):
+        tables = dict.fromkeys(LEDGER_TABLES, []) | ledgers
+        return read_entries(spark, write_tables(tmp_path / name, **tables))
+
+    def watched(table, *arguments):
+        found = read(table, *arguments)
+        files = map(Path, found.inputFiles()) if found is not None else ()
+        buckets.update((Path(table.path).name, file.parent.name) for file in files)
+        return found
+
+    bills = [awkward.entry(n, f"P{n}", "10", date(2025, 5, 1 + n % 28)) for n in range(100)]
+    read, buckets = StoredTable._read, set()
+    with job_run(spark, "stream", str(tmp_path / "out")) as output:
+        apply_entries(output, batch("first", closing_ledger=bills), 0)
+        with monkeypatch.context() as patched:
+            patched.setattr(StoredTable, "_read", watched)
+            apply_entries(output, batch("second", counter_ledger=[bills[7]]), 1)
+        cleared = output.table("audit").rows().where("audit_label = 'cleared'")
+    assert sorted(table for table, _ in buckets) == ["entries_by_day", "entries_by_patient"]
+    assert [row.patient for row in cleared.collect()] == ["P7"]

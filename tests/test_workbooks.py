@@ -1,15 +1,18 @@
 """Decoding, locating and judging workbooks."""
 
+import re
 from collections import defaultdict
 
 import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from tallyward.conventions import LEDGERS
+from tallyward.operators import joins
 from tallyward.plans import ingestion
+from tallyward.plans.inputs import read_submitted
 from tallyward.session import small_table
-from tallyward.sources.workbooks import read_sheet
-from tallyward.sources.xlsx import NULL_TEXTS, decode_workbooks, grid_rows, sheet_notes
+from tallyward.sources.workbooks import decode_located, locate_files, read_sheet
+from tallyward.sources.xlsx import NULL_TEXTS, Cells, decode_workbooks, grid_rows, sheet_notes
 from tests import uploads
 from tests.support import current_run, read_csv, read_rows, tuples_of, workbook, write_tables
 
@@ -147,3 +150,38 @@ def test_plain_folders_and_files_are_read_too(spark, tmp_path):
         read_sheet(spark, str(folder / "a.xlsx"), "to").count()
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         read_sheet(spark, str(folder / "absent.xlsx"), "TO")
+
+
+def test_every_spreadsheet_directly_in_a_folder_gets_a_row(spark, tmp_path):
+    folder = tmp_path / "mei 100% ü"
+    (folder / "rev=1").mkdir(parents=True)
+    book = uploads.cashier_book()
+    files = {"a.xlsx": book, "empty.xlsx": b"", "_x.xlsx": book, ".y z.xlsx": book}
+    for name, content in {**files, "rev=1/inner.xlsx": book}.items():
+        (folder / name).write_bytes(content)
+    scanned = ingestion.scan_folder(spark, str(folder), str(tmp_path / "out"))
+    assert sorted(scanned.select("folder", "file_name", "row_count").collect()) == [
+        (f"file:{folder}", name, 7 if content else None) for name, content in sorted(files.items())
+    ]
+
+
+def test_file_contents_cross_one_shuffle(spark, upload_dir, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "SMALL_TABLE_ROWS", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    submissions, files = read_submitted(session, upload_dir)
+    decode_located(locate_files(submissions, files), files, Cells.PADDED).explain("formatted")
+    exchanges = re.findall(r"^\(\d+\) \w*Exchange.*\n(.*)", capsys.readouterr().out, re.MULTILINE)
+    assert sum("file_bytes" in columns for columns in exchanges) == 1
+
+
+def test_a_stray_cell_in_the_far_corner_is_not_spelled_out(spark, tmp_path):
+    far = '<row r="1048576"><c r="XFD1048576"><v>{}</v></c></row>'.format
+    files = [
+        uploads.upload(number, "far", uploads.NAMES.cashier_file, workbook({"TO": far(number)}))
+        for number in (1, 2)
+    ]
+    folder = write_tables(tmp_path, submissions=[uploads.submission(1, "far")], workbooks=files)
+    verdicts = ingestion.validate_submissions(spark, folder)
+    assert dict(verdicts.select("ledger", "status").collect())["counter"] == "wrong_width"
+    assert ingestion.workbook_revision_changes(spark, folder).collect() == [(2, "TO", 1, 0, 1, 1)]
