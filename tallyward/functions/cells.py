@@ -14,21 +14,26 @@ DAY_FIRST = "dd-MM-yyyy"
 
 _ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
 _MONTH_FIRST_DATE = r"\A(\d\d?)/(\d\d?)/(?!0000)(\d{4})\z"
+_DAY_FIRST_DATE = r"\A(\d\d?)[-/.](\d\d?)[-/.](?!0000)(\d{4})\z"
 _PLAIN_DIGITS = r"\A\d{1,15}\z"
 _NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 _AMOUNT_CEILING = 1e15
 
 
-def parse_date(cell: Column | str, other_formats: Sequence[str] = ()) -> Column:
+def parse_date(
+    cell: Column | str, other_formats: Sequence[str] = (), day_first: bool = False
+) -> Column:
     """Read ``yyyy-MM-dd``, with or without ``HH:mm:ss``, or ``month/day/year`` as a date.
 
-    These depend on neither the session's time zone nor its parser policy. Any ``other_formats``,
-    as Spark datetime patterns, are tried after them.
+    With ``day_first`` the latter is day, month and year, between slashes, dashes or dots. These
+    depend on neither the session's time zone nor its parser policy. Any ``other_formats``, as Spark
+    datetime patterns, are tried after them.
     """
     text = trim_text(cell)
-    reordered = F.regexp_replace(text, _MONTH_FIRST_DATE, "$3-$1-$2")
+    year_last = _DAY_FIRST_DATE if day_first else _MONTH_FIRST_DATE
+    reordered = F.regexp_replace(text, year_last, "$3-$2-$1" if day_first else "$3-$1-$2")
     iso = F.when(text.rlike(_ISO_DATE), F.substring(text, 1, 10)).when(
-        text.rlike(_MONTH_FIRST_DATE), reordered
+        text.rlike(year_last), reordered
     )
     others = (F.try_to_date(text, pattern) for pattern in other_formats)
     return F.coalesce(iso.try_cast("date"), *others)

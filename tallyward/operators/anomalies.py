@@ -13,13 +13,17 @@ SCORE_COLUMNS = ("anomaly_score", "main_factor", "rarer_share")
 _LARGER = "double(greatest(abs(closing_amt), abs(paid_total)))"
 _SMALLER = "double(least(abs(closing_amt), abs(paid_total)))"
 
+# One more than the doublings between a cent and the largest total that the money type allows.
+_ONE_SIDE_ZERO = 64
+_DOUBLINGS = f"nvl(1 + log2(try_divide({_LARGER}, {_SMALLER})), {_ONE_SIDE_ZERO})"
+
 # Coarse descriptions of a row: the signs of its four amounts, their size in half decades, the
-# doublings (up to twelve) between bill and payment, and the weekday. Whatever the number of rows,
-# they have at most 81 x 34 x 25 x 8 combinations, which one task and a broadcast can hold.
+# doublings between bill and payment, and the weekday. Whatever the number of rows, they have at
+# most 81 x 34 x 129 x 8 combinations, which one task and a broadcast can hold.
 _FACETS = {
     "channels": " + ".join(f"signum({name}) * {3**digit}" for digit, name in enumerate(AMOUNTS)),
     "amount": f"2 * log10({_LARGER} + 1)",
-    "difference": f"signum(difference) * least(1 + log2(try_divide({_LARGER}, {_SMALLER})), 12)",
+    "difference": f"signum(difference) * {_DOUBLINGS}",
     "day": "nvl(weekday(txn_date), -1)",
 }
 

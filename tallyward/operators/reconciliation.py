@@ -7,7 +7,7 @@ a scope.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -18,7 +18,7 @@ from pyspark.sql.types import StringType
 from tallyward.conventions import LEDGERS, MISSING_ACCOUNT, MONEY
 from tallyward.functions import audit_rules
 from tallyward.functions.audit_rules import MEASURES
-from tallyward.functions.cells import DAY_FIRST, parse_date
+from tallyward.functions.cells import parse_date
 from tallyward.functions.similarity import DEFAULT_THRESHOLD_PCT
 from tallyward.functions.sql_text import aliased, derive, over
 from tallyward.functions.text import normalize_text
@@ -26,7 +26,7 @@ from tallyward.operators.joins import Lookup, spread
 from tallyward.operators.matching import align_names
 from tallyward.operators.ordering import factorize, sort_and_number
 from tallyward.operators.relational import ensure_column
-from tallyward.session import materialize
+from tallyward.session import materialize, small_table
 
 IS_BILL = "(ledger = 'closing')"
 IS_PAYMENT = "(ledger <> 'closing')"
@@ -50,12 +50,12 @@ def ledger_entries(ledgers: Mapping[str, DataFrame], scope: str = "clinic_id") -
 
     Each ledger needs the scope, ``entry_id``, ``txn_date``, ``patient`` and ``amount``. The closing
     ledger also needs ``pay_method``; without an ``account`` column, its account is ``UNKNOWN``.
-    Dates and amounts may still be text.
+    Amounts may still be text, and so may dates, in ISO order or with the day first.
     """
 
     def entries(name: str, ledger: DataFrame) -> DataFrame:
         if ledger.schema["txn_date"].dataType == StringType():
-            ledger = ledger.withColumn("txn_date", parse_date("txn_date", [DAY_FIRST]))
+            ledger = ledger.withColumn("txn_date", parse_date("txn_date", day_first=True))
         texts = ["pay_method", "account"]
         if name == "closing":
             ledger = ensure_column(ledger, "account", MISSING_ACCOUNT)
@@ -250,11 +250,26 @@ class Audit:
     labels: DataFrame
 
 
+def _continued(known: Sequence[str], labels: DataFrame) -> DataFrame:
+    """Renumber the at most 16 labels of the rules, so that ``known`` ones keep their place."""
+    seen = {label: rest for label, _, *rest in sorted(labels.collect(), key=lambda row: row.target)}
+    numbered = enumerate(dict.fromkeys([*known, *seen]))
+    rows = [(label, target, *seen.get(label, (None, 0))) for target, label in numbered]
+    return small_table(labels.sparkSession, rows, labels.schema.toNullable())
+
+
 def reconcile(
-    entries: DataFrame, scope: str = "clinic_id", threshold_pct: int = DEFAULT_THRESHOLD_PCT
+    entries: DataFrame,
+    scope: str = "clinic_id",
+    threshold_pct: int = DEFAULT_THRESHOLD_PCT,
+    known_labels: Sequence[str] = (),
 ) -> Audit:
-    """The audit table of ``ledger_entries``: numbered from 0, labelled, with a numeric target."""
+    """The audit table of ``ledger_entries``: numbered from 0, labelled, with a numeric target.
+
+    ``known_labels`` lists an earlier run's labels in the order of their targets, which they keep.
+    Other labels take the next numbers in order of first appearance.
+    """
     labelled = audit_entries(entries, scope, threshold_pct)
     numbered = sort_and_number(labelled, [scope, *audit_order()], keep=[scope, *AUDIT_COLUMNS])
-    labels = factorize(numbered)
+    labels = _continued(known_labels, factorize(numbered))
     return Audit(with_target(numbered, labels), labels)

@@ -7,8 +7,8 @@ from statistics import mean
 import pytest
 from pyspark.ml.classification import DecisionTreeClassificationModel
 
-from tallyward.operators import models
-from tallyward.operators.features import FEATURES
+from tallyward.operators import anomalies, models
+from tallyward.operators.features import FEATURES, with_measures
 from tallyward.plans import scoring
 from tests.support import current_run, read_csv, read_json, read_rows, start_together, write_tables
 
@@ -55,7 +55,7 @@ def test_risky_rows_outscore_the_others(fitted, out):
     quality = mean((a > b) + (a == b) / 2 for a in risky for b in other)
     assert quality >= 0.85
     reported = read_json(run / "summary.json")["test_area_under_roc"]
-    assert reported == pytest.approx(quality, abs=0.01)
+    assert reported == pytest.approx(quality, abs=1e-12)
 
 
 def test_train_rows_of_one_kind_give_equal_scores(spark):
@@ -77,6 +77,51 @@ def test_the_difference_matters_and_the_calendar_does_not(fitted):
     assert by_name["weekday"].accuracy_loss < 0.02
 
 
+def test_accuracy_loss_does_not_depend_on_the_number_of_partitions(spark, monkeypatch):
+    def rows(partitions: int):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        columns = (f"pmod(hash(id, '{name}'), 2) AS {name}" for name in FEATURES)
+        return session.range(200, numPartitions=1).selectExpr(
+            "id AS row_id", *columns, "is_weekend AS target", "'train' AS split"
+        )
+
+    monkeypatch.setattr(models, "PILE_ROWS", 30)
+    model = models.fit_label_model(rows(4), 2)
+    losses = models.permutation_losses(rows(4), model)
+    assert losses == models.permutation_losses(rows(2000), model)
+    assert losses["is_weekend"] == pytest.approx(0.5, abs=0.1)
+
+
+def test_histories_without_train_rows(spark, samples, tmp_path):
+    empty = write_tables(tmp_path / "empty", audit_history=[])
+    single = read_rows(samples / "sf0.001", "audit_history")[:1]
+    one_row = write_tables(tmp_path / "one", audit_history=single)
+    runs = start_together(
+        {
+            "labels": lambda: scoring.audit_label_classifier(spark, empty).collect(),
+            "ranking": lambda: scoring.label_feature_importance(spark, empty).collect(),
+            "one row": lambda: scoring.label_feature_importance(spark, one_row),
+        }
+    )
+    assert runs["labels"].result() == runs["ranking"].result() == []
+    with pytest.raises(ValueError, match="none to train on"):
+        runs["one row"].result()
+
+
+def test_a_millionfold_mismatch_stands_out_among_thousandfold_ones(spark):
+    rows = spark.range(200).selectExpr(
+        "id",
+        "1000000 AS closing_amt",
+        "CASE WHEN id = 0 THEN 1 WHEN id < 100 THEN 200 ELSE 0 END AS cashbook_amt",
+        "0 AS transfer_amt",
+        "0 AS counter_amt",
+        "date(NULL) AS txn_date",
+    )
+    scores = anomalies.anomaly_scores(with_measures(rows)).where("rarer_share < 0.4")
+    assert scores.select("id", "main_factor").collect() == [(0, "difference")]
+
+
 def test_odd_combinations_of_ordinary_amounts_score_high(spark, samples, tmp_path):
     history = read_rows(samples / "sf0.01", "audit_history")
     # Made up for the test: each paid total is ordinary, so the outlier flag would miss all three.
