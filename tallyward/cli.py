@@ -14,7 +14,9 @@ from tallyward.plans import (
     audit,
     end_to_end,
     ingestion,
+    monthly,
     names,
+    next_period,
     preparation,
     refresh,
     scoring,
@@ -24,12 +26,14 @@ from tallyward.session import build_session
 from tallyward.sources.workbooks import MonthFiles
 from tallyward.streaming import ledgers, scaler, uploads
 
-_BATCH_MODULES = (end_to_end, refresh, ingestion, sheets, names, audit, preparation, scoring)
+_RUN_MODULES = (end_to_end, monthly, next_period, refresh)
+_STEP_MODULES = (ingestion, sheets, names, audit, preparation, scoring)
 _STREAMING_MODULES = (uploads, ledgers, scaler)
 
 # A job gets those of these options that it has a parameter for.
 _OPTIONS = {
     "output_dir": (str, "folder for the job's exports, parameters, reports and stored state"),
+    "saved_dir": (str, "output folder of the earlier run whose parameters are to be used"),
     "test_size": (float, "share of the rows to hold out for testing"),
     "seed": (int, "seed of the split"),
     "files_per_batch": (int, "most input files per micro-batch"),
@@ -40,7 +44,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that starts from a session, by name."""
     return {
         name: function
-        for module in (*_BATCH_MODULES, *_STREAMING_MODULES)
+        for module in (*_RUN_MODULES, *_STEP_MODULES, *_STREAMING_MODULES)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -66,7 +70,10 @@ def _parser() -> argparse.ArgumentParser:
         for option, (kind, text) in _OPTIONS.items():
             if option in parameters:
                 default = parameters[option].default
-                command.add_argument(_flag(option), type=kind, default=default, help=text)
+                required = default is inspect.Parameter.empty
+                command.add_argument(
+                    _flag(option), type=kind, default=default, required=required, help=text
+                )
         if "file_names" in parameters:
             for field in fields(MonthFiles):
                 command.add_argument(_flag(field.name), default=field.default, help=field.default)

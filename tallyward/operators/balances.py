@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tallyward.conventions import CHANNELS, LEDGERS, MONEY_TOTAL
 from tallyward.functions.sql_text import aliased, derive, over
+from tallyward.operators.joins import Lookup
 from tallyward.operators.reconciliation import ENTRY_COUNTS, IS_BILL, IS_PAYMENT, visit_key
 
 
@@ -80,6 +81,39 @@ def late_payment_links(balances: DataFrame, scope: str = "clinic_id") -> DataFra
     )
 
 
+def open_debts(balances: DataFrame, entries: DataFrame, scope: str = "clinic_id") -> DataFrame:
+    """Let each patient's credits pay off their debts, both oldest first, and age what is left.
+
+    A debt is settled by the first credit whose running total reaches its own. A patient has one
+    balance per day, so the windows are bounded by the calendar. An open debt ages until the last
+    day that its scope has among the ``entries``.
+    """
+    patient = [scope, "patient"]
+    debt, credit, so_far = "greatest(balance, 0)", "greatest(-balance, 0)", over(patient, "txn_date")
+    last_days = Lookup(entries.groupBy(scope).agg(*aliased(last_day="max(txn_date)")), [scope])
+    debts = (
+        balances.where("txn_date IS NOT NULL AND balance <> 0")
+        .transform(
+            derive,
+            running=_money(f"if(balance > 0, sum({debt}) {so_far}, sum({credit}) {so_far})"),
+            credits=_money(f"sum({credit}) {over(patient)}"),
+        )
+        .transform(
+            derive,
+            covered_on=f"min(if(balance < 0, txn_date, NULL)) {over(patient, 'running DESC')}",
+        )
+        .where("balance > 0")
+        .transform(derive, settled_date="nvl2(covered_on, greatest(covered_on, txn_date), NULL)")
+    )
+    return last_days.join(debts, ["patient", "txn_date"]).selectExpr(
+        *visit_key(scope),
+        "balance",
+        f"{_money('least(balance, greatest(running - credits, 0))')} AS open_amount",
+        "settled_date",
+        "datediff(nvl(settled_date, last_day), txn_date) AS days_open",
+    )
+
+
 def largest_shortfalls(balances: DataFrame, scope: str = "clinic_id", count: int = 10) -> DataFrame:
     """The largest unpaid balances of each scope and month."""
     month = [scope, "month_start"]

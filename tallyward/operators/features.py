@@ -96,15 +96,19 @@ def calendar_features(df: DataFrame, column: str = "txn_date") -> DataFrame:
     )
 
 
+def scaling_of(column: str) -> str:
+    """An aggregate shaped like ``Scaling``: mean and population deviation, or 1 for a constant."""
+    value = f"double({names(column)})"
+    constant = f"min({value}) = max({value})"
+    mean = f"if({constant}, min({value}), avg({value}))"
+    scale = f"if({constant}, 1D, stddev_pop({value}))"
+    return f"struct(count({value}) AS row_count, {mean} AS mean, {scale} AS scale)"
+
+
 def fit_scaler(df: DataFrame, columns: Sequence[str] = MEASURES) -> dict[str, Scaling]:
-    """Mean and population deviation of each column that ``df`` has. A constant has scale 1."""
+    """The scaling of each of the columns that ``df`` has."""
     present = [name for name in columns if name in df.columns]
-    summaries = []
-    for value in (f"double({names(name)})" for name in present):
-        constant = f"min({value}) = max({value})"
-        mean = f"if({constant}, min({value}), avg({value}))"
-        summaries.append(f"struct(count({value}), {mean}, if({constant}, 1D, stddev_pop({value})))")
-    fitted = df.selectExpr(*summaries).first()
+    fitted = df.selectExpr(*map(scaling_of, present)).first()
     return {name: Scaling(*scaling) for name, scaling in zip(present, fitted)}
 
 

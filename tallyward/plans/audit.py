@@ -89,6 +89,12 @@ def late_payment_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return balances.late_payment_links(visit_balances(spark, data_dir))
 
 
+def open_debt_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offset unpaid bills against the patient's surplus payments, and age what is still owed."""
+    visit_totals = balances.visit_balances(_aligned(spark, data_dir))
+    return balances.open_debts(visit_totals, read_entries(spark, data_dir))
+
+
 def largest_shortfalls(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each clinic's ten largest unpaid balances of every month."""
     return balances.largest_shortfalls(visit_balances(spark, data_dir))

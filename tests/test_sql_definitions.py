@@ -32,6 +32,20 @@ class TestUsualSizes:
         comparisons[name].result()
 
 
+class TestSamplesWithNullsAndRepeats:
+    @pytest.fixture(scope="class")
+    def data_dir(self, samples):
+        if not (samples / "odd").is_dir():
+            pytest.skip("The sample tables have no variant with nulls and repeats")
+        return str(samples / "odd")
+
+    @pytest.mark.parametrize(
+        "name", ["audit_from_sheets", "reconcile_ledgers", "prepare_audit_features", "open_debt_aging"]
+    )
+    def test_job_matches_its_sql(self, comparisons, name):
+        comparisons[name].result()
+
+
 @pytest.fixture(scope="class")
 def no_small_tables():
     with pytest.MonkeyPatch.context() as patch:
