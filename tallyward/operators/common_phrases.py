@@ -59,7 +59,7 @@ def with_phrases(df: DataFrame, side: str, block: Sequence[str], common: Sequenc
     starts = f"filter({_PLACES}, at -> _flags[at].common AND NOT {linked('at - 1')})"
     ends = f"filter({_PLACES}, at -> _flags[at].common AND NOT {linked('at')})"
     span = (
-        f"struct(greatest({spelled('start')}, 1) AS first, "
+        f"struct({spelled('start')} + 1 AS first, "
         f"least({spelled('stop + 1')} + 1, length({key})) AS last)"
     )
     text = f"substr({key}, s.first, s.last - s.first + 1)"

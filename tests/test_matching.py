@@ -102,7 +102,7 @@ def test_common_phrases_anywhere_in_the_keys_lose_no_pair(spark, monkeypatch):
     )
 
 
-def test_keys_that_share_only_a_common_phrase_hardly_meet(spark):
+def test_keys_that_share_only_a_common_phrase_hardly_meet(spark, record_property):
     rng, count = random.Random(5), 2_000
     shapes = ["{} LESTARI", "SITI {}", "{} NURUL {}", "{} {} PAID LATER"]
 
@@ -118,7 +118,9 @@ def test_keys_that_share_only_a_common_phrase_hardly_meet(spark):
         for name, signed in zip("ab", name_join.CrowdedBlocks(*map(side, "ab"), ["shape"]).signed())
     )
     met = payers.join(bills, ["shape", "signature"]).selectExpr("shape", "a * b AS pairs")
-    assert all(pairs < count**2 / 20 for _, pairs in met.groupBy("shape").sum().collect())
+    pairs = dict(met.groupBy("shape").sum().collect())
+    record_property("pairs_met", pairs)
+    assert max(pairs.values()) < count**2 / 20, pairs
 
 
 def test_each_rule_by_example(spark, tmp_path):
