@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +30,7 @@ from tallyward.streaming import ledgers, scaler, uploads
 _RUN_MODULES = (end_to_end, monthly, next_period, refresh)
 _STEP_MODULES = (ingestion, sheets, names, audit, preparation, scoring)
 _STREAMING_MODULES = (uploads, ledgers, scaler)
+_MODULES = (*_RUN_MODULES, *_STEP_MODULES, *_STREAMING_MODULES)
 
 # A job gets those of these options that it has a parameter for.
 _OPTIONS = {
@@ -40,11 +42,11 @@ _OPTIONS = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that starts from a session, by name."""
     return {
         name: function
-        for module in (*_RUN_MODULES, *_STEP_MODULES, *_STREAMING_MODULES)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -57,10 +59,10 @@ def _flag(parameter: str) -> str:
     return "--" + parameter.replace("_", "-")
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyward", description="Run one job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description, parameters = inspect.getdoc(job), inspect.signature(job).parameters
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -80,9 +82,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    modules: Sequence[ModuleType] = _MODULES,
+) -> None:
     """Run the job that the arguments name, and save or show its result."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(modules).parse_args(arguments))
     job, source, result_path = options.pop("job"), options.pop("input"), options.pop("result")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tallyward").setLevel(logging.INFO)

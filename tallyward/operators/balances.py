@@ -89,7 +89,8 @@ def open_debts(balances: DataFrame, entries: DataFrame, scope: str = "clinic_id"
     day that its scope has among the ``entries``.
     """
     patient = [scope, "patient"]
-    debt, credit, so_far = "greatest(balance, 0)", "greatest(-balance, 0)", over(patient, "txn_date")
+    debt, credit = "greatest(balance, 0)", "greatest(-balance, 0)"
+    so_far = over(patient, "txn_date")
     last_days = Lookup(entries.groupBy(scope).agg(*aliased(last_day="max(txn_date)")), [scope])
     debts = (
         balances.where("txn_date IS NOT NULL AND balance <> 0")

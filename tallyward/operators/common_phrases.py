@@ -40,10 +40,13 @@ def common_words(bills: DataFrame, block: Sequence[str], more_than: int) -> list
     """The hashes of a bounded number of words and word pairs that many of a block's bills have."""
     each = f"flatten(transform({_PLACES}, at -> array({', '.join(_hashes(block, 'at'))})))"
     hashed = _with_words(bills, "b").selectExpr("key_b", f"explode(array_distinct({each})) AS word")
-    return [row.word for row in heaviest_groups(hashed, {"word": "word"}, ["key_b"], more_than).collect()]
+    heaviest = heaviest_groups(hashed, {"word": "word"}, ["key_b"], more_than)
+    return [row.word for row in heaviest.collect()]
 
 
-def with_phrases(df: DataFrame, side: str, block: Sequence[str], common: Sequence[int]) -> DataFrame:
+def with_phrases(
+    df: DataFrame, side: str, block: Sequence[str], common: Sequence[int]
+) -> DataFrame:
     """Add ``phrases``: structs of an ``id`` and the ``first`` and ``last`` position in the key."""
     key, listed = f"key_{side}", ", ".join(f"{word}L" for word in common)
     word, pair = (f"{value} IN ({listed})" for value in _hashes(block, "at"))
@@ -90,7 +93,8 @@ def keep_apart(
 
     The bills of each anchor move to a compartment, which all payers but that anchor's look into.
     """
-    payers, bills, bucket = _with_anchor(payers, "a"), _with_anchor(bills, "b"), ["signature", *block]
+    payers, bills = _with_anchor(payers, "a"), _with_anchor(bills, "b")
+    bucket = ["signature", *block]
     compartments = bills.selectExpr(*bucket, "anchor AS other").distinct()
     visits = lookup_join(payers, compartments, bucket, ["key_a"], "inner")
     visits = visits.where("other IS NULL OR NOT anchor <=> other")
@@ -120,8 +124,8 @@ def sign_rests(
     most = f"nvl(get(array{_SPELLED}, greatest(length_a, length_b) - _matched), 0)"
     count = f"greatest(least(length(_rest) - ({spare}), {most}), 0)"
     longer = (
-        f"transform(sequence(part.skipped, {spare}), "
-        "skipped -> named_struct('text', part.text || substr(_rest, n + skipped, 1), 'skipped', skipped))"
+        f"transform(sequence(part.skipped, {spare}), skipped -> "
+        "named_struct('text', part.text || substr(_rest, n + skipped, 1), 'skipped', skipped))"
     )
     subsequences = (
         f"aggregate(slice(sequence(1, {max(_SPELLED)}), 1, {count}), "

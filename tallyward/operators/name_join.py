@@ -173,7 +173,7 @@ class CrowdedBlocks(Blocks):
         return replace(self, payers=payers, bills=bills)
 
     def signed(self, pooled_too: bool = True) -> tuple[DataFrame, DataFrame]:
-        """Both sides, repeated so that every pair with a high ratio has a ``signature`` in common."""
+        """Both sides, repeated so that every pair with a high ratio shares a ``signature``."""
         block, threshold_pct = self.block, self.threshold_pct
         sides = {"a": _measured(spread(self.payers), "a"), "b": _measured(spread(self.bills), "b")}
         common = common_phrases.common_words(self.bills, block, COMMON_NAME_BILLS)
@@ -194,8 +194,8 @@ class CrowdedBlocks(Blocks):
         )
         if not pooled_too:
             # Keys that start with the same phrase share a pool, if there is a token in it.
-            unpooled = f"filter(phrases, p -> p.first > 1 OR NOT left(key_a, p.last) RLIKE '{TOKEN}')"
-            payers = derive(payers, phrases=unpooled)
+            pooled = f"p.first = 1 AND left(key_a, p.last) RLIKE '{TOKEN}'"
+            payers = derive(payers, phrases=f"filter(phrases, p -> NOT ({pooled}))")
         by_rest = (
             common_phrases.sign_rests(payers, bills, "a", block, threshold_pct),
             common_phrases.sign_rests(bills, payers, "b", block, threshold_pct),

@@ -131,13 +131,15 @@ def _settle_small_groups(
 def _settle_ranges(members: DataFrame, group: Sequence[str]) -> tuple[DataFrame, bool]:
     """The pairs that are certain within ranges of amounts, and whether every amount was in one.
 
-    An amount belongs to the range in which its first member lies. One with more members than a range
-    holds is therefore the last of its range, and is left out of it.
+    An amount belongs to the range in which its first member lies. One with more members than a
+    range holds is therefore the last of its range, and is left out of it.
     """
     size, amount, part = max(TASK_ROWS // 2, 1), [*group, "cents"], [*group, "part"]
     placed = materialize(number_within(members, group, ["cents", "pool", *_ENTRY], "place"))
     amounts = placed.groupBy(*amount).agg(*aliased(first="min(place)", last="max(place)"))
-    amounts = materialize(derive(amounts, part=f"if(last - first < {size}, first div {size}, NULL)"))
+    amounts = materialize(
+        derive(amounts, part=f"if(last - first < {size}, first div {size}, NULL)")
+    )
     borders = (
         amounts.dropna(subset="part")
         .groupBy(*part)

@@ -51,7 +51,9 @@ def _publish(audit: SubmissionAudit, output: JobOutput, test_size: float, seed:
         *(partial(output.store, name, table) for name, table in tables.items()),
     )
     index, submissions = published_runs(output), prepared.params.select(SCOPE)
-    index.write(index.next_version, submissions.withColumn("run", F.lit(output.folder)), submissions)
+    index.write(
+        index.next_version, submissions.withColumn("run", F.lit(output.folder)), submissions
+    )
 
     sizes = aliased(
         train_rows="count_if(split = 'train')",
@@ -116,5 +118,7 @@ def run_folder(
         audit = audit_folders(output, folder, MonthFiles(**file_names))
         published = output.store("outcomes", _publish(audit, output, test_size, seed))
         if published.isEmpty():
-            raise RejectedInput(f"too_few_rows: {folder} gives fewer than {FEWEST_ROWS} audit rows.")
+            raise RejectedInput(
+                f"too_few_rows: {folder} gives fewer than {FEWEST_ROWS} audit rows."
+            )
         return published

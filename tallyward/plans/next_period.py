@@ -98,7 +98,7 @@ def prepare_next_period(
 def predict_with_saved_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Train on the audit history in one run, then apply the saved model to the ledgers in another."""
+    """Train on the audit history in one run, then apply that model to the ledgers in another."""
     folder = output_dir or fresh_folder(spark, "predict_with_saved_model")
     with job_run(spark, "audit_label_classifier", f"{folder}/history") as output:
         scoring.train_and_save(output, data_dir)

@@ -14,7 +14,8 @@ FROM (
             FROM visit_balances WHERE txn_date IS NOT NULL
         ) debt
         LEFT JOIN (
-            SELECT *, sum(-balance) OVER (PARTITION BY clinic_id, patient ORDER BY txn_date) AS paid_in
+            SELECT *,
+                sum(-balance) OVER (PARTITION BY clinic_id, patient ORDER BY txn_date) AS paid_in
             FROM visit_balances WHERE txn_date IS NOT NULL AND balance < 0
         ) credit ON credit.clinic_id = debt.clinic_id AND credit.patient = debt.patient
         WHERE debt.balance > 0

@@ -76,7 +76,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def materialize_by(df: DataFrame, column: str) -> DataFrame:
-    """Like ``materialize``, but as Parquet with a folder per value, for readers that want a part."""
+    """Like ``materialize``, but as Parquet with a folder per value, for readers of a part."""
     path = fresh_folder(df.sparkSession, f"by-{column}")
     df.write.partitionBy(column).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -21,10 +21,10 @@ class StoredTable:
     """Each numbered change is a folder with the ``keys`` that it replaces and their new ``rows``.
 
     A key without rows is thereby deleted, and a table without a key is only appended to. Writing
-    costs as much as the change, not as the table. With several ``buckets``, a number that must never
-    change, both are partitioned by a hash of the key, and ``rows_of`` reads only the buckets that it
-    needs. A bucket that has gathered many changes gets a snapshot, after which its earlier files are
-    no longer read and may be expired.
+    costs as much as the change, not as the table. With several ``buckets``, a number that must
+    never change, both are partitioned by a hash of the key, and ``rows_of`` reads only the buckets
+    that it needs. A bucket that has gathered many changes gets a snapshot, after which its earlier
+    files are no longer read and may be expired.
 
     With a ``schema``, a table that has nothing stored yet is empty instead of missing. There must
     be a single writer, and an instance doesn't see what another one writes later.
@@ -141,4 +141,6 @@ class StoredTable:
         """Those of ``rows`` whose key occurs among ``keys``."""
         wanted = Lookup(keys.select(*self.key).distinct(), self.key)
         (buckets,) = wanted.table.selectExpr(f"collect_set({self._bucket})").first()
-        return self._rows(buckets, before, lambda rows: wanted.join(rows, rows.columns, "left_semi"))
+        return self._rows(
+            buckets, before, lambda rows: wanted.join(rows, rows.columns, "left_semi")
+        )

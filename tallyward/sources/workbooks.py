@@ -180,10 +180,11 @@ def folder_uploads(spark: SparkSession, folders: str | Sequence[str]) -> DataFra
     those themselves. One that they cannot reach has null content, and is reported as unreadable.
     """
     plain, skipped = [], []
-    for child in (c for folder in _distinct_folders(spark, folders) for c in children(spark, folder)):
-        name = child.path.rpartition("/")[2]
-        if child.is_file and name.endswith(SUFFIXES):
-            (plain if child.length and name[0] not in "_." else skipped).append(child)
+    for folder in _distinct_folders(spark, folders):
+        for child in children(spark, folder):
+            name = child.path.rpartition("/")[2]
+            if child.is_file and name.endswith(SUFFIXES):
+                (plain if child.length and name[0] not in "_." else skipped).append(child)
 
     listing = "path string, uri string, is_file boolean, length bigint, modified_ms bigint"
     files = small_table(spark, skipped, listing).select(

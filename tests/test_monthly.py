@@ -31,12 +31,16 @@ def runs(spark, out):
     tables = uploads.tables()
     alone = write_tables(out / "alone", **tables | {"submissions": [submission(2, "revised")]})
     tables["submissions"].append(submission(9, "tiny"))
-    tables["workbooks"] += [upload(n, "tiny", *file) for n, file in enumerate(one_row_files().items(), 90)]
+    tables["workbooks"] += [
+        upload(n, "tiny", *file) for n, file in enumerate(one_row_files().items(), 90)
+    ]
 
     def twice() -> list:
         folder = write_tables(out / "tables", **tables)
         outcomes = monthly.run_monthly_folders(spark, folder, f"{out}/all").collect()
-        write_tables(folder, "later", workbooks=[upload(99, "late", NAMES.closing_file, b"", day=30)])
+        write_tables(
+            folder, "later", workbooks=[upload(99, "late", NAMES.closing_file, b"", day=30)]
+        )
         monthly.run_monthly_folders(spark, folder, f"{out}/all")
         return sorted(outcomes)
 
@@ -85,7 +89,8 @@ def test_a_submission_gets_what_it_would_get_alone(runs, out, name):
     runs["all"].result()
     runs["alone"].result()
     alone = numbers(current_run(out / "one") / name)
-    assert numbers(current_run(out / "all") / name / "submission_id=2") == pytest.approx(alone) != []
+    together = numbers(current_run(out / "all") / name / "submission_id=2")
+    assert together == pytest.approx(alone) != []
 
 
 def test_a_submission_that_fails_later_keeps_its_earlier_outputs(spark, runs, out):

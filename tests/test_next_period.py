@@ -81,6 +81,8 @@ def test_the_saved_model_mostly_agrees_with_the_rules(spark, samples, tmp_path):
 def test_text_dates_of_a_ledger_are_read_day_first(spark):
     texts = ["05/06/2025", "05-06-2025", "5.6.2025", "2025-06-05", "14/05/2025", "05/14/2025"]
     ledger = small_table(spark, enumerate(texts), "entry_id int, txn_date string")
-    entries = ledger_entries({"counter": ledger.selectExpr("*", "1 clinic_id", "'' patient", "1 amount")})
+    entries = ledger_entries(
+        {"counter": ledger.selectExpr("*", "1 clinic_id", "'' patient", "1 amount")}
+    )
     days = [day for _, day in sorted(entries.select("entry_id", "txn_date").collect())]
     assert days == [date(2025, 6, 5)] * 4 + [date(2025, 5, 14), None]

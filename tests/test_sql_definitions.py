@@ -40,7 +40,8 @@ class TestSamplesWithNullsAndRepeats:
         return str(samples / "odd")
 
     @pytest.mark.parametrize(
-        "name", ["audit_from_sheets", "reconcile_ledgers", "prepare_audit_features", "open_debt_aging"]
+        "name",
+        ["audit_from_sheets", "reconcile_ledgers", "prepare_audit_features", "open_debt_aging"],
     )
     def test_job_matches_its_sql(self, comparisons, name):
         comparisons[name].result()

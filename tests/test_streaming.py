@@ -145,8 +145,8 @@ def test_a_batch_for_one_patient_reads_one_bucket_of_each_table(spark, tmp_path,
         tables = dict.fromkeys(LEDGER_TABLES, []) | ledgers
         return read_entries(spark, write_tables(tmp_path / name, **tables))
 
-    def watched(table, *arguments):
-        found = read(table, *arguments)
+    def watched(table, *arguments, **options):
+        found = read(table, *arguments, **options)
         files = map(Path, found.inputFiles()) if found is not None else ()
         buckets.update((Path(table.path).name, file.parent.name) for file in files)
         return found

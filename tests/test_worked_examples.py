@@ -59,7 +59,9 @@ LEDGERS = {
         entry(5, "Budi", "40", MAY_14),
         entry(6, None, "5", None),
     ],
-    "cashbook_ledger": [entry(1, "Siti Aminah", "30", MAY_10), entry(2, "Siti Aminah", "30", MAY_10)],
+    "cashbook_ledger": [
+        entry(1, "Siti Aminah", "30", MAY_10), entry(2, "Siti Aminah", "30", MAY_10)
+    ],
     "transfer_ledger": [entry(1, "Budi", "60", MAY_12), entry(2, "Sinti", "70", MAY_14)],
     "counter_ledger": [entry(1, "Wati", "0", MAY_20)],
 }
@@ -135,11 +137,19 @@ EXPECTED = {
             (MAY, "Poli OBGYN", 1, Decimal("10.6")),
         ],
     ),
-    "counter_total_mismatches": ("row_no amount items_total gap", [(8, 31, 30, 1), (9, None, 5, -5)]),
-    "sheet_header_names": ("position column_name", [(0, "a"), (1, "Unnamed: 1"), (2, "a.1")], NOTES),
+    "counter_total_mismatches": (
+        "row_no amount items_total gap", [(8, 31, 30, 1), (9, None, 5, -5)]
+    ),
+    "sheet_header_names": (
+        "position column_name", [(0, "a"), (1, "Unnamed: 1"), (2, "a.1")], NOTES
+    ),
     "profile_sheets": (
         "position width header row_count filled date_cells amount_cells kind",
-        [(0, 3, "a", 6, 5, 5, 0, "date"), (1, 3, None, 6, 6, 0, 5, "text"), (2, 3, "a", 6, 0, 0, 0, "empty")],
+        [
+            (0, 3, "a", 6, 5, 5, 0, "date"),
+            (1, 3, None, 6, 6, 0, 5, "text"),
+            (2, 3, "a", 6, 0, 0, 0, "empty"),
+        ],
         NOTES,
     ),
     "preview_sheets": (
@@ -174,7 +184,11 @@ EXPECTED = {
     ),
     "visit_balances": (
         "patient bills payments billed paid balance",
-        [("BUDI", 1, 0, 50, 0, 50), ("SITI AMINAH", 1, 0, 80, 0, 80), ("SITI RAHAYU", 1, 2, 100, 60, 40)],
+        [
+            ("BUDI", 1, 0, 50, 0, 50),
+            ("SITI AMINAH", 1, 0, 80, 0, 80),
+            ("SITI RAHAYU", 1, 2, 100, 60, 40),
+        ],
         "txn_date = DATE '2025-05-10'",
     ),
     "daily_control_totals": (
@@ -187,7 +201,9 @@ EXPECTED = {
             (MAY_20, 0, 0, 150),
         ],
     ),
-    "join_fanout_keys": ("patient audit_rows billed_excess paid_excess", [("SITI RAHAYU", 2, 100, 0)]),
+    "join_fanout_keys": (
+        "patient audit_rows billed_excess paid_excess", [("SITI RAHAYU", 2, 100, 0)]
+    ),
     "repeated_payments": (
         "patient amount entries channels excess",
         [("SITI RAHAYU", 30, 2, ["cashbook"], 30)],
@@ -201,8 +217,10 @@ EXPECTED = {
             ("SITI AMINAH", MAY_10, None, None),
         ],
     ),
-    "largest_shortfalls": ("shortfall_rank balance txn_date", [
-        (1, 80, MAY_10), (2, 70, MAY_14), (3, 50, MAY_10), (4, 40, MAY_10), (5, 40, MAY_14)]),
+    "largest_shortfalls": (
+        "shortfall_rank balance txn_date",
+        [(1, 80, MAY_10), (2, 70, MAY_14), (3, 50, MAY_10), (4, 40, MAY_10), (5, 40, MAY_14)],
+    ),
     "open_debt_aging": (
         "patient txn_date balance open_amount settled_date days_open",
         [
@@ -235,7 +253,12 @@ EXPECTED = {
     ),
     "audit_null_counts": (
         "column_name rows_before nulls_before rows_after nulls_after",
-        [("account", 5, 5, 4, 0), ("patient", 5, 5, 4, 0), ("pay_method", 5, 1, 4, 0), ("txn_date", 5, 1, 4, 1)],
+        [
+            ("account", 5, 5, 4, 0),
+            ("patient", 5, 5, 4, 0),
+            ("pay_method", 5, 1, 4, 0),
+            ("txn_date", 5, 1, 4, 1),
+        ],
         "nulls_before > 0",
     ),
     "claimed_channel_matrix": (
