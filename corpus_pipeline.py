@@ -52,9 +52,9 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, storing each one's result as Parquet for the next.
 
-    ``output_dir`` must be new, and defaults to a new folder under ``spark.checkpoint.dir``. Null and
-    empty texts go in the first stage, and rows without an id or with a repeated one in the second.
-    Further columns are carried along, and an empty table gives an empty result.
+    ``output_dir`` must be new, and defaults to a new folder under ``spark.checkpoint.dir``. Null
+    and empty texts go in the first stage, and rows without an id or with a repeated one in the
+    second. Further columns are carried along, and an empty table gives an empty result.
     """
     folder = output_dir or fresh_folder(spark, "corpus")
     docs = read_corpus(spark, data_dir)
