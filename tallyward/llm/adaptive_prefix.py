@@ -43,7 +43,7 @@ def choose_matches(frequencies: np.ndarray, size: int, percent: int, most: int)
 
 @dataclass(frozen=True)
 class Cell:
-    """Some sets, each with the tokens that others have too, in order and flattened into one array."""
+    """Some sets, each with the tokens that others have too, in order and in one flat array."""
 
     sizes: np.ndarray
     token_counts: np.ndarray
@@ -65,7 +65,7 @@ class Cell:
 
 
 def linked_pairs(left: Cell, right: Cell, percent: int) -> np.ndarray:
-    """Whether each set of ``left`` has a Jaccard similarity of ``percent`` with each of ``right``."""
+    """Whether each ``left`` set has a Jaccard similarity of ``percent`` with each ``right`` one."""
     common = np.intersect1d(left.tokens, right.tokens)
     chunks = [common[first : first + _COLUMNS] for first in range(0, len(common), _COLUMNS)]
     needed = -(-percent * np.add.outer(left.sizes, right.sizes) // (100 + percent))
@@ -75,7 +75,7 @@ def linked_pairs(left: Cell, right: Cell, percent: int) -> np.ndarray:
         one, other = (cell.incidence(columns, True).astype(np.float32) for cell in (left, right))
         matches += (one @ other.T).astype(np.int64)
     # The common tokens that are not in both prefixes all lie in the suffix of one of the two sets.
-    suffixes = np.maximum.outer(*(cell.token_counts - cell.prefix_lengths for cell in (left, right)))
+    suffixes = np.maximum.outer(*(c.token_counts - c.prefix_lengths for c in (left, right)))
     possible = np.minimum.outer(left.token_counts, right.token_counts) >= needed
     rows, others = np.nonzero(possible & (matches >= needed - suffixes))
 

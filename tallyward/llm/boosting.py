@@ -95,9 +95,9 @@ def fit_forest(
 ) -> Forest:
     """Fit log odds to 0/1 labels by Newton boosting on histograms.
 
-    Where a feature's direction is 1 or -1, the result can only rise or only fall with it. A split on
-    such a feature must order its two sides, and confines all leaves below to their side of the value
-    between them. Without rows, the odds are even.
+    Where a feature's direction is 1 or -1, the result can only rise or only fall with it. A split
+    on such a feature must order its two sides, and confines all leaves below to their side of the
+    value between them. Without rows, the odds are even.
     """
     directions = np.asarray(directions)
     cuts = [_cuts(column) for column in features.T]

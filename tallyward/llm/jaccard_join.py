@@ -4,8 +4,8 @@
 2. Every shingle is counted over all classes. Texts lie in *shards* of bounded size. A shard sends
    each of its distinct shingles once to a counting *bucket*, packed in four bytes, and hears back
    about those that occur more than once. So a passage in a third of all texts is no hot key.
-3. A set whose prefix would hold only shingles of its own has no link, which settles most of a corpus.
-   Each of the others chooses its prefix length (see ``adaptive_prefix``).
+3. A set whose prefix would hold only shingles of its own has no link, which settles most of a
+   corpus. Each of the others chooses its prefix length (see ``adaptive_prefix``).
 4. Sets with the same busiest prefix shingle are packed into *cells* of bounded size. Two cells meet
    if their prefixes share enough shingles. One task then counts prefix matches between their sets
    and verifies the candidates. Pairs of documents never become rows: a meeting returns, for each
@@ -94,6 +94,7 @@ def _parcels(receivers: np.ndarray, keys: np.ndarray, counts: np.ndarray, sender
 
 _PARCELS = "receiver bigint, sender bigint, keys binary, counts binary"
 _PROFILES = "doc_id bigint, size bigint, matches bigint, prefix bigint, tokens array<bigint>"
+_LINKS = "node bigint, neighbour bigint, links bigint"
 _32 = np.uint64(32)
 
 
@@ -127,7 +128,8 @@ class _Join:
             np.add.reduceat(counts[order], firsts), np.diff(firsts, append=len(keys))
         )
         shards, shared = np.repeat(parcels["sender"].to_numpy(), sizes), totals > 1
-        return _parcels(shards[shared], keys[shared], totals[shared], parcels["receiver"][0].as_py())
+        bucket = parcels["receiver"][0].as_py()
+        return _parcels(shards[shared], keys[shared], totals[shared], bucket)
 
     def _frequencies(self, tokens: np.ndarray, replies: pa.Table) -> np.ndarray:
         replies = replies.sort_by("sender")
@@ -178,13 +180,17 @@ class _Join:
         left_lowest, right_lowest = lowest_reachable(linked, left_ids, right_ids)
         rows = np.column_stack([left_ids, left_lowest, linked @ right_copies])
         if left_ids.min() != right_ids.min():
-            rows = np.vstack([rows, np.column_stack([right_ids, right_lowest, left_copies @ linked])])
+            rows = np.vstack(
+                [rows, np.column_stack([right_ids, right_lowest, left_copies @ linked])]
+            )
         return rows[rows[:, 2] > 0]
 
     def verify(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if rows := [self._meet(one.values, other.values) for one, other in zip(*batch.columns)]:
-                yield pa.record_batch(list(np.vstack(rows).T.copy()), ["node", "neighbour", "links"])
+                yield pa.record_batch(
+                    list(np.vstack(rows).T.copy()), ["node", "neighbour", "links"]
+                )
 
 
 def _cell(members: pa.StructArray) -> tuple[np.ndarray, np.ndarray, Cell]:
@@ -238,7 +244,8 @@ def _profiles(texts: DataFrame, members: DataFrame, join: _Join, shards: int) ->
         .groupBy("receiver")
         .applyInArrow(lambda parcels: join.count_in_bucket(parcels), _PARCELS)
     )
-    with_replies = standing.groupBy("shard").cogroup(spread(replies, ["receiver"]).groupBy("receiver"))
+    per_shard = spread(replies, ["receiver"]).groupBy("receiver")
+    with_replies = standing.groupBy("shard").cogroup(per_shard)
     return with_replies.applyInArrow(lambda shard, heard: join.profile(shard, heard), _PROFILES)
 
 
@@ -291,7 +298,7 @@ def _links(texts: DataFrame, members: DataFrame, join: _Join, shards: int) -> Da
     )
     cells = spread(profiles.join(places, "doc_id"), ["cell"]).groupBy("cell").agg(*packing)
     meetings = _meetings(materialize(cells))
-    return materialize(meetings.mapInArrow(join.verify, "node bigint, neighbour bigint, links bigint"))
+    return materialize(meetings.mapInArrow(join.verify, _LINKS))
 
 
 def _components(
@@ -327,8 +334,8 @@ def jaccard_components(
     """One row per integer ``doc_id``, with ``n_shingles``, ``component_id`` and ``n_links``.
 
     A document's set is its distinct runs of ``shingle_words`` words, with A to Z lower-cased, or
-    its whole sequence of words if it has fewer. Two documents link if their sets' intersection is at
-    least ``threshold_pct`` percent of their union; a tie links. A component is named after the
+    its whole sequence of words if it has fewer. Two documents link if their sets' intersection is
+    at least ``threshold_pct`` percent of their union; a tie links. A component is named after the
     lowest id that links lead to. No link is missed, however many a document has. ``most_matches``
     limits how far prefixes grow, which changes only the work.
 

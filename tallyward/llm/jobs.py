@@ -114,8 +114,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every document in one of 24 shards, with its stored size and a checksum of its text.
 
-    The ``law`` that holds is ``rows``: the shards' counts are at most one apart. Overflow depends on
-    the other rows, so a key alone doesn't tell its ``grown_shard``, which stays null.
+    The ``law`` that holds is ``rows``: the shards' counts are at most one apart. Overflow depends
+    on the other rows, so a key alone doesn't tell its ``grown_shard``, which stays null.
     """
     text = "binary(nvl(text, ''))"
     records = read_corpus(spark, data_dir).selectExpr(

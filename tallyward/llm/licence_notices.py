@@ -14,7 +14,8 @@ TEMPLATES = {
         "Licensed under the Apache License, Version 2.0.",
         "Released under the Apache 2.0 License.",
         "SPDX-License-Identifier: Apache-2.0",
-        "Licensed to the Apache Software Foundation under one or more contributor license agreements.",
+        "Licensed to the Apache Software Foundation under one or more contributor license "
+        "agreements.",
     ),
     "BSD": (
         "Licensed under the BSD 3-Clause License.",
@@ -28,20 +29,20 @@ TEMPLATES = {
         "Licensed under the GNU General Public License.",
         "Released under the GNU GPL.",
         "SPDX-License-Identifier: GPL",
-        "This program is free software: you can redistribute it and/or modify it under the terms of "
-        "the GNU General Public License as published by the Free Software Foundation.",
+        "This program is free software: you can redistribute it and/or modify it under the terms "
+        "of the GNU General Public License as published by the Free Software Foundation.",
     ),
     "LGPL": (
         "Licensed under the GNU Lesser General Public License.",
         "SPDX-License-Identifier: LGPL",
-        "This library is free software; you can redistribute it and/or modify it under the terms of "
-        "the GNU Lesser General Public License as published by the Free Software Foundation.",
+        "This library is free software; you can redistribute it and/or modify it under the terms "
+        "of the GNU Lesser General Public License as published by the Free Software Foundation.",
     ),
     "AGPL": (
         "Licensed under the GNU Affero General Public License.",
         "SPDX-License-Identifier: AGPL",
-        "This program is free software: you can redistribute it and/or modify it under the terms of "
-        "the GNU Affero General Public License as published by the Free Software Foundation.",
+        "This program is free software: you can redistribute it and/or modify it under the terms "
+        "of the GNU Affero General Public License as published by the Free Software Foundation.",
     ),
     "MPL": (
         "Licensed under the Mozilla Public License.",

@@ -54,7 +54,7 @@ def _ngrams(spark: SparkSession, texts: Sequence[str]) -> list[list[str]]:
 def _examples(
     templates: Mapping[str, Sequence[str]], prose: Sequence[str], per_family: int, seed: int
 ) -> Iterator[tuple[str, str]]:
-    """Notices and look-alikes as they stand in real paragraphs, and plain prose, with their family."""
+    """Notices and look-alikes as they stand in paragraphs, and plain prose, with their family."""
     rng = random.Random(seed)
 
     def context() -> str:
@@ -165,11 +165,12 @@ def classify_paragraphs(
 
     ``predicted`` is the likeliest class, with its ``probability``. ``similarity`` is the largest
     share of the bigrams of one of that family's templates that the paragraph has. If both suffice,
-    ``family`` is the prediction; otherwise it is ``unknown``. ``separator`` is a regular expression.
-    A null text counts as one empty paragraph.
+    ``family`` is the prediction; otherwise it is ``unknown``. ``separator`` is a regular
+    expression. A null text counts as one empty paragraph.
     """
     known = f"filter({{}}, gram -> gram IN ({strings(*model.weights)}))".format
     weights = _constant(model.weights, "map<string, array<double>>")
+    bias = _constant(model.bias, "array<double>")
     add = f"(sums, gram) -> zip_with(sums, {weights}[gram], (a, b) -> a + b)"
     templates = _constant(model.templates, "array<array<array<string>>>")
     shares = f"transform({templates}[best], own -> size(array_intersect(own, grams)) / size(own))"
@@ -178,13 +179,13 @@ def classify_paragraphs(
         docs.selectExpr("doc_id", paragraphs)
         .selectExpr("doc_id", "paragraph", f"{plain_words('text')} AS words")
         .selectExpr("*", f"array_distinct(concat({known('words')}, {known(_PAIRS)})) AS grams")
-        .selectExpr("*", f"aggregate(grams, {_constant(model.bias, 'array<double>')}, {add}) logits")
+        .selectExpr("*", f"aggregate(grams, {bias}, {add}) AS logits")
         .selectExpr("*", "int(array_position(logits, array_max(logits))) - 1 AS best")
         .selectExpr(
             "doc_id",
             "paragraph",
             f"array({strings(*model.families)})[best] AS predicted",
-            "1 / aggregate(logits, 0D, (sum, logit) -> sum + exp(logit - logits[best])) probability",
+            "1 / aggregate(logits, 0D, (sum, x) -> sum + exp(x - logits[best])) AS probability",
             f"array_max({shares}) AS similarity",
         )
     )

@@ -42,7 +42,7 @@ _log = logging.getLogger(__name__)
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataFrame:
-    """A ``weight`` per ``source``: the cycle, repeated over the sources by code point, null last."""
+    """A ``weight`` per ``source``: the cycle, over the sources by code point, null last."""
     sources = docs.select("source").distinct()
     numbered = sort_and_number(sources, [F.col("source").asc_nulls_last()], "place")
     weights = ", ".join(map(_double, cycle))
@@ -234,7 +234,7 @@ def plan_mixture(
     softness: float = 0.01,
     seed: int = 0,
 ) -> DataFrame:
-    """Add ``size``, its source's ``source_size`` and ``target``, ``rate`` and ``copies`` to each row.
+    """Add each row's ``size``, ``source_size``, source ``target``, ``rate`` and ``copies``.
 
     ``docs`` has ``doc_id`` and ``source``, and ``size`` is an SQL expression for its tokens.
     ``weights`` has ``source`` and ``weight``. ``copies`` is the rate, rounded down or up so that a
@@ -261,7 +261,9 @@ def plan_mixture(
 
     weight = weights.groupBy("source").agg(*aliased(weight="double(sum(weight))"))
     cells = derive(
-        join_null_safe(narrow.groupBy(*_CELL).agg(*aliased(tokens="sum(size)")), weight, ["source"]),
+        join_null_safe(
+            narrow.groupBy(*_CELL).agg(*aliased(tokens="sum(size)")), weight, ["source"]
+        ),
         weight="greatest(weight, 0D)",
         source_size=f"sum(tokens) {over(['source'])}",
     )

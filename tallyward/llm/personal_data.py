@@ -1,8 +1,8 @@
 """Finding personal data: four base patterns, and a semi-Markov tagger for what they miss.
 
-The tagger finds the same kinds in other spellings, such as ``ann [at] example [dot] org`` or a phone
-number without a country code, and also national ids, bank accounts and titled names. It is one Arrow
-pass without a shuffle.
+The tagger finds the same kinds in other spellings, such as ``ann [at] example [dot] org`` or a
+phone number without a country code, and also national ids, bank accounts and titled names. It is
+one Arrow pass without a shuffle.
 """
 
 from __future__ import annotations
@@ -59,7 +59,9 @@ def base_spans(text: str) -> list[Span]:
         "email": (m for m in _EMAIL.finditer(text if "@" in text else "") if m[1]),
         "ip": (m for m in _IP.finditer(text) if all(map(_is_byte, m[0].split(".")))),
         "card": (
-            m for m in _CARD.finditer(text) if 16 <= len(_digits(m)) <= 19 and passes_luhn(_digits(m))
+            m
+            for m in _CARD.finditer(text)
+            if 16 <= len(_digits(m)) <= 19 and passes_luhn(_digits(m))
         ),
         "phone": (m for m in _PHONE.finditer(text) if 8 <= len(_digits(m)) <= 15),
     }
@@ -96,7 +98,9 @@ def train_tagger(examples: Iterable[Example]) -> SemiCrf:
                 for kind, start, end in spans
                 if (number, start) in firsts and (number, end) in lasts
             ]
-            steps.append((batch, [entity for entity in entities if entity[1] - entity[0] < LONGEST]))
+            steps.append(
+                (batch, [entity for entity in entities if entity[1] - entity[0] < LONGEST])
+            )
     return SemiCrf(len(KINDS) + 1, LONGEST).fit(steps)
 
 
@@ -127,8 +131,9 @@ def _combined(base: list[Span], tagged: list[Span]) -> list[tuple[str, int, int,
 def find_personal_data(docs: DataFrame, tagger: SemiCrf) -> DataFrame:
     """Add ``spans``: structs of ``kind``, ``start``, ``end`` and whether a ``base`` pattern hit.
 
-    They are ordered by kind, then start. Offsets count code points from 0, and the end is exclusive.
-    Base spans of different kinds may overlap; the tagger adds only spans that overlap none.
+    They are ordered by kind, then start. Offsets count code points from 0, and the end is
+    exclusive. Base spans of different kinds may overlap; the tagger adds only spans that overlap
+    none.
 
     Every row is searched alone and whole, repeated or not. A null or empty text has no spans. An
     empty table stays empty. A column named ``spans`` is replaced.

@@ -106,7 +106,7 @@ def document_statistics(texts: pa.Array) -> tuple[dict[str, np.ndarray], np.ndar
 def fit_quality_model(
     docs: DataFrame, labels: DataFrame, max_training_rows: int = 20_000, seed: int = 0
 ) -> Forest:
-    """Fit the trees on at most ``max_training_rows`` labelled documents, picked by a hash of the id.
+    """Fit the trees on at most ``max_training_rows`` labelled documents, picked by hash.
 
     ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad. Only feature rows are
     fetched, never texts. Null labels and ids are skipped, and of contradicting labels the worse
@@ -142,8 +142,12 @@ def _assessment(model: Forest, min_score: float, text: str) -> Column:
         words, score = counts["n_words"], model.probability(features)
         repetitive = 100 * counts["n_repeat_words"] > MAX_REPEATED_PERCENT * words
         failed = (words < MIN_WORDS) | repetitive
-        columns = [*(counts[name] for name in COUNTS), failed, ~failed & (score >= min_score), score]
-        return pa.StructArray.from_arrays(columns, [*COUNTS, "base_failed", "kept", "quality_score"])
+        columns = [
+            *(counts[name] for name in COUNTS), failed, ~failed & (score >= min_score), score
+        ]
+        return pa.StructArray.from_arrays(
+            columns, [*COUNTS, "base_failed", "kept", "quality_score"]
+        )
 
     return assess(text)
 
@@ -152,9 +156,9 @@ def score_quality(docs: DataFrame, model: Forest, min_score: float = 0.5) -> Dat
     """Add the ``COUNTS`` of each ``text``, ``base_failed``, ``kept`` and ``quality_score``.
 
     ``word_chars`` counts code points in words, ``n_dup_lines`` lines with a word that equal an
-    earlier line, and ``n_repeat_words`` words in five-word windows that occur more than once. A text
-    fails the base rules with fewer than ten words or over 20% repeated ones. It is kept if it does
-    not, and its score is at least ``min_score``.
+    earlier line, and ``n_repeat_words`` words in five-word windows that occur more than once. A
+    text fails the base rules with fewer than ten words or over 20% repeated ones. It is kept if it
+    does not, and its score is at least ``min_score``.
 
     Every row is judged alone, repeated or not. A null text counts as empty, and so fails. An empty
     table stays empty. Columns named like the new ones are replaced.

@@ -2,8 +2,8 @@
 
 Each rule's pattern yields a Boolean query over trigrams. The index holds, for every trigram and
 block of 64 ids, a bitmap of the documents that contain it, so postings are intersected and united
-with bitwise operators and no posting list is ever whole in one task. A rule's pattern then runs only
-on its candidates. A rule without a mandatory trigram runs on every text.
+with bitwise operators and no posting list is ever whole in one task. A rule's pattern then runs
+only on its candidates. A rule without a mandatory trigram runs on every text.
 """
 
 from __future__ import annotations

@@ -1,9 +1,9 @@
 """A semi-Markov conditional random field (Sarawagi and Cohen, 2004) on batches of sequences.
 
 A labelling cuts a sequence of tokens into segments. Label 0 is "outside" and covers one token. Any
-other label covers up to ``longest`` tokens, and is scored by hashed features of the *whole* segment.
-Dynamic programming chooses boundaries and labels together. It advances all sequences of a batch by
-one token at a time.
+other label covers up to ``longest`` tokens, and is scored by hashed features of the *whole*
+segment. Dynamic programming chooses boundaries and labels together. It advances all sequences of a
+batch by one token at a time.
 """
 
 from __future__ import annotations
@@ -102,7 +102,7 @@ class SemiCrf:
         return sorted(entities)
 
     def _openings(self, onward: np.ndarray, tokens: np.ndarray, step: int) -> np.ndarray:
-        """The score of all that precedes a segment of each length and label, transition included."""
+        """The score of all that precedes a segment of each length and label, with the transition."""
         back = np.arange(1, min(step + 1, self.longest) + 1)
         openings = onward[tokens[:, None] - back]
         if step < self.longest:

@@ -46,7 +46,9 @@ def stretches(text: str) -> Iterator[list[Token]]:
             ranges.append([start, end])
     is_cue = set(cues).__contains__
     for start, end in ranges:
-        yield [(*token.span(), is_cue(token.start())) for token in _TOKENS.finditer(text, start, end)]
+        yield [
+            (*token.span(), is_cue(token.start())) for token in _TOKENS.finditer(text, start, end)
+        ]
 
 
 def passes_luhn(digits: str) -> bool:

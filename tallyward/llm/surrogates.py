@@ -1,7 +1,8 @@
 """Training examples for the personal-data tagger that hold nobody's data.
 
-Annotated personal data is itself personal data, and rarely at hand. So the tagger learns from random
-surrogates in the usual formats, and from harmless look-alikes, both set into the corpus's own prose.
+Annotated personal data is itself personal data, and rarely at hand. So the tagger learns from
+random surrogates in the usual formats, and from harmless look-alikes, both set into the corpus's
+own prose.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from tallyward.llm.span_features import passes_luhn
 
 Example = tuple[str, list[tuple[str, int, int]]]
 
-# Formats, with the words that tend to precede them. # is a digit, % one above zero, ^ a capital, and
-# a name in angle brackets is drawn by _FILLERS.
+# Formats, with the words that tend to precede them. # is a digit, % one above zero, ^ a capital,
+# and a name in angle brackets is drawn by _FILLERS.
 _FORMATS = {
     "email": (
         "<user>@<host>.<tld>|<user>@<host>.<word>.<tld>|<user>@<host>.<tld>|"

@@ -2,9 +2,9 @@
 
 A batch of inserts, deletes and revised counts becomes signed rows: minus what the ledger had for
 each document, plus what it has now. Their sums are added to the previous totals, so unchanged
-documents are neither tokenized nor summed again. A batch's rows and the new totals lie in one folder
-that a single marker file commits. That folder is named after the batch, so a second delivery is
-recognized and changes nothing. A ledger takes one writer at a time.
+documents are neither tokenized nor summed again. A batch's rows and the new totals lie in one
+folder that a single marker file commits. That folder is named after the batch, so a second delivery
+is recognized and changes nothing. A ledger takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -54,9 +54,9 @@ class TokenLedger:
     ) -> bool:
         """Apply a batch unless one with this id is in the ledger already, and say whether it was.
 
-        ``deleted`` lists the ``doc_id`` of documents that go, under every tokenizer. After that, each
-        row of ``counts`` (``doc_id``, the ``GROUP`` columns and ``tokens``) inserts a document or
-        revises it, under its own tokenizer. A revision may move a document to another group.
+        ``deleted`` lists the ``doc_id`` of documents that go, under every tokenizer. After that,
+        each row of ``counts`` (``doc_id``, the ``GROUP`` columns and ``tokens``) inserts a document
+        or revises it, under its own tokenizer. A revision may move a document to another group.
 
         Rows without an id and deletes of unknown ids are ignored. Of several rows for one document
         and tokenizer, the one with the most tokens counts, then that with the last source and
@@ -86,16 +86,18 @@ class TokenLedger:
             .where("doc_id IS NOT NULL")
             .groupBy(*aliased(doc_id="bigint(doc_id)"), "tokenizer")
             .agg(*aliased(new=f"max(struct({fields}))"))
-            .selectExpr("doc_id", "new.source", "new.lang", "tokenizer", "1L documents", "new.tokens")
+            .selectExpr(
+                "doc_id", "new.source", "new.lang", "tokenizer", "1L documents", "new.tokens"
+            )
         )
         if not commits:
             return entered
 
         entered = materialize(entered)
-        gone = (nothing if deleted is None else deleted).selectExpr("bigint(doc_id)", "NULL", "true")
+        deleted = nothing if deleted is None else deleted
         touched = (
             entered.selectExpr("doc_id", "xxhash64(tokenizer) AS recounted", "false AS gone")
-            .union(gone)
+            .union(deleted.selectExpr("bigint(doc_id)", "NULL", "true"))
             .groupBy("doc_id")
             .agg(*aliased(recounted="collect_set(recounted)", gone="bool_or(gone)"))
         )

@@ -14,7 +14,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, samples, tmp_path):
     clean, host = (" ".join(words[start::997]) for start in (0, 1))
     leak = support.sample_rows(samples, "benchmark")[0]["text"]
     # The junk is made up for the test, by putting symbols after every word.
-    texts = [clean, clean, f"{clean} More.", f"{host} {leak}", host.replace(" ", "### "), *ODD_TEXTS]
+    texts = [
+        clean, clean, f"{clean} More.", f"{host} {leak}", host.replace(" ", "### "), *ODD_TEXTS
+    ]
     added = [(5000 + number, text, None, None, None) for number, text in enumerate(texts)]
     added += [added[0], (None, host, "en", "src1", 0)]
     docs = tables["documents"].union(table(spark, added, tables["documents"].schema))

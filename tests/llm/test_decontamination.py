@@ -26,7 +26,9 @@ def test_running_sums_give_the_plain_simhash(spark, stride, sizes):
     hashes = [one ^ (other >> 1) for one, other in zip(singles, singles[1:])]
 
     def simhash(window):
-        return sum((2 * sum(h >> bit & 1 for h in window) > len(window)) << bit for bit in range(60))
+        return sum(
+            (2 * sum(h >> bit & 1 for h in window) > len(window)) << bit for bit in range(60)
+        )
 
     expected = [
         (size_no, start, simhash(hashes[start : start + size]))
@@ -47,7 +49,11 @@ def test_the_blocks_find_every_fingerprint_within_the_radius(spark, radius):
         for item in items * 50
     ]
     sides = (
-        table(spark, [(n, 0, v) for n, v in enumerate(values)], f"{name} int, size_no int, fingerprint long")
+        table(
+            spark,
+            [(n, 0, v) for n, v in enumerate(values)],
+            f"{name} int, size_no int, fingerprint long",
+        )
         for name, values in (("probe", probes), ("item", items))
     )
     found = decontamination.within_radius(*sides, radius).select("probe", "item").collect()
@@ -86,7 +92,9 @@ def test_edited_copies_against_brute_force(spark):
         words = [*prose(rng.randint(5, 30), -number - 100), *copy, *prose(9, 999)]
         texts.append(" ".join(words))
         windows = (shingles(words[at : at + len(item)]) for at in range(len(words)))
-        best = max(len(window & shingles(item)) / len(window | shingles(item)) for window in windows)
+        best = max(
+            len(window & shingles(item)) / len(window | shingles(item)) for window in windows
+        )
         if best >= 0.75:
             similar[number, number % 40] = best
     benchmark = table(spark, enumerate(map(" ".join, items)), ITEMS)

@@ -19,7 +19,11 @@ def brute_force(texts, percent=75, length=5):
         starts = range(max(len(words) - length + 1, bool(words)))
         sets.append({tuple(words[at : at + length]) for at in starts})
     links = [
-        [n for n, b in enumerate(sets) if m != n and a & b and 100 * len(a & b) >= percent * len(a | b)]
+        [
+            n
+            for n, b in enumerate(sets)
+            if m != n and a & b and 100 * len(a & b) >= percent * len(a | b)
+        ]
         for m, a in enumerate(sets)
     ]
     lowest = {}
@@ -68,7 +72,9 @@ def test_tiny_shards_buckets_and_cells_change_nothing(spark, monkeypatch):
     assert sorted(found.collect()) == brute_force(texts, 60, 3)
 
 
-@pytest.mark.parametrize("after_prefix, matches", [([2] * 9, 8), ([2, 2] + [9999] * 7, 3), ([9999] * 9, 1)])
+@pytest.mark.parametrize(
+    "after_prefix, matches", [([2] * 9, 8), ([2, 2] + [9999] * 7, 3), ([9999] * 9, 1)]
+)
 def test_a_prefix_grows_until_its_next_token_is_costly(after_prefix, matches):
     frequencies = np.array([2] * 26 + after_prefix + [9999] * 65)
     assert choose_matches(frequencies, 100, 75, most=8) == matches
@@ -78,12 +84,15 @@ def test_sample_documents_equal_the_sql_statement(spark, samples):
     connection = duckdb.connect()
     connection.read_parquet(str(samples / "sf0.01" / "documents.parquet")).create_view("documents")
     expected = connection.sql(jobs.NEAR_DUPLICATE_GROUPS_SQL).fetchall()
-    assert sorted(jobs.near_duplicate_groups(spark, samples / "sf0.01").collect()) == sorted(expected)
+    found = jobs.near_duplicate_groups(spark, samples / "sf0.01")
+    assert sorted(found.collect()) == sorted(expected)
 
 
 def test_one_unchanged_row_stays_of_each_group(spark):
     one, other = sentence(50, 0), sentence(50, 1)
-    rows = [(5, one), (-3, f"{one} more"), (None, one), (7, other), (7, other), (8, None), (9, None)]
+    rows = [
+        (5, one), (-3, f"{one} more"), (None, one), (7, other), (7, other), (8, None), (9, None)
+    ]
     rows += [(10, "this text"), (10, "or that")]
     docs = support.with_clashes(table(spark, rows), "version", "shard", "component_id", "rows")
     kept = drop_near_duplicates(docs)

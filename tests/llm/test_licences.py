@@ -7,7 +7,7 @@ from tests.llm.support import ODD_TEXTS, by_id, numbered, sentence, table
 # Notices in wordings that the model has not seen.
 HELD_OUT = {
     "The widget library is LICENSED UNDER THE MIT LICENSE (see LICENSE.txt).": "MIT",
-    'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this': "Apache",
+    'Licensed under the Apache License, Version 2.0 (the "License"); you may not use': "Apache",
     "// Use of this source code is governed by a BSD-style license that can be found here": "BSD",
     "This work is licensed under the GNU General Public License, version 3.": "GPL",
     "libfoo is licensed under the GNU Lesser General Public License v2.1": "LGPL",

@@ -14,7 +14,9 @@ def brute_force(texts, min_lines=3, min_words=50):
     seen, cleaned = set(), []
     for text in texts:
         lines, gone = (text or "").split("\n"), set()
-        filled = [(number, len(words_of(line))) for number, line in enumerate(lines) if words_of(line)]
+        filled = [
+            (number, len(words_of(line))) for number, line in enumerate(lines) if words_of(line)
+        ]
         for first in range(len(filled)):
             for last in range(first, min(first + 6, len(filled))):
                 numbers, words = zip(*filled[first : last + 1])
@@ -57,7 +59,7 @@ def test_long_runs_odd_ids_clashing_columns_and_no_rows(spark):
     run = "\n".join(map(str, range(20_000)))
     rows = [(None, run), (None, run), (1, f"head\n{run}\ntail"), (2, "x\n" * 9), (2, "other")]
     docs = support.with_clashes(table(spark, rows), "lines", "repeated", "n_lines")
-    found = remove_repeated_runs(docs).select("text", "n_lines", "n_removed_runs", "lines").collect()
+    found = remove_repeated_runs(docs).select("text", "n_lines", "n_removed_runs", "lines")
     expected = [(run, 20_000, 0)] * 2 + [("head\ntail", 20_002, 1), ("other", 1, 0), ("x\n", 10, 1)]
-    assert sorted(found) == [(*row, "mine") for row in expected]
+    assert sorted(found.collect()) == [(*row, "mine") for row in expected]
     assert remove_repeated_runs(docs.limit(0)).collect() == []

@@ -27,7 +27,9 @@ RULES = {
         r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
         lambda text, digits: max(map(int, text.split("."))) <= 255,
     ),
-    "card": (r"[0-9]([\x20-]?[0-9])+", lambda text, digits: 16 <= len(digits) <= 19 and luhn(digits)),
+    "card": (
+        r"[0-9]([\x20-]?[0-9])+", lambda text, digits: 16 <= len(digits) <= 19 and luhn(digits)
+    ),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda text, digits: 8 <= len(digits) <= 15),
 }
 
@@ -77,7 +79,9 @@ def test_dynamic_programming_equals_enumeration(seed, monkeypatch):
 
     def score(path):
         labels = [0, *(label for *_, label in path)]
-        own = sum(model.weights[4 * last - first, label - 1] for first, last, label in path if label)
+        own = sum(
+            model.weights[4 * last - first, label - 1] for first, last, label in path if label
+        )
         return own + sum(model.transitions[step] for step in pairwise(labels))
 
     best, expected = [], np.zeros((10, 3, 3))
@@ -116,7 +120,9 @@ def test_the_tagger_adds_what_the_patterns_miss_and_spares_look_alikes(spark, ta
 
 def test_digests_on_sample_and_odd_texts(spark, samples, tmp_path):
     texts = [row["text"] for row in support.sample_rows(samples, "documents")] + ODD_TEXTS
-    texts += [f"{sentence(100_000, 0)} a@b.co", "7 " * 6000 + "x 1.2.3.4", "+1.22.33.144 5 é u@1.2.3.4"]
+    texts += [
+        f"{sentence(100_000, 0)} a@b.co", "7 " * 6000 + "x 1.2.3.4", "+1.22.33.144 5 é u@1.2.3.4"
+    ]
     folder = support.folder_with(tmp_path, documents=numbered(spark, texts))
     rows = by_id(jobs.personal_data_findings(spark, folder))
     for number, text in enumerate(texts):

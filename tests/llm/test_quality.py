@@ -76,7 +76,8 @@ def test_repeated_rows_clashing_columns_and_no_rows(spark):
     docs = support.with_clashes(table(spark, rows), "kept", "verdict", "label")
     model = quality.fit_quality_model(docs, table(spark, [(1, 1), (1, 1)], LABELS))
     scored = quality.score_quality(docs, model).collect()
-    assert sorted((row.kept, row.verdict) for row in scored) == [(False, "mine")] + [(True, "mine")] * 3
+    assert sorted(row.kept for row in scored) == [False, True, True, True]
+    assert {row.verdict for row in scored} == {"mine"}
     assert quality.keep_good(docs, model).where("kept = 'mine'").count() == 3
     empty = docs.limit(0)
     unfitted = quality.fit_quality_model(empty, table(spark, [], LABELS))

@@ -61,7 +61,8 @@ def test_a_commit_that_stops_before_its_marker_counts_for_nothing(spark, tmp_pat
     def stop(*_):
         raise InterruptedError
 
-    ledger, counts = TokenLedger(spark, str(tmp_path)), table(spark, [(1, "a", "en", "v", 3)], COUNTS)
+    ledger = TokenLedger(spark, str(tmp_path))
+    counts = table(spark, [(1, "a", "en", "v", 3)], COUNTS)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(token_ledger, "mark_complete", stop)
         ledger.commit("batch", counts)
@@ -77,4 +78,4 @@ def test_a_delivery_of_sample_documents_is_counted_once(spark, samples, tmp_path
         expected[doc["source"], doc["lang"]] += len(encoding.encode_ordinary(doc["text"]))
     for _ in range(2):
         rows = jobs.token_totals(spark, str(samples / "sf0.001"), str(tmp_path)).collect()
-        assert {row[:2]: row.tokens for row in rows if row.tokenizer == tokenizer.version} == expected
+        assert {r[:2]: r.tokens for r in rows if r.tokenizer == tokenizer.version} == expected
