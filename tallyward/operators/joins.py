@@ -41,7 +41,7 @@ def fetch_if_small(df: DataFrame) -> list[Row] | None:
 
     A row that is over its share of the characters stays on its executor, and null comes instead.
     """
-    light = f"{_characters(df)} <= {SMALL_TABLE_CHARACTERS // SMALL_TABLE_ROWS}"
+    light = f"({_characters(df)}) * {SMALL_TABLE_ROWS} <= {SMALL_TABLE_CHARACTERS}"
     fetched = df.selectExpr(f"if({light}, struct(*), NULL)").take(SMALL_TABLE_ROWS + 1)
     rows = [row for (row,) in fetched]
     return rows if len(rows) <= SMALL_TABLE_ROWS and None not in rows else None

@@ -34,7 +34,8 @@ class TestUsualSizes:
 
 class TestSamplesWithNullsAndRepeats:
     @pytest.fixture(scope="class")
-    def data_dir(self, samples):
+    @classmethod
+    def data_dir(cls, samples):
         if not (samples / "odd").is_dir():
             pytest.skip("The sample tables have no variant with nulls and repeats")
         return str(samples / "odd")
