@@ -19,12 +19,12 @@ from tallyward.llm import (
     secrets,
     sharding,
 )
+from tallyward.llm.corpus import read_corpus
 from tallyward.llm.frames import span_list, word_count
 from tallyward.llm.token_ledger import TokenLedger
 from tallyward.llm.tokenizing import Tokenizer
 from tallyward.operators.joins import join_null_safe
 from tallyward.session import fresh_folder, materialize
-from tallyward.sources.tables import read_table
 
 SHARDS = 24
 TOKENIZERS = ("byte_bpe_50k", "byte_bpe_multi_50k")
@@ -34,11 +34,6 @@ NEAR_DUPLICATE_GROUPS_SQL = (
 ).read_text(encoding="utf-8")
 
 
-def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """The table ``documents``, ``labels`` or ``benchmark``, with whatever columns it has."""
-    return read_table(spark, data_dir, name, as_stored=True)
-
-
 def _span_digest(found: DataFrame, base: str, kinds: Sequence[str]) -> DataFrame:
     """Sum up each document's ``spans`` without quoting them. ``base`` picks the rule-based ones."""
     base_spans = f"filter(spans, s -> {base})"

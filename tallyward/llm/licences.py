@@ -17,9 +17,9 @@ from itertools import product
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyward.functions.sql_text import aliased, derive, strings
+from tallyward.llm.corpus import training_sample
 from tallyward.llm.frames import let, literal_table, plain_words
 from tallyward.llm.licence_notices import LOOK_ALIKES, SURROUNDINGS, TEMPLATES
 
@@ -112,14 +112,12 @@ def fit_licence_model(
 ) -> LicenceModel:
     """Train on the ``templates`` against one line from each of at most ``max_sampled_docs``.
 
+    Those lines, cut to 400 characters, are the examples of plain prose; scoring reads whole texts.
     A quarter of the examples is held out for calibration. An empty corpus merely gives no prose.
     """
-    sample = (
-        docs.selectExpr(r"substring(substring_index(text, '\n', 1), 1, 400) AS prose")
-        .where("prose <> ''")
-        .orderBy(F.xxhash64(F.lit(seed), "prose"))
-        .limit(max_sampled_docs)
-        .where("NOT prose RLIKE '(?i)licen[cs]|rights|permi[st]|domain|copy|software'")
+    lines = docs.selectExpr("doc_id", r"left(substring_index(text, '\n', 1), 400) AS prose")
+    sample = training_sample(lines, max_sampled_docs, seed).where(
+        "prose <> '' AND NOT prose RLIKE '(?i)licen[cs]|rights|permi[st]|domain|copy|software'"
     )
     prose = sorted({row.prose for row in sample.collect()})
     examples = list(_examples(templates, prose, examples_per_family, seed))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.sql_text import strings
+from tallyward.llm.corpus import training_sample
 from tallyward.llm.frames import packed, unpacked
 from tallyward.llm.semi_crf import Batch, SemiCrf
 from tallyward.llm.span_features import CUE, LONGEST, as_batch, passes_luhn, stretches
@@ -109,13 +110,9 @@ def fit_tagger(
 ) -> SemiCrf:
     """Train on surrogates, set into one short phrase from each of at most ``max_sampled_docs``."""
     phrase = strings(r"(?<!\S)(\p{L}{1,30}[.,]? ){8}")
-    sample = (
-        docs.selectExpr(f"regexp_extract(text, {phrase}, 0) AS prose")
-        .where("prose <> ''")
-        .orderBy(F.xxhash64(F.lit(seed), "prose"))
-        .take(max_sampled_docs)
-    )
-    prose = [row.prose for row in sample if not re.search(CUE, row.prose)]
+    phrases = docs.selectExpr("doc_id", f"regexp_extract(text, {phrase}, 0) AS prose")
+    sample = training_sample(phrases, max_sampled_docs, seed).collect()
+    prose = [row.prose for row in sample if row.prose and not re.search(CUE, row.prose)]
     return train_tagger(surrogate_examples(list(dict.fromkeys(prose)), examples, seed))
 
 

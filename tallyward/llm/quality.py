@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.sql_text import aliased
 from tallyward.llm.boosting import Forest, fit_forest
+from tallyward.llm.corpus import training_sample
 from tallyward.llm.frames import packed, unpacked
 from tallyward.llm.words import (
     bounds_of,
@@ -24,7 +25,7 @@ from tallyward.llm.words import (
     text_slices,
     word_hashes,
 )
-from tallyward.session import ship_with_tasks
+from tallyward.session import materialize, ship_with_tasks
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
@@ -117,14 +118,13 @@ def fit_quality_model(
     def features_of(texts: pa.Array) -> pa.Array:
         return pa.array(document_statistics(texts)[1].tolist(), pa.list_(pa.float64()))
 
-    sample = (
+    labelled = (
         labels.where("quality IS NOT NULL")
         .groupBy("doc_id")
         .agg(*aliased(label="min(int(quality))"))
         .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64(F.lit(seed), "doc_id"))
-        .limit(max_training_rows)
     )
+    sample = training_sample(materialize(labelled), max_training_rows, seed)
     examples = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     measured = examples.select(features_of("text").alias("features"), "label")
     rows = measured.orderBy("features", "label").take(max_training_rows)

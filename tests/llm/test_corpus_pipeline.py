@@ -1,7 +1,7 @@
 from collections import Counter
 
 import corpus_pipeline
-from tallyward.llm.jobs import read_corpus
+from tallyward.llm.corpus import read_corpus
 from tests.llm import support
 from tests.llm.support import ODD_TEXTS, table
 

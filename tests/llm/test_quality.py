@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 
 from tallyward.llm import jobs, quality
 from tallyward.llm.boosting import fit_forest
+from tallyward.llm.corpus import read_corpus, training_sample
 from tests.llm import support
 from tests.llm.support import ODD_TEXTS, by_id, numbered, sentence, table, words_of
 
@@ -50,8 +51,15 @@ def test_constrained_features_are_monotonic_despite_the_labels():
     assert slopes(fit_forest(features, labels, [0, 0, 0]), 0).min() < 0
 
 
+def test_a_training_sample_is_bounded_and_does_not_depend_on_the_layout(spark):
+    ids = spark.range(50_000).toDF("doc_id")
+    sample = training_sample(ids, 200, seed=1).collect()
+    assert len(sample) == 200
+    assert sample == training_sample(ids.repartition(7), 50_000, seed=1).collect()[:200]
+
+
 def test_held_out_documents_are_judged_like_their_labels(spark, samples):
-    docs, labels = (jobs.read_corpus(spark, samples / "sf0.1", n) for n in ("documents", "labels"))
+    docs, labels = (read_corpus(spark, samples / "sf0.1", n) for n in ("documents", "labels"))
     model = quality.fit_quality_model(docs, labels.where("doc_id % 2 = 0"), max_training_rows=800)
     held_out = quality.score_quality(docs.join(labels.where("doc_id % 2 = 1"), "doc_id"), model)
     outcomes = Counter(map(tuple, held_out.where("NOT base_failed")["quality", "kept"].collect()))

@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from tallyward import cli
 from tallyward.llm import jobs
 from tallyward.llm.sharding import assign_shards, ring
 from tests.llm import support
@@ -61,6 +62,12 @@ def test_manifest_of_odd_texts(spark, tmp_path):
         assert rows[number][1:4] == (len(data) + 8, zlib.crc32(data), "rows")
 
 
+def test_the_command_line_saves_a_manifest(spark, samples, tmp_path):
+    command = ["shard_manifest", str(samples / "sf0.001"), "--result", f"{tmp_path}/manifest"]
+    cli.main(command, spark, [jobs])
+    assert set(loads(spark.read.parquet(f"{tmp_path}/manifest").collect()).values()) == {8, 9}
+
+
 def test_null_and_repeated_keys_clashing_columns_and_no_rows(spark):
     rows = [(None, "a"), (None, None), *[(1, "b")] * 7]
     docs = support.with_clashes(table(spark, rows), "arc", "rank", "Shard")
