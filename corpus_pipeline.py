@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.llm import decontamination, jaccard_join, mixing, quality, sharding
+from tallyward.llm.corpus import read_corpus
 from tallyward.llm.frames import word_count
-from tallyward.llm.jobs import SHARDS, read_corpus
+from tallyward.llm.jobs import SHARDS
 from tallyward.session import fresh_folder
 from tallyward.sources.tables import literal_path
 
