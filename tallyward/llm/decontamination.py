@@ -53,13 +53,14 @@ def _features(span: int) -> str:
     return singles if span == 1 else let("singles", singles, pairs)
 
 
-def _fingerprint(sums: Sequence[str], size: str) -> str:
-    """Set each bit that more than half of the ``size`` hashes have set.
+def _bias(size: int | str, lane_bits: int) -> str:
+    """What makes a counter's top bit tell whether it is above half of ``size``."""
+    return f"({(1 << lane_bits - 1) - 1} - shiftright({size}, 1)) * {_ones(lane_bits)}L"
 
-    Adding the right bias to every counter makes its top bit tell just that.
-    """
+
+def _fingerprint(sums: Sequence[str], bias: str) -> str:
+    """Set each bit that more than half of the window's hashes have set."""
     ones, top = _ones(len(sums)), len(sums) - 1
-    bias = f"({(1 << top) - 1} - shiftright({size}, 1)) * {ones}L"
     bits = (
         f"shiftright(({counts} + {bias}) & {ones << top}L, {top - shift})"
         for shift, counts in enumerate(sums)
@@ -89,7 +90,7 @@ def item_windows(items: DataFrame, stride: int) -> DataFrame:
         for shift in range(12)
     ]
     return sized.selectExpr("*", "explode(sequence(0, size(hashes) - size)) AS offset").selectExpr(
-        "* EXCEPT (hashes, width)", f"{_fingerprint(sums, 'size')} AS fingerprint"
+        "* EXCEPT (hashes, width)", f"{_fingerprint(sums, _bias('size', 12))} AS fingerprint"
     )
 
 
@@ -105,45 +106,56 @@ def _stride_counts(stride: int, span: int) -> str:
 
 
 def _running_sums(strides: str, lane_bits: int) -> str:
-    """The counters after none, one, two ... of the strides, widened to ``lane_bits``.
-
-    A lane may carry into the next. That cancels in the difference of two sums, if the window
-    between them fits a lane.
-    """
+    """The counters after none, one, two ... of the strides, widened to ``lane_bits``."""
     zeros = ", ".join(f"'s{shift}', 0L" for shift in range(lane_bits))
     advanced = ", ".join(
         f"'s{shift}', element_at(sums, -1).s{shift} "
         f"+ (shiftright(step.c{shift % 3}, {shift}) & {7 * _ones(lane_bits)}L)"
         for shift in range(lane_bits)
     )
-    append = f"(sums, step) -> concat(sums, array(named_struct({advanced})))"
+    append = f"(sums, step) -> array_append(sums, named_struct({advanced}))"
     return f"aggregate({strides}, array(named_struct({zeros})), {append})"
 
 
 def document_windows(docs: DataFrame, sizes: Sequence[int], stride: int, span: int) -> DataFrame:
-    """The ``fingerprint`` of every window of the ``sizes`` that has its ``start`` on a stride."""
-    widths, lane_bits = [size // stride for size in sizes], 6 if max(sizes) < 64 else 12
-    # Appending to an array copies it, so the sums start anew in tiles that overlap by a window.
-    advance = max(48, *widths)
-    sums = _running_sums(f"slice(strides, first + 1, {advance + max(widths) - 1})", lane_bits)
-    firsts = indices(f"(size(strides) - {min(widths) - 1})", advance)
+    """The ``fingerprint`` of every window of the ``sizes`` that has its ``start`` on a stride.
+
+    Appending to an array copies it, so the sums start anew in tiles as wide as the widest window.
+    A window is a part of one tile plus, perhaps, the beginning of the next.
+    """
+    tile_width, lane_bits = max(sizes) // stride, 6 if max(sizes) < 64 else 12
+    sums = _running_sums(f"slice(strides, first + 1, {tile_width})", lane_bits)
+    firsts = indices(f"(size(strides) + {tile_width})", tile_width)
     tiles = let("strides", _stride_counts(stride, span), f"transform({firsts}, first -> {sums})")
-    counts = [f"after.s{shift} - before.s{shift}" for shift in range(lane_bits)]
-    # The outer form keeps Spark from computing the tiles a second time to test them for emptiness.
+    shapes = ", ".join(
+        f"struct({number}, {size // stride}, {_bias(size, lane_bits)})"
+        for number, size in enumerate(sizes)
+    )
+    counts = [f"upto.s{n} - before.s{n} + beyond.s{n}" for n in range(lane_bits)]
+    # Without nvl and the outer explode, Spark computes the tiles twice, to test that there are any.
     return (
         docs.selectExpr("doc_id", f"{plain_words('text')} AS words")
-        .selectExpr("*", f"{tiles} AS tiles")
-        .selectExpr("doc_id", "words", "posexplode_outer(tiles) AS (tile, sums)")
-        .selectExpr("*", f"posexplode(array({', '.join(map(str, widths))})) AS (size_no, width)")
-        .selectExpr("*", f"least(nvl(size(sums), 0) - width, {advance}) AS windows")
-        .selectExpr("*", f"explode({indices('windows')}) AS place")
-        .selectExpr("*", "sums[place] AS before", "sums[place + width] AS after")
+        .selectExpr("*", f"nvl({tiles}, array()) AS tiles")
+        .selectExpr("*", "posexplode_outer(tiles) AS (tile, sums)")
+        .selectExpr("* EXCEPT (tiles)", "get(tiles, tile + 1) AS next")
+        .where("next IS NOT NULL")
+        .selectExpr("*", "size(sums) + size(next) - 2 AS strides")
+        .selectExpr("*", f"inline(array({shapes})) AS (size_no, width, bias)")
+        .selectExpr("*", f"explode(sequence(0, {tile_width - 1})) AS place")
+        .selectExpr("*", "place + width AS stop")
+        .where("stop <= strides")
+        .selectExpr(
+            "*",
+            "get(sums, place) AS before",
+            f"get(sums, least(stop, {tile_width})) AS upto",
+            f"get(next, greatest(stop - {tile_width}, 0)) AS beyond",
+        )
         .selectExpr(
             "doc_id",
             "words",
             "size_no",
-            f"(tile * {advance} + place) * {stride} AS start",
-            f"{_fingerprint(counts, f'width * {stride}')} AS fingerprint",
+            f"(tile * {tile_width} + place) * {stride} AS start",
+            f"{_fingerprint(counts, 'bias')} AS fingerprint",
         )
     )
 
@@ -151,7 +163,25 @@ def document_windows(docs: DataFrame, sizes: Sequence[int], stride: int, span: i
 def _block_layout(radius: int) -> tuple[int, int]:
     """The number of blocks, and of bits in each."""
     blocks = radius // 2 + 1
-    return blocks, min(_BITS // blocks, 20)
+    return blocks, min(_BITS // blocks, 12)
+
+
+def _bucket_tables(entries: DataFrame, keys: int) -> DataFrame:
+    """Per ``size_no``, the array ``buckets`` with the fingerprints under each key from 0.
+
+    It is compact enough for a processor's cache, which a hash table with a row per entry is not.
+    """
+    every_key = f"explode(sequence(0, {keys - 1})) AS key"
+    unused = entries.select("size_no").distinct().selectExpr("*", every_key, "NULL")
+    return (
+        entries.select("size_no", "key", "fingerprint")
+        .union(unused)
+        .repartition("size_no")
+        .groupBy("size_no", "key")
+        .agg(*aliased(bucket="collect_list(fingerprint)"))
+        .groupBy("size_no")
+        .agg(*aliased(buckets="sort_array(collect_list(struct(key, bucket))).bucket"))
+    )
 
 
 def within_radius(windows: DataFrame, indexed: DataFrame, radius: int) -> DataFrame:
@@ -160,25 +190,22 @@ def within_radius(windows: DataFrame, indexed: DataFrame, radius: int) -> DataFr
     A pair comes once for each block that finds it. ``indexed`` is broadcast.
     """
     blocks, bits = _block_layout(radius)
-    each_block = f"explode(sequence(0, {blocks - 1})) AS block"
-    key = (
-        f"(shiftleft(bigint(size_no) * {blocks} + block, {bits}) "
-        f"| (shiftright(fingerprint, block * {bits}) & {(1 << bits) - 1}))"
-    )
+    layout = ", ".join(f"struct({block << bits}, {block * bits})" for block in range(blocks))
+    each_block = f"inline(array({layout})) AS (tag, shift)"
+    key = f"(tag | int(shiftright(fingerprint, shift) & {(1 << bits) - 1}))"
     flips = ", ".join(str((1 << bit) >> 1) for bit in range(bits + 1))
-    index = (
-        indexed.selectExpr("*", each_block)
-        .selectExpr("*", f"explode(array({flips})) AS flip")
-        .selectExpr(
-            f"{key} ^ flip AS key",
-            "fingerprint AS wanted",
-            "* EXCEPT (fingerprint, size_no, block, flip)",
-        )
-        .sortWithinPartitions("key")
+    distinct = indexed.select("size_no", "fingerprint").distinct()
+    variants = distinct.selectExpr("*", each_block).selectExpr("*", f"explode(array({flips})) flip")
+    tables = _bucket_tables(derive(variants, key=f"{key} ^ flip"), blocks << bits)
+    near = (
+        windows.join(F.broadcast(tables), "size_no")
+        .selectExpr("*", each_block)
+        .selectExpr(*windows.columns, f"explode(get(buckets, {key})) AS wanted")
+        .selectExpr("*", "bit_count(fingerprint ^ wanted) AS distance")
+        .where(f"distance <= {radius}")
     )
-    probes = windows.selectExpr("*", each_block).selectExpr("* EXCEPT (block)", f"{key} AS key")
-    met = derive(probes.join(F.broadcast(index), "key"), distance="bit_count(fingerprint ^ wanted)")
-    return met.where(f"distance <= {radius}").drop("key", "wanted")
+    owners = F.broadcast(indexed.withColumnRenamed("fingerprint", "wanted"))
+    return near.join(owners, ["size_no", "wanted"]).drop("wanted")
 
 
 def _candidate_passes(docs: DataFrame, windows: DataFrame, radius: int) -> Iterator[DataFrame]:
@@ -203,7 +230,7 @@ def _candidate_passes(docs: DataFrame, windows: DataFrame, radius: int) -> Itera
 
 
 def _shingles(words: str, length: int) -> str:
-    """The distinct shingles. With fewer words than one needs, the whole sequence is the only one."""
+    """The distinct shingles. With too few words for one, the whole sequence stands in."""
     starts = indices(f"greatest(size({words}) - {length - 1}, 1)")
     shingle = f"array_join(slice({words}, i + 1, {length}), ' ')"
     return f"array_distinct(transform({starts}, i -> {shingle}))"

@@ -25,8 +25,9 @@ def word_count(text: str) -> str:
 
 def plain_words(text: str) -> str:
     """The runs of letters and digits, in lower case. Null has none."""
-    letters = strings(r"[\p{L}\p{M}\p{N}]+")
-    return f"regexp_extract_all(lower(nvl({text}, '')), {letters}, 0)"
+    # Naming the ASCII ones first spares most characters the Unicode tables.
+    others = strings(r"[^a-z\p{L}\p{M}\p{N}]+")
+    return f"array_remove(split(lower(nvl({text}, '')), {others}), '')"
 
 
 def indices(count: str, step: int | str = 1) -> str:

@@ -40,6 +40,14 @@ def test_running_sums_give_the_plain_simhash(spark, stride, sizes):
     assert support.runs_no_python(windows)
 
 
+def test_a_text_is_split_and_hashed_only_once(spark, tmp_path):
+    numbered(spark, ["a b c"]).write.parquet(f"{tmp_path}/docs")
+    windows = decontamination.document_windows(spark.read.parquet(f"{tmp_path}/docs"), [8], 4, 2)
+    indexed = table(spark, [(0, 0)], "size_no int, fingerprint bigint")
+    plan = decontamination.within_radius(windows, indexed, 11)._jdf.queryExecution().optimizedPlan()
+    assert plan.toString().count("split(lower(") == 1
+
+
 @pytest.mark.parametrize("radius", [0, 6, 11])
 def test_the_blocks_find_every_fingerprint_within_the_radius(spark, radius):
     rng = random.Random(radius)
