@@ -102,7 +102,7 @@ class SemiCrf:
         return sorted(entities)
 
     def _openings(self, onward: np.ndarray, tokens: np.ndarray, step: int) -> np.ndarray:
-        """The score of all that precedes a segment of each length and label, with the transition."""
+        """The score of what precedes a segment of each length and label, with the transition."""
         back = np.arange(1, min(step + 1, self.longest) + 1)
         openings = onward[tokens[:, None] - back]
         if step < self.longest:
