@@ -46,21 +46,29 @@ from tallyward.operators.joins import lookup_join, spread
 from tallyward.operators.ordering import top_rows
 from tallyward.session import materialize, ship_with_tasks
 
-SHARD_BYTES = 6_000_000
-BUCKET_SHINGLES = 1_500_000
+SHARD_BYTES = 3_000_000
+BUCKET_SHINGLES = 750_000
 CELL_SETS = 400
 CELL_SHINGLES = 150_000
 
 ship_with_tasks(__name__)
 
 
+def _sliced_sets(texts: pa.Array | pa.ChunkedArray, length: int) -> Iterator[tuple]:
+    for data, bounds in text_slices(texts):
+        lowered = np.frombuffer(data.tobytes().lower(), np.uint8)
+        yield distinct_per_text(*shingle_hashes(*word_hashes(lowered, bounds), length))
+
+
 def shingle_sets(texts: pa.Array | pa.ChunkedArray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of all texts in a row, A to Z lower-cased, and the number of each."""
-    sets = [
-        distinct_per_text(*shingle_hashes(*word_hashes(*piece), length))
-        for piece in text_slices(pc.ascii_lower(texts))
-    ]
-    return tuple(map(np.concatenate, zip(*sets)))
+    return tuple(map(np.concatenate, zip(*_sliced_sets(texts, length))))
+
+
+def _digests(tokens: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+    """Each set's size, and two sums over its tokens that tell it from any other."""
+    sums = (bounds_of(values.view(np.int64)) for values in (tokens, scramble(tokens)))
+    return [sizes, *(np.diff(running[bounds_of(sizes)]) for running in sums)]
 
 
 def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -211,10 +219,8 @@ def _classes(texts: DataFrame, shingle_words: int) -> DataFrame:
 
     @F.arrow_udf("n_shingles bigint, digest bigint, check bigint")
     def describe(column: pa.Array) -> pa.Array:
-        tokens, sizes = shingle_sets(column, shingle_words)
-        sums = (bounds_of(values.view(np.int64)) for values in (tokens, scramble(tokens)))
-        digests = [np.diff(running[bounds_of(sizes)]) for running in sums]
-        return pa.StructArray.from_arrays([sizes, *digests], ["n_shingles", "digest", "check"])
+        fields = np.hstack([_digests(*sets) for sets in _sliced_sets(column, shingle_words)])
+        return pa.StructArray.from_arrays(list(fields), ["n_shingles", "digest", "check"])
 
     described = texts.select("*", describe("text").alias("set")).selectExpr(
         "doc_id", "version", "set.*", "nvl(octet_length(text), 0) AS bytes"
