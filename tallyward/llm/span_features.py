@@ -1,8 +1,9 @@
 """Candidate segments for personal data, and features that describe each as a whole.
 
-A token is a run of letters, a run of digits or any other visible character. A candidate has at most
-``LONGEST`` tokens, one of which is a *cue*: a number, an at sign or a courtesy title. Tokens out of
-reach of all cues can only be outside, so a text falls into stretches that are decoded separately.
+A token is a hexadecimal group beside a colon, a run of letters, a run of digits or any other
+visible character. A candidate has at most ``LONGEST`` tokens, one of which is a *cue*: a number, an
+at sign or a courtesy title. Tokens out of reach of all cues can only be outside, so a text falls
+into stretches that are decoded separately.
 """
 
 from __future__ import annotations
@@ -22,7 +23,10 @@ LONGEST = 18
 CUE = r"[0-9@]|[\[({] ?(?:at|AT) ?[\])}]|(?:Mrs?|Ms|Dr|Prof|Sra?)\.|(?:Mme|Herr|Frau) "
 
 _CUES = re.compile(rf"[0-9]+|{CUE}")
-_TOKENS = re.compile(r"[^\W\d_]+|[0-9]+|\S")
+_HEX = "[0-9A-Fa-f]"
+_HEX_GROUP = re.compile(rf"{_HEX}{{1,4}}")
+_HEX_NUMBER = rf"(?<![^\W_])(?={_HEX}{{0,3}}[0-9]){_HEX_GROUP.pattern}(?![^\W_])"
+_TOKENS = re.compile(rf"({_HEX_NUMBER}(?=:)|(?<=:){_HEX_NUMBER})|[^\W\d_]+|[0-9]+|\S")
 
 # So many runs of visible characters on either side of a cue hold all tokens in reach, and context.
 _REACH = re.compile(rf"\S*+(?:\s*+\S++){{0,{LONGEST + 2}}}")
@@ -47,7 +51,8 @@ def stretches(text: str) -> Iterator[list[Token]]:
     is_cue = set(cues).__contains__
     for start, end in ranges:
         yield [
-            (*token.span(), is_cue(token.start())) for token in _TOKENS.finditer(text, start, end)
+            (*token.span(), bool(token[1]) or is_cue(token.start()))
+            for token in _TOKENS.finditer(text, start, end)
         ]
 
 
@@ -65,18 +70,20 @@ def _luhn_sums(digits: str) -> tuple[int, int]:
 
 def _describe(token: str) -> tuple[int, ...]:
     """Hashes of the word, its shape and its class; then digits, the Luhn sums and some flags."""
-    digits = token if "0" <= token[0] <= "9" else ""
+    digits, word = token if token.isascii() and token.isdigit() else "", token.lower()
+    is_group = bool(_HEX_GROUP.fullmatch(token))
     if digits:
         kind, shape = "9", f"9*{min(len(token), 20)}{'0' * (token[0] == '0' != token)}"
     elif token.isalpha():
         kind, shape = "a", "A" if token[0].isupper() else "a"
+    elif is_group:
+        kind = shape = word = "9f"
     else:
         kind = shape = token
-    word = token.lower()
     hashes = (zlib.crc32(name.encode()) for name in (word, shape, kind))
     beyond_a_byte = len(digits) > 3 or int(digits or 0) > 255
     flags = (beyond_a_byte, kind == "a", word in ("@", "at"), word in (".", "dot"), word == ":")
-    return (*hashes, len(digits), *_luhn_sums(digits[:20]), *flags)
+    return (*hashes, len(digits), *_luhn_sums(digits[:20]), *flags, is_group)
 
 
 class _Tokens:
@@ -92,8 +99,9 @@ class _Tokens:
             for text, tokens in pieces
             for start, end, _ in tokens
         ]
-        described = np.array([_describe(token) for token in known], np.int64).reshape(-1, 11)[codes]
-        word, shape, kind, digits, even, odd, large, letters, ats, dots, colons = described.T
+        described = np.array([_describe(token) for token in known], np.int64).reshape(-1, 12)[codes]
+        word, shape, kind, digits, even, odd, *flags = described.T
+        large, letters, ats, dots, colons, groups = flags
         spans = np.array([token for _, tokens in pieces for token in tokens], np.int64)
         starts, ends, cues = spans.reshape(-1, 3).T
 
@@ -101,6 +109,9 @@ class _Tokens:
         self.word, self.shape, self.kind = np.where(digits, shape, word), shape, kind
         counted = {"cues": cues, "digits": digits, "large": large, "letters": letters}
         counted |= {"ats": ats, "dots": dots, "colons": colons, "glued": self.glued}
+        self.address_part = colons | groups
+        self.second_colon = colons & np.roll(colons, 1) & self.glued
+        counted |= {"address_parts": self.address_part, "second_colons": self.second_colon}
         parity = np.cumsum(digits) % 2
         counted |= {f"luhn{end}": np.where(parity == end, even, odd) for end in (0, 1)}
         self.running = {name: bounds_of(values) for name, values in counted.items()}
@@ -133,7 +144,17 @@ class _Tokens:
         after = glued_after * self._beside(self.kind, last, 1)
         goes_on = glued_after * self._beside(self.glued, last, 2)
         word_before, word_earlier = (self._beside(self.word, first, step) for step in (-1, -2))
+        # An IPv6 address has eight groups, or leaves some out at one double colon.
+        omissions = total["second_colons"] - self.second_colon[first]
+        complete = np.where(omissions, omissions == 1, (total["colons"] == 7) & (back == 14))
+        address = complete & (spaces == 0) & (total["address_parts"] > back)
+        cut_short = self.glued[first] * self._beside(self.address_part, first, -1)
+        cut_short |= glued_after * self._beside(self.address_part, last, 1)
+        # Which of its groups are letters and which digits is chance, so all have one pattern.
+        shapes, kinds = (pattern * ~(address & (cut_short == 0)) for pattern in (shapes, kinds))
         features = [
+            (address, cut_short),
+            (address, address * cut_short, address * before),
             (shapes,),
             (kinds,),
             (kinds, total["large"] > 0),

@@ -11,6 +11,7 @@ import random
 import re
 import string
 from collections.abc import Iterator, Sequence
+from ipaddress import IPv6Address
 
 from tallyward.llm.span_features import passes_luhn
 
@@ -25,10 +26,7 @@ _FORMATS = {
         "<user> (at) <host> (dot) <tld>|<user> @ <host>.<tld>",
         "email:|mail|contact|to|from:",
     ),
-    "ip": (
-        "<byte>.<byte>.<byte>.<byte>|<byte>.<byte>.<byte>.<byte>|2001:db8::<hex>:<hex>|fe80::<hex>",
-        "ip|host|from|address:|server",
-    ),
+    "ip": ("<byte>.<byte>.<byte>.<byte>|<ipv6>", "ip|host|from|address:|server"),
     "card": (
         "################|#### #### #### ####|####-####-####-####|37## ###### #####",
         "card|card:|visa|paid with",
@@ -45,7 +43,8 @@ _FORMATS = {
         "%|%#|%##|%###|%#####|%#########|%#.##|$%#,###.##|%,###,###|20##-0%-%#|%#/0%/20##|"
         "%#.0%.20##|%#:##|%#:##:##|v%.#.##|%.#.#|%.#.|19##-20##|%##-%##|(19##)|[%#]|%# %# %## %|"
         "<hash>|<word>=<hash>|<word> = \"<hash>\"|<code>|^^-####|978-#-##-######-#|9##.%.#.4##|"
-        "%.#.#.#.#|<word>%#|@<word>|%# @ %.##|%## ### ###|%#############|%.##.###",
+        "%.#.#.#.#|<word>%#|@<word>|%# @ %.##|%## ### ###|%#############|%.##.###|"
+        "<word>[%::%]|<word>::<word>%|<octets>",
         "page|version|order|in|on|price:|no.|ISBN",
     ),
 }
@@ -55,6 +54,16 @@ def _letters(rng: random.Random, alphabet: str, least: int, most: int) -> str:
     return "".join(rng.choices(alphabet, k=rng.randint(least, most)))
 
 
+def _ipv6(rng: random.Random) -> str:
+    """A global or link-local address, often with a run of zeros, in its short or its full form."""
+    groups = [rng.choice((0x2001, 0xFE80, rng.randrange(0x2000, 0x4000)))]
+    groups += [rng.getrandbits(rng.choice((4, 12, 16, 16))) for _ in range(7)]
+    zeros = range(rng.randint(1, 4), rng.choice((0, 0, 4, 6, 7, 7)))
+    spelled = ("0" if place in zeros else f"{group:x}" for place, group in enumerate(groups))
+    address = IPv6Address(":".join(spelled))
+    return rng.choice((str(address), str(address), str(address).upper(), address.exploded))
+
+
 _FILLERS = {
     "#": lambda rng: rng.choice(string.digits),
     "%": lambda rng: rng.choice(string.digits[1:]),
@@ -66,7 +75,8 @@ _FILLERS = {
     "<tld>": lambda rng: _fill(rng, "com|org|net|edu|io|de|fr|es|co.uk"),
     "<title>": lambda rng: _fill(rng, "Mr.|Mrs.|Ms.|Dr.|Prof.|Sr.|Sra.|Mme|Herr|Frau"),
     "<byte>": lambda rng: str(rng.randrange(rng.choice((10, 256, 256)))),
-    "<hex>": lambda rng: f"{rng.randrange(1 << 16):x}",
+    "<ipv6>": _ipv6,
+    "<octets>": lambda rng: rng.randbytes(rng.choice((4, 6, 16))).hex(":"),
     "<hash>": lambda rng: _letters(rng, "0123456789abcdef", 7, 40),
     "<code>": lambda rng: _letters(rng, string.ascii_uppercase + string.digits, 6, 20),
 }

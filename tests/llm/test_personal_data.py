@@ -1,7 +1,9 @@
 """Every address, number and name in here is made up for the tests."""
 
 import hashlib
+import random
 import re
+from ipaddress import IPv6Address
 from itertools import pairwise
 
 import numpy as np
@@ -118,6 +120,20 @@ def test_the_tagger_adds_what_the_patterns_miss_and_spares_look_alikes(spark, ta
     assert found == wanted
 
 
+def test_ipv6_addresses_are_found_whole_in_their_short_and_full_forms(tagger):
+    rng = random.Random(0)
+    tails = (rng.getrandbits(bits) for bits in (8, 32, 64, 96) for _ in range(50))
+    addresses = [IPv6Address("2001:db8::") + tail for tail in tails]
+    values = [form for address in addresses for form in (str(address), address.exploded)]
+    harmless = ["12:30:45", "rows[1::2]", "std::vector3", "3:2", bytes(range(160, 176)).hex(":")]
+    before = sentence(5, 1) + " "
+    texts = [f"{before}{value} {sentence(5, 2)}" for value in values + harmless]
+    found = personal_data.tagged_spans(texts, tagger)
+    wanted = [[("ip", len(before), len(before + value))] for value in values]
+    assert sum(spans == truth for spans, truth in zip(found, wanted)) >= 0.98 * len(values)
+    assert not any(found[len(values) :])
+
+
 def test_digests_on_sample_and_odd_texts(spark, samples, tmp_path):
     texts = [row["text"] for row in support.sample_rows(samples, "documents")] + ODD_TEXTS
     texts += [
