@@ -69,3 +69,16 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def span_list(spans: str) -> str:
     """An array of spans as ``kind:start:end``, joined by commas."""
     return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+
+def masked(text: str, spans: str) -> str:
+    """``text`` with ``[kind]`` for each span. Overlapping ones go together, named by the first."""
+    ordered = f"sort_array(transform({spans}, s -> struct(s.start, -s.end AS back, s.end, s.kind)))"
+    # Sorted apart, starts and ends pair up into intervals that cover the same code points.
+    ends = "concat(array(0L), sort_array(hidden.end))"
+    gap = "array_join(slice(chars, int(ends[{0}]) + 1, int({1} - ends[{0}])), '')".format
+    piece = f"if(s.start >= ends[i], {gap('i', 's.start')} || '[' || s.kind || ']', '')"
+    rest = gap("size(hidden)", "size(chars)")
+    joined = f"array_join(transform(hidden, (s, i) -> {piece}), '') || {rest}"
+    rebuilt = let("hidden", ordered, let("ends", ends, let("chars", f"split({text}, '')", joined)))
+    return f"if(size({spans}) > 0, {rebuilt}, {text})"

@@ -25,6 +25,7 @@ from tallyward.llm.token_ledger import TokenLedger
 from tallyward.llm.tokenizing import Tokenizer
 from tallyward.operators.joins import join_null_safe
 from tallyward.session import fresh_folder, materialize
+from tallyward.sources.tables import literal_path
 
 SHARDS = 24
 TOKENIZERS = ("byte_bpe_50k", "byte_bpe_multi_50k")
@@ -106,6 +107,13 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def redacted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return every document with placeholders for its credentials and its personal data."""
+    docs = read_corpus(spark, data_dir)
+    tagger = personal_data.fit_tagger(docs)
+    return personal_data.redact_personal_data(secrets.redact_secrets(docs), tagger).drop("spans")
+
+
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every document in one of 24 shards, with its stored size and a checksum of its text.
 
@@ -128,6 +136,14 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def export_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the documents as 24 shards into a new folder, and list the slots in each file."""
+    path = output_dir or fresh_folder(spark, "shards")
+    sharding.write_shards(sharding.assign_shards(read_corpus(spark, data_dir), SHARDS), path)
+    written = spark.read.schema("slot bigint, shard int, part bigint").parquet(literal_path(path))
+    return written.groupBy("shard", "part").agg(*aliased(first_slot="min(slot)", rows="count(*)"))
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return every text without the long runs of lines that the corpus already had."""
     return line_dedup.remove_repeated_runs(read_corpus(spark, data_dir).select("doc_id", "text"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.sql_text import strings
 from tallyward.llm.corpus import training_sample
-from tallyward.llm.frames import packed, unpacked
+from tallyward.llm.frames import masked, packed, unpacked
 from tallyward.llm.semi_crf import Batch, SemiCrf
 from tallyward.llm.span_features import CUE, LONGEST, as_batch, passes_luhn, stretches
 from tallyward.llm.surrogates import Example, surrogate_examples
@@ -146,3 +146,11 @@ def find_personal_data(docs: DataFrame, tagger: SemiCrf) -> DataFrame:
         return pa.array(found, _SPANS)
 
     return unpacked(packed(docs).withColumn("spans", spans_of("original.text")), {"spans": "spans"})
+
+
+def redact_personal_data(docs: DataFrame, tagger: SemiCrf) -> DataFrame:
+    """``find_personal_data``, with ``[kind]`` in place of each span in ``text``.
+
+    The ``spans`` still refer to the text as it was. A null text stays null.
+    """
+    return find_personal_data(docs, tagger).withColumn("text", F.expr(masked("text", "spans")))

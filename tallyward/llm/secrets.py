@@ -13,10 +13,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tallyward.functions.sql_text import ROWS_SO_FAR, aliased, derive, over, strings
-from tallyward.llm.frames import indices
+from tallyward.functions.sql_text import ROWS_SO_FAR, aliased, derive, names, over, strings
+from tallyward.llm.frames import indices, masked, packed, unpacked
 from tallyward.llm.trigram_query import EVERYTHING, AllOf, Query, trigram_query, trigrams_of
-from tallyward.operators.joins import Lookup
+from tallyward.operators.joins import Lookup, join_null_safe
 
 # The most blocks of candidates that are broadcast. Beyond that, the texts are shuffled to them.
 BROADCAST_BLOCKS = 250_000
@@ -113,18 +113,8 @@ def _matches(rule: Rule, number: int) -> str:
     return f"transform({found}, (piece, turn) -> {described})"
 
 
-def find_secrets(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFrame | None = None
-) -> DataFrame:
-    """One row per secret: ``doc_id``, the ``rule``'s place and ``kind``, ``start`` and ``end``.
-
-    Each rule's matches are the leftmost that don't overlap, and cover the whole pattern. Offsets
-    count code points from 0, and the end is exclusive. ``index`` is a stored ``trigram_index`` of
-    the same documents.
-
-    Null and empty texts have no secrets, nor has an empty table. Null ids are scanned like others.
-    Repeated rows are reported once. Columns other than ``doc_id`` and ``text`` are ignored.
-    """
+def _scan(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None) -> DataFrame:
+    """One row per secret. The hash of the text, its ``version``, tells apart rows with one id."""
     if not rules:
         raise ValueError("A scan needs at least one rule.")
     queries = {rule: trigram_query(rule.pattern) for rule in rules}
@@ -153,5 +143,36 @@ def find_secrets(
     return (
         derive(matches, end=end)
         .where(f"group_length >= array({', '.join(str(rule.min_length) for rule in rules)})[rule]")
-        .selectExpr("doc_id", "rule", f"{kind} AS kind", "`end` - length AS start", "`end`")
+        .selectExpr(*document, "rule", f"{kind} AS kind", "`end` - length AS start", "`end`")
     )
+
+
+def find_secrets(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFrame | None = None
+) -> DataFrame:
+    """One row per secret: ``doc_id``, the ``rule``'s place and ``kind``, ``start`` and ``end``.
+
+    Each rule's matches are the leftmost that don't overlap, and cover the whole pattern. Offsets
+    count code points from 0, and the end is exclusive. ``index`` is a stored ``trigram_index`` of
+    the same documents.
+
+    Null and empty texts have no secrets, nor has an empty table. Null ids are scanned like others.
+    Repeated rows are reported once. Columns other than ``doc_id`` and ``text`` are ignored.
+    """
+    return _scan(docs, rules, index).drop("version")
+
+
+def redact_secrets(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFrame | None = None
+) -> DataFrame:
+    """Every row, with ``[kind]`` in ``text`` in place of each secret that ``find_secrets`` reports.
+
+    A null text stays null, repeated rows stay repeated, and all other columns are left as they are.
+    """
+    document = ["doc_id", "version"]
+    spans = aliased(spans="collect_list(struct(kind, start, `end`))")
+    found = _scan(docs, rules, index).groupBy(*document).agg(*spans)
+    rows = packed(docs, doc_id="doc_id", version="xxhash64(text)")
+    marked = join_null_safe(rows, found, document)
+    redacted = unpacked(marked, {"text": masked("original.text", "spans")})
+    return redacted.select(*map(names, docs.columns))

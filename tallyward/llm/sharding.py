@@ -6,7 +6,8 @@ point whose shard has room (Mirrokni, Thorup and Zadimoghaddam, 2018).
 
 All keys of one *arc*, the stretch that ends at a point, meet the same shards in the same order. So
 the overflow is worked out from one count per arc, however many rows there are, and a row's rank in
-its arc then tells its shard and its slot. That takes one count and one shuffle.
+its arc then tells its shard and its slot. That takes one count and one shuffle. Where a repeated
+key crowds a part of the ring, its rows get the same ranks from a range sort over many tasks.
 """
 
 from __future__ import annotations
@@ -22,7 +23,11 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.sql_text import derive, names, over
 from tallyward.llm.frames import literal_table, packed, unpacked
-from tallyward.session import shuffle_partitions
+from tallyward.operators.ordering import number_within
+from tallyward.session import materialize, shuffle_partitions
+
+# A sector of the ring is crowded if it holds more than this, and more than a task's fair share.
+SECTOR_ROWS = 20_000
 
 
 class Point(NamedTuple):
@@ -113,6 +118,25 @@ def _routes(
             yield arc, sector, first_rank - before, rows, shard, first_slot, points[arc].shard
 
 
+def _ranked(located: DataFrame, counts: Sequence[tuple[int, int, int]], contents: str) -> DataFrame:
+    """Add each row's ``rank`` in its arc and sector, by position and then by ``contents``."""
+    sector_rows = Counter()
+    for _, sector, rows in counts:
+        sector_rows[sector] += rows
+    most = max(SECTOR_ROWS, sector_rows.total() / shuffle_partitions(located.sparkSession))
+    crowded = [sector for sector, rows in sector_rows.items() if rows > most]
+    is_crowded, group = F.col("sector").isin(crowded), ["arc", "sector"]
+
+    rank = f"row_number() {over(group, f'position, {contents}')} - 1"
+    ranked = derive(located.where(~is_crowded), rank=rank)
+    if not crowded:
+        return ranked
+    # Equal rows can change places, so any number tells them apart. It is stored to stay the same.
+    copies = materialize(derive(located.where(is_crowded), copy="monotonically_increasing_id()"))
+    order = ["position", F.expr(contents), "copy"]
+    return ranked.unionByName(number_within(copies, group, order, "rank", located.columns))
+
+
 def assign_shards(
     docs: DataFrame,
     shards: int,
@@ -127,9 +151,9 @@ def assign_shards(
     the counts are at most one apart. More slack or more virtual nodes move fewer rows from home.
 
     Every row is placed, and an empty table stays empty. A null key hashes like any other value.
-    Rows with equal keys get a slot each, in an order that their contents decide; they are ranked by
-    one task, so the key should be an id. Columns named like the three new ones are replaced.
-    ``docs`` is read twice and must give the same keys both times.
+    Rows with equal keys, however many, get a slot each, in an order that their contents decide.
+    Columns named like the three new ones are replaced. ``docs`` is read more than once and must
+    give the same keys each time.
     """
     if shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("Sharding needs a shard, a virtual node and a slack of at least zero.")
@@ -150,11 +174,24 @@ def assign_shards(
     )
     hashable = [name for name, kind in docs.dtypes if "map<" not in kind and "variant" not in kind]
     contents = ", ".join(f"original.{names(name)}" for name in hashable)
-    in_sector = over(["arc", "sector"], f"position, xxhash64({contents})")
     placed = (
-        derive(located, rank=f"row_number() {in_sector} - 1")
+        _ranked(located, counts, f"xxhash64({contents})")
         .join(F.broadcast(routes), ["arc", "sector"])
         .where("rank >= first_rank AND rank < first_rank + rows")
     )
     slot = "first_slot + rank - first_rank"
     return unpacked(placed, {"shard": "shard", "slot": slot, "home_shard": "home_shard"})
+
+
+def write_shards(placed: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
+    """Write the result of ``assign_shards`` as Parquet, to ``shard=<n>/part=<m>`` in a new folder.
+
+    Part m is one file with the slots from ``m * rows_per_file`` on, in order. So a loader can
+    resume at any slot, and many tasks write one shard. A column named ``part`` is replaced. An
+    empty table gives a folder without parts.
+    """
+    if rows_per_file < 1:
+        raise ValueError("A file needs room for a row.")
+    parts = derive(placed, part=f"slot div {rows_per_file}").repartition("shard", "part")
+    ordered = parts.sortWithinPartitions("shard", "part", "slot")
+    ordered.write.option("maxRecordsPerFile", 0).partitionBy("shard", "part").parquet(path)

@@ -2,11 +2,12 @@ import zlib
 from bisect import bisect_left
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyward import cli
-from tallyward.llm import jobs
-from tallyward.llm.sharding import assign_shards, ring
+from tallyward.llm import jobs, sharding
+from tallyward.llm.sharding import assign_shards, ring, write_shards
 from tests.llm import support
 from tests.llm.support import ODD_TEXTS, by_id, numbered, table
 
@@ -50,6 +51,43 @@ def test_the_number_of_tasks_changes_nothing(spark, keys):
     assert by_id(again) == by_id(assign_shards(keys.select("doc_id"), 5, virtual_nodes=4))
 
 
+def test_crowded_keys_are_ranked_alike_by_many_tasks(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    docs = session.range(9000).selectExpr(
+        "CASE id % 3 WHEN 0 THEN id WHEN 1 THEN -1 END AS doc_id",
+        "if(id % 3 = 1, 'same', string(id)) AS text",
+        "'mine' AS copy",
+    )
+    expected = assign_shards(docs, 7).collect()
+    monkeypatch.setattr(sharding, "SECTOR_ROWS", 100)
+    rows = assign_shards(docs, 7).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert Counter(row[:-1] for row in rows) == Counter(map(tuple, expected))
+    assert set(loads(rows).values()) == {1285, 1286}
+    assert max(Counter(row.task for row in rows).values()) < 1500
+
+
+def test_each_file_holds_a_run_of_slots_in_order(keys, tmp_path):
+    placed = assign_shards(keys, 3)
+    write_shards(placed, f"{tmp_path}/out", rows_per_file=1000)
+    ids = {(row.shard, row.slot): row.doc_id for row in placed.collect()}
+    written = []
+    for shard in range(3):
+        for part in range(4):
+            (file,) = tmp_path.glob(f"out/shard={shard}/part={part}/*.parquet")
+            rows = pq.ParquetFile(file).read()
+            assert rows["slot"][0].as_py() == 1000 * part
+            written += rows["doc_id"].to_pylist()
+    assert written == [ids[place] for place in sorted(ids)]
+
+
+@pytest.mark.parametrize("texts", [ODD_TEXTS, []])
+def test_an_export_lists_its_files(spark, tmp_path, texts):
+    folder = support.folder_with(tmp_path, documents=numbered(spark, texts))
+    files = jobs.export_shards(spark, folder, f"{tmp_path}/out[1]").collect()
+    assert sorted(files) == [(shard, 0, 0, 1) for shard in range(len(texts))]
+
+
 def test_manifest_of_odd_texts(spark, tmp_path):
     texts = [*ODD_TEXTS, "long " * 300_000]
     folder = support.folder_with(tmp_path, documents=numbered(spark, texts))
