@@ -23,6 +23,10 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line of every column operation makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A whole run or a micro-batch generates more classes than the 100 that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds jars to its session, and a class loader per session slows down every compilation.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
