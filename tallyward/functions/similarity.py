@@ -2,7 +2,7 @@
 
 The ratio of keys ``a`` and ``b`` is Ratcliff and Obershelp's ``2M / (len a + len b)``, where M
 counts the characters of recursively found longest common substrings. Spark has no such function,
-so M is computed in Python, and only for pairs that pass two bounds evaluated in the JVM.
+so M is computed in Python, and only for pairs that pass cheaper upper bounds on it.
 Thresholds are whole percentages, which keeps every comparison exact.
 """
 
@@ -87,6 +87,12 @@ def letter_mask(key: str) -> str:
     return f"aggregate(split({key}, ''), 0L, {add})"
 
 
+def few_edits(threshold_pct: int, lengths: str = "length_a + length_b") -> str:
+    """SQL that is false if two keys are too many edits apart for a ratio above the threshold."""
+    most_edits = f"int(({100 - threshold_pct} * ({lengths}) - 1) div 100)"
+    return f"levenshtein(key_a, key_b, {most_edits}) >= 0"
+
+
 def ratio_may_exceed(threshold_pct: int) -> str:
     """SQL that is false only for pairs whose ratio cannot exceed the threshold.
 
@@ -95,8 +101,7 @@ def ratio_may_exceed(threshold_pct: int) -> str:
     """
     only_in_a, only_in_b = "bit_count(mask_a & ~mask_b)", "bit_count(mask_b & ~mask_a)"
     most_matched = f"least(length_a - {only_in_a}, length_b - {only_in_b})"
-    most_edits = f"int(({100 - threshold_pct} * (length_a + length_b) - 1) div 100)"
     return (
         f"(200 * {most_matched} > {threshold_pct} * (length_a + length_b)"
-        f" AND levenshtein(key_a, key_b, {most_edits}) >= 0)"
+        f" AND {few_edits(threshold_pct)})"
     )

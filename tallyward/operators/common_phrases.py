@@ -96,7 +96,8 @@ def keep_apart(
     payers, bills = _with_anchor(payers, "a"), _with_anchor(bills, "b")
     bucket = ["signature", *block]
     compartments = bills.selectExpr(*bucket, "anchor AS other").distinct()
-    visits = lookup_join(payers, compartments, bucket, ["key_a"], "inner")
+    # Spark sizes a table as it was before its rows were repeated, and would broadcast this one.
+    visits = lookup_join(payers, compartments, bucket, ["key_a"], "inner", shuffled=True)
     visits = visits.where("other IS NULL OR NOT anchor <=> other")
     return (
         derive(visits, signature="xxhash64(signature, other)").drop("anchor", "other"),

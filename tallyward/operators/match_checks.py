@@ -12,7 +12,7 @@ from tallyward.functions.text import match_key
 from tallyward.operators.components import connected_components
 from tallyward.operators.joins import join_null_safe, lookup_join
 from tallyward.operators.matching import high_ratio_pairs, matching_bill_groups, name_links
-from tallyward.operators.name_join import with_match_rule
+from tallyward.operators.name_join import ASCENDING, with_match_rule
 from tallyward.operators.reconciliation import align_payments, bills_of, payments_of
 from tallyward.session import materialize
 
@@ -143,4 +143,4 @@ def name_variants(bills: DataFrame, scope: str = "clinic_id") -> DataFrame:
     keys = bills.select(scope, match_key("patient").alias("key"))
     keys = materialize(keys.distinct()).where("key <> ''")
     keys_a, keys_b = (keys.withColumnRenamed("key", name) for name in ("key_a", "key_b"))
-    return high_ratio_pairs(keys_a, keys_b, [scope], "key_a < key_b")
+    return high_ratio_pairs(keys_a, keys_b, [scope], ASCENDING)

@@ -10,15 +10,16 @@ Block sizes are counted first. In a *quiet* block, of at most ``QUIET_BLOCK_ROWS
 screens each payer against that bounded number of bills. In a *crowded* block, names meet only on
 what they have in common. Those with the same initial and word, or the same wordless key, form a
 *pool* in which everyone matches everyone, so a pool can be aggregated instead of paired up. The
-remaining ratio matches are found through signatures, of which ``common_phrases`` defuses those that
-a common word gives to all who have it. Both ways are exact and give the same result.
+remaining ratio matches are found by ``key_tiles`` or, beyond ``TILED_BLOCK_KEYS``, through
+signatures, of which ``common_phrases`` defuses those that a common word gives to all who have it.
+All ways are exact and give the same result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -28,7 +29,7 @@ from tallyward.functions import similarity
 from tallyward.functions.similarity import DEFAULT_THRESHOLD_PCT, ratio_exceeds, ratio_may_exceed
 from tallyward.functions.sql_text import aliased, derive
 from tallyward.functions.text import TOKEN
-from tallyward.operators import common_phrases
+from tallyward.operators import common_phrases, key_tiles
 from tallyward.operators.joins import Lookup, lookup_join, pair_join, spread
 from tallyward.operators.signatures import with_signatures
 from tallyward.session import materialize, side_by_side
@@ -36,6 +37,12 @@ from tallyward.session import materialize, side_by_side
 # Up to this size, a few bit operations per bill cost a payer less than its hundred signatures.
 QUIET_BLOCK_ROWS = 2_000
 
+# Until both sides have more keys than this, tiles copy a key less often than its signatures would.
+TILED_BLOCK_KEYS = 2_500_000
+
+# Asks for one of the two orders of a pair, which halves the work of a tile.
+ASCENDING = "key_a < key_b"
+
 # A word counts as common once more of a block's billed keys than this have it.
 COMMON_NAME_BILLS = 1_000
 
@@ -208,9 +215,31 @@ class CrowdedBlocks(Blocks):
         pairs = pair_join(payers, bills, ["signature", *self.block], condition)
         return pairs.select(*self.pair_columns).distinct()
 
-    def ratio_candidates(self, wanted: str) -> DataFrame:
-        """The ``wanted`` pairs whose ratio may be high enough."""
-        return self._meet(*self.signed(), wanted)
+    def ratio_candidates(self, wanted: str, pooled_too: bool = True) -> DataFrame:
+        """The ``wanted`` pairs whose ratio may be high enough.
+
+        Unless ``pooled_too``, pairs that share a pool may be left out.
+        """
+        block, sides, found = self.block, (self.payers, self.bills), []
+        sizes = materialize(key_tiles.side_sizes(*sides, block))
+        is_vast = f"least(_payers, _bills) > {TILED_BLOCK_KEYS}"
+        vast = Lookup(sizes.where(is_vast), block)
+        if not vast.is_empty:
+            payers, bills = (vast.join(df, df.columns, "left_semi") for df in sides)
+            signed = replace(self, payers=payers, bills=bills).signed(pooled_too)
+            found.append(self._meet(*signed, wanted))
+            if sizes.where(f"_payers > 0 AND _bills > 0 AND NOT {is_vast}").isEmpty():
+                return found[0]
+            sides = [vast.join(df, df.columns, "left_anti") for df in sides]
+        screened = key_tiles.screen_in_tiles(
+            *sides,
+            sizes,
+            block,
+            self.threshold_pct,
+            ascending=wanted == ASCENDING,
+            group_of=None if pooled_too else lambda key: f"{pools_of(key)}[0]",
+        )
+        return reduce(DataFrame.unionByName, found, screened.where(wanted))
 
     def unpooled_candidates(self) -> DataFrame:
         """The candidates that share no pool, and so can match only by their ratio."""

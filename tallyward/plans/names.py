@@ -66,7 +66,7 @@ def patient_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find nearly identical billed names across each clinic's history, without trying all pairs."""
+    """Find nearly identical billed names across each clinic's history, without rating all pairs."""
     return match_checks.name_variants(bills_of(read_entries(spark, data_dir)))
 
 

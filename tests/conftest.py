@@ -48,6 +48,7 @@ def tiny_limits():
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(grid, "PAGE_ROWS", 4)
         patch.setattr(name_join, "QUIET_BLOCK_ROWS", 25)
+        patch.setattr(name_join, "TILED_BLOCK_KEYS", 0)
         patch.setattr(name_join, "COMMON_NAME_BILLS", 1)
         patch.setattr(joins, "LOOKUP_LANE_ROWS", 2)
         patch.setattr(joins, "PAIR_LANE_ROWS", 3)

@@ -62,6 +62,7 @@ def compare_with_all_pairs(spark, threshold_pct: int) -> None:
 
 def test_signatures_miss_no_pair_at_any_threshold(spark, monkeypatch):
     monkeypatch.setattr(name_join, "QUIET_BLOCK_ROWS", 0)
+    monkeypatch.setattr(name_join, "TILED_BLOCK_KEYS", 0)
     steps = {f"{pct}%": partial(compare_with_all_pairs, spark, pct) for pct in (55, 70, 75, 80, 90)}
     for comparison in start_together(steps).values():
         comparison.result()
@@ -81,6 +82,7 @@ def test_common_first_names_still_meet_their_misspellings(spark, tiny_limits):
 
 def test_common_phrases_anywhere_in_the_keys_lose_no_pair(spark, monkeypatch):
     monkeypatch.setattr(name_join, "QUIET_BLOCK_ROWS", 0)
+    monkeypatch.setattr(name_join, "TILED_BLOCK_KEYS", 0)
     monkeypatch.setattr(name_join, "COMMON_NAME_BILLS", 6)
     rng, note = random.Random(3), "PAID BY A RELATIVE AT THE FRONT DESK AFTER HOURS"
     shapes = ["{} LESTARI", "SITI {}", "{} NUR {}", "{} ABAB AB {}", "A {} B", "{} BIN {} ALI"]
