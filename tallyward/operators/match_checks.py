@@ -95,12 +95,9 @@ def near_date_candidates(
     )
     payer, bill_day = [scope, "txn_date", "key_a"], [scope, "bill_date"]
     lags = f"array_remove(sequence({-within_days}, {within_days}), 0)"
-    probes = (
-        unmatched.select(*payer)
-        .distinct()
-        .selectExpr("*", f"explode({lags}) AS lag_days")
-        .selectExpr("*", "date_sub(txn_date, lag_days) AS bill_date")
-    )
+    payers = unmatched.select(*payer).distinct()
+    lagged = payers.selectExpr("*", f"explode({lags}) AS lag_days")
+    probes = derive(lagged, bill_date="date_sub(txn_date, lag_days)")
     bills = bills_of(entries).withColumnRenamed("txn_date", "bill_date")
     per_day = (
         matching_bill_groups(probes.selectExpr(*bill_day, "key_a AS patient"), bills, bill_day)
@@ -108,8 +105,11 @@ def near_date_candidates(
         .agg(*aliased(entries="sum(entries)", bill="min(bill)"))
     )
     preferred = "min(struct(abs(lag_days), bill_date, lag_days, bill))"
+    # Either side has a key at most once per calendar day, which bounds the join.
     best = (
-        probes.join(per_day, [*bill_day, "key_a"])
+        payers.join(per_day.hint("merge"), [scope, "key_a"])
+        .transform(derive, lag_days="datediff(txn_date, bill_date)")
+        .where(f"abs(lag_days) BETWEEN 1 AND {within_days}")
         .groupBy(*payer)
         .agg(*aliased(candidates="sum(entries)", best=preferred))
         .withColumn("key_b", match_key("best.bill.closing_name"))

@@ -243,7 +243,7 @@ class CrowdedBlocks(Blocks):
 
     def unpooled_candidates(self) -> DataFrame:
         """The candidates that share no pool, and so can match only by their ratio."""
-        return self._meet(*self.signed(pooled_too=False), f"NOT {_pooled()}")
+        return self.ratio_candidates(f"NOT {_pooled()}", pooled_too=False)
 
     def unpooled_matches(self) -> DataFrame:
         """The matches that no pool accounts for."""

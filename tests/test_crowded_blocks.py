@@ -5,16 +5,19 @@ import random
 import string
 import uuid
 from collections.abc import Callable
+from datetime import timedelta
 from functools import partial
 
 import pytest
 
 from tallyward.functions.similarity import count_matched
 from tallyward.operators import common_phrases, key_tiles, match_checks, name_join
+from tallyward.plans import names
 from tallyward.session import small_table
 from tests import awkward
-from tests.support import start_together, tuples_of
+from tests.support import start_together, tuples_of, write_tables
 from tests.test_matching import compare_with_all_pairs, related_keys
+from tests.test_sql_definitions import compare
 
 
 def made_up_names(count: int, seed: int = 1) -> list[str]:
@@ -95,3 +98,42 @@ def test_signatures_are_never_broadcast(spark, capsys):
     payers.explain()
     inner_joins = [line for line in capsys.readouterr().out.splitlines() if " Inner" in line]
     assert ["SortMergeJoin" in line for line in inner_joins] == [True]
+
+
+def test_jobs_match_their_sql_when_days_are_tiled(spark, data_dir, narrow_lanes):
+    jobs = ["near_date_bill_candidates", "similar_name_pairs", "patient_name_clusters"]
+    steps = {name: partial(compare, spark, data_dir, name) for name in jobs}
+    for comparison in start_together(steps).values():
+        comparison.result()
+
+
+def test_a_tile_lists_no_pair_within_a_group(spark):
+    keys = [(1, "PAID AT THE DESK A"), (1, "PAID AT THE DESK B"), (1, "LAID AT THE DESK A")]
+    sides = [small_table(spark, keys, f"day int, key_{side} string") for side in "ab"]
+    sizes = key_tiles.side_sizes(*sides, ["day"])
+    pairs = key_tiles.screen_in_tiles(*sides, sizes, ["day"], 80, group_of="left({}, 1)".format)
+    initials = sorted(row.key_a[0] + row.key_b[0] for row in pairs.collect())
+    assert initials == ["LP", "LP", "PL", "PL"]
+
+
+def misspelt_ledgers(folder, billed: list[str], days_late: int = 0) -> str:
+    """One crowded day of bills, each paid under a name whose first letter is wrong."""
+    paid_on = awkward.DAY + timedelta(days_late)
+    payers = (("B" if name[0] == "A" else "A") + name[1:] for name in billed)
+    return write_tables(
+        folder,
+        closing_ledger=[awkward.entry(*bill, "1") for bill in enumerate(billed)],
+        cashbook_ledger=[awkward.entry(*payer, "1", paid_on) for payer in enumerate(payers)],
+        transfer_ledger=[],
+        counter_ledger=[],
+    )
+
+
+def test_a_crowded_nearby_day_is_searched_without_a_row_per_signature(spark, tmp_path):
+    count = 1_100
+    folder = misspelt_ledgers(tmp_path, made_up_names(count), days_late=7)
+    found, shuffled = with_shuffled_rows(
+        spark, lambda: tuples_of(names.near_date_bill_candidates(spark, folder))
+    )
+    assert found == [("cashbook", number, 1, number, "ratio", 7) for number in range(count)]
+    assert 0 < shuffled < 50 * count
