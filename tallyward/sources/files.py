@@ -42,6 +42,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """A path as the operating system knows it, or None if it lies in a store such as HDFS."""
+    scheme, _, rest = qualified(spark, path).partition(":")
+    return rest if scheme == "file" else None
+
+
 def children(spark: SparkSession, folder: str) -> list[Child]:
     """All that lies directly in a folder, including what Spark's own listing hides."""
     file_system, location = _locate(spark, folder)

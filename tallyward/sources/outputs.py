@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from tallyward.functions.sql_text import aliased
 from tallyward.operators.features import CATEGORIES, FEATURES, SCALED, Fences, FittedParams, Scaling
@@ -21,10 +21,12 @@ from tallyward.sources.files import (
     complete_folders,
     exists,
     mark_complete,
+    mounted_path,
     new_attempt,
     read_text,
     write_text,
 )
+from tallyward.sources.mounted_csv import write_csv_folders
 from tallyward.sources.stored_table import StoredTable
 from tallyward.sources.tables import literal_path
 
@@ -89,7 +91,11 @@ class JobOutput:
 
     def write_table(self, name: str, df: DataFrame, per: Sequence[str] = ()) -> None:
         """Export as CSV with a header, in a subfolder for each value of the ``per`` columns."""
-        df.write.partitionBy(*per).options(**_CSV_OPTIONS).csv(self.path(name))
+        by_number = per and all(isinstance(df.schema[key].dataType, IntegralType) for key in per)
+        if by_number and (mounted := mounted_path(self.spark, self.path(name))):
+            write_csv_folders(df, mounted, per, _CSV_OPTIONS)
+        else:
+            df.write.partitionBy(*per).options(**_CSV_OPTIONS).csv(self.path(name))
 
     def read_table(self, name: str, schema: StructType | str, multi_line: bool = True) -> DataFrame:
         """Read an export. Files can be split among tasks only if no text spans ``multi_line``."""
