@@ -10,7 +10,7 @@ from tallyward.functions.similarity import ratio_exceeds
 from tallyward.functions.sql_text import aliased, derive
 from tallyward.functions.text import match_key
 from tallyward.operators.components import connected_components
-from tallyward.operators.joins import join_null_safe, lookup_join
+from tallyward.operators.joins import lookup_join
 from tallyward.operators.matching import high_ratio_pairs, matching_bill_groups, name_links
 from tallyward.operators.name_join import ASCENDING, with_match_rule
 from tallyward.operators.reconciliation import align_payments, bills_of, payments_of
@@ -63,10 +63,15 @@ def threshold_sweep(
         for pct in thresholds_pct
     }
     groups = matching_bill_groups(payments, bills_of(entries), day, min(thresholds_pct))
-    payers = (
-        payments.withColumn("key_a", match_key("patient"))
+    spellings = (
+        payments.groupBy(*day, "patient")
+        .agg(*aliased(payments="count(*)"))
+        .select(*day, match_key("patient").alias("key_a"), "payments")
+    )
+    counted = (
+        spellings.unionByName(groups, allowMissingColumns=True)
         .groupBy(*payer)
-        .agg(*aliased(entries="count(*)", spellings="count(DISTINCT patient)"))
+        .agg(*aliased(names_matched, entries="sum(payments)", spellings="count(payments)"))
     )
     outcomes = ", ".join(
         f"""struct(
@@ -77,7 +82,6 @@ def threshold_sweep(
             nvl(sum(entries) FILTER (WHERE at_{pct} > 1), 0) AS ambiguous)"""
         for pct in thresholds_pct
     )
-    counted = join_null_safe(payers, groups.groupBy(*payer).agg(*aliased(names_matched)), payer)
     return counted.selectExpr(f"array({outcomes}) AS sweep").selectExpr("inline(sweep)")
 
 

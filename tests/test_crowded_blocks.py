@@ -137,3 +137,17 @@ def test_a_crowded_nearby_day_is_searched_without_a_row_per_signature(spark, tmp
     )
     assert found == [("cashbook", number, 1, number, "ratio", 7) for number in range(count)]
     assert 0 < shuffled < 50 * count
+
+
+def test_a_crowded_day_is_swept_without_a_row_per_signature(spark, tmp_path):
+    count = 1_100
+    folder = misspelt_ledgers(tmp_path, made_up_names(count))
+    found, shuffled = with_shuffled_rows(
+        spark, lambda: tuples_of(names.match_threshold_sweep(spark, folder))
+    )
+    assert found == [(pct, count, 0, count, 0) for pct in (70, 75, 80, 85, 90)]
+    assert 0 < shuffled < 20 * count
+
+
+def test_the_sweep_matches_its_sql_when_days_are_tiled(spark, data_dir, narrow_lanes):
+    compare(spark, data_dir, "match_threshold_sweep")
