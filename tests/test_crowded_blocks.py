@@ -12,7 +12,7 @@ import pytest
 
 from tallyward.functions.similarity import count_matched
 from tallyward.operators import common_phrases, key_tiles, match_checks, name_join
-from tallyward.plans import names
+from tallyward.plans import end_to_end, names
 from tallyward.session import small_table
 from tests import awkward
 from tests.support import start_together, tuples_of, write_tables
@@ -151,3 +151,22 @@ def test_a_crowded_day_is_swept_without_a_row_per_signature(spark, tmp_path):
 
 def test_the_sweep_matches_its_sql_when_days_are_tiled(spark, data_dir, narrow_lanes):
     compare(spark, data_dir, "match_threshold_sweep")
+
+
+def test_a_crowded_day_of_sheets_is_audited_without_a_row_per_signature(spark, tmp_path):
+    billed, day = ["A" + name for name in made_up_names(1_100)], "2025-05-14 00:00:00"
+    bills = [["1", day, "n", name, "Umum", "Kas", "100"] for name in billed]
+    payments = [[day, "1", "B" + name[1:], *[None] * 6, "100"] for name in billed]
+    grid = awkward.sheet("PendapatanPerAkunClosing", [awkward.CLOSING_HEADER, *bills, *[[]] * 10])
+    grid += awkward.sheet("TO", [*[["title"]] * 5, *payments])
+    folder = write_tables(tmp_path, sheet_rows=grid)
+    found, shuffled = with_shuffled_rows(
+        spark, lambda: end_to_end.audit_from_sheets(spark, folder, f"{tmp_path}/out").collect()
+    )
+    outcomes = sorted((row.patient, row.audit_label) for row in found)
+    assert outcomes == [(name, "cleared") for name in sorted(billed)]
+    assert 0 < shuffled < 30 * len(billed)
+
+
+def test_the_audit_of_sheets_matches_its_sql_when_days_are_tiled(spark, data_dir, narrow_lanes):
+    compare(spark, data_dir, "audit_from_sheets")
