@@ -66,12 +66,15 @@ def judge_layouts(grid: DataFrame, key: Sequence[str], carry: Sequence[str] = ()
     The status is the first of ``wrong_width``, ``missing_column`` and ``fractional_amount`` (cash
     has no cents) that applies, and otherwise ``ok``. Of each ``carry`` column the maximum is kept.
     """
-    facts = _LAYOUT_FACTS | {name: name for name in carry}
+    sheet = list(dict.fromkeys([*key, "ledger"]))
     status = case((f"ledger = '{ledger}'", _layout_status(ledger)) for ledger in LEDGERS)
+    # Spark sorts all rows to take the maximum of an array or a text, so they are thinned out first.
     return (
-        _with_cash_check(grid)
-        .groupBy(*dict.fromkeys([*key, "ledger"]))
-        .agg(*aliased({name: f"max({fact})" for name, fact in facts.items()}))
+        derive(_with_cash_check(grid), _LAYOUT_FACTS)
+        .groupBy(*sheet, "header", *carry)
+        .agg(*aliased(width="max(width)", has_cents="max(has_cents)"))
+        .groupBy(*sheet)
+        .agg(*aliased({name: f"max({name})" for name in (*_LAYOUT_FACTS, *carry)}))
         .selectExpr("* EXCEPT (header, has_cents)", f"{status} AS status")
     )
 

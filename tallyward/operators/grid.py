@@ -29,8 +29,13 @@ PAGE_ROWS = 20_000
 SHEET_FACTS = {"width": "array_size(cells)", "header": "if(row_no = 1, cells, NULL)"}
 
 
+def _page_key(key: Sequence[str]) -> list[str]:
+    # A sheet has one page_count. As part of the key, it can be filtered on before the shuffle.
+    return [*key, "page", "page_count"]
+
+
 def _down_the_page(key: Sequence[str], frame: str = "") -> str:
-    return over([*key, "page"], "row_no", frame)
+    return over(_page_key(key), "row_no", frame)
 
 
 def _past_first_page(grid: DataFrame) -> DataFrame:
@@ -59,7 +64,7 @@ def paginate(
     in_page = {name: f"max({fact}) {_down_the_page(key, ALL_ROWS)}" for name, fact in facts.items()}
     alone = {"page_count": "1", "later_rows": "0"}
     if one_page:
-        return derive(derive(rows, in_page), alone)
+        return derive(derive(rows, alone), in_page)
 
     long_sheets = Lookup(_past_first_page(grid).select(*key).distinct(), key)
     sheet = over(key, "page DESC", ALL_ROWS)
@@ -75,8 +80,9 @@ def paginate(
         .selectExpr(*key, "page", f"struct({', '.join(summary)}) AS _sheet")
     )
     informed = Lookup(pages, [*key, "page"]).join(rows, ["row_no"])
-    known = {name: f"nvl(_sheet.{name}, {own})" for name, own in (in_page | alone).items()}
-    return derive(informed, known).drop("_sheet")
+    for own in (alone, in_page):
+        informed = derive(informed, {name: f"nvl(_sheet.{name}, {own[name]})" for name in own})
+    return informed.drop("_sheet")
 
 
 def skip_leading_rows(grid: DataFrame, count: int) -> DataFrame:
@@ -144,10 +150,10 @@ def forward_fill(rows: DataFrame, columns: Sequence[str], key: Sequence[str]) ->
     carried = ", ".join(f"last({name}, true) {earlier_pages} AS {name}" for name in columns)
     handed_down = (
         rows.where("page_count > 1")
-        .groupBy(*key, "page")
+        .groupBy(*_page_key(key))
         .agg(*aliased(last_values))
-        .selectExpr(*key, "page", f"struct({carried}) AS _carried")
+        .selectExpr(*_page_key(key), f"struct({carried}) AS _carried")
     )
     above = _down_the_page(key, ROWS_SO_FAR)
     filled = {name: f"nvl(last({name}, true) {above}, _carried.{name})" for name in columns}
-    return derive(rows.join(handed_down, [*key, "page"], "left"), filled).drop("_carried")
+    return derive(rows.join(handed_down, _page_key(key), "left"), filled).drop("_carried")

@@ -11,7 +11,7 @@ from tallyward.functions.sql_text import over, strings
 from tallyward.operators.cleaning import LedgerSheets, clean_ledgers, judge_layouts
 from tallyward.operators.joins import Lookup
 from tallyward.operators.ordering import top_rows
-from tallyward.operators.reconciliation import audit_entries, ledger_entries
+from tallyward.operators.reconciliation import audit_table, ledger_entries
 from tallyward.session import materialize, materialize_by
 
 SCOPE = "submission_id"
@@ -47,7 +47,7 @@ def first_faults(faults: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class SubmissionAudit:
-    """The sheets that are at fault, and the unnumbered audit rows of the accepted submissions."""
+    """The sheets that are at fault, and the ``audit_table`` of the accepted submissions."""
 
     faults: DataFrame
     rows: DataFrame
@@ -65,4 +65,4 @@ def audit_submissions(submissions: DataFrame, decoded: DataFrame) -> SubmissionA
     entries = ledger_entries(clean_ledgers(LedgerSheets(grid, SHEET_KEY), "row_no"), SCOPE)
     rejected = Lookup(faults.select(SCOPE).distinct(), [SCOPE])
     accepted = materialize(rejected.join(entries, ["entry_id"], "left_anti"))
-    return SubmissionAudit(faults, audit_entries(accepted, SCOPE))
+    return SubmissionAudit(faults, audit_table(accepted, SCOPE))

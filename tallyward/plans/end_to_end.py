@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from tallyward.conventions import LEDGERS
 from tallyward.operators import features
 from tallyward.operators.cleaning import clean_ledgers
-from tallyward.operators.ordering import sort_and_number
-from tallyward.operators.reconciliation import AUDIT_COLUMNS, audit_order, ledger_entries, reconcile
+from tallyward.operators.reconciliation import ledger_entries, reconcile
 from tallyward.operators.splits import DEFAULT_SEED, DEFAULT_TEST_SIZE
 from tallyward.operators.submissions import SCOPE, SubmissionAudit, first_faults
 from tallyward.plans.inputs import audit_uploads, read_sheets, read_submitted
@@ -56,8 +55,7 @@ def build_dataset(
 
     Submissions with a missing file or a wrong layout are set aside in a report.
     """
-    numbered = sort_and_number(audit.rows, [SCOPE, *audit_order()], keep=[SCOPE, *AUDIT_COLUMNS])
-    prepared = features.prepare_features(numbered, SCOPE)
+    prepared = features.prepare_features(audit.rows, SCOPE)
     rows, *_ = side_by_side(
         output.spark,
         partial(features.split_for_training, prepared.rows, test_size, seed),

@@ -11,8 +11,7 @@ from tallyward.functions.sql_text import aliased
 from tallyward.operators.features import finalize_audit
 from tallyward.operators.group_features import prepare_groups
 from tallyward.operators.joins import Lookup, spread
-from tallyward.operators.ordering import number_within
-from tallyward.operators.reconciliation import AUDIT_COLUMNS, audit_order
+from tallyward.operators.ordering import restart_numbers
 from tallyward.operators.splits import DEFAULT_SEED, DEFAULT_TEST_SIZE, stratified_split
 from tallyward.operators.submissions import SCOPE, SubmissionAudit, first_faults
 from tallyward.plans.end_to_end import RejectedInput, audit_folders
@@ -33,7 +32,7 @@ def published_runs(output: JobOutput) -> StoredTable:
 
 def _publish(audit: SubmissionAudit, output: JobOutput, test_size: float, seed: int) -> DataFrame:
     """Export each submission that has enough rows, and describe what it got."""
-    numbered = number_within(audit.rows, [SCOPE], audit_order(), keep=[SCOPE, *AUDIT_COLUMNS])
+    numbered = restart_numbers(audit.rows, [SCOPE])
     finalized = materialize(finalize_audit(numbered, SCOPE))
     too_small = Lookup(finalized.groupBy(SCOPE).count().where(f"count < {FEWEST_ROWS}"), [SCOPE])
     if not too_small.is_empty:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.functions.sql_text import aliased
-from tallyward.operators.ordering import number_within
-from tallyward.operators.reconciliation import AUDIT_COLUMNS, audit_order
+from tallyward.operators.ordering import restart_numbers
+from tallyward.operators.reconciliation import AUDIT_COLUMNS
 from tallyward.operators.submissions import SCOPE
 from tallyward.plans.inputs import audit_uploads, read_submitted
 from tallyward.session import materialize
@@ -44,7 +44,7 @@ def refresh_audit(submissions: DataFrame, uploads: DataFrame, table: StoredTable
         return 0
 
     audit = audit_uploads(submissions.join(stale, SCOPE, "left_semi"), uploads)
-    numbered = number_within(audit.rows, [SCOPE], audit_order(), keep=[SCOPE, *AUDIT_COLUMNS])
+    numbered = restart_numbers(audit.rows, [SCOPE])
     rows = numbered.selectExpr(SCOPE, "row_id", *AUDIT_COLUMNS)
     faults = audit.faults.groupBy(SCOPE).agg(
         *aliased(faults="sort_array(collect_list(struct(ledger, status, error)))")

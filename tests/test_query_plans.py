@@ -38,6 +38,12 @@ def test_a_long_sheet_costs_the_short_ones_no_second_shuffle(plan_of):
     assert count("Exchange", plan_of(paginated)) == 1
 
 
+def test_layouts_are_judged_without_sorting_the_cells(plan_of):
+    plan = plan_of(lambda spark, data_dir: read_sheets(spark, data_dir).rejected)
+    sorted_columns = re.findall(r"^\(\d+\) Sort\b.*\nInput (.*)", plan, re.MULTILINE)
+    assert sorted_columns and not any("cells#" in columns for columns in sorted_columns)
+
+
 def test_a_cleaner_scans_only_its_own_ledger_of_the_stored_sheets(plan_of):
     def cleaned(spark, data_dir):
         stored = materialize_by(read_sheets(spark, data_dir).grid, "ledger")
