Move the prepared rows of run_monthly_folders once instead of six times

Symptom: run_monthly_folders shuffles ten times what it reads.
Evidence: on 0.02 GB it wrote 229 MB and read 234 MB; 116 MB were whole rows with their scalings, in three code joins, two split joins and the shuffle into files.
Fix: code and split only the ids, let them meet the whole rows in the shuffle into files, and scale after it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2283 -> 2214 s, shuffle 2.64 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 155 -> 155 MB; at 6 GB of input CPU 7262 -> 6533 s, shuffle 15.15 -> 9.28 GB, spill 0.00 -> 0.00 GB, read 2.67 -> 2.67 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 1 GB of input CPU 1688 -> 1552 s, shuffle 1.29 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 155 -> 151 MB.

@@ -2,6 +2,9 @@
 
 The result per group is what ``prepare_features`` gives for that group alone, but the parameters are
 tables that are joined back, so the number of jobs doesn't grow with the number of groups.
+
+Those tables do grow with it, so joining one can take a shuffle. ``prepare_groups`` therefore joins
+only the columns to be coded, and ``with_group_features`` moves the whole rows once.
 """
 
 from __future__ import annotations
@@ -14,13 +17,8 @@ from pyspark.sql import DataFrame
 
 from tallyward.functions.audit_rules import MEASURES
 from tallyward.functions.sql_text import aliased, derive, over
-from tallyward.operators.features import (
-    CATEGORIES,
-    PREPARED_COLUMNS,
-    calendar_features,
-    scaling_of,
-)
-from tallyward.operators.joins import Lookup
+from tallyward.operators.features import CATEGORIES, CODES, calendar_features, scaling_of
+from tallyward.operators.joins import Lookup, spread
 from tallyward.operators.ordering import number_within
 from tallyward.operators.quartiles import iqr_bounds, is_outside
 from tallyward.session import materialize, side_by_side
@@ -28,10 +26,10 @@ from tallyward.session import materialize, side_by_side
 
 @dataclass(frozen=True)
 class PreparedGroups:
-    """Prepared rows; per group a row of fences and scalings, and its labels and code tables."""
+    """Each row's target and codes; per group its fences and scalings, labels and code tables."""
 
-    rows: DataFrame
-    params: DataFrame
+    coded: DataFrame
+    params: Lookup
     labels: DataFrame
     codes: Mapping[str, DataFrame]
 
@@ -57,21 +55,35 @@ def _codes(rows: DataFrame, group: str, column: str) -> Lookup:
 
 
 def prepare_groups(rows: DataFrame, group: str) -> PreparedGroups:
-    """Fit on each group of stored, finalized audit rows, and add its features and target."""
-    lookups = side_by_side(
+    """Fit on each group of stored, finalized audit rows, and code their labels and categories."""
+    params, labels, *codes = side_by_side(
         rows.sparkSession,
         partial(_params, rows, group),
         partial(_labels, rows, group),
         *(partial(_codes, rows, group, column) for column in CATEGORIES),
     )
-    for lookup in lookups:
+    for lookup in (labels, *codes):
         rows = lookup.join(rows, ["row_id"])
+    tables = (lookup.table.toDF(group, "value", "code") for lookup in codes)
+    coded = materialize(rows.select(group, "row_id", "target", *CODES))
+    return PreparedGroups(coded, params, labels.table, dict(zip(CATEGORIES, tables)))
+
+
+def with_group_features(
+    rows: DataFrame, coded: DataFrame, params: Lookup, group: str, part_rows: int
+) -> DataFrame:
+    """Give finalized rows their features, and the columns of their row in ``coded``.
+
+    The result is partitioned into parts of a group, each a range of ``part_rows`` row ids. All
+    three tables meet in that one shuffle, and the features are derived after it.
+    """
+    part, row = [group, "_part"], [group, "_part", "row_id"]
+    in_parts = partial(derive, _part=f"row_id div {part_rows}")
+    # A join on row_id would deal the rows out anew, where an aggregation keeps their parts.
+    halves = in_parts(rows.unionByName(coded, allowMissingColumns=True))
+    values = {name: f"first({name}, true)" for name in halves.columns if name not in row}
+    whole = spread(halves, part).groupBy(*row).agg(*aliased(values))
+    per_part = params.join(in_parts(rows).select(*part).distinct(), ["_part"])
+    informed = whole.join(spread(per_part, part).hint("merge"), part, "left").drop("_part")
     scaled = {f"{m}_scaled": f"({m} - {m}_scaling.mean) / {m}_scaling.scale" for m in MEASURES}
-    prepared = derive(calendar_features(rows), scaled, is_outlier=is_outside("paid_total"))
-    params, labels, *codes = (lookup.table for lookup in lookups)
-    return PreparedGroups(
-        materialize(prepared.select(group, "row_id", *PREPARED_COLUMNS)),
-        params,
-        labels,
-        {name: table.toDF(group, "value", "code") for name, table in zip(CATEGORIES, codes)},
-    )
+    return derive(calendar_features(informed), scaled, is_outlier=is_outside("paid_total"))

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.functions.sql_text import aliased
-from tallyward.operators.features import finalize_audit
-from tallyward.operators.group_features import prepare_groups
-from tallyward.operators.joins import Lookup, spread
+from tallyward.operators.features import PREPARED_COLUMNS, finalize_audit
+from tallyward.operators.group_features import prepare_groups, with_group_features
+from tallyward.operators.joins import Lookup
 from tallyward.operators.ordering import restart_numbers
 from tallyward.operators.splits import DEFAULT_SEED, DEFAULT_TEST_SIZE, stratified_split
 from tallyward.operators.submissions import SCOPE, SubmissionAudit, first_faults
@@ -38,18 +38,20 @@ def _publish(audit: SubmissionAudit, output: JobOutput, test_size: float, seed:
     if not too_small.is_empty:
         finalized = materialize(too_small.join(finalized, ["row_id"], "left_anti"))
     prepared = prepare_groups(finalized, SCOPE)
-    split = stratified_split(prepared.rows, "target", test_size, seed, per=[SCOPE])
-    rows = materialize(spread(split, [SCOPE, F.expr(f"row_id div {ROWS_PER_FILE}")]))
+    split = stratified_split(prepared.coded, "target", test_size, seed, per=[SCOPE])
+    in_files = with_group_features(finalized, split, prepared.params, SCOPE, ROWS_PER_FILE)
+    columns, params = [SCOPE, "row_id", *PREPARED_COLUMNS], prepared.params.table
+    rows = materialize(in_files.select(*columns, "split", "stratified"))
 
-    tables = {"params/scaling": prepared.params, "label_mapping": prepared.labels}
+    tables = {"params/scaling": params, "label_mapping": prepared.labels}
     tables |= {code_table_name(name): table for name, table in prepared.codes.items()}
     side_by_side(
         output.spark,
-        partial(output.write_table, "prepared_audit", rows.select(*prepared.rows.columns), [SCOPE]),
+        partial(output.write_table, "prepared_audit", rows.select(*columns), [SCOPE]),
         partial(write_splits, output, rows, [SCOPE]),
         *(partial(output.store, name, table) for name, table in tables.items()),
     )
-    index, submissions = published_runs(output), prepared.params.select(SCOPE)
+    index, submissions = published_runs(output), params.select(SCOPE)
     index.write(
         index.next_version, submissions.withColumn("run", F.lit(output.folder)), submissions
     )
@@ -66,7 +68,7 @@ def _publish(audit: SubmissionAudit, output: JobOutput, test_size: float, seed:
         rows.groupBy(SCOPE)
         .agg(*sizes)
         .join(prepared.labels.groupBy(SCOPE).agg(*labels), SCOPE)
-        .join(prepared.params.select(SCOPE, *paid), SCOPE)
+        .join(params.select(SCOPE, *paid), SCOPE)
     )
 
 
