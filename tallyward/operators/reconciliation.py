Count the labels of alignment_label_effect in one shuffle by patient

Symptom: alignment_label_effect shuffles about fifteen times what it reads.
Evidence: on 0.02 GB it wrote and read 293 MB. Each of its two labellings took five shuffles, 130 MB together: equal entries, visit sizes, two for other dates, and the join.
Fix: size visits under a hash of the name, then shuffle entries once by patient for both the join and the other-date flags. Patients with a visit of over 100 rows are still spread by visit and tiled.
Effect: at 1 GB of input CPU 1584 -> 1404 s, shuffle 3.26 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 134 -> 104 MB; at 6 GB of input CPU 5207 -> 4164 s, shuffle 19.77 -> 7.95 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 3.55 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 268 -> 336 MB; with hot keys, at 1 GB of input CPU 1552 -> 1380 s, shuffle 3.31 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 134 -> 103 MB.

@@ -35,6 +35,7 @@ ENTRY_COUNTS = {f"{ledger}_entries": f"count_if(ledger = '{ledger}')" for ledger
 ENTRY_IDS = tuple(f"{ledger}_id" for ledger in LEDGERS)
 JOINED_COLUMNS = ("txn_date", "patient", "pay_method", "account", *MEASURES, "channel_count")
 AUDIT_COLUMNS = (*JOINED_COLUMNS, "audit_label")
+OTHER_DATE_FLAGS = ("closed_elsewhere", "paid_elsewhere")
 
 # A visit that gives more rows than this is cut into tiles of about this many.
 TILE_ROWS = 20_000
@@ -42,6 +43,9 @@ TILE_ROWS = 20_000
 # Visits that give more rows than this are dealt out evenly, once they have their numbers.
 HEAVY_VISIT_ROWS = 1_000
 
+# A patient is busy if a visit gives more rows than this. The calendar bounds the others' entries.
+BUSY_VISIT_ROWS = 100
+
 
 def visit_key(scope: str) -> list[str]:
     """The columns that identify a visit."""
@@ -104,11 +108,12 @@ def align_entries(
     return bills_of(entries).unionByName(payments, allowMissingColumns=True)
 
 
-def other_date_flags(entries: DataFrame, scope: str = "clinic_id") -> DataFrame:
+def other_date_flags(entries: DataFrame, scope: str = "clinic_id", **aggregates: str) -> DataFrame:
     """Per visit, whether its patient has a bill or a payment on any other day.
 
     Entries of any amount count, and a missing date differs from every date, even a missing one.
     Entries are first reduced to visits, so the window sees at most one row per calendar day.
+    Further ``aggregates`` of a visit's entries are taken in the same step.
     """
     events = {"closed": f"bool_or({IS_BILL})", "paid": f"bool_or({IS_PAYMENT})"}
     elsewhere = (
@@ -116,12 +121,12 @@ def other_date_flags(entries: DataFrame, scope: str = "clinic_id") -> DataFrame:
         f" AS {event}_elsewhere"
         for event in events
     )
-    visits = entries.groupBy(*visit_key(scope)).agg(*aliased(events))
-    return visits.selectExpr(*visit_key(scope), *elsewhere)
+    visits = entries.groupBy(*visit_key(scope)).agg(*aliased(events | aggregates))
+    return visits.selectExpr(*visit_key(scope), *aggregates, *elsewhere)
 
 
-def _large_visits(entries: DataFrame, scope: str) -> DataFrame:
-    """The visits that give over ``TILE_ROWS`` rows, with each ledger's entries and lanes."""
+def _large_visits(entries: DataFrame, scope: str, most_rows: int) -> DataFrame:
+    """The visits that give over ``most_rows`` rows, with each ledger's entries and lanes."""
     sizes = {ledger: f"greatest({ledger}_entries, 1D)" for ledger in LEDGERS}
     # The shortest ledgers may fit a tile whole; the others share the room left in equal parts.
     lane_size = f"""greatest(
@@ -133,7 +138,7 @@ def _large_visits(entries: DataFrame, scope: str) -> DataFrame:
     return (
         entries.groupBy(*visit_key(scope))
         .agg(*aliased(ENTRY_COUNTS))
-        .where(f"{' * '.join(sizes.values())} > {TILE_ROWS}")
+        .where(f"{' * '.join(sizes.values())} > {most_rows}")
         .selectExpr("*", f"sort_array(array({', '.join(sizes.values())})) AS sizes")
         .selectExpr("*", f"{lane_size} AS lane_size")
         .selectExpr(*visit_key(scope), *ENTRY_COUNTS, *lanes)
@@ -213,11 +218,39 @@ def _place_in_visit() -> str:
     return f"{lower} + {turn}"
 
 
+def _entry_lists(which: str) -> dict[str, str]:
+    """An aggregate per ledger that lists its entries, told apart by the columns in ``which``."""
+    fields = dict.fromkeys(LEDGERS, f"{which}, amount")
+    fields["closing"] += ", pay_method, account"
+    return {
+        ledger: f"collect_list(if(ledger = '{ledger}', struct({fields[ledger]}), NULL))"
+        for ledger in LEDGERS
+    }
+
+
+def _multiply_out(
+    tiles: DataFrame, scope: str, ids: Mapping[str, str], carried: Sequence[str]
+) -> DataFrame:
+    """One joined row per combination of the entries that a visit or tile lists."""
+    combinations = tiles.selectExpr(
+        "*", *(f"explode_outer({ledger}) AS {ledger}_entry" for ledger in LEDGERS)
+    ).selectExpr(
+        "*",
+        "closing_entry.pay_method",
+        "closing_entry.account",
+        *(f"{value} AS {name}" for name, value in ids.items()),
+        *(f"nvl({ledger}_entry.amount, 0) AS {ledger}_amt" for ledger in LEDGERS),
+    )
+    joined = derive(with_payment_totals(combinations), pay_method=audit_rules.infer_pay_method())
+    return joined.selectExpr(*ids, scope, *JOINED_COLUMNS, *carried)
+
+
 def outer_join_ledgers(
     entries: DataFrame,
     scope: str = "clinic_id",
     per_visit: DataFrame | None = None,
     numbered: bool = False,
+    by_patient: bool = False,
 ) -> DataFrame:
     """One row per visit and combination of one entry from each ledger that has any.
 
@@ -231,9 +264,19 @@ def outer_join_ledgers(
     ``numbered`` rows have a ``row_id`` from 0 instead of their entries' ids, in the order of scope,
     date (missing last), patient and those ids. It is worked out from the entries' ranks, so the
     rows, which can far outnumber the entries, are never shuffled or stored.
+
+    ``by_patient`` says that the entries are partitioned by scope and patient, and that no visit is
+    large. They are then joined where they lie, and get their ``other_date_flags`` in the same pass.
     """
+    ids = {f"{ledger}_id": f"{ledger}_entry.entry_id" for ledger in LEDGERS}
+    if by_patient:
+        if numbered or per_visit is not None:
+            raise ValueError("by_patient goes with neither numbered nor per_visit")
+        visits = other_date_flags(entries, scope, **_entry_lists("entry_id"))
+        return _multiply_out(visits, scope, ids, OTHER_DATE_FLAGS)
+
     visit = visit_key(scope)
-    large = Lookup(_large_visits(entries, scope), visit)
+    large = Lookup(_large_visits(entries, scope, TILE_ROWS), visit)
     rows, tile, carried = entries, list(visit), []
     if numbered and not large.is_empty:
         rows = _place_in_large_visits(rows, large, scope)
@@ -244,17 +287,10 @@ def outer_join_ledgers(
         rows = _deal_into_tiles(rows, large, "nvl(place, 0)" if numbered else "hash(entry_id)")
         tile += [f"{ledger}_{part}" for ledger in LEDGERS for part in ("lane", "lanes", "entries")]
 
-    which = "place, lower_ids, equal_ids" if numbered else "entry_id"
-    fields = dict.fromkeys(LEDGERS, f"{which}, amount")
-    fields["closing"] += ", pay_method, account"
-    lists = {
-        ledger: f"collect_list(if(ledger = '{ledger}', struct({fields[ledger]}), NULL))"
-        for ledger in LEDGERS
-    }
+    lists = _entry_lists("place, lower_ids, equal_ids" if numbered else "entry_id")
     gathered = aliased(lists | {name: f"max({name})" for name in carried})
     shuffled = _place_in_tiles(rows, tile, not large.is_empty) if numbered else spread(rows, tile)
     tiles = shuffled.groupBy(*tile).agg(*gathered)
-    ids = {f"{ledger}_id": f"{ledger}_entry.entry_id" for ledger in LEDGERS}
     if numbered:
         tiles = _number_visits(tiles, tile, not large.is_empty)
         ids = {"row_id": f"first_row + {_place_in_visit()}"}
@@ -262,17 +298,7 @@ def outer_join_ledgers(
         # A lane that happened to get no entry must not pass for a ledger that has none.
         for ledger in LEDGERS:
             tiles = tiles.where(f"size({ledger}) > 0 OR nvl({ledger}_lanes, 1) = 1")
-    combinations = tiles.selectExpr(
-        "*", *(f"explode_outer({ledger}) AS {ledger}_entry" for ledger in LEDGERS)
-    ).selectExpr(
-        "*",
-        "closing_entry.pay_method",
-        "closing_entry.account",
-        *(f"{value} AS {name}" for name, value in ids.items()),
-        *(f"nvl({ledger}_entry.amount, 0) AS {ledger}_amt" for ledger in LEDGERS),
-    )
-    joined = derive(with_payment_totals(combinations), pay_method=audit_rules.infer_pay_method())
-    return joined.selectExpr(*ids, scope, *JOINED_COLUMNS, *carried)
+    return _multiply_out(tiles, scope, ids, carried)
 
 
 def with_payment_totals(rows: DataFrame) -> DataFrame:
@@ -286,24 +312,47 @@ def with_payment_totals(rows: DataFrame) -> DataFrame:
 
 
 def label_entries(
-    entries: DataFrame, scope: str = "clinic_id", numbered: bool = False
+    entries: DataFrame, scope: str = "clinic_id", numbered: bool = False, by_patient: bool = False
 ) -> DataFrame:
     """The joined rows of entries, under their present names, each with its ``audit_label``."""
-    flags = other_date_flags(entries, scope).where("closed_elsewhere OR paid_elsewhere")
-    rows = outer_join_ledgers(entries, scope, per_visit=flags, numbered=numbered)
-    flagged = rows.fillna(False, ["closed_elsewhere", "paid_elsewhere"])
-    return derive(flagged, audit_label=audit_rules.audit_label())
+    flags = None
+    if not by_patient:
+        flags = other_date_flags(entries, scope).where(" OR ".join(OTHER_DATE_FLAGS))
+    rows = outer_join_ledgers(entries, scope, flags, numbered, by_patient)
+    return derive(rows.fillna(False, OTHER_DATE_FLAGS), audit_label=audit_rules.audit_label())
+
+
+def _split_off_busy(entries: DataFrame, scope: str) -> tuple[DataFrame, DataFrame | None]:
+    """The entries of the patients who are not busy, and the others if there are any.
+
+    Visits are sized under a hash of the name, which is shorter to shuffle. A collision merely takes
+    one more patient for busy.
+    """
+    hashed = derive(entries, patient="hash(patient)")
+    visits = _large_visits(hashed, scope, min(BUSY_VISIT_ROWS, TILE_ROWS))
+    busy = Lookup(visits.selectExpr(scope, "patient AS _hash").distinct(), [scope, "_hash"])
+    if busy.is_empty:
+        return entries, None
+    join = partial(busy.join, derive(entries, _hash="hash(patient)"), entries.columns)
+    return join("left_anti").drop("_hash"), join("left_semi").drop("_hash")
 
 
 def weighted_labels(entries: DataFrame, scope: str = "clinic_id") -> DataFrame:
     """Like ``label_entries``, for totals: each row stands for ``weight`` rows that are alike.
 
-    A visit's entries of equal amount and method are counted instead of being multiplied out.
+    Entries are shuffled once, by patient and without their ids. Those of busy patients are spread
+    by visit instead, and are counted by amount and method instead of being multiplied out.
     """
-    alike = entries.groupBy("ledger", *visit_key(scope), "amount", "pay_method", "account")
+    quiet, busy = _split_off_busy(materialize(entries), scope)
+    together = derive(spread(quiet.drop("entry_id"), [scope, "patient"]), entry_id="0")
+    rows = derive(label_entries(together, scope, by_patient=True), weight="1L").drop(*ENTRY_IDS)
+    if busy is None:
+        return rows
+    alike = busy.groupBy("ledger", *visit_key(scope), "amount", "pay_method", "account")
     counted = alike.agg(*aliased(entry_id="struct(min(entry_id) AS first, count(*) AS copies)"))
     weight = " * ".join(f"nvl({entry_id}.copies, 1)" for entry_id in ENTRY_IDS)
-    return derive(label_entries(materialize(counted), scope), weight=weight).drop(*ENTRY_IDS)
+    weighted = derive(label_entries(materialize(counted), scope), weight=weight)
+    return rows.unionByName(weighted.drop(*ENTRY_IDS))
 
 
 def audit_entries(
